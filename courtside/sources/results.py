@@ -12,7 +12,7 @@ from courtside.sources.schemas import GAME_FIELDS, RECORD_FIELDS, ddl
 
 DATA_TYPES = ("records", "scoreboard")
 
-_PUBLISHED_FIELDS = {"records": RECORD_FIELDS, "scoreboard": GAME_FIELDS}
+PUBLISHED_FIELDS = {"records": RECORD_FIELDS, "scoreboard": GAME_FIELDS}
 _LINE_FIELDS = {
     "records": {"season": "int", **RECORD_FIELDS},
     "scoreboard": {"group_id": "bigint", "games": f"array<struct<{ddl(GAME_FIELDS)}>>"},
@@ -88,7 +88,7 @@ def read_result(spark: SparkSession, folder: str, sport: str, data_type: str) ->
 def read_published(spark: SparkSession, folder: str, sport: str, data_type: str) -> DataFrame:
     """The elements of a published file such as ``wbb_records.json``, numbered in ``row_pos``."""
     _check_request(sport, data_type)
-    path, fields = f"{folder}/{published_name(sport, data_type)}", _PUBLISHED_FIELDS[data_type]
+    path, fields = f"{folder}/{published_name(sport, data_type)}", PUBLISHED_FIELDS[data_type]
     decoded = _decode(
         _read_text(spark, path, whole_files=True),
         F.concat(F.lit('{"rows":'), "value", F.lit("}")),
@@ -97,4 +97,5 @@ def read_published(spark: SparkSession, folder: str, sport: str, data_type: str)
     elements = F.col("decoded.rows")
     damaged = elements.isNull() | F.exists(elements, lambda row: _is_damaged(row, fields))
     _verify(decoded, damaged, path, least=1)
-    return decoded.select(F.posexplode(elements).alias("row_pos", "row")).select("row_pos", "row.*")
+    rows = decoded.select(F.posexplode(elements).alias("row_pos", "row"))
+    return rows.select(F.lit(sport).alias("sport"), "row_pos", "row.*")
