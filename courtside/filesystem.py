@@ -35,6 +35,12 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
+    def file_sizes(self, path: str) -> dict[str, int]:
+        """The size in bytes of the file ``path``, or of each file directly inside it, by name."""
+        system, resolved = self._resolve(path)
+        files = (status for status in system.listStatus(resolved) if status.isFile())
+        return {status.getPath().getName(): status.getLen() for status in files}
+
     def create_marker(self, path: str) -> None:
         """Create an empty file, and fail if it already exists."""
         system, resolved = self._resolve(path)

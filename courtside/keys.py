@@ -5,6 +5,7 @@ TEAM = (*SEASON, "team_id")
 CONFERENCE = (*SEASON, "conference_id")
 RECORD = (*TEAM, "conference_id")
 GAME = (*SEASON, "game_id")
+SIDES = ("home", "away")
 
 FEED = ("sport", "group_id")
 DOCUMENT = ("snapshot_id", *FEED)

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.keys import CURRENT_SEASON, TEAM
+from courtside.keys import CURRENT_SEASON, SIDES, TEAM
 from courtside.models.fitting import Evaluation, features, fit_and_reload, probability_of_true
 from courtside.operators import games
 from courtside.operators.matchups import FIXTURE, join_both_teams, totals_before_each_day
@@ -82,7 +82,7 @@ def fixture_features(schedules: DataFrame, season: int = CURRENT_SEASON) -> Data
     """
     schedules = _with_par(schedules, season)
     home_won = F.when(games.is_decided(), F.col("home_winner").eqNullSafe(True))
-    home, away = (F.when(_is_scored(), F.col(f"{side}_score")) for side in ("home", "away"))
+    home, away = (F.when(_is_scored(), F.col(f"{side}_score")) for side in SIDES)
     fixtures = (
         schedules.where(all_present(*FIXTURE))
         .groupBy(*FIXTURE, "par")
@@ -93,6 +93,7 @@ def fixture_features(schedules: DataFrame, season: int = CURRENT_SEASON) -> Data
             F.count(home).alias("scored_games"),
             F.avg(home).alias("home_score"),
             F.avg(away).alias("away_score"),
+            (F.var_pop(home) + F.var_pop(away)).alias("disagreement"),
         )
     )
     return materialize(join_both_teams(fixtures, _traits_by_day(schedules)))
@@ -146,12 +147,17 @@ def _score_inputs(side: str) -> Column:
     return F.array(venue * F.col("home_court"), *traits)
 
 
-def _root_mean_square(prefix: str) -> Column:
-    home, away = (F.col(f"{side}_score") - F.col(f"{prefix}_{side}_score") for side in ("home", "away"))
-    squares = F.col("scored_games") * (home * home + away * away) / 2
+def _root_mean_square(guess: str) -> Column:
+    """The error over all reports of the games: that of their mean, plus how far they disagree."""
+    home, away = (F.col(f"{side}_score") - F.col(f"{guess}_{side}_score") for side in SIDES)
+    squares = F.col("scored_games") * (home * home + away * away + F.col("disagreement")) / 2
     return F.sqrt(F.try_divide(F.sum(squares), F.sum("scored_games")))
 
 
+def _usual_score(side: str) -> Column:
+    return F.expr(f"sum(scored_games * {side}_score) / sum(scored_games) AS usual_{side}_score")
+
+
 def predict_scores(
     schedules: DataFrame, model_path: str, season: int = CURRENT_SEASON
 ) -> tuple[DataFrame, Evaluation]:
@@ -159,26 +165,25 @@ def predict_scores(
 
     The baseline always predicts the earlier seasons' mean for that sport and side.
     """
-    sides = ("home", "away")
     fixtures = fixture_features(schedules, season)
     past = fixtures.where((F.col("season") < season) & (F.col("scored_games") > 0))
     per_side = (
         F.struct(_score_inputs(side).alias("inputs"), F.expr(f"{side}_score - par AS label"))
-        for side in sides
+        for side in SIDES
     )
     examples = past.select(F.inline(F.array(*per_side)), F.col("scored_games").alias("weight"))
     learner = LinearRegression(regParam=1e-3, solver="normal")
     model = fit_and_reload(learner, examples, 1 + 2 * len(_TRAIT_COLUMNS), model_path)
 
-    usual = past.groupBy("sport").agg(*(F.avg(f"{s}_score").alias(f"usual_{s}_score") for s in sides))
+    usual = past.groupBy("sport").agg(*map(_usual_score, SIDES))
     upcoming = fixtures.where(F.col("season") == season).join(usual, "sport", "left")
-    for side in sides:
+    for side in SIDES:
         scored = model.transform(features(upcoming.withColumn("inputs", _score_inputs(side))))
         score = F.greatest(F.col("par") + F.col("prediction"), F.lit(1.0))
         upcoming = scored.select(*upcoming.columns, score.alias(f"predicted_{side}_score"))
     scores = [name for name in upcoming.columns if name.endswith("_score")]
     predictions, errors = materialize_measured(
-        upcoming.select(*_PREDICTED_GAME, "scored_games", *scores),
+        upcoming.select(*_PREDICTED_GAME, "scored_games", "disagreement", *scores),
         cases=F.zeroifnull(F.sum("scored_games")),
         error=_root_mean_square("predicted"),
         baseline_error=_root_mean_square("usual"),

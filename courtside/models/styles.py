@@ -26,11 +26,18 @@ def _nearest(centers: Sequence[Center]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _fit_centers(profiles: DataFrame, styles: int) -> list[Center]:
-    """``styles`` centers that each attract a profile, or one per distinct profile if fewer."""
+def _k_means(profiles: DataFrame, styles: int) -> list[Center]:
+    few = profiles.select(*PROFILE).distinct().take(styles + 1)
+    if len(few) <= styles:
+        return [tuple(profile) for profile in few]
     learner = KMeans(k=styles, seed=1, maxIter=15, tol=0.05)
     model = learner.fit(features(profiles.withColumn("inputs", F.array(*PROFILE))))
-    centers = sorted(tuple(map(float, center)) for center in model.clusterCenters())
+    return [tuple(map(float, center)) for center in model.clusterCenters()]
+
+
+def _fit_centers(profiles: DataFrame, styles: int) -> list[Center]:
+    """``styles`` centers that each attract a profile, or one per distinct profile if fewer."""
+    centers = _k_means(profiles, styles)
     while True:
         # k-means may leave a center unused. Move it to the outlier of a cluster that can be split.
         distance, profile = F.array_min(_squared_distances(centers)), F.struct(*PROFILE)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtside.functions.records import record_display
 from courtside.functions.text import exact_id, points
 from courtside.functions.times import SECOND, micros_between, whole_units
-from courtside.keys import CURRENT_SEASON, FEED, POLLED_GAME, POSITION
+from courtside.keys import CURRENT_SEASON, FEED, POLLED_GAME, POSITION, SIDES
 from courtside.operators import games
 from courtside.operators.game_states import latest_finals
 from courtside.operators.relational import all_present, zero_filled
@@ -18,8 +18,6 @@ from courtside.operators.scoreboards import SCORES, TEAM_IDS, parse_documents, s
 from courtside.operators.timeline import Timeline
 from courtside.workspace import materialize
 
-_SIDES = ("home", "away")
-
 
 def reconcile_finals(docs: DataFrame, schedules: DataFrame) -> DataFrame:
     """For each final on the scoreboards, whether the schedule has the same teams and score."""
@@ -82,7 +80,7 @@ def live_records(schedules: DataFrame, docs: DataFrame, season: int = CURRENT_SE
 def _look_up_sides(rows: DataFrame, per_team: DataFrame, value: str) -> DataFrame:
     """Add ``home_<value>`` and ``away_<value>`` from rows that are unique in their other columns."""
     keys = [name for name in per_team.columns if name != value]
-    for side in _SIDES:
+    for side in SIDES:
         rows = (
             rows.withColumn("team_id", exact_id(F.col(f"{side}_team_id")))
             .join(per_team.withColumnRenamed(value, f"{side}_{value}"), keys, "left")
@@ -108,7 +106,7 @@ def ticker(
         *FEED,
         *POSITION,
         "game_id",
-        *(f"{side}_{value}" for value in ("name", "record") for side in _SIDES),
+        *(f"{side}_{value}" for value in ("name", "record") for side in SIDES),
         *SCORES,
         "status",
     )

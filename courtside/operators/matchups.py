@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.records import is_true
-from courtside.keys import GAME, SEASON, TEAM
+from courtside.keys import GAME, SEASON, SIDES, TEAM
 from courtside.operators import games
 from courtside.operators.ranking import top_ranked
 from courtside.operators.relational import all_present, sums, zero_filled
@@ -66,7 +66,7 @@ def common_opponents(schedules: DataFrame) -> DataFrame:
 
     matchups = schedules.where(games.is_upcoming() & games.has_two_teams()).select(*matchup)
     matchups = matchups.distinct()
-    for side in ("home", "away"):
+    for side in SIDES:
         counts = opponent_counts.toDF(*SEASON, f"{side}_id", f"{side}_met")
         matchups = matchups.join(counts, [*SEASON, f"{side}_id"], "left")
 
@@ -119,7 +119,7 @@ def join_both_teams(fixtures: DataFrame, per_team_day: DataFrame) -> DataFrame:
     """Attach a table keyed by team and day twice, as ``home_team_*`` and ``away_team_*``."""
     values = [name for name in per_team_day.columns if name not in (*TEAM, "game_date")]
     per_team_day = materialize(per_team_day)
-    for side in ("home", "away"):
+    for side in SIDES:
         names = {"team_id": f"{side}_id", **{name: f"{side}_team_{name}" for name in values}}
         keys = [*SEASON, f"{side}_id", "game_date"]
         fixtures = fixtures.join(per_team_day.withColumnsRenamed(names), keys)

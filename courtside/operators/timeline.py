@@ -85,7 +85,7 @@ class Timeline:
 
     def running_sum(self, name: str, value: Column) -> "Timeline":
         """Add the sum of ``value`` up to and including each row."""
-        return self._running(name, value, F.sum, lambda own, before: own + F.zeroifnull(before))
+        return self._running(name, value, F.sum, _add_known)
 
     def running_min(self, name: str, value: Column) -> "Timeline":
         return self._running(name, value, F.min, F.least)
@@ -124,9 +124,13 @@ class Timeline:
             .agg(summary.alias(_CARRIED))
             .withColumn(_CARRIED, across(_CARRIED).over(before))
         )
-        joined = self._rows.join(carried, sliced, "left")
-        result = joined.withColumn(name, combine(in_slice, F.col(_CARRIED))).drop(_CARRIED)
-        return replace(self, _rows=result)
+        joined = self._rows.join(carried, sliced, "left").withColumn(name, in_slice)
+        combined = joined.withColumn(name, combine(F.col(name), F.col(_CARRIED)))
+        return replace(self, _rows=combined.drop(_CARRIED))
+
+
+def _add_known(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
 
 
 def _last_known(value: Column | str) -> Column:

@@ -40,8 +40,12 @@ def _check_request(sport: str, data_type: str) -> None:
 
 
 def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    if not FileSystem(spark).exists(path):
+    system = FileSystem(spark)
+    if not system.exists(path):
         raise ResultNotFoundError(f"Nothing is stored at {path}; run the refresh first")
+    # Spark would skip a zero-byte file. None is ever written, not even for an empty result.
+    if blank := [name for name, size in system.file_sizes(path).items() if not size]:
+        raise CorruptResultError(f"{path} has lost the content of {', '.join(blank)}")
     return spark.read.text(path, wholetext=whole_files)
 
 
@@ -56,15 +60,15 @@ def _is_damaged(value: Column, fields: dict[str, str]) -> Column:
     return damaged
 
 
-def _verify(decoded: DataFrame, damaged: Column, path: str, least: int = 0) -> None:
+def _verify(decoded: DataFrame, damaged: Column, path: str) -> None:
     """Read everything once now, so that damage is an error here and not in some later action."""
     try:
-        found, bad = decoded.agg(F.count("*"), F.count_if(damaged)).first()
+        bad = decoded.where(damaged).count()
     except (Py4JJavaError, PySparkException) as error:
         if "ChecksumException" not in str(error):
             raise
         raise CorruptResultError(f"{path} was altered after it was written") from error
-    if bad or found < least:
+    if bad:
         raise CorruptResultError(f"{path} does not hold valid JSON of the expected shape")
 
 
@@ -96,6 +100,6 @@ def read_published(spark: SparkSession, folder: str, sport: str, data_type: str)
     )
     elements = F.col("decoded.rows")
     damaged = elements.isNull() | F.exists(elements, lambda row: _is_damaged(row, fields))
-    _verify(decoded, damaged, path, least=1)
+    _verify(decoded, damaged, path)
     rows = decoded.select(F.posexplode(elements).alias("row_pos", "row"))
     return rows.select(F.lit(sport).alias("sport"), "row_pos", "row.*")

@@ -97,5 +97,6 @@ def land(folder: Path, **tables: list[dict]) -> str:
         if table in tables or not target.exists():
             target.mkdir(parents=True, exist_ok=True)
             part = target / f"part-{len(list(target.iterdir()))}.parquet"
-            pq.write_table(arrow_table(table, tables.get(table, [])), part)
+            pq.write_table(arrow_table(table, tables.get(table, [])), target / "_incoming")
+            (target / "_incoming").rename(part)
     return str(folder)

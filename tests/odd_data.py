@@ -117,3 +117,26 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "teams": [{"team_id": t, "team_name": n} for t, n in zip(_TEAMS[::-1], names)],
         "conferences": [{"conference_id": 10, "conference_name": "Ten"}, {"conference_id": 12}],
     }
+
+
+def has_two_teams(row: dict) -> bool:
+    return len({row["home_id"], row["away_id"]} - {None}) == 2
+
+
+def decided(rows: list[dict]) -> list[dict]:
+    """The completed games of two teams with one winner, who is named in ``winner``."""
+    results = []
+    for row in rows:
+        sides = [side for side in ("home", "away") if row[f"{side}_winner"]]
+        if row["status_type_completed"] and has_two_teams(row) and len(sides) == 1:
+            winner, conference = row[f"{sides[0]}_id"], row[f"{sides[0]}_conference_id"]
+            loser = row["home_id"] + row["away_id"] - winner
+            results.append({**row, "winner": winner, "loser": loser, "winner_conference_id": conference})
+    return results
+
+
+def by_season(rows: list[dict]) -> dict[tuple, list[dict]]:
+    seasons = {}
+    for row in rows:
+        seasons.setdefault((row["sport"], row["season"]), []).append(row)
+    return seasons
