@@ -65,15 +65,15 @@ def parse_document(body: Column) -> Column:
         lambda leaf: ~F.schema_of_variant(leaf).rlike(_ID_TYPES),
     )
 
-    def unless_mistyped(document: Column) -> Column:
+    def is_well_typed(document: Column) -> Column:
         ambiguous = _any_leaf(
             document["events"],
             lambda leaf: leaf.rlike(_LOOKS_UNLIKE_TEXT),
             lambda leaf: leaf.rlike(_LOOKS_UNLIKE_ID),
         )
-        return F.when(~(ambiguous & mistyped), document)
+        return ~(ambiguous & mistyped)
 
-    return with_value(strict_json_object(body, _SHAPE.format(leaf="STRING")), unless_mistyped)
+    return strict_json_object(body, _SHAPE.format(leaf="STRING"), is_well_typed)
 
 
 def competitor_fields(competitor: Column) -> dict[str, Column]:

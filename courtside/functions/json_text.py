@@ -22,8 +22,12 @@ def compact_json(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def strict_json_object(text: Column, fields: str) -> Column:
-    """Decode ``text`` to a struct with the DDL ``fields``; null unless it is one valid object.
+def strict_json_object(
+    text: Column, fields: str, accept: Callable[[Column], Column] | None = None
+) -> Column:
+    """Decode one JSON object to a struct with the DDL ``fields``.
+
+    The result is null if the text is anything else, or if the struct does not pass ``accept``.
 
     ``from_json`` alone stops at the end of the first value, so it accepts an object followed by
     anything. Here the text is parsed as the middle element of a three-element list. The outer two
@@ -35,14 +39,15 @@ def strict_json_object(text: Column, fields: str) -> Column:
     fenced = F.concat(F.lit('{"values":['), fence, F.lit(","), text, F.lit(","), fence, F.lit("]}"))
     schema = f"values ARRAY<STRUCT<{fields}, _fence STRING>>, corrupt STRING"
 
-    def middle_value(parsed: Column) -> Column:
-        values = parsed["values"]
+    def is_sound(parsed: Column) -> Column:
+        first, middle, last = (F.get(parsed["values"], index) for index in range(3))
         intact = (
             parsed["corrupt"].isNull()
-            & (F.size(values) == 3)
-            & (F.get(values, 0)["_fence"] == checksum)
-            & (F.get(values, 2)["_fence"] == F.get(values, 0)["_fence"])
+            & (F.size(parsed["values"]) == 3)
+            & (first["_fence"] == checksum)
+            & (last["_fence"] == first["_fence"])
         )
-        return F.when(intact, F.get(values, 1))
+        return intact & accept(middle) if accept else intact
 
-    return with_value(F.from_json(fenced, schema, _STRICT), middle_value)
+    kept = F.filter(F.array(F.from_json(fenced, schema, _STRICT)), is_sound)
+    return F.get(F.get(kept, 0)["values"], 1)

@@ -71,5 +71,6 @@ def predict_in_game(
         *POLL_ORDER, *POLLED_GAME, probability_of_true().alias("home_win_probability")
     )
     miss = F.col("home_win_probability") - F.col("label")
-    errors = _with_outcome(predictions, polls).agg(F.count("*"), F.avg(miss * miss), F.var_pop("label"))
+    labelled = _with_outcome(predictions, polls)
+    errors = labelled.agg(F.count("*"), F.avg(miss * miss), F.var_pop("label"))
     return predictions, Evaluation("mean squared error", *errors.first())

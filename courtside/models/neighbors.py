@@ -87,9 +87,11 @@ def similar_teams(
     copy_no = F.row_number().over(Window.partitionBy(*place).orderBy("season", "team_id"))
     earlier = profiles.where(F.col("season") < season).withColumn("copy_no", copy_no)
     candidates = materialize(earlier.where(F.col("copy_no") <= neighbors))
-    wanted = candidates.groupBy("sport").agg(F.least(F.count("*"), F.lit(neighbors)).alias("wanted"))
+    available = F.least(F.count("*"), F.lit(neighbors))
+    wanted = candidates.groupBy("sport").agg(available.alias("wanted"))
     places = teams.select(*place).distinct().join(wanted, "sport")
-    points, pending = materialize_counted(places.withColumn("point", F.monotonically_increasing_id()))
+    numbered = places.withColumn("point", F.monotonically_increasing_id())
+    points, pending = materialize_counted(numbered)
 
     is_done = F.array_size("matches").eqNullSafe(F.col("wanted"))
     width, done = _first_width(candidates.where(F.col("copy_no") == 1)), []

@@ -39,7 +39,7 @@ def _is_scored() -> Column:
 def _with_par(schedules: DataFrame, season: int) -> DataFrame:
     """Add ``par``, the sport's mean score in the seasons to learn from."""
     past = games.scored_games(schedules).where(F.col("season") < season)
-    means = past.groupBy("sport").agg(((F.avg("home_score") + F.avg("away_score")) / 2).alias("par"))
+    means = past.groupBy("sport").agg(F.expr("(avg(home_score) + avg(away_score)) / 2 AS par"))
     return (
         schedules.where(F.col("season") <= season)
         .join(materialize(means), "sport", "left")
@@ -106,7 +106,8 @@ def _log_loss(probability: Column) -> Column:
 
 
 def _clipped(probability: Column) -> Column:
-    return F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    at_least = F.greatest(probability, F.lit(_LEAST_PROBABILITY))
+    return F.least(at_least, F.lit(1 - _LEAST_PROBABILITY))
 
 
 def predict_winners(

@@ -8,7 +8,7 @@ from courtside.functions.times import week_start
 from courtside.keys import CONFERENCE, GAME, RECORD, SEASON, SPORTS, TEAM
 from courtside.operators import games, standings
 from courtside.operators.ranking import top_ranked, with_rank
-from courtside.operators.relational import all_present, greatest_per_key, most_common
+from courtside.operators.relational import all_present, fine_first, greatest_per_key, most_common
 from courtside.operators.standings import RECORD_COUNTS
 from courtside.workspace import materialize
 
@@ -48,7 +48,7 @@ def cleaned_records(schedules: DataFrame) -> DataFrame:
     results = greatest_per_key(decided, GAME, ["game_time", "winner_id", "loser_id"])
     for role in ("winner", "loser"):
         named = member_of.toDF(*SEASON, f"{role}_id", f"{role}_conference_id")
-        results = results.join(named, [*SEASON, f"{role}_id"], "left")
+        results = results.join(named, fine_first(*SEASON, f"{role}_id"), "left")
 
     def own(column: str) -> Column:
         return F.when(F.col("won"), F.col(f"winner_{column}")).otherwise(F.col(f"loser_{column}"))
@@ -73,15 +73,13 @@ def weekly_standings(schedules: DataFrame) -> DataFrame:
     calendars = weekly.groupBy(*CONFERENCE).agg(F.collect_set("week_start").alias("weeks"))
     by_week = F.collect_list(F.struct("week_start", F.struct(*RECORD_COUNTS)))
     teams = weekly.groupBy(*RECORD).agg(F.map_from_entries(by_week).alias("played"))
-    every_week = (
+    so_far = Window.partitionBy(fine_first(*RECORD)).orderBy("week_start")
+    totals = (
         teams.join(calendars, list(CONFERENCE))
         .withColumn("week_start", F.explode("weeks"))
         .withColumn("counts", F.try_element_at("played", "week_start"))
         .select(*RECORD, "week_start", "counts.*")
-    )
-    so_far = Window.partitionBy(*RECORD).orderBy("week_start")
-    totals = (
-        every_week.withColumns({name: F.sum(name).over(so_far) for name in RECORD_COUNTS})
+        .withColumns({name: F.sum(name).over(so_far) for name in RECORD_COUNTS})
         .where(F.col("wins").isNotNull())
         .transform(standings.with_win_pcts)
     )

@@ -1,4 +1,4 @@
-"""How many distinct games and teams the scoreboards covered, from mergeable HyperLogLog sketches."""
+"""How many distinct games and teams the scoreboards covered, from HyperLogLog sketches."""
 
 from collections.abc import Sequence
 from datetime import date

@@ -11,7 +11,7 @@ from courtside.functions import documents
 from courtside.functions.json_text import compact_json
 from courtside.keys import DOCUMENT, FEED
 from courtside.operators import scoreboards
-from courtside.operators.relational import broadcast_if_small
+from courtside.operators.relational import broadcast_if_small, fine_first
 from courtside.workspace import materialize, materialize_measured
 
 _FIRST_TRIES = 3
@@ -28,16 +28,19 @@ def newest_readable(parsed: DataFrame) -> DataFrame:
 
 
 def _latest_few(docs: DataFrame) -> DataFrame:
-    """Each feed's last documents, chosen by id alone so that no body is sorted or shuffled."""
-    newest_first = Window.partitionBy(*FEED).orderBy(F.desc("snapshot_id"))
+    """Each feed's last documents, chosen by id alone so that no other body is sorted or moved."""
+    newest_first = Window.partitionBy(fine_first(*FEED)).orderBy(F.desc("snapshot_id"))
     ranked = docs.select("snapshot_id", F.row_number().over(newest_first).alias("age"))
     wanted, found = materialize_measured(
         ranked.where(F.col("age") <= _FIRST_TRIES).select("snapshot_id"),
         documents=F.count("*"),
         oldest=F.min("snapshot_id"),
     )
-    return docs.where(F.col("snapshot_id") >= F.lit(found["oldest"])).join(
-        broadcast_if_small(wanted, found["documents"]), "snapshot_id", "left_semi"
+    # The last documents tend to share a few files, so they are spread out before they are parsed.
+    return (
+        docs.where(F.col("snapshot_id") >= F.lit(found["oldest"]))
+        .join(broadcast_if_small(wanted, found["documents"]), "snapshot_id", "left_semi")
+        .repartition(*FEED)
     )
 
 

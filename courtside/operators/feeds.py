@@ -31,7 +31,8 @@ def game_counts(docs: DataFrame) -> DataFrame:
 def file_inventory(files: DataFrame) -> DataFrame:
     """For each landed file, whether it is readable and, if so, how many games it holds."""
     games = F.when(F.col("readable"), documents.game_count(F.col("events"))).alias("game_count")
-    return parse_documents(files).select(*FEED, "snapshot_id", "file_bytes", "readable", games, "path")
+    parsed = parse_documents(files)
+    return parsed.select(*FEED, "snapshot_id", "file_bytes", "readable", games, "path")
 
 
 def unreadable_verdict() -> Column:
@@ -76,7 +77,7 @@ def feed_health(docs: DataFrame) -> DataFrame:
     """Per feed: failed, late and overtaken fetches, the longest outage, and how stale it is."""
     readable = F.col("readable")
     fetches = (
-        _in_fetch_order(parse_documents(docs).select(*DOCUMENT, "fetched_at", "landed_at", readable))
+        _in_fetch_order(parse_documents(docs).drop("body", "events", "http_status"))
         .running_max("last_good_id", F.when(readable, F.col("snapshot_id")))
         .reversed()
         .running_min("first_landing_since", F.col("landed_at"))

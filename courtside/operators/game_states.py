@@ -93,6 +93,7 @@ def game_flow(docs: DataFrame) -> DataFrame:
     )
     margin = F.col("margin")
     home_leads = F.when(margin != 0, margin > 0)
+    home_won = F.when(F.col("is_final"), home_leads)
     flows = (
         Timeline.of(polls, POLLED_GAME, POLL_ORDER)
         .previous("home_led", home_leads)
@@ -102,7 +103,7 @@ def game_flow(docs: DataFrame) -> DataFrame:
             F.count_if(home_leads != F.col("home_led")).alias("lead_changes"),
             F.greatest(F.max(margin), F.lit(0)).alias("largest_home_lead"),
             F.greatest(F.max(-margin), F.lit(0)).alias("largest_away_lead"),
-            F.max_by(F.when(F.col("is_final"), home_leads), F.struct(*POLL_ORDER)).alias("home_won"),
+            F.max_by(home_won, F.struct(*POLL_ORDER)).alias("home_won"),
         )
     )
     comeback = F.when(F.col("home_won"), F.col("largest_away_lead")).when(
@@ -126,6 +127,9 @@ def halftime_lead_outcomes(docs: DataFrame) -> DataFrame:
         .agg(latest_margin(at_half).alias("half"), latest_margin(at_end).alias("final"))
         .where((half != 0) & (final != 0))
         .groupBy("sport", (half > 0).alias("home_leads"), F.abs(half).alias("lead_points"))
-        .agg(F.count("*").alias("games"), F.count_if((half > 0) == (final > 0)).alias("leader_wins"))
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if((half > 0) == (final > 0)).alias("leader_wins"),
+        )
         .withColumn("hold_share", F.col("leader_wins") / F.col("games"))
     )

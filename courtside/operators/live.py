@@ -78,7 +78,7 @@ def live_records(schedules: DataFrame, docs: DataFrame, season: int = CURRENT_SE
 
 
 def _look_up_sides(rows: DataFrame, per_team: DataFrame, value: str) -> DataFrame:
-    """Add ``home_<value>`` and ``away_<value>`` from rows that are unique in their other columns."""
+    """Add ``home_<value>`` and ``away_<value>`` from a table keyed by its other columns."""
     keys = [name for name in per_team.columns if name != value]
     for side in SIDES:
         rows = (

@@ -9,7 +9,7 @@ from courtside.functions.records import is_true
 from courtside.keys import GAME, SEASON, SIDES, TEAM
 from courtside.operators import games
 from courtside.operators.ranking import top_ranked
-from courtside.operators.relational import all_present, sums, zero_filled
+from courtside.operators.relational import all_present, fine_first, sums, zero_filled
 from courtside.workspace import materialize
 
 FIXTURE = (*GAME, "game_date", "home_id", "away_id")
@@ -21,12 +21,12 @@ def head_to_head_series(schedules: DataFrame) -> DataFrame:
     """The all-time series of every two teams that have met. ``team_a`` is the lower id."""
     lower_won = F.col("winner_id") < F.col("loser_id")
     last_meeting = F.max(F.struct("season", "game_date", "game_id", "winner_id"))
-    return (
+    series = (
         games.decided_games(schedules)
         .groupBy(
-            "sport",
             F.least("home_id", "away_id").alias("team_a"),
             F.greatest("home_id", "away_id").alias("team_b"),
+            "sport",
         )
         .agg(
             F.count("*").alias("games"),
@@ -38,6 +38,7 @@ def head_to_head_series(schedules: DataFrame) -> DataFrame:
             last_meeting["winner_id"].alias("last_winner_id"),
         )
     )
+    return series.select("sport", *series.drop("sport").columns)
 
 
 def record_by_opponent_tier(schedules: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def record_by_opponent_tier(schedules: DataFrame) -> DataFrame:
         tier.cast("int").alias("opponent_tier")
     )
     return (
-        meetings.join(tiers, [*SEASON, "opponent_id"])
+        meetings.join(tiers, fine_first(*SEASON, "opponent_id"))
         .groupBy(*TEAM, "opponent_tier")
         .agg(*sums("wins", "losses", "road_wins"), F.count("*").alias("opponents"))
     )
@@ -68,7 +69,7 @@ def common_opponents(schedules: DataFrame) -> DataFrame:
     matchups = matchups.distinct()
     for side in SIDES:
         counts = opponent_counts.toDF(*SEASON, f"{side}_id", f"{side}_met")
-        matchups = matchups.join(counts, [*SEASON, f"{side}_id"], "left")
+        matchups = matchups.join(counts, fine_first(*SEASON, f"{side}_id"), "left")
 
     def by_shorter_list(if_home: str, if_away: str) -> Column:
         home_is_shorter = F.zeroifnull("home_met") <= F.zeroifnull("away_met")
@@ -84,8 +85,8 @@ def common_opponents(schedules: DataFrame) -> DataFrame:
     return (
         matchups.withColumn("short_id", by_shorter_list("home_id", "away_id"))
         .withColumn("long_id", by_shorter_list("away_id", "home_id"))
-        .join(meetings_of("short"), [*SEASON, "short_id"], "left")
-        .join(meetings_of("long"), [*SEASON, "long_id", "opponent_id"], "left")
+        .join(meetings_of("short"), fine_first(*SEASON, "short_id"), "left")
+        .join(meetings_of("long"), fine_first(*SEASON, "long_id", "opponent_id"), "left")
         .groupBy(*matchup)
         .agg(
             F.count("long_wins").alias("common_opponents"),
@@ -103,9 +104,8 @@ def totals_before_each_day(sides: DataFrame, amounts: Mapping[str, Column]) -> D
     Team-games are summed per day first, so the running total sorts no more rows than a season has
     days. A null amount adds nothing.
     """
-    earlier = (
-        Window.partitionBy(*TEAM).orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy(fine_first(*TEAM)).orderBy("game_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     return (
         sides.where(all_present("team_id", "game_date"))
         .groupBy(*TEAM, "game_date")
@@ -121,7 +121,7 @@ def join_both_teams(fixtures: DataFrame, per_team_day: DataFrame) -> DataFrame:
     per_team_day = materialize(per_team_day)
     for side in SIDES:
         names = {"team_id": f"{side}_id", **{name: f"{side}_team_{name}" for name in values}}
-        keys = [*SEASON, f"{side}_id", "game_date"]
+        keys = fine_first(*SEASON, f"{side}_id", "game_date")
         fixtures = fixtures.join(per_team_day.withColumnsRenamed(names), keys)
     return fixtures
 
@@ -151,7 +151,7 @@ def biggest_upsets(schedules: DataFrame, places: int = UPSETS_PER_SEASON) -> Dat
     balances = materialize(totals_before_each_day(sides, {"balance": F.col("change")}))
     for role in ("winner", "loser"):
         named = balances.toDF(*SEASON, f"{role}_id", "game_date", f"{role}_balance")
-        results = results.join(named, [*SEASON, f"{role}_id", "game_date"])
+        results = results.join(named, fine_first(*SEASON, f"{role}_id", "game_date"))
     gap = F.col("loser_balance") - F.col("winner_balance")
     upsets = results.where(gap > 0).select(
         *result, "winner_balance", "loser_balance", gap.alias("gap")

@@ -1,12 +1,17 @@
-"""Competition ranks (1, 2, 2, 4) that never sort a whole group in one task."""
+"""Competition ranks (1, 2, 2, 4) that never sort a hot group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtside.operators.relational import join_null_safe
-from courtside.workspace import materialize
+from courtside.operators.relational import fine_first, join_null_safe
+from courtside.operators.skew import hot_key_test
+from courtside.workspace import materialize_counted
+
+
+def _best_first(keys: Sequence[str], scores: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(fine_first(*keys)).orderBy(*map(F.desc, scores))
 
 
 def with_rank(
@@ -16,26 +21,26 @@ def with_rank(
     name: str = "standing",
     ties: str | None = None,
 ) -> DataFrame:
-    """Add 1 plus the number of rows of the same ``keys`` with higher ``scores``.
+    """Compute ``rows`` now, and add 1 plus the number in the same group with higher ``scores``.
+
+    ``ties`` names a further column, for the number of rows that share the rank.
 
     One conference or season may hold a large share of all teams, but scores such as a win share
-    to three places take few values. Only the distinct scores are sorted, with their counts, and
-    the ranks are joined back. ``ties`` names a further column for the rows that share the rank.
+    to three places take few values. If a group is hot, only the distinct scores are sorted, with
+    their counts, and the ranks are joined back.
     """
-    rows = materialize(rows)
-    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, scores))
-    ahead = F.sum("count").over(best_first) - F.col("count")
-    ranks = (
-        rows.groupBy(*keys, *scores)
-        .count()
-        .select(
-            *keys,
-            *scores,
-            (ahead + 1).cast("int").alias(name),
-            *([F.col("count").cast("int").alias(ties)] if ties else []),
-        )
-    )
-    return join_null_safe(rows, ranks, [*keys, *scores], "inner")
+    order = _best_first(keys, scores)
+
+    def ranks(weight: Column) -> dict[str, Column]:
+        level = F.sum(weight).over(order.rangeBetween(Window.currentRow, Window.currentRow))
+        rank = F.sum(weight).over(order) - level + 1
+        return {name: rank.cast("int")} | ({ties: level.cast("int")} if ties else {})
+
+    rows, count = materialize_counted(rows)
+    if hot_key_test(rows, count, keys) is None:
+        return rows.withColumns(ranks(F.lit(1)))
+    levels = rows.groupBy(*keys, *scores).count().withColumns(ranks(F.col("count"))).drop("count")
+    return join_null_safe(rows, levels, [*keys, *scores], "inner")
 
 
 def top_ranked(
@@ -45,5 +50,5 @@ def top_ranked(
 
     Spark applies the limit in every task before the shuffle, so only contenders are moved.
     """
-    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, scores))
-    return rows.withColumn(name, F.rank().over(best_first)).where(F.col(name) <= places)
+    ranked = rows.withColumn(name, F.rank().over(_best_first(keys, scores)))
+    return ranked.where(F.col(name) <= places)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.keys import SEASON
+
 # The most rows of a few narrow columns that may be sent to every executor.
 BROADCAST_SETTING = "spark.courtside.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -20,6 +22,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count) else rows
 
 
+def fine_first(*keys: str) -> list[str]:
+    """The keys of a large join or window, reordered so that sport and season come last.
+
+    Spark sorts on a packed prefix of the first key and compares whole rows only on a tie, so a
+    first key with few values makes every comparison a slow one.
+    """
+    return sorted(keys, key=lambda key: key in SEASON)
+
+
 def sums(*names: str) -> list[Column]:
     """Aggregates that sum each column under its own name."""
     return [F.sum(name).alias(name) for name in names]
@@ -41,7 +52,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null as a value like any other, keeping one copy of each key."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: f"_right_{key}" for key in fine_first(*keys)}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     joined = left.join(right.withColumnsRenamed(renamed), matches, how)
     if how == "full":
@@ -57,7 +68,7 @@ def greatest_per_key(
     This is an aggregate and not a window, so every task reduces its own rows before the shuffle.
     """
     greatest = F.max(F.struct(*columns)).alias("_greatest")
-    grouped = rows.groupBy(*keys).agg(greatest, *aggregates)
+    grouped = rows.groupBy(fine_first(*keys)).agg(greatest, *aggregates)
     return grouped.select(*keys, "_greatest.*", *grouped.columns[len(keys) + 1 :])
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.records import is_true
-from courtside.functions.times import HOUR, MINUTE, micros_between, time_slot, whole_units
+from courtside.functions.times import HOUR, MINUTE, micros_between, whole_units
 from courtside.keys import GAME, TEAM
 from courtside.operators import games
-from courtside.operators.relational import all_present, differ, greatest_per_key
+from courtside.operators.relational import all_present, differ, fine_first, greatest_per_key
 from courtside.workspace import materialize
 
 # Of several reports of one game the greatest in this order is trusted: completed, then latest.
@@ -73,24 +73,27 @@ def deduplicate(schedules: DataFrame) -> DataFrame:
 def booking_conflicts(schedules: DataFrame, hours: int = MIN_HOURS_BETWEEN_GAMES) -> DataFrame:
     """Pairs of different games for which one team is listed less than ``hours`` apart.
 
-    Time is cut into slots of that length, and a booking meets only those in its own slot and the
-    two beside it, so the work follows the number of conflicts and not the length of a season.
+    Time is cut into slots a few times that long, and a booking meets only those in the slots that
+    it can reach, so the work follows the number of conflicts and not the length of a season.
     """
     reach = hours * HOUR
     bookings = (
         games.known_team_games(schedules.where(all_present("game_id", "game_time")))
         .select(*TEAM, "game_id", "game_time")
         .distinct()
-        .withColumn("slot", time_slot("game_time", reach))
     )
-    others = bookings.withColumnsRenamed(
+
+    def slot(offset: int) -> Column:
+        return whole_units(F.unix_micros("game_time") + offset, 4 * reach)
+
+    others = bookings.withColumn("slot", slot(0)).withColumnsRenamed(
         {"game_id": "other_game_id", "game_time": "other_game_time"}
     )
     gap = F.abs(micros_between("game_time", "other_game_time"))
     return (
-        bookings.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
-        .join(others, [*TEAM, "slot"])
+        bookings.withColumn("slot", F.explode(F.sequence(slot(-reach), slot(reach))))
+        .join(others, fine_first(*TEAM, "slot"))
         .where((F.col("game_id") < F.col("other_game_id")) & (gap < reach))
-        .drop("slot")
+        .select(*bookings.columns, "other_game_id", "other_game_time")
         .withColumn("gap_minutes", whole_units(gap, MINUTE))
     )

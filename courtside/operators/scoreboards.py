@@ -96,7 +96,10 @@ def rows_and_failures(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def sightings(docs: DataFrame) -> DataFrame:
     """The game rows that name their game, with the time at which they were fetched."""
-    return scoreboard(docs, [*DOCUMENT, "fetched_at"]).where(F.col("game_id").isNotNull())
+    rows = scoreboard(docs, [*DOCUMENT, "fetched_at"]).where(F.col("game_id").isNotNull())
+    # Callers filter on scores and status. The generator keeps those from being derived again.
+    fields = F.inline(F.array(F.struct(*GAME_FIELDS)))
+    return rows.select(*DOCUMENT, "fetched_at", *POSITION, fields)
 
 
 def scored_sightings(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from courtside.functions.records import is_true, record_display, win_pct
 from courtside.keys import SEASON, TEAM
 from courtside.operators import games
 from courtside.operators.ranking import with_rank
-from courtside.operators.relational import sums, zero_filled
+from courtside.operators.relational import fine_first, sums, zero_filled
 from courtside.operators.timeline import Timeline
 from courtside.workspace import materialize
 
@@ -69,10 +69,8 @@ def season_over_season(schedules: DataFrame) -> DataFrame:
 
 def rest_day_splits(schedules: DataFrame) -> DataFrame:
     """Home and away records by the days since the team last played, up to a full week."""
-    earlier_days = (
-        Window.partitionBy(*TEAM).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    )
-    rest = F.col("day") - F.max("day").over(earlier_days)
+    by_day = Window.partitionBy(fine_first(*TEAM)).orderBy("day")
+    rest = F.col("day") - F.max("day").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
     return (
         _dated_team_games(schedules)
         .groupBy(*TEAM, F.unix_date("game_date").alias("day"), "is_home")

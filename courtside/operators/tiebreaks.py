@@ -20,7 +20,7 @@ _GROUP = (*CONFERENCE, "standing")
 
 
 def _split_groups(tied: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Re-rank each tied group by wins minus losses among its members; flag what is ``unsettled``."""
+    """Split each tied group by wins minus losses among its members. New ties are ``unsettled``."""
     opponents = tied.select(*_GROUP, F.col("team_id").alias("opponent_id"))
     balances = (
         meetings.join(tied.select(*_MEMBER, "standing"), list(_MEMBER))

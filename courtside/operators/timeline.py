@@ -14,38 +14,22 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from courtside.operators.relational import fine_first
+from courtside.operators.skew import hot_key_test, share_count
 from courtside.workspace import materialize_counted
 
-# A key is hot above this many rows. The default is one shuffle partition's fair share.
-HOT_KEY_SETTING = "spark.courtside.hotKeyRows"
-
-_MIN_HOT_KEY_ROWS = 50_000
-_MAX_SLICES = 2048
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
 
-def _slice_hot_keys(rows: DataFrame, total: int, keys: Sequence[str], position: str) -> DataFrame:
-    """Add a slice number to the rows of hot keys and null to the rest, if any key is hot."""
-    conf = rows.sparkSession.conf
-    slices = min(max(int(conf.get("spark.sql.shuffle.partitions")), 2), _MAX_SLICES)
-    limit = int(conf.get(HOT_KEY_SETTING, None) or max(_MIN_HOT_KEY_ROWS, total // slices))
-    if total <= limit:
-        return rows
-
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    hot_keys = [row.key_hash for row in sizes.where(F.col("count") > limit).collect()]
-    if not hot_keys:
-        return rows
-
-    hot_position = F.when(key_hash.isin(hot_keys), F.col(position).cast("double"))
-    located = rows.withColumn("_position", hot_position)
+def _with_slices(rows: DataFrame, position: Column) -> DataFrame:
+    """Number equally full ranges of ``position``. A row without a position gets no slice."""
+    slices = share_count(rows.sparkSession)
+    located = rows.withColumn("_position", position.cast("double"))
     cuts = located.approxQuantile("_position", [i / slices for i in range(1, slices)], 0.2 / slices)
-    cutter = Bucketizer(
-        splits=[-inf, *sorted(set(cuts)), inf], inputCol="_position", outputCol=_SLICE
-    )
-    return cutter.transform(located).withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("_position")
+    splits = [-inf, *sorted(set(cuts)), inf]
+    sliced = Bucketizer(splits=splits, inputCol="_position", outputCol=_SLICE).transform(located)
+    return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("_position")
 
 
 @dataclass(frozen=True)
@@ -61,7 +45,10 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Compute ``rows`` now. The keys must be non-null and ``order[0]`` a non-null number."""
         stored, total = materialize_counted(rows)
-        return cls(_slice_hot_keys(stored, total, keys, order[0]), keys, order)
+        is_hot = hot_key_test(stored, total, keys)
+        if is_hot is not None:
+            stored = _with_slices(stored, F.when(is_hot, F.col(order[0])))
+        return cls(stored, fine_first(*keys), order)
 
     @property
     def rows(self) -> DataFrame:

@@ -16,7 +16,9 @@ from courtside.workspace import output_folder
 logger = logging.getLogger(__name__)
 
 
-def scoreboard_file_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def scoreboard_file_ingest(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Account for every landed JSON file under ``source``, empty and corrupt ones too.
 
     Here ``source`` is a tree of ``sport=/group_id=/snapshot_id=`` folders. Writes

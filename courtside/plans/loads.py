@@ -1,4 +1,4 @@
-"""Jobs that bring stored tables up to date. Run again on the same output, they add only what is new."""
+"""Jobs that bring stored tables up to date. A rerun on the same output adds only what is new."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +19,10 @@ def schedule_release_load(spark: SparkSession, source: str, output: str | None =
     return releases.daily_totals(loads.load_seasons(table, offered))
 
 
-def schedule_release_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge the newest releases into ``scheduled_games``; return the inserts, updates and deletes."""
+def schedule_release_merge(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Merge the newest releases into ``scheduled_games``, and return the changes."""
     landing = Landing(spark, source)
     first = releases.game_table(landing.schedules())
     table = KeyedTable(spark, f"{output_folder(spark, output)}/scheduled_games", first.schema, GAME)
@@ -40,7 +42,7 @@ def standings_release_update(
 
 
 def game_state_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep every game's last known state in ``game_states``, also after it leaves the scoreboard."""
+    """Keep every game's last known state in ``game_states``, also once it is off the boards."""
     docs = Landing(spark, source).documents_to_parse()
     schema = game_states.last_known_states(docs).schema
     table = KeyedTable(spark, f"{output_folder(spark, output)}/game_states", schema, POLLED_GAME)

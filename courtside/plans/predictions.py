@@ -61,5 +61,5 @@ def team_style_clusters(spark: SparkSession, source: str, output: str | None = N
 
 
 def similar_teams(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Find for each team the five of earlier seasons that scored and allowed points most like it."""
+    """Find each team's five closest matches of earlier seasons in points scored and allowed."""
     return neighbors.similar_teams(scoring_profiles(Landing(spark, source).schedules()), season)

@@ -76,7 +76,9 @@ def records_json_export(spark: SparkSession, source: str, output: str | None = N
     return Table(spark, output_folder(spark, output), "record_payloads", SEASON).replace(payloads)
 
 
-def scoreboard_json_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def scoreboard_json_export(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Store every feed's current scoreboard as the JSON array that clients fetch.
 
     The table ``scoreboard_payloads`` is partitioned by sport and sorted by group.
@@ -110,7 +112,7 @@ def stored_records_read_back(
 def stored_scoreboard_read_back(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Store all current scoreboards as JSON in ``results/scoreboard`` and read them back in order."""
+    """Store all current scoreboards as JSON in ``results/scoreboard`` and read them back."""
     boards = current.current_boards(Landing(spark, source).documents())
     games = current.board_games(boards).drop("snapshot_id")
     return current.numbered_games(_store_and_read_back(games, games, output, "scoreboard"))

@@ -21,7 +21,9 @@ def schedule_validation(spark: SparkSession, source: str, output: str | None = N
     return schedule_quality.violations(stored.where("quarantined"))
 
 
-def schedule_deduplication(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def schedule_deduplication(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Store one row per game in ``distinct_games``, preferring the completed and latest report."""
     games = schedule_quality.deduplicate(Landing(spark, source).schedules())
     return Table(spark, output_folder(spark, output), "distinct_games").replace(games)

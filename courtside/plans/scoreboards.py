@@ -48,7 +48,7 @@ def scoreboard_as_of_tip_off(
 
 
 def game_state_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store each game's scores and statuses in ``game_history``, as versions with validity times."""
+    """Store each game's scores and statuses in ``game_history``, as dated versions."""
     history = game_states.state_history(Landing(spark, source).documents_to_parse())
     return Table(spark, output_folder(spark, output), "game_history").replace(history)
 

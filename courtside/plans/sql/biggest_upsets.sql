@@ -9,7 +9,8 @@ WITH results AS (
     FROM results
 ), paired AS (
     SELECT sport, season, game_id, game_date, winner_id, loser_id,
-           max(balance) FILTER (won) AS winner_balance, max(balance) FILTER (NOT won) AS loser_balance
+           max(balance) FILTER (won) AS winner_balance,
+           max(balance) FILTER (NOT won) AS loser_balance
     FROM balances GROUP BY ALL
 )
 SELECT *, loser_balance - winner_balance AS gap,

@@ -1 +1,2 @@
-SELECT * REPLACE (timezone('UTC', game_time) AS game_time) FROM schedules WHERE status_type_completed
+SELECT * REPLACE (timezone('UTC', game_time) AS game_time)
+FROM schedules WHERE status_type_completed

@@ -8,7 +8,8 @@ WITH polls AS (
 )
 SELECT sport, game_id, count(*) AS observations,
        count(*) FILTER (sign(margin) <> sign(earlier)) AS lead_changes,
-       greatest(max(margin), 0) AS largest_home_lead, greatest(max(-margin), 0) AS largest_away_lead,
+       greatest(max(margin), 0) AS largest_home_lead,
+       greatest(max(-margin), 0) AS largest_away_lead,
        CASE last(sign(margin) * (status LIKE 'Final%')::INT ORDER BY poll_no)
            WHEN 1 THEN largest_away_lead WHEN -1 THEN largest_home_lead END AS comeback
 FROM compared GROUP BY sport, game_id

@@ -1,5 +1,6 @@
 WITH starts AS (
-    SELECT *, row_number() OVER game AS poll_no, count(*) OVER (PARTITION BY sport, game_id) AS polls
+    SELECT *, row_number() OVER game AS poll_no,
+           count(*) OVER (PARTITION BY sport, game_id) AS polls
     FROM {{sightings}}
     WINDOW game AS (PARTITION BY sport, game_id ORDER BY snapshot_id)
     QUALIFY struct_pack(home_score, away_score, period, status)

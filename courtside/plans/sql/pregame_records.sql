@@ -1,7 +1,8 @@
 WITH fixtures AS (
     SELECT DISTINCT sport, season, game_id, game_date, home_id, away_id, is_home, team_id
     FROM {{sides}}
-    WHERE game_id IS NOT NULL AND game_date IS NOT NULL AND home_id IS NOT NULL AND away_id IS NOT NULL
+    WHERE game_id IS NOT NULL AND game_date IS NOT NULL
+      AND home_id IS NOT NULL AND away_id IS NOT NULL
 )
 SELECT f.sport, f.season, f.game_id, f.game_date, f.home_id, f.away_id,
        count(*) FILTER (f.is_home AND won) AS home_team_wins,

@@ -1,6 +1,7 @@
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY sport, group_id ORDER BY snapshot_id)
-              - row_number() OVER (PARTITION BY sport, group_id, body ORDER BY snapshot_id) AS island
+              - row_number() OVER (PARTITION BY sport, group_id, body ORDER BY snapshot_id)
+              AS island
     FROM scoreboard_docs
 )
 SELECT sport, group_id, min(snapshot_id) AS first_snapshot_id, max(snapshot_id) AS last_snapshot_id,

@@ -6,7 +6,8 @@ WITH numbers AS (
 SELECT * EXCLUDE (status), home_score - away_score AS margin,
        CASE WHEN status LIKE 'Final%' THEN 'final'
             WHEN status IN ('Postponed', 'Canceled') THEN 'called_off'
-            WHEN period >= 1 THEN 'live' WHEN period = 0 THEN 'scheduled' ELSE 'unknown' END AS phase,
+            WHEN period >= 1 THEN 'live' WHEN period = 0 THEN 'scheduled'
+            ELSE 'unknown' END AS phase,
        CASE WHEN regexp_matches(status, '^[0-9]{1,2}:[0-9]{2} - ')
             THEN 60 * split_part(status, ':', 1)::INT + split_part(status, ':', 2)[:2]::INT
        END AS clock_seconds

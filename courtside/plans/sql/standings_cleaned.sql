@@ -4,7 +4,8 @@ WITH taken AS (
     SELECT sport, season, team_id, conference_id
     FROM taken WHERE conference_id IS NOT NULL GROUP BY sport, season, team_id, conference_id
     QUALIFY row_number() OVER (
-        PARTITION BY sport, season, team_id ORDER BY count(DISTINCT game_id) DESC, conference_id) = 1
+        PARTITION BY sport, season, team_id
+        ORDER BY count(DISTINCT game_id) DESC, conference_id) = 1
 ), kept AS (
     SELECT sport, season, team_id, opponent_id FROM taken WHERE won
     QUALIFY row_number() OVER (

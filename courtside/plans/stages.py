@@ -125,7 +125,9 @@ def conference_table(
     return standings.standings(schedules, conference_id)
 
 
-def group_documents(spark: SparkSession, source: str, group_id: int = DEFAULT_GROUP_ID) -> DataFrame:
+def group_documents(
+    spark: SparkSession, source: str, group_id: int = DEFAULT_GROUP_ID
+) -> DataFrame:
     """Select the raw documents of one group."""
     docs = scoreboards.filter_group(Landing(spark, source).documents(), group_id)
     return docs.select(*DOCUMENT, "http_status", "body")

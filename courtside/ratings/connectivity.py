@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtside.keys import DEFAULT_CONFERENCE_ID, SEASON, TEAM
 from courtside.operators import games
 from courtside.operators.relational import broadcast_if_small, most_common
-from courtside.workspace import materialize, materialize_counted, materialize_measured
+from courtside.workspace import checkpoint_measured, materialize, materialize_counted
 
 
 def _choose_hosts(links: DataFrame, step: int) -> DataFrame:
@@ -64,18 +64,21 @@ def schedule_components(schedules: DataFrame) -> DataFrame:
     )
 
 
-def _extend_chains(teams: DataFrame, frontier: DataFrame, wins: DataFrame, length: int) -> DataFrame:
+def _extend_chains(
+    teams: DataFrame, frontier: DataFrame, wins: DataFrame, length: int
+) -> DataFrame:
     """Give the unreached teams that the frontier has beaten a chain of ``length``."""
     offers = wins.join(frontier, list(TEAM)).selectExpr(
         *SEASON, "opponent_id AS team_id", "team_id AS offered_by"
     )
     reached_now = F.min("chain_length").isNull() & F.min("offered_by").isNotNull()
+    beaten_by = F.when(reached_now, F.min("offered_by")).otherwise(F.min("beaten_by"))
     return (
         teams.unionByName(offers, allowMissingColumns=True)
         .groupBy(*TEAM)
         .agg(
             F.when(reached_now, length).otherwise(F.min("chain_length")).alias("chain_length"),
-            F.when(reached_now, F.min("offered_by")).otherwise(F.min("beaten_by")).alias("beaten_by"),
+            beaten_by.alias("beaten_by"),
         )
     )
 
@@ -102,7 +105,7 @@ def win_chains(schedules: DataFrame, conference_id: int = DEFAULT_CONFERENCE_ID)
     )
     for length in count():
         on_frontier = F.col("chain_length") == length
-        teams, found = materialize_measured(teams, frontier=F.count_if(on_frontier))
+        teams, found = checkpoint_measured(teams, frontier=F.count_if(on_frontier))
         if not found["frontier"]:
             break
         frontier = broadcast_if_small(teams.where(on_frontier).select(*TEAM), found["frontier"])

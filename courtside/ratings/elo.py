@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.functions.times import week_start
 from courtside.keys import SEASON, TEAM
 from courtside.operators import games
-from courtside.operators.relational import broadcast_if_small, sums, union_all
+from courtside.operators.relational import broadcast_if_small, fine_first, sums, union_all
 from courtside.workspace import materialize, materialize_counted, materialize_measured
 
 START_RATING = 1500.0
@@ -19,7 +19,8 @@ def _play_week(ratings: DataFrame, team_count: int, results: DataFrame) -> DataF
     ratings = ratings.select(*TEAM, "rating")
     for role in ("winner", "loser"):
         named = ratings.toDF(*SEASON, f"{role}_id", f"{role}_rating")
-        results = results.join(broadcast_if_small(named, team_count), [*SEASON, f"{role}_id"])
+        keys = fine_first(*SEASON, f"{role}_id")
+        results = results.join(broadcast_if_small(named, team_count), keys)
     lead = (F.col("winner_rating") - F.col("loser_rating")) / POINTS_PER_TENFOLD_ODDS
     changes = results.withColumn("gain", K_FACTOR / (1 + F.pow(10.0, lead))).selectExpr(
         *SEASON,
@@ -52,7 +53,7 @@ def elo_ratings(schedules: DataFrame) -> DataFrame:
     )
     # Sorted by week, the stored results let each step skip the other weeks' pages.
     results = materialize(
-        results.join(calendar, [*SEASON, "week_start"]).sortWithinPartitions("week_no")
+        results.join(calendar, fine_first(*SEASON, "week_start")).sortWithinPartitions("week_no")
     )
     teams = results.select(*SEASON, F.explode(F.array("winner_id", "loser_id")).alias("team_id"))
     ratings, count = materialize_counted(teams.distinct().withColumn("rating", F.lit(START_RATING)))

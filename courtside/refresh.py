@@ -128,7 +128,7 @@ def refresh_scoreboard(spark: SparkSession, config: RefreshConfig) -> list[Publi
 def run_refreshes(
     spark: SparkSession, config: RefreshConfig, data_types: Sequence[str] = DATA_TYPES
 ) -> list[PublishedFile]:
-    """Run either refresh or both. A failure in one does not stop the other; see ``RefreshError``."""
+    """Run either refresh or both. One failing does not stop the other; see ``RefreshError``."""
     available = {"records": refresh_standings, "scoreboard": refresh_scoreboard}
     if unknown := set(data_types) - set(available):
         raise ValueError(f"Unknown data types {sorted(unknown)}; expected some of {DATA_TYPES}")

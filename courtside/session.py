@@ -11,9 +11,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when an aggregate follows on the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # JSON bodies shrink about thirtyfold in Parquet, so small files are still worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # The jobs run many short queries, so the fixed cost of planning and compiling each one counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

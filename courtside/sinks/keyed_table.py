@@ -50,7 +50,9 @@ class KeyedTable:
     def consumed(self, schema: StructType) -> DataFrame:
         """Everything that finished commits recorded as ``consumed``."""
         paths = [f"{self.path}/{commit.name}/consumed" for commit in self._commits()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def upsert(self, label: str, rows: DataFrame, consumed: DataFrame | None = None) -> bool:
         """Insert ``rows`` or replace those with the same keys; see ``apply``."""

@@ -1,32 +1,38 @@
 """Scoreboard documents landed as files: ``sport=<s>/group_id=<g>/snapshot_id=<n>/<name>``."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.filesystem import FileSystem
-
 _FOLDER_KEYS = {"sport": "string", "group_id": "bigint", "snapshot_id": "bigint"}
-_FILE_COLUMNS = "path string, content binary"
+_LAYOUT = "".join(f"/{key}=[^/]*" for key in _FOLDER_KEYS)
+
+
+def _unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _folder_value(key: str) -> Column:
-    escaped = F.regexp_extract("path", f".*/{key}=([^/]*)/", 1)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return _unescape(F.regexp_extract("path", f".*/{key}=([^/]*)/", 1))
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The paths that Spark listed to plan ``scan``, spelled as the scan spells them."""
+    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    path = _unescape(F.regexp_replace("uri", r"^(\w+):///", "$1:/"))
+    return scan.sparkSession.createDataFrame(uris).select(path.alias("path"))
 
 
 def read_document_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file, with the keys from its folders, ``path``, ``file_bytes`` and ``body``.
 
-    The DataFrame file sources silently skip zero-byte files, which are failed fetches that have to
-    be accounted for. ``binaryFiles`` delivers them. A body that is not UTF-8 becomes null.
+    A scan silently skips zero-byte files, which are failed fetches that have to be accounted for,
+    so they are taken from its listing instead. A body that is not UTF-8 becomes null.
     """
-    context = spark.sparkContext
-    if any(name.startswith("sport=") for name in FileSystem(spark).names(root)):
-        pattern = "/".join([root, *(f"{key}=*" for key in _FOLDER_KEYS), "*"])
-        files = context.binaryFiles(pattern, context.defaultParallelism)
-    else:
-        files = context.emptyRDD()
-    return spark.createDataFrame(files, _FILE_COLUMNS).select(
+    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", "content")
+    skipped = _listing(scan).join(scan.select("path"), "path", "left_anti")
+    files = scan.unionByName(skipped.withColumn("content", F.lit(b"")))
+    return files.where(F.col("path").rlike(_LAYOUT)).select(
         *(_folder_value(key).cast(data_type).alias(key) for key, data_type in _FOLDER_KEYS.items()),
         "path",
         F.octet_length("content").cast("bigint").alias("file_bytes"),

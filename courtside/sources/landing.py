@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,12 @@ def stream_declared(
     spark: SparkSession, path: str, columns: Columns, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a Parquet folder, or a single file, as a stream with a declared schema."""
+    try:
+        require_columns(spark.read.parquet(path), columns, path)
+    except AnalysisException as error:
+        # A stream may start before its first file has landed.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(ddl(columns))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -67,12 +74,21 @@ class Landing:
     folder: str
     max_files_per_batch: int | None = None
 
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def _read(self, table: str, columns: Columns) -> DataFrame:
-        return read_declared(self.spark, f"{self.folder}/{table}.parquet", columns)
+        return read_declared(self.spark, self._path(table), columns)
 
     def _stream(self, table: str, columns: Columns) -> DataFrame:
-        path = f"{self.folder}/{table}.parquet"
-        return stream_declared(self.spark, path, columns, self.max_files_per_batch)
+        return stream_declared(self.spark, self._path(table), columns, self.max_files_per_batch)
+
+    def _on_all_cores(self, docs: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        landed = self.spark.read.schema("snapshot_id bigint").parquet(self._path("scoreboard_docs"))
+        if 2 * landed.rdd.getNumPartitions() >= cores:
+            return docs
+        return docs.repartition(cores, "snapshot_id")
 
     def schedules(self, columns: Iterable[str] = schemas.SCHEDULES) -> DataFrame:
         """The season files. Only ``columns`` have to be present in them."""
@@ -86,11 +102,7 @@ class Landing:
 
     def documents_to_parse(self) -> DataFrame:
         """The documents, spread over all cores if the files alone would leave most of them idle."""
-        documents = self.documents()
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * documents.rdd.getNumPartitions() >= cores:
-            return documents
-        return documents.repartition(cores, "snapshot_id")
+        return self._on_all_cores(self.documents())
 
     def teams(self) -> DataFrame:
         return self._read("teams", schemas.TEAMS)
@@ -105,4 +117,4 @@ class Landing:
         return self._stream("schedule_releases", schemas.RELEASES)
 
     def document_stream(self) -> DataFrame:
-        return self._stream("scoreboard_docs", schemas.DOCUMENTS)
+        return self._on_all_cores(self._stream("scoreboard_docs", schemas.DOCUMENTS))

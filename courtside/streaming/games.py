@@ -65,7 +65,8 @@ def close_game_alerts_job(docs: DataFrame, teams: DataFrame, folder: str) -> Str
 
     def alerts(rows: DataFrame) -> DataFrame:
         named = live.with_team_names(rows, teams)
-        return named.select(*POLLED_GAME, "snapshot_id", "period", *SCORES, "home_name", "away_name")
+        moment = ("snapshot_id", "period", *SCORES)
+        return named.select(*POLLED_GAME, *moment, "home_name", "away_name")
 
     schema = alerts(first_close).schema
     table = KeyedTable(docs.sparkSession, f"{folder}/alerts", schema, POLLED_GAME)

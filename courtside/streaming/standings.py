@@ -65,4 +65,5 @@ def release_standings_job(
         records = table.read().where("is_record").select(*TEAM, "release_id", *RECORD_COUNTS)
         return standings.with_win_pcts(records)
 
-    return StreamJob(published.select("release_id", *standings.NEEDED_COLUMNS), folder, store, result)
+    needed = published.select("release_id", *standings.NEEDED_COLUMNS)
+    return StreamJob(needed, folder, store, result)

@@ -6,7 +6,7 @@ size, so a join broadcasts it only while it is under ``spark.sql.autoBroadcastJo
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -19,6 +19,8 @@ from courtside.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -74,14 +76,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and evaluate the aggregates in ``metrics`` during the same pass."""
+def _checkpoint(rows: DataFrame) -> DataFrame:
+    context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
+def _measured(store: Callable, rows: DataFrame, metrics: dict[str, Column]) -> Measured:
+    if not metrics:
+        return store(rows), {}
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    stored = materialize(rows.observe(observation, *named))
+    named = (metric.alias(name) for name, metric in metrics.items())
+    stored = store(rows.observe(observation, *named))
     return stored, observation.get
 
 
+def materialize_measured(rows: DataFrame, **metrics: Column) -> Measured:
+    """Like ``materialize``, and evaluate the aggregates in ``metrics`` during the same pass."""
+    return _measured(materialize, rows, metrics)
+
+
+def checkpoint_measured(rows: DataFrame, **metrics: Column) -> Measured:
+    """Like ``materialize_measured``, but with a reliable checkpoint.
+
+    That costs less per call, which suits the state of a long loop, but Spark learns no size.
+    """
+    return _measured(_checkpoint, rows, metrics)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also return the number of rows."""
     stored, metrics = materialize_measured(rows, rows_written=F.count("*"))

@@ -30,7 +30,8 @@ def sql_rows(folder: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in TABLES:
             path = Path(folder, f"{table}.parquet")
-            connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {table} AS FROM '{files}'")
         result = connection.sql(sql)
         names = result.columns
         return [dict(zip(names, map(_plain, row))) for row in result.fetchall()]

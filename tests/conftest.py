@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from courtside.operators.relational import BROADCAST_SETTING
-from courtside.operators.timeline import HOT_KEY_SETTING
+from courtside.operators.skew import HOT_KEY_SETTING
 from courtside.session import build_session
 from tests import odd_data
 from tests.building import land

@@ -30,6 +30,7 @@ def _mostly(rng: Random, usual, *unusual):
 def _game(rng: Random, seasons: list[int]) -> dict:
     home, away, season = rng.choice(_TEAMS), rng.choice(_TEAMS), rng.choice(seasons)
     played = rng.random() < 0.8
+    status = "final" if played else "scheduled"
     home_won = rng.random() < 0.6
     start = NOON + timedelta(hours=rng.choice([-10, 0, 1, 3, 10, 20, 30, 40, 200]))
     return game(
@@ -49,7 +50,7 @@ def _game(rng: Random, seasons: list[int]) -> dict:
         home_winner=_mostly(rng, played and home_won, None, True, False),
         away_winner=_mostly(rng, played and not home_won, None, True, False),
         status_type_completed=_mostly(rng, played, None),
-        status_type_name=_mostly(rng, "final" if played else "scheduled", None, "scheduled", "FINAL"),
+        status_type_name=_mostly(rng, status, None, "scheduled", "FINAL"),
         notes=_mostly(rng, None, "Two\nlines"),
     )
 
@@ -89,7 +90,8 @@ def _documents(rng: Random) -> list[dict]:
         if rng.random() < 0.75:
             fresh = [_event(rng) for _ in range(_mostly(rng, 4, 14))]
             shown[feed] = shown.get(feed, [])[-2:] + fresh
-        body = json.dumps({"events": shown.get(feed)}, ensure_ascii=False, indent=_mostly(rng, None, 1))
+        indent = _mostly(rng, None, 1)
+        body = json.dumps({"events": shown.get(feed)}, ensure_ascii=False, indent=indent)
         if rng.random() < (0.2 if feed[1] < 12 else 0.8):
             body = rng.choice(_BROKEN_BODIES + _MISTYPED_BODIES + _GAMELESS_BODIES)
         minute += _mostly(rng, rng.choice([0, 0, 15]), 45, 46, 1200)
@@ -131,7 +133,8 @@ def decided(rows: list[dict]) -> list[dict]:
         if row["status_type_completed"] and has_two_teams(row) and len(sides) == 1:
             winner, conference = row[f"{sides[0]}_id"], row[f"{sides[0]}_conference_id"]
             loser = row["home_id"] + row["away_id"] - winner
-            results.append({**row, "winner": winner, "loser": loser, "winner_conference_id": conference})
+            outcome = {"winner": winner, "loser": loser, "winner_conference_id": conference}
+            results.append(row | outcome)
     return results
 
 

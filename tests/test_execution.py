@@ -32,7 +32,9 @@ def test_records_take_one_filtered_narrow_scan_and_one_shuffle(plan_of):
     assert "game_id" not in plan
 
 
-@pytest.mark.parametrize("name", ["scoreboard_typed_games", "halftime_lead_outcomes", "group_games"])
+@pytest.mark.parametrize(
+    "name", ["scoreboard_typed_games", "halftime_lead_outcomes", "group_games"]
+)
 def test_filters_on_games_do_not_repeat_the_parse(plan_of, name):
     assert plan_of(name).count("from_json(StructField(values") == 1
 

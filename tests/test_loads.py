@@ -22,7 +22,8 @@ def stopped_before_commit():
 
 def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
     def changes(rows: str):
-        return spark.sql(f"SELECT int(k) AS k, v, change_type FROM VALUES {rows} t(k, v, change_type)")
+        values = f"VALUES {rows} AS t(k, v, change_type)"
+        return spark.sql(f"SELECT int(k) AS k, v, change_type FROM {values}")
 
     schema = changes("(1, 1, 'insert')").drop("change_type").schema
     table = KeyedTable(spark, str(tmp_path), schema, ["k"], commits_per_snapshot=3)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
+from courtside.keys import SIDES
 from courtside.models import in_game, neighbors, pregame, styles
 from courtside.operators import games
 from courtside.operators.scoring import PROFILE, scoring_profiles
@@ -33,7 +34,7 @@ def test_the_winner_model_beats_the_baseline_on_an_unseen_season(spark, larger_t
 def test_the_score_model_beats_the_baseline_on_an_unseen_season(spark, larger_tables, tmp_path):
     schedules = Landing(spark, larger_tables).schedules()
     predicted, evaluation = pregame.predict_scores(schedules, f"{tmp_path}/model")
-    squares = "pow(home_score - predicted_home_score, 2) + pow(away_score - predicted_away_score, 2)"
+    squares = " + ".join(f"pow({side}_score - predicted_{side}_score, 2)" for side in SIDES)
     played = games.scored_games(schedules).where("season = 2026").join(predicted, GAME)
     error = played.selectExpr(f"sqrt(avg({squares}) / 2)").first()[0]
     assert evaluation.error == pytest.approx(error)
@@ -106,7 +107,8 @@ def test_similar_teams_are_exactly_the_nearest(spark):
     expected = []
     for team, (sport, season, place) in enumerate(points):
         if season == 2026:
-            distances = sorted(dist(place, p) for s, year, p in points if s == sport and year < 2026)
+            earlier = [other for s, year, other in points if s == sport and year < 2026]
+            distances = sorted(dist(place, other) for other in earlier)
             expected += [(team, n, pytest.approx(d)) for n, d in enumerate(distances[:5], 1)]
 
     found = neighbors.similar_teams(profiles_frame(spark, points)).collect()
@@ -126,7 +128,8 @@ def test_six_styles_explain_most_of_the_spread(spark, larger_tables, tmp_path):
         points = rows[list(PROFILE)].to_numpy()
         stored = centers[centers.sport == sport].set_index("cluster_id")
         own_center = stored.loc[rows.cluster_id, list(PROFILE)].to_numpy()
-        assert np.square(points - own_center).sum() < 0.38 * np.square(points - points.mean(0)).sum()
+        spread = np.square(points - points.mean(0)).sum()
+        assert np.square(points - own_center).sum() < 0.38 * spread
 
 
 def test_few_distinct_profiles_give_one_style_each(spark):

@@ -170,14 +170,18 @@ def test_an_empty_stored_result_is_not_a_missing_one(spark, tmp_path):
         results.read_result(spark, f"{output}/results", "mbb", "records")
 
 
-@pytest.mark.parametrize("text", ["", '[{"game_id": "1"', "[null]", "{}", "[] x", '[{"period": "x"}]'])
+@pytest.mark.parametrize(
+    "text", ["", '[{"game_id": "1"', "[null]", "{}", "[] x", '[{"period": "x"}]']
+)
 def test_a_corrupt_published_file_is_an_error(spark, tmp_path, text):
     (tmp_path / "wbb_scoreboard.json").write_text(text)
     with pytest.raises(results.CorruptResultError):
         results.read_published(spark, str(tmp_path), "wbb", "scoreboard")
 
 
-@pytest.mark.parametrize("line", ['{"group_id": 1, "games": [', "{}", '{"group_id":1,"games":[null]}'])
+@pytest.mark.parametrize(
+    "line", ['{"group_id": 1, "games": [', "{}", '{"group_id": 1, "games": [null]}']
+)
 def test_a_corrupt_stored_line_is_an_error(spark, tmp_path, line):
     folder = tmp_path / "scoreboard" / "sport=wbb"
     folder.mkdir(parents=True)

@@ -7,7 +7,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from courtside.ratings import connectivity, elo, strength
 from courtside.ratings.graph import link_matrix
@@ -43,7 +42,11 @@ def win_matrices():
 
 
 def per_team(season: tuple, teams: list, **columns: np.ndarray) -> dict:
-    return {(*season, t, name): v for name, values in columns.items() for t, v in zip(teams, values)}
+    return {
+        (*season, team, name): value
+        for name, values in columns.items()
+        for team, value in zip(teams, values)
+    }
 
 
 def test_performance_ratings_solve_their_equations(schedules):
@@ -97,8 +100,8 @@ def test_links_of_a_hub_are_sharded_without_changing_the_sums(spark, as_if_huge)
     spokes = spark.range(1, 41)
     links = spokes.selectExpr("stack(2, 0L, id, 2, id, 0L, 1) AS (source, target, weight)")
     nodes = spark.range(42).selectExpr("id AS node", "id + 1D AS x")
-    with link_matrix(links, node_count=42, links_per_shard=7) as matrix:
-        received = dict(values_of(matrix.spread(nodes, F.col("x")), "node", "received"))
+    with link_matrix(links, nodes, node_count=42, links_per_shard=7) as matrix:
+        received = dict(values_of(matrix.spread(nodes, "x"), "node", "received"))
     assert received == {0: sum(range(2, 42)), **dict.fromkeys(range(1, 41), 2), 41: 0}
 
 
@@ -116,7 +119,8 @@ def test_elo_follows_a_week_by_week_replay(schedules):
             for team, own in chances.items():
                 ratings[team] += 20 * (wins[team] - sum(own))
                 key = {"sport": sport, "season": season, "team_id": team, "week_start": monday}
-                expected.append({**key, "games": len(own), "wins": wins[team], "rating": ratings[team]})
+                week = {"games": len(own), "wins": wins[team], "rating": ratings[team]}
+                expected.append(key | week)
     assert_same_rows(rows_of(elo.elo_ratings(schedules)), expected)
 
 
@@ -159,6 +163,7 @@ def test_win_chains_match_a_breadth_first_search(spark):
                     chains.setdefault(loser, (length + 1, winner))
         for team in {r[role] for r in results for role in ("winner", "loser")}:
             length, by = chains.get(team, (None, None))
-            expected |= per_team(season, [team], leader_id=[leader], chain_length=[length], beaten_by=[by])
+            facts = {"leader_id": [leader], "chain_length": [length], "beaten_by": [by]}
+            expected |= per_team(season, [team], **facts)
     result = connectivity.win_chains(frame(spark, "schedules", rows))
     assert keyed(result, "leader_id", "chain_length", "beaten_by") == expected

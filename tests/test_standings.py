@@ -71,7 +71,8 @@ def test_both_sides_are_the_home_and_the_away_view_together(spark):
 
 
 def test_a_ratio_is_zero_only_for_a_zero_denominator(spark):
-    pairs = spark.sql("FROM VALUES (1, NULL, 0), (2, NULL, 2), (3, 1, NULL), (4, 1, 4) AS t(n, a, b)")
+    values = "(1, NULL, 0), (2, NULL, 2), (3, 1, NULL), (4, 1, 4)"
+    pairs = spark.sql(f"FROM VALUES {values} AS t(n, a, b)")
     ratios = pairs.withColumn("ratio", safe_ratio(F.col("a"), F.col("b")))
     assert values_of(ratios, "n", "ratio") == [(1, 0.0), (2, None), (3, None), (4, 0.25)]
 

@@ -14,7 +14,9 @@ def readings() -> list[dict]:
     keys = ["hot"] * 300 + ["warm"] * 30 + [f"cold-{n // 3}" for n in range(30)]
     rows = [{"key": key, "at": rng.randint(-20, 20) ** 13, "tie": n} for n, key in enumerate(keys)]
     # Values are missing over a long stretch, so that some slices have none to pass on.
-    return [{**r, "value": None if 0 < r["at"] < 15**13 else rng.choice([1, 1, 1, 2, None])} for r in rows]
+    for row in rows:
+        row["value"] = None if 0 < row["at"] < 15**13 else rng.choice([1, 1, 1, 2, None])
+    return rows
 
 
 def walked(rows: list[dict], backwards: bool) -> list[dict]:
@@ -45,7 +47,8 @@ def test_matches_a_plain_walk(spark, request, sliced, backwards):
     if sliced:
         request.getfixturevalue("as_if_huge")
     rows, value = readings(), F.col("value")
-    timeline = Timeline.of(spark.createDataFrame(pa.Table.from_pylist(rows)), ["key"], ["at", "tie"])
+    table = spark.createDataFrame(pa.Table.from_pylist(rows))
+    timeline = Timeline.of(table, ["key"], ["at", "tie"])
     result = (
         (timeline.reversed() if backwards else timeline)
         .previous("previous", value)
@@ -61,6 +64,7 @@ def test_a_key_with_half_of_all_rows_is_shared_among_tasks(spark):
     rows = spark.range(1_200_000).selectExpr("if(id % 2 = 0, -1, id % 999) AS key", "id * id AS at")
     result = Timeline.of(rows, ["key"], ["at"]).running_sum("number", F.lit(1)).rows
     hot = result.withColumn("task", F.spark_partition_id()).where("key = -1")
-    tasks = hot.groupBy("task").agg(F.count("*").alias("size"), F.sum("number").alias("total")).collect()
+    shares = hot.groupBy("task").agg(F.count("*").alias("size"), F.sum("number").alias("total"))
+    tasks = shares.collect()
     assert sum(task.total for task in tasks) == 600_000 * 600_001 // 2
     assert max(task.size for task in tasks) < 330_000
