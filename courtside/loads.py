@@ -1,12 +1,14 @@
 """Incremental loads into stored tables. Each can be stopped at any point and simply run again."""
 
+from collections.abc import Callable
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.times import utc_date, week_start
-from courtside.keys import GAME, POLLED_GAME, RECORD
+from courtside.keys import POLLED_GAME
 from courtside.operators import game_states, releases, standings
 from courtside.operators.relational import broadcast_if_small, changes_between
 from courtside.sinks.keyed_table import KeyedTable
@@ -16,39 +18,50 @@ from courtside.workspace import materialize, materialize_counted
 FIRST_LANDING = "first-landing"
 
 
-def _commit_if_any(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    changes, count = materialize_counted(changes)
-    if count:
-        table.apply(f"merge-{uuid4().hex}", changes)
-    return changes
+class _Update(NamedTuple):
+    old: DataFrame
+    new: DataFrame
+    changes: DataFrame
 
 
 def load_seasons(table: Table, offered: DataFrame) -> DataFrame:
     """Store each season of ``offered`` whose release is due, whole, and return the schedule.
 
     ``table`` is partitioned by sport and season. A season file as first landed has a null
-    ``release_id``. Row counts are compared as well as ids, so a season that an interrupted write
-    left short is loaded again.
+    ``release_id``. A season that an interrupted write left short is due again.
     """
-    due = materialize(releases.due_releases(offered, table.read(offered.schema)))
+    held = releases.release_sizes(table.read(offered.schema))
+    due = materialize(releases.due_releases(releases.release_sizes(offered), held))
     return table.replace_partitions(releases.rows_of(offered, due))
 
 
+def _apply_releases(
+    table: KeyedTable, published: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> _Update:
+    """Derive the rows of the seasons that have a release due afresh, and store the difference.
+
+    The releases are committed together with the changes, so neither a repeat nor a late, older
+    release does anything.
+    """
+    offered = releases.release_sizes(published)
+    due, count = materialize_counted(releases.due_releases(offered, table.consumed(offered.schema)))
+    old = releases.of_seasons(table.read(), due)
+    new = derive(releases.rows_of(published, due))
+    changes = materialize(changes_between(old, new, table.keys))
+    if count:
+        table.apply(f"releases-{uuid4().hex}", changes, consumed=due)
+    return _Update(old, releases.of_seasons(table.read(), due), changes)
+
+
 def merge_games(table: KeyedTable, published: DataFrame) -> DataFrame:
     """Bring a game table in line with each season's newest release, and return the changes."""
-    newest = materialize(releases.newest_releases(published))
-    old = releases.of_seasons(table.read(), newest)
-    new = releases.game_table(releases.rows_of(published, newest))
-    return _commit_if_any(table, changes_between(old, new, GAME))
+    return _apply_releases(table, published, releases.game_table).changes
 
 
 def update_records(table: KeyedTable, published: DataFrame) -> DataFrame:
     """Recompute the stored records of re-published seasons only, and return how each moved."""
-    newest = materialize(releases.newest_releases(published))
-    old = releases.of_seasons(table.read(), newest)
-    new = materialize(standings.team_records(releases.rows_of(published, newest)))
-    _commit_if_any(table, changes_between(old, new, RECORD))
-    return releases.record_movements(old, new)
+    update = _apply_releases(table, published, standings.team_records)
+    return releases.record_movements(update.old, update.new)
 
 
 def upsert_game_states(table: KeyedTable, docs: DataFrame) -> int:

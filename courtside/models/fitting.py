@@ -7,8 +7,9 @@ A model sees a row through ``inputs``, an array of numbers. An example adds a ``
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,8 +28,12 @@ def features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("inputs").cast("array<double>")))
 
 
-def probability_of_true() -> Column:
-    return vector_to_array(F.col("probability"))[1]
+def logistic_regression() -> Estimator:
+    """A learner whose ``prediction`` is a probability.
+
+    With few inputs, reweighted least squares needs about five passes where L-BFGS needs dozens.
+    """
+    return GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-4)
 
 
 def fit_and_reload(learner: Estimator, examples: DataFrame, input_count: int, path: str) -> Model:

@@ -2,13 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import text
 from courtside.keys import POLL_ORDER, POLLED_GAME
-from courtside.models.fitting import Evaluation, features, fit_and_reload, probability_of_true
+from courtside.models.fitting import Evaluation, features, fit_and_reload, logistic_regression
 from courtside.operators.scoreboards import scored_sightings
 from courtside.workspace import materialize
 
@@ -64,11 +63,10 @@ def predict_in_game(
     situations = _with_outcome(in_play.where("is_past"), polls.where("is_past"))
     # Leads and clock readings take a bounded number of values, so the examples stay few.
     examples = situations.groupBy("inputs", "label").agg(F.count("*").alias("weight"))
-    learner = LogisticRegression(regParam=1e-4, tol=1e-4)
-    model = fit_and_reload(learner, materialize(examples), len(_inputs()), model_path)
+    model = fit_and_reload(logistic_regression(), materialize(examples), len(_inputs()), model_path)
 
     predictions = model.transform(features(in_play.where(~F.col("is_past")))).select(
-        *POLL_ORDER, *POLLED_GAME, probability_of_true().alias("home_win_probability")
+        *POLL_ORDER, *POLLED_GAME, F.col("prediction").alias("home_win_probability")
     )
     miss = F.col("home_win_probability") - F.col("label")
     labelled = _with_outcome(predictions, polls)

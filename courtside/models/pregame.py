@@ -4,13 +4,12 @@ They learn from the seasons before the one to predict. A game's features come fr
 its own season and from the whole of the previous season, and never from its own day or later.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.keys import CURRENT_SEASON, SIDES, TEAM
-from courtside.models.fitting import Evaluation, features, fit_and_reload, probability_of_true
+from courtside.models.fitting import Evaluation, features, fit_and_reload, logistic_regression
 from courtside.operators import games
 from courtside.operators.matchups import FIXTURE, join_both_teams, totals_before_each_day
 from courtside.operators.relational import all_present
@@ -122,16 +121,15 @@ def predict_winners(
     fixtures = fixture_features(schedules, season).withColumn("inputs", inputs)
     past = fixtures.where(F.col("season") < season)
     examples = past.selectExpr(
-        "inputs", "stack(2, 1, home_wins, 0, decided_games - home_wins) AS (label, weight)"
+        "inputs", "try_divide(home_wins, decided_games) AS label", "decided_games AS weight"
     )
-    learner = LogisticRegression(regParam=1e-4, tol=1e-4)
-    model = fit_and_reload(learner, examples, 1 + len(_TRAIT_COLUMNS), model_path)
+    model = fit_and_reload(logistic_regression(), examples, 1 + len(_TRAIT_COLUMNS), model_path)
 
     (home_share,) = past.agg(F.try_divide(F.sum("home_wins"), F.sum("decided_games"))).first()
     predictions, errors = materialize_measured(
         model.transform(features(fixtures.where(F.col("season") == season))).select(
             *_PREDICTED_GAME,
-            _clipped(probability_of_true()).alias("home_win_probability"),
+            _clipped(F.col("prediction")).alias("home_win_probability"),
             "decided_games",
             "home_wins",
         ),

@@ -12,10 +12,9 @@ from courtside.operators.standings import RECORD_COUNTS
 RELEASE = (*SEASON, "release_id")
 
 
-def newest_releases(rows: DataFrame) -> DataFrame:
-    """Each season's highest ``release_id``, with null lowest, and its ``row_count``."""
-    sizes = rows.groupBy(*RELEASE).agg(F.count("*").alias("row_count"))
-    return greatest_per_key(sizes, SEASON, ["release_id", "row_count"])
+def release_sizes(rows: DataFrame) -> DataFrame:
+    """The ``row_count`` of each release."""
+    return rows.groupBy(*RELEASE).agg(F.count("*").alias("row_count"))
 
 
 def rows_of(releases: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -29,11 +28,15 @@ def of_seasons(rows: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def due_releases(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """The seasons whose newest offered release is missing, newer, or more complete than held."""
-    version = F.struct("release_id", "row_count")
-    holding = newest_releases(held).select(*SEASON, version.alias("held"))
-    candidates = newest_releases(offered).join(holding, list(SEASON), "left")
-    return candidates.where(F.col("held").isNull() | (version > F.col("held"))).select(*RELEASE)
+    """Of two lists from ``release_sizes``, each season's newest offer if it beats what is held.
+
+    It does if nothing is held, if its id is higher, with null lowest, or if it is the same release
+    with more rows, as when only part of it had landed or been stored.
+    """
+    version = ("release_id", "row_count")
+    holding = held.groupBy(*SEASON).agg(F.max(F.struct(*version)).alias("held"))
+    newest = greatest_per_key(offered, SEASON, version).join(holding, list(SEASON), "left")
+    return newest.where(F.col("held").isNull() | (F.struct(*version) > F.col("held"))).drop("held")
 
 
 def daily_totals(schedule: DataFrame) -> DataFrame:

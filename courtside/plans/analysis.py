@@ -7,55 +7,84 @@ from courtside.sources.landing import Landing
 
 
 def team_form(spark: SparkSession, source: str) -> DataFrame:
-    """Give each team's current streak, longest streaks and record over its last ten games."""
+    """Tell who is hot and who is cold: streaks, and the record over the last ten games.
+
+    Returns one row per team and season. Games without a date cannot be placed and are left out.
+    """
     return teams.team_form(Landing(spark, source).schedules())
 
 
 def season_over_season(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each team's record with its previous season and rank the most improved."""
+    """Find the teams that gained most on last season, in wins less losses.
+
+    A team that did not play in the season just before has no improvement and no rank.
+    """
     return teams.season_over_season(Landing(spark, source).schedules())
 
 
 def rest_day_splits(spark: SparkSession, source: str) -> DataFrame:
-    """Show how teams fare at home and away by the days since their previous game."""
+    """Test whether rest matters, by home and away win shares after one to seven days or more.
+
+    A null ``days_since`` stands for a team's first day of play in a season.
+    """
     return teams.rest_day_splits(Landing(spark, source).schedules())
 
 
 def team_scoring(spark: SparkSession, source: str) -> DataFrame:
-    """Summarize each team's points, its close games and the wins its scoring would predict."""
+    """Look behind each record at the points, to tell good teams from lucky ones.
+
+    Returns points for and against, the median margin, games within five points, and
+    ``expected_wins`` by the Pythagorean formula.
+    """
     return scoring.team_scoring(Landing(spark, source).schedules())
 
 
 def home_advantage_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Measure home-court advantage by conference, with totals by season, by sport and overall."""
+    """Put a number on playing at home, as a win share and a mean margin.
+
+    ``grain`` tells the rows for a host ``conference``, a ``season``, a ``sport`` and ``all`` apart.
+    Neutral sites are left out.
+    """
     return scoring.home_advantage(Landing(spark, source).schedules())
 
 
 def margin_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Give the spread of winning margins for every conference and for each whole season."""
+    """Show how lopsided games get, by the 50th, 90th and 99th percentile of the margin.
+
+    ``grain`` tells the rows for a host ``conference`` from those for a whole ``season``.
+    """
     return scoring.margin_quantiles(Landing(spark, source).schedules())
 
 
 def head_to_head_series(spark: SparkSession, source: str) -> DataFrame:
-    """Give the all-time series record of every two teams that have met."""
+    """Sum up each rivalry over all seasons: who leads, since when, and who won last."""
     return matchups.head_to_head_series(Landing(spark, source).schedules())
 
 
 def record_by_opponent_tier(spark: SparkSession, source: str) -> DataFrame:
-    """Split each record by how good the opponents were, to show quality wins and bad losses."""
+    """Show whom a record was earned against, in four tiers by the opponent's own win share."""
     return matchups.record_by_opponent_tier(Landing(spark, source).schedules())
 
 
 def common_opponents(spark: SparkSession, source: str) -> DataFrame:
-    """Preview each upcoming matchup by both teams' records against their shared opponents."""
+    """Preview each game still to be played through the opponents that both teams have faced.
+
+    Returns how many there are and each team's record against them.
+    """
     return matchups.common_opponents(Landing(spark, source).schedules())
 
 
 def pregame_records(spark: SparkSession, source: str) -> DataFrame:
-    """Attach to every game the records that both teams had going into it."""
+    """Give both teams' records on the morning of every game, free of hindsight.
+
+    Results of the same day do not count, so the rows are safe to use as model inputs.
+    """
     return matchups.pregame_records(Landing(spark, source).schedules())
 
 
 def biggest_upsets(spark: SparkSession, source: str) -> DataFrame:
-    """Find each season's 25 wins by the teams that were furthest behind their opponents."""
+    """Rank each season's 25 least likely wins, by how far the winner trailed in the records.
+
+    The gap is in wins less losses before the day of the game. Ties for 25th place all stay.
+    """
     return matchups.biggest_upsets(Landing(spark, source).schedules())

@@ -19,10 +19,10 @@ logger = logging.getLogger(__name__)
 def scoreboard_file_ingest(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Account for every landed JSON file under ``source``, empty and corrupt ones too.
+    """Take stock of documents that landed as single files, so that no failed fetch goes unseen.
 
-    Here ``source`` is a tree of ``sport=/group_id=/snapshot_id=`` folders. Writes
-    ``file_inventory``, and lists the paths of the unreadable files under ``reports``.
+    Here ``source`` is a tree of ``sport=/group_id=/snapshot_id=`` folders. Replaces
+    ``file_inventory``, and lists the paths of empty and corrupt files under ``reports``.
     """
     folder = output_folder(spark, output)
     files = feeds.file_inventory(read_document_files(spark, source))
@@ -33,9 +33,11 @@ def scoreboard_file_ingest(
 
 
 def scoreboard_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Give every document a verdict, log the counts, and quarantine what cannot be read.
+    """Grade every document in the archive, and set aside those that cannot be read.
 
-    Writes ``verdicts``, whose partition ``quarantined=true`` keeps the bodies unchanged.
+    The verdicts are ``missing``, ``malformed``, ``no_events``, ``empty``, ``incomplete`` and
+    ``ok``, and their counts are logged. Replaces ``verdicts``, whose partition ``quarantined=true``
+    keeps the bodies of the first two unchanged.
     """
     table = Table(spark, output_folder(spark, output), "verdicts", ["quarantined"])
     verdicts = table.replace(feeds.document_verdicts(Landing(spark, source).documents_to_parse()))
@@ -45,44 +47,65 @@ def scoreboard_validation(spark: SparkSession, source: str, output: str | None =
 
 
 def scoreboard_game_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count the games in each feed's documents, keeping the feeds that have none."""
+    """Check that each feed delivers games: how many in all, and how many on its board.
+
+    ``current_games`` is 0 for an empty board and null for a feed with nothing readable.
+    """
     return feeds.game_counts(Landing(spark, source).documents_to_parse())
 
 
 def feed_health(spark: SparkSession, source: str) -> DataFrame:
-    """Report each feed's failed, late and out-of-order fetches, and how stale it is."""
+    """Give whoever runs the polling one line per feed on outages, delays and staleness.
+
+    A fetch is late if it took over a minute to land, and overtaken if a newer one landed first.
+    Staleness is measured against the last fetch of any feed.
+    """
     return feeds.feed_health(Landing(spark, source).documents_to_parse())
 
 
 def score_regressions(spark: SparkSession, source: str) -> DataFrame:
-    """Find the polls in which a score went down, a sign of a stale or wrong document."""
+    """Catch stale or wrong documents by the one thing that scores never do: go down.
+
+    Returns each such poll with the poll before it and the change on both sides.
+    """
     return game_states.score_regressions(Landing(spark, source).documents_to_parse())
 
 
 def scoreboard_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
-    """List the games that each poll added to, removed from or changed on its feed's scoreboard."""
+    """Turn whole boards into a change feed, so that subscribers need only the differences.
+
+    Returns a row for each game that a readable poll ``added``, ``removed`` or ``changed``.
+    """
     return feeds.snapshot_changes(Landing(spark, source).documents_to_parse())
 
 
 def scoreboard_archive_compaction(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Write ``compacted_documents``, with one body for each run of identical consecutive polls."""
+    """Save storage on polls that brought nothing new, without losing any body.
+
+    Replaces ``compacted_documents``, which has one row per run of identical polls of a feed. The
+    source is not touched.
+    """
     table = Table(spark, output_folder(spark, output), "compacted_documents")
     return table.replace(feeds.compact_archive(Landing(spark, source).documents())).drop("body")
 
 
 def scoreboard_field_profile(spark: SparkSession, source: str) -> DataFrame:
-    """List every JSON path and type in the documents, to notice when the format drifts."""
+    """Take an inventory of the JSON paths and types in use, since the feed has no fixed schema.
+
+    A path whose first or last sighting is recent shows that the format has changed.
+    """
     return field_profile(Landing(spark, source).documents_to_parse())
 
 
 def scoreboard_coverage_estimate(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct games and teams on the scoreboards, per day and overall.
+    """Gauge the reach of the feeds in distinct games and teams, by UTC day and in total.
 
-    The sketches in ``daily_coverage`` answer any range of days without the documents.
+    Replaces ``daily_coverage``, whose sketches answer any range of days without the documents; see
+    ``coverage.coverage_between``.
     """
     summaries = coverage.daily_summaries(Landing(spark, source).documents_to_parse())
     table = Table(spark, output_folder(spark, output), "daily_coverage")

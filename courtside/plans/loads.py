@@ -12,7 +12,10 @@ from courtside.workspace import output_folder
 
 
 def schedule_release_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep ``schedule`` at the newest release of every season, and return its daily totals."""
+    """Keep exactly one edition of each season in ``schedule``, so that no game counts twice.
+
+    The newest release wins, and other seasons are not rewritten. Returns control totals per day.
+    """
     landing = Landing(spark, source)
     offered = landing.releases().unionByName(landing.schedules(), allowMissingColumns=True)
     table = Table(spark, output_folder(spark, output), "schedule", SEASON)
@@ -22,7 +25,10 @@ def schedule_release_load(spark: SparkSession, source: str, output: str | None =
 def schedule_release_merge(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the newest releases into ``scheduled_games``, and return the changes."""
+    """Find out what the newest releases changed, and apply just that to ``scheduled_games``.
+
+    Returns one row per inserted, updated or deleted game.
+    """
     landing = Landing(spark, source)
     first = releases.game_table(landing.schedules())
     table = KeyedTable(spark, f"{output_folder(spark, output)}/scheduled_games", first.schema, GAME)
@@ -33,7 +39,10 @@ def schedule_release_merge(
 def standings_release_update(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Update ``team_records`` for the re-published seasons, and show how each record moved."""
+    """Correct ``team_records`` for the seasons that were re-published, leaving the rest alone.
+
+    Returns every record of those seasons with how far its counts moved.
+    """
     landing = Landing(spark, source)
     first = standings.team_records(landing.schedules(standings.NEEDED_COLUMNS))
     table = KeyedTable(spark, f"{output_folder(spark, output)}/team_records", first.schema, RECORD)
@@ -42,7 +51,10 @@ def standings_release_update(
 
 
 def game_state_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep every game's last known state in ``game_states``, also once it is off the boards."""
+    """Remember every game's latest state in ``game_states``, since boards forget old games.
+
+    Documents are loaded by week of landing. Each row also has when and how often the game was seen.
+    """
     docs = Landing(spark, source).documents_to_parse()
     schema = game_states.last_known_states(docs).schema
     table = KeyedTable(spark, f"{output_folder(spark, output)}/game_states", schema, POLLED_GAME)

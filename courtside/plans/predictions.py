@@ -30,7 +30,10 @@ def _reported(model_path: str, predictions: DataFrame, evaluation: Evaluation) -
 def game_winner_model(
     spark: SparkSession, source: str, output: str | None = None, season: int = CURRENT_SEASON
 ) -> DataFrame:
-    """Fit ``winner_model`` to past seasons and give the home team's chance in each game."""
+    """Forecast the home team's chance in each game of a season, as of the day before.
+
+    Fits and stores ``winner_model``, predicts with the stored copy, and logs its log loss.
+    """
     path = f"{output_folder(spark, output)}/winner_model"
     schedules = Landing(spark, source).schedules()
     return _reported(path, *pregame.predict_winners(schedules, path, season))
@@ -39,21 +42,31 @@ def game_winner_model(
 def game_score_model(
     spark: SparkSession, source: str, output: str | None = None, season: int = CURRENT_SEASON
 ) -> DataFrame:
-    """Fit ``score_model`` to past seasons and predict both final scores of each game."""
+    """Forecast both scores of each game of a season, as of the day before.
+
+    Fits and stores ``score_model``, predicts with the stored copy, and logs its error.
+    """
     path = f"{output_folder(spark, output)}/score_model"
     schedules = Landing(spark, source).schedules()
     return _reported(path, *pregame.predict_scores(schedules, path, season))
 
 
 def live_win_probability(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Fit ``in_game_model`` to earlier polls and give the home team's chance at each later one."""
+    """Put a home win probability beside each live score.
+
+    Fits ``in_game_model`` to the polls before ``in_game.TRAIN_UNTIL``, scores all later ones with
+    the stored copy, and logs its error.
+    """
     path = f"{output_folder(spark, output)}/in_game_model"
     docs = Landing(spark, source).documents_to_parse()
     return _reported(path, *in_game.predict_in_game(docs, path))
 
 
 def team_style_clusters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Group team seasons into six scoring styles per sport, and store the ``style_centers``."""
+    """Sort team seasons into six styles per sport by points scored and allowed, home and away.
+
+    Stores the ``style_centers`` and returns each profile with its ``cluster_id``.
+    """
     assigned = styles.assign_styles(scoring_profiles(Landing(spark, source).schedules()))
     centers = Table(spark, output_folder(spark, output), "style_centers")
     centers.replace(styles.style_centers(assigned))
@@ -61,5 +74,8 @@ def team_style_clusters(spark: SparkSession, source: str, output: str | None = N
 
 
 def similar_teams(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Find each team's five closest matches of earlier seasons in points scored and allowed."""
+    """Give each current team five historical comparisons with the nearest scoring profile.
+
+    The team's own earlier seasons are candidates too.
+    """
     return neighbors.similar_teams(scoring_profiles(Landing(spark, source).schedules()), season)

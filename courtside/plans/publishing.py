@@ -22,10 +22,11 @@ def standings_refresh(
     output: str | None = None,
     conference_id: int = DEFAULT_CONFERENCE_ID,
 ) -> DataFrame:
-    """Recompute one conference's standings and replace its published records.
+    """Publish one conference's table for each sport and season, rebuilt from the whole schedule.
 
     Writes ``records/<sport>_<season>_records.json``, best team first, and logs each path. A season
-    without records, or one that has left the schedule, gets ``[]``.
+    without records, or one that has left the schedule, gets ``[]``. Rebuilding in full means that a
+    corrected result needs no undoing. Returns the records with their ``standing``.
     """
     schedules = Landing(spark, source).schedules(standings.NEEDED_COLUMNS)
     table = standings.with_standing(standings.team_records(schedules, conference_id))
@@ -37,10 +38,11 @@ def standings_refresh(
 def scoreboard_refresh(
     spark: SparkSession, source: str, output: str | None = None, group_id: int = DEFAULT_GROUP_ID
 ) -> DataFrame:
-    """Replace each sport's published scoreboard with one group's newest readable document.
+    """Publish each sport's scoreboard for one group, from the last poll that can be read.
 
     Writes ``scoreboards/<sport>_scoreboard.json`` in document order and logs each game count and
-    path. Unreadable documents replace nothing and are listed under ``reports``.
+    path. A failed poll must not blank the board, so unreadable documents are passed over and listed
+    under ``reports``. Returns the published games.
     """
     folder = output_folder(spark, output)
     docs = scoreboards.filter_group(Landing(spark, source).documents(), group_id)
@@ -51,9 +53,10 @@ def scoreboard_refresh(
 
 
 def refresh_all_outputs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Run both refreshes for both sports and list the four published files.
+    """Publish the four files that clients fetch: records and scoreboard, women's and men's.
 
-    ``row_count`` is null for a file that had no input and was therefore not written.
+    Returns one row per file. ``row_count`` is null for a file that had no input and was therefore
+    not written.
     """
     config = refresh.RefreshConfig(source, output_folder(spark, output))
     written = {file.name: file.row_count for file in refresh.run_refreshes(spark, config)}
@@ -67,9 +70,10 @@ def refresh_all_outputs(spark: SparkSession, source: str, output: str | None = N
 
 
 def records_json_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store every conference's standings as the JSON array that clients fetch.
+    """Render each conference's table as ready-made JSON, so that serving it is one lookup.
 
-    The table ``record_payloads`` is partitioned by sport and season and sorted by conference.
+    The table ``record_payloads`` is partitioned by sport and season and sorted by conference; see
+    ``results.fetch_payload``.
     """
     records = standings.team_records(Landing(spark, source).schedules(standings.NEEDED_COLUMNS))
     payloads = standings.conference_payloads(records).sortWithinPartitions(*SEASON, "conference_id")
@@ -79,9 +83,10 @@ def records_json_export(spark: SparkSession, source: str, output: str | None = N
 def scoreboard_json_export(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Store every feed's current scoreboard as the JSON array that clients fetch.
+    """Render each feed's board as ready-made JSON, so that serving it is one lookup.
 
-    The table ``scoreboard_payloads`` is partitioned by sport and sorted by group.
+    The table ``scoreboard_payloads`` is partitioned by sport and sorted by group; see
+    ``results.fetch_payload``. A board without games is ``[]``.
     """
     payloads = current.board_payloads(current.current_boards(Landing(spark, source).documents()))
     table = Table(spark, output_folder(spark, output), "scoreboard_payloads", ["sport"])
@@ -104,7 +109,10 @@ def _store_and_read_back(
 def stored_records_read_back(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Store all records as JSON in ``results/records`` and return what each sport reads back."""
+    """Write all records as JSON lines and return them as a consumer of those files sees them.
+
+    The files go to ``results/records``, one folder per sport; see ``results.read_result``.
+    """
     schedules = Landing(spark, source).schedules(standings.NEEDED_COLUMNS)
     return _store_and_read_back(standings.team_records(schedules), schedules, output, "records")
 
@@ -112,7 +120,11 @@ def stored_records_read_back(
 def stored_scoreboard_read_back(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Store all current scoreboards as JSON in ``results/scoreboard`` and read them back."""
+    """Write all boards as JSON lines and return their games as a consumer sees them.
+
+    The files go to ``results/scoreboard``, one folder per sport and one line per feed; see
+    ``results.read_result``. ``row_pos`` is a game's place on its board.
+    """
     boards = current.current_boards(Landing(spark, source).documents())
     games = current.board_games(boards).drop("snapshot_id")
     return current.numbered_games(_store_and_read_back(games, games, output, "scoreboard"))

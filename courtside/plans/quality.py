@@ -10,10 +10,11 @@ from courtside.workspace import output_folder
 
 
 def schedule_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Quarantine the schedule rows that break a rule, and list each broken rule.
+    """Separate the schedule rows that can be trusted from those that need a look.
 
     One write puts every input row into ``checked_schedules``: sound rows under
     ``quarantined=false``, and the others, with their ``broken_rules``, under ``quarantined=true``.
+    Returns one row per broken rule.
     """
     checked = schedule_quality.with_broken_rules(Landing(spark, source).schedules())
     table = Table(spark, output_folder(spark, output), "checked_schedules", ["quarantined"])
@@ -24,17 +25,27 @@ def schedule_validation(spark: SparkSession, source: str, output: str | None = N
 def schedule_deduplication(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Store one row per game in ``distinct_games``, preferring the completed and latest report."""
+    """Settle on one report for each game, since season files repeat and contradict themselves.
+
+    Replaces ``distinct_games``. A completed report beats an open one and a later start an earlier;
+    ``conflicting`` marks the games whose reports disagreed.
+    """
     games = schedule_quality.deduplicate(Landing(spark, source).schedules())
     return Table(spark, output_folder(spark, output), "distinct_games").replace(games)
 
 
 def schedule_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """Find the teams that are listed for two different games less than twenty hours apart."""
+    """Spot double bookings: two games of one team with starts under twenty hours apart.
+
+    Returns each pair once, lower game id first, with the gap in minutes.
+    """
     return schedule_quality.booking_conflicts(Landing(spark, source).schedules())
 
 
 def schedule_scoreboard_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Check every final score on the scoreboards against the schedule."""
+    """Cross-check the two sources: does the schedule agree with each final that was shown?
+
+    The verdict is ``match``, ``mismatch``, ``not_completed`` or ``not_in_schedule``.
+    """
     landing = Landing(spark, source)
     return live.reconcile_finals(landing.documents_to_parse(), landing.schedules())

@@ -11,9 +11,10 @@ from courtside.workspace import output_folder
 
 
 def scoreboard_flatten(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Turn every landed document into flat game rows.
+    """Unpack the whole archive of JSON documents into one row per game and poll.
 
-    The same pass finds the unreadable documents, which are listed under ``reports``.
+    Ids and scores stay the text that was sent. The same pass finds the unreadable documents, which
+    are listed under ``reports``.
     """
     games, unreadable = scoreboards.rows_and_failures(Landing(spark, source).documents_to_parse())
     report = Table(spark, output_folder(spark, output), "reports/unreadable_documents")
@@ -22,19 +23,25 @@ def scoreboard_flatten(spark: SparkSession, source: str, output: str | None = No
 
 
 def scoreboard_preview(spark: SparkSession, source: str) -> DataFrame:
-    """Show the first ten games of every feed's current scoreboard."""
+    """Give a quick look at what each feed is showing: the first ten games of its board."""
     return current.preview(current.current_boards(Landing(spark, source).documents()))
 
 
 def scoreboard_ticker(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Prepare every feed's current scoreboard for display, with team names and season records."""
+    """Dress the current boards for a score ticker, which needs names and records and not ids.
+
+    A team that is not known keeps its game on the ticker, with a null name or record.
+    """
     landing = Landing(spark, source)
     boards = current.current_boards(landing.documents())
     return live.ticker(boards, landing.schedules(), landing.teams(), season)
 
 
 def scoreboard_typed_games(spark: SparkSession, source: str) -> DataFrame:
-    """Convert the text of every game row to numbers, a game phase and a clock."""
+    """Make game rows fit for arithmetic: numeric ids and scores, a phase, and seconds left.
+
+    Text that is not a plain number becomes null instead of stopping the job.
+    """
     docs = Landing(spark, source).documents_to_parse()
     return scoreboards.typed_games(scoreboards.scoreboard(docs))
 
@@ -42,22 +49,35 @@ def scoreboard_typed_games(spark: SparkSession, source: str) -> DataFrame:
 def scoreboard_as_of_tip_off(
     spark: SparkSession, source: str, season: int = CURRENT_SEASON
 ) -> DataFrame:
-    """Replay which scoreboard was on show when each game started, and how old it was."""
+    """Audit what fans saw at each tip-off: which poll was up, its age, and if it had the game.
+
+    Only documents that had landed by then count, in the feed of the home team's conference.
+    """
     landing = Landing(spark, source)
     return live.boards_at_tip_off(landing.schedules(), landing.documents_to_parse(), season)
 
 
 def game_state_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store each game's scores and statuses in ``game_history``, as dated versions."""
+    """Keep a dated version for each change of a game's score, period or status.
+
+    Replaces ``game_history``, which answers what a game looked like at any moment. Each game's last
+    version has a null ``valid_to``.
+    """
     history = game_states.state_history(Landing(spark, source).documents_to_parse())
     return Table(spark, output_folder(spark, output), "game_history").replace(history)
 
 
 def game_flow(spark: SparkSession, source: str) -> DataFrame:
-    """Summarize how each game unfolded: lead changes, largest leads and the winner's comeback."""
+    """Pick out the exciting games by their lead changes, biggest leads and comebacks.
+
+    Only what the polls caught is counted, so a lead that came and went between two is missed.
+    """
     return game_states.game_flow(Landing(spark, source).documents_to_parse())
 
 
 def halftime_lead_outcomes(spark: SparkSession, source: str) -> DataFrame:
-    """Show how often a halftime lead of each size ends in a win."""
+    """Measure how safe a halftime lead is, by its size and by who holds it.
+
+    Games that were level at the half or at the end are left out.
+    """
     return game_states.halftime_lead_outcomes(Landing(spark, source).documents_to_parse())

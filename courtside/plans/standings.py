@@ -12,74 +12,119 @@ from courtside.workspace import output_folder
 def standings_all_conferences(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Store the full standings of every conference in ``standings``, by sport and season."""
+    """Build the ranked table of every conference, for analysts to query.
+
+    Replaces ``standings``, partitioned by sport and season. Independents form a table of their own
+    under a null conference id.
+    """
     records = standings.team_records(Landing(spark, source).schedules(standings.NEEDED_COLUMNS))
     table = Table(spark, output_folder(spark, output), "standings", SEASON)
     return table.replace(standings.with_standing(records))
 
 
 def team_game_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store every completed game from both sides in ``team_games``, by sport and season."""
+    """Lay out completed games by team, two rows per game, as the basis for any team-level split.
+
+    Replaces ``team_games``, partitioned by sport and season. Repeats and nulls stay as they landed.
+    """
     log = standings.team_game_log(Landing(spark, source).schedules(standings.NEEDED_COLUMNS))
     return Table(spark, output_folder(spark, output), "team_games", SEASON).replace(log)
 
 
 def live_standings(spark: SparkSession, source: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Give up-to-the-minute records by adding the finals that only the scoreboards have so far."""
+    """Close the gap between the final buzzer and the next schedule file.
+
+    Returns the season's wins and losses per team and conference. A game that no schedule row marks
+    as completed is decided by its final on the scoreboards; ``scoreboard_games`` says how many
+    were.
+    """
     landing = Landing(spark, source)
     return live.live_records(landing.schedules(), landing.documents_to_parse(), season)
 
 
 def standings_cleaned(spark: SparkSession, source: str) -> DataFrame:
-    """Compute records in which every decided game counts once and every team has one conference."""
+    """Show the records without the noise that the published ones deliberately keep.
+
+    Repeated and undecided games are left out and stray conference ids are outvoted, so there is one
+    row per team and season, and all wins equal all losses.
+    """
     return conferences.cleaned_records(Landing(spark, source).schedules())
 
 
 def standings_by_week(spark: SparkSession, source: str) -> DataFrame:
-    """Backfill every conference's table as it stood at the end of each week."""
+    """Rebuild past tables week by week, to chart how a season developed.
+
+    Returns running totals and the standing for each conference, Monday and team. An idle team keeps
+    its row, since it can still move in the table.
+    """
     return conferences.weekly_standings(Landing(spark, source).schedules())
 
 
 def conference_leaders(spark: SparkSession, source: str) -> DataFrame:
-    """List the top three of every conference with team and conference names."""
+    """Name the teams on the podium of every conference, for an overview page.
+
+    Teams that tie for one of the first three places all appear.
+    """
     landing = Landing(spark, source)
     records = standings.team_records(landing.schedules(standings.NEEDED_COLUMNS))
     return conferences.leaders(records, landing.teams(), landing.conferences())
 
 
 def standings_head_to_head_tiebreak(spark: SparkSession, source: str) -> DataFrame:
-    """Break ties in the conference tables by the results among the tied teams."""
+    """Order teams with the same conference win share by how they did against each other.
+
+    Returns each team's place before and after, and how many teams still share it.
+    """
     return tiebreaks.head_to_head_standings(Landing(spark, source).schedules())
 
 
 def conference_tournament_seeding(spark: SparkSession, source: str) -> DataFrame:
-    """Turn regular-season standings into tournament seeds, byes and opening pairings."""
+    """Draw up each conference's tournament bracket from its regular season.
+
+    Returns one row per entrant with its seed and either a bye or its opening opponent.
+    """
     landing = Landing(spark, source)
     return tiebreaks.tournament_brackets(landing.schedules(), landing.conferences())
 
 
 def title_race(spark: SparkSession, source: str) -> DataFrame:
-    """Show who has clinched or lost the most conference wins, with each team's magic number."""
+    """Tell which teams can still finish with the most conference wins.
+
+    ``magic_number`` is how many own wins or losses of the strongest rival settle it, and
+    ``race_state`` is ``clinched``, ``alive`` or ``eliminated``.
+    """
     return conferences.title_race(Landing(spark, source).schedules())
 
 
 def projected_standings(spark: SparkSession, source: str) -> DataFrame:
-    """Project each team's final record from its results so far and its remaining opponents."""
+    """Estimate where each record will end, allowing for who is left on the schedule.
+
+    Returns the record so far, the games left, and the expected final wins and losses.
+    """
     return teams.projected_records(Landing(spark, source).schedules())
 
 
 def combined_program_standings(spark: SparkSession, source: str) -> DataFrame:
-    """Rank each conference's schools on their women's and men's records together."""
+    """Rank schools rather than teams, by adding up women's and men's conference games.
+
+    Returns one row per season, conference and school, with each sport's record beside the total.
+    """
     landing = Landing(spark, source)
     return conferences.combined_program_standings(landing.schedules(), landing.teams())
 
 
 def conference_membership_history(spark: SparkSession, source: str) -> DataFrame:
-    """Trace each team's moves between conferences, ignoring stray conference ids."""
+    """Track realignment: which conference each team was in, from when to when.
+
+    Returns one row per unbroken spell, with the conference that the team came from.
+    """
     return conferences.membership_spells(Landing(spark, source).schedules())
 
 
 def conference_matchups(spark: SparkSession, source: str) -> DataFrame:
-    """Compare conferences by their records against each other."""
+    """Tally the games between each two conferences, as evidence of which is stronger.
+
+    Every pair appears once from each side.
+    """
     landing = Landing(spark, source)
     return conferences.conference_matchups(landing.schedules(), landing.conferences())

@@ -15,7 +15,10 @@ from courtside.workspace import output_folder
 def scoreboard_refresh_stream(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Keep every feed's stored scoreboard current, across restarts and late arrivals."""
+    """Maintain every feed's board as polls land, without going through the archive again.
+
+    Returns the games on all boards.
+    """
     folder = f"{output_folder(spark, output)}/current_scoreboards"
     docs = Landing(spark, source).document_stream()
     return scoreboards.current_boards_job(docs, folder).catch_up()
@@ -24,13 +27,19 @@ def scoreboard_refresh_stream(
 def scoreboard_archive_stream(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Append the game rows of arriving documents to a flat archive, each document exactly once."""
+    """Grow the flat archive of game rows as polls land, parsing each document only once.
+
+    Returns the whole archive.
+    """
     folder = f"{output_folder(spark, output)}/scoreboard_archive"
     return scoreboards.archive_job(Landing(spark, source).document_stream(), folder).catch_up()
 
 
 def standings_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep all conferences' team records current as schedule rows arrive."""
+    """Maintain all team records as schedule rows land, without recounting the season.
+
+    Returns the records, which equal those of a batch run over the same rows.
+    """
     folder = f"{output_folder(spark, output)}/running_standings"
     return standings.records_job(Landing(spark, source).schedule_stream(), folder).catch_up()
 
@@ -41,14 +50,20 @@ def release_standings_stream(
     output: str | None = None,
     conference_id: int = DEFAULT_CONFERENCE_ID,
 ) -> DataFrame:
-    """Replace a season's standings of one conference whenever a newer release of it arrives."""
+    """Hold one conference's records at each season's newest release, as releases land.
+
+    Releases may land in pieces and in any order. Returns the records and the release behind them.
+    """
     folder = f"{output_folder(spark, output)}/release_standings_{conference_id}"
     releases = Landing(spark, source).release_stream()
     return standings.release_standings_job(releases, folder, conference_id).catch_up()
 
 
 def final_results_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Announce each finished game once, and mark the finals whose score was later revised."""
+    """Turn the endlessly repeated finals on the boards into one announcement per game.
+
+    Returns each finished game with its latest score and whether that score was ever different.
+    """
     folder = f"{output_folder(spark, output)}/final_results"
     return games.final_results_job(Landing(spark, source).document_stream(), folder).catch_up()
 
@@ -56,7 +71,10 @@ def final_results_stream(spark: SparkSession, source: str, output: str | None =
 def close_game_alerts_stream(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Raise one alert for each game that is within three points in its last period or overtime."""
+    """Flag games worth switching to: three points apart or less, in the last period or later.
+
+    Returns one alert per game, from the first such poll, with the names of both teams.
+    """
     folder = f"{output_folder(spark, output)}/close_games"
     landing = Landing(spark, source)
     job = games.close_game_alerts_job(landing.document_stream(), landing.teams(), folder)
@@ -64,7 +82,7 @@ def close_game_alerts_stream(
 
 
 def feed_activity_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Monitor polling volume, failures and games in play over sliding one-hour windows."""
+    """Feed a dashboard with polls, failures and live games per hour, every quarter of an hour."""
     folder = f"{output_folder(spark, output)}/feed_activity"
     return monitoring.feed_activity_job(Landing(spark, source).document_stream(), folder).catch_up()
 
@@ -72,7 +90,10 @@ def feed_activity_stream(spark: SparkSession, source: str, output: str | None =
 def polling_sessions_stream(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Group each feed's fetches into sessions of continuous coverage, so outages show as gaps."""
+    """Show when each feed was being polled, as stretches with no pause of over 45 minutes.
+
+    The gaps between a feed's rows are its outages and its days off.
+    """
     folder = f"{output_folder(spark, output)}/polling_sessions"
     docs = Landing(spark, source).document_stream()
     return monitoring.polling_sessions_job(docs, folder).catch_up()

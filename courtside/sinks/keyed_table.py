@@ -40,6 +40,15 @@ class KeyedTable:
     keys: Sequence[str]
     commits_per_snapshot: int = 10
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> "KeyedTable":
+        """A table that has been written before, with the schema that it was written with."""
+        commits = FileSystem(spark).names(f"{path}/_commits")
+        if not commits:
+            raise FileNotFoundError(f"No table has been committed at {path}")
+        latest = spark.read.parquet(f"{path}/{commits[-1]}/rows")
+        return cls(spark, path, latest.drop("change_type").schema, keys)
+
     def read(self) -> DataFrame:
         """The rows as of the last finished commit. Later commits do not disturb the result."""
         return self._rows(self._commits())
@@ -49,7 +58,8 @@ class KeyedTable:
 
     def consumed(self, schema: StructType) -> DataFrame:
         """Everything that finished commits recorded as ``consumed``."""
-        paths = [f"{self.path}/{commit.name}/consumed" for commit in self._commits()]
+        candidates = (f"{self.path}/{commit.name}/consumed" for commit in self._commits())
+        paths = list(filter(FileSystem(self.spark).exists, candidates))
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -12,52 +12,60 @@ from courtside.filesystem import FileSystem
 from courtside.sources import schemas
 from courtside.sources.schemas import Columns, ddl
 
-_NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+# The stored types that can stand for a declared one. A timestamp without a zone is taken as UTC.
+_STORED_AS = {"int": _INTEGERS, "bigint": _INTEGERS, "timestamp": ("timestamp", "timestamp_ntz")}
 
 
 class SchemaError(ValueError):
     """An input lacks a needed column or holds it with another type."""
 
 
-def require_columns(rows: DataFrame, columns: Columns, origin: str) -> None:
-    """Raise ``SchemaError`` unless each column is there with its type or a narrower integer."""
-    found = dict(rows.dtypes)
+def _checked_schema(spark: SparkSession, path: str, columns: Columns) -> str:
+    """The schema with which to scan ``path``, or ``SchemaError`` if its files do not fit.
+
+    Spark fills a declared column that the files lack with nulls, which would pass for a season
+    without results.
+    """
+    stored = dict(spark.read.parquet(path).dtypes)
     problems = [
-        f"{name} is {found[name]}, not {expected}" if name in found else f"{name} is missing"
-        for name, expected in columns.items()
-        if found.get(name) not in (expected, *_NARROWER_TYPES.get(expected, ()))
+        f"{name} is {stored[name]}, not {declared}" if name in stored else f"{name} is missing"
+        for name, declared in columns.items()
+        if stored.get(name) not in _STORED_AS.get(declared, [declared])
     ]
     if problems:
-        raise SchemaError(f"{origin}: {'; '.join(problems)}")
+        raise SchemaError(f"{path}: {'; '.join(problems)}")
+    # A scan widens integers but does not narrow them; that is left to a checked cast.
+    return ddl({n: "bigint" if stored[n] == "bigint" else kind for n, kind in columns.items()})
 
 
-def read_declared(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read Parquet with a declared schema.
+def _as_declared(rows: DataFrame, columns: Columns) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
 
-    Spark fills a declared column that the files lack with nulls, which would pass for a season
-    without results. The stored schema is therefore checked first.
-    """
-    require_columns(spark.read.parquet(path), columns, path)
-    return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+
+def read_declared(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Read a Parquet file or folder as exactly ``columns``."""
+    reader = spark.read.schema(_checked_schema(spark, path, columns))
+    return _as_declared(reader.parquet(path), columns)
 
 
 def stream_declared(
     spark: SparkSession, path: str, columns: Columns, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a Parquet folder, or a single file, as a stream with a declared schema."""
+    """Follow a Parquet folder, or a single file, as a stream of exactly ``columns``."""
     try:
-        require_columns(spark.read.parquet(path), columns, path)
+        schema = _checked_schema(spark, path, columns)
     except AnalysisException as error:
-        # A stream may start before its first file has landed.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(ddl(columns))
+        schema = ddl(columns)  # No file has landed yet.
+    reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if FileSystem(spark).is_file(path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path).select(*columns)
+    return _as_declared(reader.parquet(path), columns)
 
 
 def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -103,3 +103,18 @@ def read_published(spark: SparkSession, folder: str, sport: str, data_type: str)
     _verify(decoded, damaged, path)
     rows = decoded.select(F.posexplode(elements).alias("row_pos", "row"))
     return rows.select(F.lit(sport).alias("sport"), "row_pos", "row.*")
+
+
+def fetch_payload(spark: SparkSession, table_path: str, **key: str | int | None) -> str:
+    """The JSON array that an export stored under ``key``, such as ``sport="wbb", group_id=10``."""
+    if not FileSystem(spark).exists(table_path):
+        raise ResultNotFoundError(f"Nothing is stored at {table_path}; run the export first")
+    payloads = spark.read.parquet(table_path)
+    for name, value in key.items():
+        payloads = payloads.where(F.col(name).eqNullSafe(value))
+    found = payloads.select("payload").take(2)
+    if not found:
+        raise ResultNotFoundError(f"{table_path} has no payload for {key}")
+    if len(found) > 1:
+        raise ValueError(f"{key} names more than one payload in {table_path}")
+    return found[0].payload

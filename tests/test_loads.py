@@ -84,7 +84,7 @@ def test_merging_survives_a_stop_and_a_repeat(spark, tmp_path):
     assert kinds == {1: "update", 2: "delete", 4: "insert"}
     assert jobs.schedule_release_merge(spark, source, str(tmp_path)).count() == 0
     expected = releases.game_table(frame(spark, "schedules", EXPECTED_AFTERWARDS))
-    table = KeyedTable(spark, f"{tmp_path}/scheduled_games", expected.schema, GAME)
+    table = KeyedTable.open(spark, f"{tmp_path}/scheduled_games", GAME)
     assert_same_rows(rows_of(table.read()), rows_of(expected))
 
 
@@ -96,10 +96,11 @@ def test_updated_records_equal_a_full_recompute(spark, tmp_path):
         schedule_releases=release(8, *REPUBLISHED) + voided,
     )
     jobs.standings_release_update(spark, source, str(tmp_path))
-    again = jobs.standings_release_update(spark, source, str(tmp_path))
-    assert set(values_of(again, "wins_change", "losses_change")) == {(0, 0)}
+    older = land(tmp_path / "older", schedule_releases=release(7, game(9, 1, 2)))
+    for landed in (source, older):
+        assert jobs.standings_release_update(spark, landed, str(tmp_path)).count() == 0
     expected = standings.team_records(frame(spark, "schedules", EXPECTED_AFTERWARDS))
-    table = KeyedTable(spark, f"{tmp_path}/team_records", expected.schema, RECORD)
+    table = KeyedTable.open(spark, f"{tmp_path}/team_records", RECORD)
     assert_same_rows(rows_of(table.read()), rows_of(expected))
 
 

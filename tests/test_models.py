@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from courtside.keys import SIDES
@@ -28,7 +28,7 @@ def test_the_winner_model_beats_the_baseline_on_an_unseen_season(spark, larger_t
     played = games.decided_games(schedules).where("season = 2026").join(predicted, GAME)
     assert evaluation.error == pytest.approx(played.selectExpr(f"avg(-ln({chance}))").first()[0])
     assert evaluation.cases > 1000 and evaluation.error < 0.8 * evaluation.baseline_error
-    assert LogisticRegressionModel.load(f"{tmp_path}/model").numFeatures > 1
+    assert GeneralizedLinearRegressionModel.load(f"{tmp_path}/model").numFeatures > 1
 
 
 def test_the_score_model_beats_the_baseline_on_an_unseen_season(spark, larger_tables, tmp_path):

@@ -148,6 +148,22 @@ def test_long_arrays_keep_their_order_and_a_failed_write_leaves_no_trace(spark,
     assert not [path for path in tmp_path.iterdir() if path.is_dir()]
 
 
+def test_exported_payloads_are_fetched_by_their_keys(spark, tmp_path):
+    rows = [game(1, 1, 2, away_conference_id=None)]
+    source = land(tmp_path / "in", schedules=rows, scoreboard_docs=[document(1)])
+    publishing.records_json_export(spark, source, str(tmp_path))
+    publishing.scoreboard_json_export(spark, source, str(tmp_path))
+    records, boards = f"{tmp_path}/record_payloads", f"{tmp_path}/scoreboard_payloads"
+
+    payload = results.fetch_payload(spark, records, sport="wbb", season=2026, conference_id=None)
+    assert [record["team_id"] for record in json.loads(payload)] == [2]
+    assert results.fetch_payload(spark, boards, sport="wbb", group_id=10) == "[]"
+    with pytest.raises(results.ResultNotFoundError):
+        results.fetch_payload(spark, boards, sport="mbb", group_id=10)
+    with pytest.raises(ValueError, match="more than one"):
+        results.fetch_payload(spark, records, sport="wbb")
+
+
 @pytest.mark.parametrize("read", [results.read_result, results.read_published])
 def test_bad_requests_and_missing_results_are_different_errors(spark, tmp_path, read):
     with pytest.raises(ValueError, match="sport"):
