@@ -11,14 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.keys import SPORTS
 from courtside.plans.catalog import JOBS
-from courtside.refresh import RefreshConfig, RefreshError, run_refreshes
+from courtside.refresh import ConfigError, RefreshConfig, RefreshError, run_refreshes
 from courtside.session import build_session
 from courtside.sinks.tables import Table
 from courtside.sources import results
 from courtside.sources.landing import SchemaError
 from courtside.workspace import scratch_space
 
-_EXPECTED_ERRORS = (FileNotFoundError, RefreshError, SchemaError, results.CorruptResultError)
+_EXPECTED_ERRORS = (
+    ConfigError,
+    FileNotFoundError,
+    RefreshError,
+    SchemaError,
+    results.CorruptResultError,
+)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,10 @@ from courtside.sources.schemas import GAME_FIELDS, RECORD_FIELDS
 logger = logging.getLogger(__name__)
 
 
+class ConfigError(ValueError):
+    """A configuration file is not JSON, or its keys are not those of ``RefreshConfig``."""
+
+
 @dataclass(frozen=True)
 class RefreshConfig:
     """Where the landed tables are, where the files go, and what they show."""
@@ -35,18 +39,19 @@ class RefreshConfig:
     @classmethod
     def from_file(cls, path: str) -> "RefreshConfig":
         """Load a JSON object whose keys are the fields of this class."""
-        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+        except (TypeError, json.JSONDecodeError) as error:
+            raise ConfigError(f"{path} is not a valid configuration: {error}") from error
 
 
-@dataclass
 class RefreshError(Exception):
     """Some refreshes failed and left their earlier files in place. The others ran to the end."""
 
-    failures: dict[str, Exception]
-    published: list[PublishedFile] = field(default_factory=list)
-
-    def __str__(self) -> str:
-        return "; ".join(f"{name} refresh failed: {error}" for name, error in self.failures.items())
+    def __init__(self, failures: dict[str, Exception], published: list[PublishedFile]) -> None:
+        super().__init__(f"The refresh of {' and '.join(failures)} failed")
+        self.failures = failures
+        self.published = published
 
 
 def _file_name(name_by: Sequence[str], data_type: str) -> Column:

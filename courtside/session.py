@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
@@ -27,8 +27,12 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("courtside").config(map={**SETTINGS, **(settings or {})})
+    """Start or reuse a session. The arguments outrank spark-submit, which outranks ``DEFAULTS``."""
+    chosen = {"spark.ui.showConsoleProgress": "false", **(settings or {})}
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        chosen["spark.master"] = master
+    # What was given to spark-submit can be read only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    submitted = SparkConf()
+    defaults = {name: value for name, value in DEFAULTS.items() if not submitted.contains(name)}
+    return SparkSession.builder.appName("courtside").config(map=defaults | chosen).getOrCreate()

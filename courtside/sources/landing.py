@@ -27,6 +27,8 @@ def _checked_schema(spark: SparkSession, path: str, columns: Columns) -> str:
     Spark fills a declared column that the files lack with nulls, which would pass for a season
     without results.
     """
+    if not FileSystem(spark).exists(path):
+        raise FileNotFoundError(f"Nothing has landed at {path}")
     stored = dict(spark.read.parquet(path).dtypes)
     problems = [
         f"{name} is {stored[name]}, not {declared}" if name in stored else f"{name} is missing"

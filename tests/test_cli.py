@@ -34,3 +34,13 @@ def test_a_job_takes_its_options_and_can_be_saved(spark, source, tmp_path):
     assert (tmp_path / "out" / "records" / "wbb_2026_records.json").exists()
     saved = spark.read.parquet(f"{tmp_path}/kept/standings_refresh")
     assert [row.team_id for row in saved.collect()] == [5]
+
+
+def test_mistakes_end_in_a_message_and_a_failure_status(source, tmp_path, capsys):
+    config = tmp_path / "config.json"
+    config.write_text(json.dumps({"source": source, "output": "misspelled"}))
+    assert cli.main(["refresh", str(config)]) == 1
+    assert "not a valid configuration" in capsys.readouterr().err
+
+    assert cli.main(["title_race", f"{tmp_path}/elsewhere"]) == 1
+    assert "Nothing has landed" in capsys.readouterr().err
