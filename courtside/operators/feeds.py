@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from courtside.functions import documents
 from courtside.functions.times import SECOND, micros_between, whole_units
 from courtside.keys import DOCUMENT, FEED
-from courtside.operators.relational import sums
+from courtside.operators.relational import broadcast_if_small, sums
 from courtside.operators.scoreboards import SCORES, TEAM_IDS, parse_documents
 from courtside.operators.timeline import Timeline
-from courtside.workspace import materialize
+from courtside.workspace import materialize_counted
 
 LATE_AFTER = 60 * SECOND
 
@@ -135,7 +135,7 @@ def compact_archive(docs: DataFrame) -> DataFrame:
         F.unhex(F.sha2("body", 256)).alias("digest"),
         F.octet_length("body").cast("bigint").alias("body_bytes"),
     )
-    runs = (
+    runs, count = materialize_counted(
         _in_fetch_order(digests)
         .run_number("run", "digest")
         .rows.groupBy(*FEED, "run")
@@ -150,4 +150,5 @@ def compact_archive(docs: DataFrame) -> DataFrame:
         .drop("run")
     )
     bodies = docs.select(F.col("snapshot_id").alias("first_snapshot_id"), "body")
-    return bodies.join(materialize(runs), "first_snapshot_id").select(*runs.columns, "body")
+    kept = bodies.join(broadcast_if_small(runs, count), "first_snapshot_id")
+    return kept.select(*runs.columns, "body")

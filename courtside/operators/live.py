@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.records import record_display
-from courtside.functions.text import exact_id, points
-from courtside.functions.times import SECOND, micros_between, whole_units
+from courtside.functions.text import exact_id, is_final, points
+from courtside.functions.times import MINUTE, SECOND, micros_between, whole_units
 from courtside.keys import CURRENT_SEASON, FEED, POLLED_GAME, POSITION, SIDES
 from courtside.operators import games
 from courtside.operators.game_states import latest_finals
-from courtside.operators.relational import all_present, zero_filled
+from courtside.operators.relational import all_present, fine_first, zero_filled
 from courtside.operators.scoreboards import SCORES, TEAM_IDS, parse_documents, scoreboard_rows
 from courtside.operators.timeline import Timeline
 from courtside.workspace import materialize
@@ -39,13 +39,36 @@ def reconcile_finals(docs: DataFrame, schedules: DataFrame) -> DataFrame:
     )
     return (
         latest_finals(docs)
-        .join(reports, list(POLLED_GAME), "left")
+        .join(reports, fine_first(*POLLED_GAME), "left")
         .groupBy(*POLLED_GAME, *SCORES)
         .agg(F.sum("count").alias("schedule_rows"), verdict.alias("verdict"))
         .transform(zero_filled, "schedule_rows")
     )
 
 
+def publication_lag(docs: DataFrame, schedules: DataFrame, releases: DataFrame) -> DataFrame:
+    """The time from a final's first landing on a scoreboard to its first release as completed."""
+    shown = (
+        scoreboard_rows(parse_documents(docs), ["sport", "landed_at"])
+        .where(is_final())
+        .groupBy("sport", exact_id(F.col("game_id")).alias("game_id"))
+        .agg(F.min("landed_at").alias("shown_at"))
+        .where(F.col("game_id").isNotNull())
+    )
+    on_file = games.completed_games(schedules).select(*POLLED_GAME).distinct()
+    released = (
+        games.completed_games(releases)
+        .groupBy(*POLLED_GAME)
+        .agg(F.min("released_at").alias("released_at"))
+    )
+    return (
+        shown.join(on_file, fine_first(*POLLED_GAME), "left_anti")
+        .join(released, fine_first(*POLLED_GAME), "left")
+        .select(*shown.columns, "released_at")
+        .withColumn("lag_minutes", whole_units(micros_between("shown_at", "released_at"), MINUTE))
+    )
+
+
 def live_records(schedules: DataFrame, docs: DataFrame, season: int = CURRENT_SEASON) -> DataFrame:
     """The season's records, with scoreboard finals deciding games not yet completed on file."""
     listed = schedules.where(F.col("season") == season)
@@ -62,8 +85,8 @@ def live_records(schedules: DataFrame, docs: DataFrame, season: int = CURRENT_SE
     just_finished = (
         listed.where(~games.is_completed())
         .drop("home_winner", "away_winner")
-        .join(results, list(POLLED_GAME))
-        .join(landed.select(*POLLED_GAME).distinct(), list(POLLED_GAME), "left_anti")
+        .join(results, fine_first(*POLLED_GAME))
+        .join(landed.select(*POLLED_GAME).distinct(), fine_first(*POLLED_GAME), "left_anti")
         .select(*landed.columns, F.lit(True).alias("from_scoreboard"))
     )
     return (

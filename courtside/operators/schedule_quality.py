@@ -1,4 +1,4 @@
-"""Schedule rows that would distort the standings: broken, repeated or double-booked."""
+"""Schedule rows that would distort the standings: broken, repeated, moved or double-booked."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +70,33 @@ def deduplicate(schedules: DataFrame) -> DataFrame:
     )
 
 
+def postponements(schedules: DataFrame) -> DataFrame:
+    """For each game that was ever listed as postponed, what became of it and how much later."""
+    status = F.lower(F.trim("status_type_name"))
+    fates = {
+        "played": games.is_completed(),
+        "canceled": status == "canceled",
+        "rescheduled": status == "scheduled",
+    }
+    postponed = materialize(
+        schedules.where((status == "postponed") & F.col("game_id").isNotNull())
+        .groupBy(*GAME)
+        .agg(F.min("game_date").alias("original_date"))
+    )
+    found = (F.when(F.bool_or(applies), fate) for fate, applies in fates.items())
+    last_date = {fate: F.max(F.when(fates[fate], F.col("game_date"))) for fate in fates}
+    outcome = F.coalesce(*found, F.lit("pending"))
+    new_date = F.when(outcome == "played", last_date["played"]).when(
+        outcome == "rescheduled", last_date["rescheduled"]
+    )
+    return (
+        schedules.join(postponed, fine_first(*GAME))
+        .groupBy(*GAME, "original_date")
+        .agg(outcome.alias("outcome"), new_date.alias("new_date"))
+        .withColumn("days_moved", F.datediff("new_date", "original_date"))
+    )
+
+
 def booking_conflicts(schedules: DataFrame, hours: int = MIN_HOURS_BETWEEN_GAMES) -> DataFrame:
     """Pairs of different games for which one team is listed less than ``hours`` apart.
 

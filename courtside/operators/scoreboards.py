@@ -4,8 +4,10 @@ Nothing here shuffles or keeps state, so the lazy transformations also accept a
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import documents, text
@@ -23,12 +25,17 @@ def filter_group(docs: DataFrame, group_id: int | None) -> DataFrame:
     return docs if group_id is None else docs.where(F.col("group_id") == group_id)
 
 
+@lru_cache(maxsize=1)
+def _parsed_body(context: SparkContext) -> Column:
+    """The decoded ``body``. The expression takes many JVM calls to build, so a context keeps it."""
+    # Behind a generator, later filters are not rewritten into a second parse of the same body.
+    return F.explode(F.array(documents.parse_document(F.col("body"))))
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``readable`` and the decoded ``events`` to rows that have a ``body``."""
-    # Behind a generator, later filters are not rewritten into a second parse of the same body.
-    parsed_once = F.explode(F.array(documents.parse_document(F.col("body"))))
     return (
-        docs.withColumn("document", parsed_once)
+        docs.withColumn("document", _parsed_body(docs.sparkSession.sparkContext))
         .withColumns({"readable": F.isnotnull("document"), "events": F.col("document.events")})
         .drop("document")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.records import is_true, record_display, win_pct
+from courtside.functions.text import regulation_periods
 from courtside.keys import SEASON, TEAM
 from courtside.operators import games
 from courtside.operators.ranking import with_rank
@@ -53,6 +54,22 @@ def team_form(schedules: DataFrame) -> DataFrame:
     )
 
 
+def situational_records(schedules: DataFrame) -> DataFrame:
+    """Each team's record on its own court, on neutral courts, on the road, and in overtime."""
+    won, neutral = is_true("won"), is_true("neutral_site")
+    situations = {
+        "own_court": F.col("is_home") & ~neutral,
+        "neutral_court": neutral,
+        "opponent_court": ~F.col("is_home") & ~neutral,
+        "overtime": F.col("status_period") > regulation_periods(),
+    }
+    displays = (
+        record_display(F.count_if(applies & won), F.count_if(applies & ~won)).alias(name)
+        for name, applies in situations.items()
+    )
+    return games.known_team_games(games.completed_games(schedules)).groupBy(*TEAM).agg(*displays)
+
+
 def season_over_season(schedules: DataFrame) -> DataFrame:
     """Each record beside that of the season just before, ranked by the gain in wins less losses."""
     season_before = Window.partitionBy("sport", "team_id").orderBy("season").rangeBetween(-1, -1)

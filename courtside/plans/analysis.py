@@ -14,6 +14,14 @@ def team_form(spark: SparkSession, source: str) -> DataFrame:
     return teams.team_form(Landing(spark, source).schedules())
 
 
+def situational_records(spark: SparkSession, source: str) -> DataFrame:
+    """Break each record down by where games were really played, and by overtime.
+
+    The published home and road records count a neutral court as the listed host's own.
+    """
+    return teams.situational_records(Landing(spark, source).schedules())
+
+
 def season_over_season(spark: SparkSession, source: str) -> DataFrame:
     """Find the teams that gained most on last season, in wins less losses.
 

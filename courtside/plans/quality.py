@@ -42,6 +42,14 @@ def schedule_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return schedule_quality.booking_conflicts(Landing(spark, source).schedules())
 
 
+def postponement_tracker(spark: SparkSession, source: str) -> DataFrame:
+    """Follow up postponed games, since one that is never made up leaves a table uneven.
+
+    ``outcome`` is ``played``, ``canceled``, ``rescheduled`` or ``pending``, the first that applies.
+    """
+    return schedule_quality.postponements(Landing(spark, source).schedules())
+
+
 def schedule_scoreboard_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Cross-check the two sources: does the schedule agree with each final that was shown?
 
@@ -49,3 +57,14 @@ def schedule_scoreboard_reconciliation(spark: SparkSession, source: str) -> Data
     """
     landing = Landing(spark, source)
     return live.reconcile_finals(landing.documents_to_parse(), landing.schedules())
+
+
+def result_publication_lag(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how long the standings trail the scoreboards, game by game.
+
+    Returns each final that the first landing did not have as completed, with when it reached a
+    scoreboard and the first release to complete it. Both that and the lag are null until one does.
+    """
+    landing = Landing(spark, source)
+    docs = landing.documents_to_parse()
+    return live.publication_lag(docs, landing.schedules(), landing.releases())

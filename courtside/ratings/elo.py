@@ -7,12 +7,16 @@ from courtside.functions.times import week_start
 from courtside.keys import SEASON, TEAM
 from courtside.operators import games
 from courtside.operators.relational import broadcast_if_small, fine_first, sums, union_all
-from courtside.workspace import materialize, materialize_counted, materialize_measured
+from courtside.workspace import checkpoint, materialize, materialize_counted, materialize_measured
 
 START_RATING = 1500.0
 K_FACTOR = 20
 POINTS_PER_TENFOLD_ODDS = 400
 
+# A checkpoint keeps Spark's estimate of its size, which the two joins of each week square. A table
+# written now and then resets the estimate before the arithmetic on it slows planning down.
+_WEEKS_PER_TABLE = 8
+
 
 def _play_week(ratings: DataFrame, team_count: int, results: DataFrame) -> DataFrame:
     """Every team's rating after a week's results. An idle team has a null ``week_start``."""
@@ -60,6 +64,7 @@ def elo_ratings(schedules: DataFrame) -> DataFrame:
 
     history = []
     for week in range(1, longest["weeks"] + 1):
-        ratings = materialize(_play_week(ratings, count, results.where(F.col("week_no") == week)))
+        store = checkpoint if week % _WEEKS_PER_TABLE else materialize
+        ratings = store(_play_week(ratings, count, results.where(F.col("week_no") == week)))
         history.append(ratings)
     return union_all(history).where(F.col("week_start").isNotNull())

@@ -76,7 +76,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but with a reliable checkpoint.
+
+    That costs less per call, which suits the state of a long loop, but Spark learns no size.
+    """
     context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
@@ -84,8 +88,6 @@ def _checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def _measured(store: Callable, rows: DataFrame, metrics: dict[str, Column]) -> Measured:
-    if not metrics:
-        return store(rows), {}
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
     stored = store(rows.observe(observation, *named))
@@ -98,11 +100,8 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> Measured:
 
 
 def checkpoint_measured(rows: DataFrame, **metrics: Column) -> Measured:
-    """Like ``materialize_measured``, but with a reliable checkpoint.
-
-    That costs less per call, which suits the state of a long loop, but Spark learns no size.
-    """
-    return _measured(_checkpoint, rows, metrics)
+    """Like ``checkpoint``, and evaluate the aggregates in ``metrics`` during the same pass."""
+    return _measured(checkpoint, rows, metrics)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

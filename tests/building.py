@@ -53,7 +53,8 @@ def game(game_id, home_id, away_id, home_won=True, **other) -> dict:
 
 
 def release(release_id: int, *games: dict) -> list[dict]:
-    return [{"release_id": release_id, "released_at": NOON, **row} for row in games]
+    released_at = NOON + timedelta(days=release_id)
+    return [{"release_id": release_id, "released_at": released_at, **row} for row in games]
 
 
 def event(game_id, home_score="0", away_score="0", status="Final", period=4) -> dict:

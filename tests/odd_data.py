@@ -12,11 +12,11 @@ from tests.building import NOON, document, game, release
 
 BIG_ID = 2**53 + 1
 
-_SPORTS = ["wbb"] * 5 + ["mbb"] * 3 + ["3x3/co-ed =%", ""]
+_SPORTS = ["wbb"] * 5 + ["mbb"] * 3 + ["3×3/co-ed =%*:", ""]
 _TEAMS = [*range(1, 9), -3, BIG_ID]
 _GAMES = [*range(1, 40), BIG_ID]
 _STATUSES = ["Final", "Final", "Final/OT", "Halftime", "Halftime", "8:39 - 2nd", "10:05 - 1st"]
-_ODD_STATUSES = ["final", "Postponed", "Canceled", "", None, "123:45 - 1st", 'é / "☃"\\', "12"]
+_ODD_STATUSES = ["final", "Postponed", "Canceled", "", None, "123:45 - 1st", 'é / "🏀"\\', "12"]
 _ODD_NUMBERS = [None, "", "-", " 7", "007", "7\n", "-3", 7, "٧", "1234567890", "9" * 19, "1.5"]
 _BROKEN_BODIES = [None, "", " ", "<html>", '{"events": [', "{'events': []}", "{} {}", "[]", "null"]
 _MISTYPED_BODIES = ['{"events": {}}', '{"events": [{"id": 1.5}]}', '{"events": [7]}']
@@ -107,6 +107,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
     rng = Random(seed)
     games = [_game(rng, [2022, 2024, 2025, 2026, 2026]) for _ in range(700)]
     games += rng.choices(games, k=60)
+    for row, status in zip(games[:90], ["postponed", "POSTPONED ", "canceled"] * 30):
+        called_off = {"status_type_name": status, "status_type_completed": False}
+        games.append(row | called_off | {"game_id": rng.choice(_GAMES)})
     republished = [row for row in games if row["season"] == 2026 and row["sport"] != "mbb"]
     releases = release(7, *(_game(rng, [2026, 2027]) for _ in range(80)))
     releases += release(9, *rng.sample(republished, 150))
