@@ -1,10 +1,11 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
-from courtside.plans import sql
+from courtside.plans import sql, streams
 from courtside.plans.catalog import JOBS
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
@@ -25,28 +26,58 @@ JOBS_WITH_A_ROUTE_FOR_LARGE_INPUT = [
 ]
 
 
-def check(spark, name: str, tables: str) -> None:
-    expected = sql_rows(tables, sql.statement(name))
+def run(spark, name: str, folder: str) -> list[dict]:
+    return rows_of(JOBS[name](spark, folder))
+
+
+def check(found: list[dict], name: str, folder: str) -> None:
+    expected = sql_rows(folder, sql.statement(name))
     assert expected, "the input does not exercise this job"
-    assert_same_rows(rows_of(JOBS[name](spark, tables)), expected)
+    assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_odd_rows(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+@pytest.fixture(scope="class")
+def result_of(request, spark):
+    """The rows of a job on the tables that the test class names.
 
+    A job on tiny tables mostly waits for its own planning, so the selected batch jobs are started
+    ahead, several at a time.
+    """
+    folder = request.getfixturevalue(request.cls.tables)
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        batch_jobs = (name for name in names if JOBS[name].__module__ != streams.__name__)
+        started = {name: pool.submit(run, spark, name, folder) for name in batch_jobs}
+        yield lambda name: started[name].result() if name in started else run(spark, name, folder)
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample_tables, name):
-    check(spark, name, sample_tables)
 
+class TestOnOddRows:
+    tables = "odd_tables"
 
-@pytest.mark.parametrize("name", JOBS_WITH_A_ROUTE_FOR_LARGE_INPUT)
-def test_with_hot_keys_and_no_broadcast(spark, odd_tables, as_if_huge, name):
-    check(spark, name, odd_tables)
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_job(self, result_of, odd_tables, name):
+        check(result_of(name), name, odd_tables)
+
+
+class TestOnSampleTables:
+    tables = "sample_tables"
 
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_job(self, result_of, sample_tables, name):
+        check(result_of(name), name, sample_tables)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_tables, name):
-    expected = sql_rows(empty_tables, sql.statement(name)) if name in STATED_JOBS else []
-    assert_same_rows(rows_of(JOBS[name](spark, empty_tables)), expected)
+
+class TestOnEmptyTables:
+    tables = "empty_tables"
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, result_of, empty_tables, name):
+        expected = sql_rows(empty_tables, sql.statement(name)) if name in STATED_JOBS else []
+        assert_same_rows(result_of(name), expected)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_A_ROUTE_FOR_LARGE_INPUT)
+def test_with_hot_keys_and_no_broadcast(spark, odd_tables, as_if_huge, name):
+    check(run(spark, name, odd_tables), name, odd_tables)
