@@ -9,7 +9,7 @@ WITH shown AS (
     GROUP BY ALL
 )
 SELECT sport, game_id, timezone('UTC', game_time) AS game_time, home_conference_id, snapshot_id,
-       floor((epoch_us(game_time) - epoch_us(fetched_at)) / 1000000)::BIGINT AS age_seconds,
+       floor((epoch_us(game_time) - epoch_us(fetched_at)) * 0.000001)::BIGINT AS age_seconds,
        CASE WHEN snapshot_id IS NOT NULL THEN EXISTS (
            SELECT 1 FROM {{events}} AS e
            WHERE e.snapshot_id = shown.snapshot_id AND e.game_id = shown.game_id::VARCHAR

@@ -62,13 +62,14 @@ def write_json_arrays(
         .select("file_name", "line")
     )
     with system.temporary_folder(folder) as working:
-        lines.write.partitionBy("file_name").text(f"{working}/files", compression="none")
+        writer = lines.write.partitionBy("file_name").option("maxRecordsPerFile", 0)
+        writer.text(f"{working}/files", compression="none")
         for partition in system.names(f"{working}/files"):
             if partition.startswith("file_name="):
                 (part,) = system.names(f"{working}/files/{partition}")
                 name = unquote(partition.removeprefix("file_name="))
                 system.publish(f"{working}/files/{partition}/{part}", f"{folder}/{name}")
-    return [PublishedFile(folder, name, lines - 1) for name, lines in sorted(sizes.get["files"])]
+    return [PublishedFile(folder, name, last - 1) for name, last in sorted(sizes.get["files"])]
 
 
 def write_json_lines(rows: DataFrame, sports: DataFrame, folder: str, data_type: str) -> None:

@@ -1,11 +1,32 @@
 """Scoreboard documents landed as files: ``sport=<s>/group_id=<g>/snapshot_id=<n>/<name>``."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from courtside.sources.schemas import DOCUMENTS, ddl
 
 _FOLDER_KEYS = {"sport": "string", "group_id": "bigint", "snapshot_id": "bigint"}
 _LAYOUT = "".join(f"/{key}=[^/]*" for key in _FOLDER_KEYS)
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _body() -> Column:
+    """The file's text, or null if it is not UTF-8."""
+    return F.try_validate_utf8(F.col("content").cast("string"))
+
+
+def scan_document_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The files as a table of documents, in batch or as a stream. Zero-byte files are skipped.
+
+    Filters on the keys prune folders. A file's modification time stands for both of its times.
+    """
+    files = reader.load(root, "binaryFile", f"{_FILE_COLUMNS}, {ddl(_FOLDER_KEYS)}")
+    modified = F.col("modificationTime")
+    return files.withColumns(
+        {"fetched_at": modified, "landed_at": modified, "http_status": F.lit(200), "body": _body()}
+    ).select(*DOCUMENTS)
 
 
 def _unescape(text: Column) -> Column:
@@ -27,7 +48,7 @@ def read_document_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file, with the keys from its folders, ``path``, ``file_bytes`` and ``body``.
 
     A scan silently skips zero-byte files, which are failed fetches that have to be accounted for,
-    so they are taken from its listing instead. A body that is not UTF-8 becomes null.
+    so they are taken from its listing instead.
     """
     scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", "content")
     skipped = _listing(scan).join(scan.select("path"), "path", "left_anti")
@@ -36,5 +57,5 @@ def read_document_files(spark: SparkSession, root: str) -> DataFrame:
         *(_folder_value(key).cast(data_type).alias(key) for key, data_type in _FOLDER_KEYS.items()),
         "path",
         F.octet_length("content").cast("bigint").alias("file_bytes"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        _body().alias("body"),
     )

@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from courtside.filesystem import FileSystem
 from courtside.sources import schemas
+from courtside.sources.document_files import scan_document_files
 from courtside.sources.schemas import Columns, ddl
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
@@ -51,6 +53,14 @@ def read_declared(spark: SparkSession, path: str, columns: Columns) -> DataFrame
     return _as_declared(reader.parquet(path), columns)
 
 
+def _stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest, as in a late backfill.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
 def stream_declared(
     spark: SparkSession, path: str, columns: Columns, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -61,9 +71,7 @@ def stream_declared(
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         schema = ddl(columns)  # No file has landed yet.
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = _stream_reader(spark, max_files_per_batch).schema(schema)
     if FileSystem(spark).is_file(path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -78,7 +86,10 @@ def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which each table is a file or folder named ``<table>.parquet``."""
+    """A folder in which each table is a file or folder named ``<table>.parquet``.
+
+    The documents may instead be raw JSON files under ``scoreboard_files``; see ``document_files``.
+    """
 
     spark: SparkSession
     folder: str
@@ -93,6 +104,10 @@ class Landing:
     def _stream(self, table: str, columns: Columns) -> DataFrame:
         return stream_declared(self.spark, self._path(table), columns, self.max_files_per_batch)
 
+    def _document_files(self) -> str | None:
+        root = f"{self.folder}/scoreboard_files"
+        return root if FileSystem(self.spark).exists(root) else None
+
     def _on_all_cores(self, docs: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         landed = self.spark.read.schema("snapshot_id bigint").parquet(self._path("scoreboard_docs"))
@@ -108,11 +123,14 @@ class Landing:
         return self._read("schedule_releases", schemas.RELEASES)
 
     def documents(self) -> DataFrame:
+        if root := self._document_files():
+            return scan_document_files(self.spark.read, root)
         return self._read("scoreboard_docs", schemas.DOCUMENTS)
 
     def documents_to_parse(self) -> DataFrame:
         """The documents, spread over all cores if the files alone would leave most of them idle."""
-        return self._on_all_cores(self.documents())
+        docs = self.documents()
+        return docs if self._document_files() else self._on_all_cores(docs)
 
     def teams(self) -> DataFrame:
         return self._read("teams", schemas.TEAMS)
@@ -127,4 +145,6 @@ class Landing:
         return self._stream("schedule_releases", schemas.RELEASES)
 
     def document_stream(self) -> DataFrame:
+        if root := self._document_files():
+            return scan_document_files(_stream_reader(self.spark, self.max_files_per_batch), root)
         return self._on_all_cores(self._stream("scoreboard_docs", schemas.DOCUMENTS))

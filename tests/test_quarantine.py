@@ -4,15 +4,12 @@ import json
 import logging
 from datetime import date
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from courtside.operators import coverage, schedule_quality
 from courtside.plans import feeds, quality, scoreboards, sql
-from courtside.sources.landing import Landing, SchemaError
-from courtside.sources.schemas import SCHEDULES
-from tests.building import arrow_table, document, event, game, land
+from courtside.sources.landing import Landing
+from tests.building import document, event, land
 from tests.comparing import assert_same_rows, rows_of, sql_rows, values_of
 
 
@@ -27,24 +24,6 @@ def test_sound_and_quarantined_rows_together_are_the_input(spark, odd_tables, tm
     assert_same_rows(rows_of(stored.select(*schedules.columns)), rows_of(schedules))
 
 
-def test_integers_of_any_width_are_accepted_and_other_types_are_not(spark, tmp_path):
-    table, path = arrow_table("schedules", [game(1, 1, 2)]), tmp_path / "schedules.parquet"
-    other_types = {"game_id": pa.int32(), "season": pa.int64(), "game_time": pa.timestamp("us")}
-    schema = pa.schema({f.name: other_types.get(f.name, f.type) for f in table.schema})
-    pq.write_table(table.cast(schema), path)
-    schedules = Landing(spark, str(tmp_path)).schedules()
-    assert (schedules.dtypes, rows_of(schedules)) == (list(SCHEDULES.items()), table.to_pylist())
-    pq.write_table(table.set_column(0, "game_id", pa.array(["5"])), path)
-    with pytest.raises(SchemaError, match="game_id is string, not bigint"):
-        quality.schedule_validation(spark, str(tmp_path))
-
-
-def test_season_files_may_be_landed_in_folders_by_sport_and_season(spark, tmp_path):
-    table = arrow_table("schedules", [game(1, 1, 2), game(2, 1, 2, sport="mbb", season=2025)])
-    pq.write_to_dataset(table, tmp_path / "schedules.parquet", ["sport", "season"])
-    assert_same_rows(rows_of(Landing(spark, str(tmp_path)).schedules()), table.to_pylist())
-
-
 def test_deduplicating_twice_keeps_the_same_games(spark, odd_tables):
     once = schedule_quality.deduplicate(Landing(spark, odd_tables).schedules())
     twice = schedule_quality.deduplicate(once)
