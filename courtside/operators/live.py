@@ -4,7 +4,7 @@ Scoreboard ids are text and schedule ids are numbers. They match only when the t
 number's decimal form.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.records import record_display
@@ -13,35 +13,43 @@ from courtside.functions.times import MINUTE, SECOND, micros_between, whole_unit
 from courtside.keys import CURRENT_SEASON, FEED, POLLED_GAME, POSITION, SIDES
 from courtside.operators import games
 from courtside.operators.game_states import latest_finals
-from courtside.operators.relational import all_present, fine_first, zero_filled
+from courtside.operators.relational import all_present, fine_first, fits_broadcast, zero_filled
 from courtside.operators.scoreboards import SCORES, TEAM_IDS, parse_documents, scoreboard_rows
 from courtside.operators.timeline import Timeline
-from courtside.workspace import materialize
+from courtside.workspace import materialize, materialize_counted
+
+
+def _agreed_text(name: str) -> Column:
+    """An aggregate: as text, the value that every completed report has in a column, or null."""
+    completed = games.is_completed()
+    value = F.when(completed, F.col(name))
+    unanimous = (F.min(value) == F.max(value)) & (F.count(value) == F.count_if(completed))
+    return F.when(unanimous, F.min(value)).cast("string")
 
 
 def reconcile_finals(docs: DataFrame, schedules: DataFrame) -> DataFrame:
     """For each final on the scoreboards, whether the schedule has the same teams and score."""
-    compared = ("home_id", "away_id", *SCORES)
-    reports = schedules.groupBy(
-        "sport",
-        F.col("game_id").cast("string").alias("game_id"),
-        games.is_completed().alias("completed"),
-        *(F.col(name).alias(f"listed_{name}") for name in compared),
-    ).count()
-    listed = F.array(*(F.col(f"listed_{name}").cast("string") for name in compared))
-    agrees = all_present(*TEAM_IDS, *SCORES) & (listed == F.array(*TEAM_IDS, *SCORES))
-    all_agree = F.bool_and(F.when(F.col("completed"), agrees))
+    game = fine_first("sport", "number")
+    finals = latest_finals(docs).withColumn("number", exact_id(F.col("game_id")))
+    finals, count = materialize_counted(finals)
+    reports = schedules.withColumnRenamed("game_id", "number")
+    if fits_broadcast(docs.sparkSession, count):
+        reports = reports.join(F.broadcast(finals.select(game)), game, "left_semi")
+    on_file = reports.groupBy(game).agg(
+        F.count("*").alias("schedule_rows"),
+        F.bool_or(games.is_completed()).alias("completed"),
+        F.array(*map(_agreed_text, ("home_id", "away_id", *SCORES))).alias("agreed"),
+    )
+    shown = (*TEAM_IDS, *SCORES)
     verdict = (
-        F.when(F.sum("count").isNull(), "not_in_schedule")
-        .when(all_agree.isNull(), "not_completed")
-        .when(all_agree, "match")
+        F.when(F.col("completed").isNull(), "not_in_schedule")
+        .when(~F.col("completed"), "not_completed")
+        .when(all_present(*shown) & (F.col("agreed") == F.array(*shown)), "match")
         .otherwise("mismatch")
     )
     return (
-        latest_finals(docs)
-        .join(reports, fine_first(*POLLED_GAME), "left")
-        .groupBy(*POLLED_GAME, *SCORES)
-        .agg(F.sum("count").alias("schedule_rows"), verdict.alias("verdict"))
+        finals.join(on_file, game, "left")
+        .select(*POLLED_GAME, *SCORES, "schedule_rows", verdict.alias("verdict"))
         .transform(zero_filled, "schedule_rows")
     )
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -36,3 +37,16 @@ def build_session(
     submitted = SparkConf()
     defaults = {name: value for name, value in DEFAULTS.items() if not submitted.contains(name)}
     return SparkSession.builder.appName("courtside").config(map=defaults | chosen).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Apply, for the length of the block, those ``settings`` that nobody has chosen a value for."""
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_choices:
+            spark.conf.unset(name)

@@ -5,11 +5,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from courtside.session import unless_set
 from courtside.sources.schemas import DOCUMENTS, ddl
 
 _FOLDER_KEYS = {"sport": "string", "group_id": "bigint", "snapshot_id": "bigint"}
 _LAYOUT = "".join(f"/{key}=[^/]*" for key in _FOLDER_KEYS)
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _body() -> Column:
@@ -50,9 +52,11 @@ def read_document_files(spark: SparkSession, root: str) -> DataFrame:
     A scan silently skips zero-byte files, which are failed fetches that have to be accounted for,
     so they are taken from its listing instead.
     """
-    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", "content")
+    # Spark would list one folder per task, and here each folder holds a single file.
+    with unless_set(spark, {_LISTING_TASKS: 4 * spark.sparkContext.defaultParallelism}):
+        scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     skipped = _listing(scan).join(scan.select("path"), "path", "left_anti")
-    files = scan.unionByName(skipped.withColumn("content", F.lit(b"")))
+    files = scan.select("path", "content").unionByName(skipped.withColumn("content", F.lit(b"")))
     return files.where(F.col("path").rlike(_LAYOUT)).select(
         *(_folder_value(key).cast(data_type).alias(key) for key, data_type in _FOLDER_KEYS.items()),
         "path",

@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from courtside.session import unless_set
 from courtside.sinks.keyed_table import KeyedTable
 from courtside.workspace import scratch_space
 
@@ -25,16 +26,25 @@ class StreamJob:
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at every ``interval``."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed since the last run, stop, and return the result."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.result()
 
-    def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._store_batch)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        spark = self.stream.sparkSession
+        context = spark.sparkContext
+        # Each shuffle partition gets a state store, and on one machine 200 of them only cost time.
+        one_per_core = {"spark.sql.shuffle.partitions": context.defaultParallelism}
+        with unless_set(spark, one_per_core if context.master.startswith("local") else {}):
+            return (
+                self.stream.writeStream.outputMode("update")
+                .foreachBatch(self._store_batch)
+                .trigger(**trigger)
+                .start(checkpointLocation=f"{self.folder}/checkpoint")
+            )
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_space(batch.sparkSession):

@@ -1,7 +1,7 @@
 """The polling itself, watched over time: activity in sliding windows, and sessions of coverage.
 
 Documents can land days late and still have to count, so neither job uses a watermark. A batch
-recomputes only the windows or feeds that it touches.
+recomputes only the span of time, or the feeds, that it touches.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +20,7 @@ WINDOW_STEP = 15 * MINUTE
 STEPS_PER_WINDOW = 4
 SESSION_GAP = 45 * MINUTE
 
+_OVERLAP = STEPS_PER_WINDOW - 1
 _SLOT_MEMBER = ("sport", "slot", "game_id")
 _WINDOW = ("sport", "window_start")
 _SESSION = (*FEED, "session_start")
@@ -44,7 +45,7 @@ def _slot_members(docs: DataFrame) -> DataFrame:
 
 
 def _in_each_window(members: DataFrame) -> DataFrame:
-    first_slots = F.sequence(F.col("slot") - (STEPS_PER_WINDOW - 1), F.col("slot"))
+    first_slots = F.sequence(F.col("slot") - _OVERLAP, F.col("slot"))
     return members.withColumn("first_slot", F.explode(first_slots)).withColumn(
         "window_start", F.timestamp_micros(F.col("first_slot") * WINDOW_STEP)
     )
@@ -68,13 +69,11 @@ def feed_activity_job(docs: DataFrame, folder: str) -> StreamJob:
     windows = KeyedTable(spark, f"{folder}/windows", schema, _WINDOW)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        updates, reach = materialize_measured(
-            batch, first=F.min("slot") - STEPS_PER_WINDOW, last=F.max("slot") + STEPS_PER_WINDOW
-        )
+        updates, touched = materialize_measured(batch, first=F.min("slot"), last=F.max("slot"))
         slots.upsert(batch_label(batch_id), updates)
-        touched = _in_each_window(updates).select(*_WINDOW).distinct()
-        nearby = slots.read().where(F.col("slot").between(reach["first"], reach["last"]))
-        affected = _in_each_window(nearby).join(touched, list(_WINDOW), "left_semi")
+        first, last = F.lit(touched["first"]) - _OVERLAP, F.lit(touched["last"])
+        nearby = slots.read().where(F.col("slot").between(first, last + _OVERLAP))
+        affected = _in_each_window(nearby).where(F.col("first_slot").between(first, last))
         windows.upsert(batch_label(batch_id), _window_counts(affected))
 
     return StreamJob(members, folder, store, windows.read)

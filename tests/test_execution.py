@@ -9,6 +9,7 @@ import pytest
 
 from courtside import workspace
 from courtside.plans.catalog import JOBS
+from courtside.session import unless_set
 
 
 @pytest.fixture
@@ -68,3 +69,10 @@ def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_fallback_setting_is_temporary_and_yields_to_a_chosen_one(spark):
+    chosen, unchosen = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+    with unless_set(spark, {chosen: 3, unchosen: 3}):
+        assert (spark.conf.get(chosen), spark.conf.get(unchosen)) == ("8", "3")
+    assert (spark.conf.get(chosen), spark.conf.get(unchosen, None)) == ("8", None)

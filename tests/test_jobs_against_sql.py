@@ -15,6 +15,7 @@ JOBS_WITH_A_ROUTE_FOR_LARGE_INPUT = [
     "feed_health",
     "game_flow",
     "game_state_history",
+    "schedule_scoreboard_reconciliation",
     "score_regressions",
     "scoreboard_archive_compaction",
     "scoreboard_as_of_tip_off",
