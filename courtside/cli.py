@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from courtside.sources import results
 from courtside.sources.landing import SchemaError
 from courtside.workspace import scratch_space
 
+_OPTION_PARSERS = {int: int, datetime: datetime.fromisoformat}
 _EXPECTED_ERRORS = (
     ConfigError,
     FileNotFoundError,
@@ -55,10 +57,15 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _add_job(commands: argparse._SubParsersAction, name: str) -> None:
     description = inspect.getdoc(JOBS[name])
-    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    command = commands.add_parser(
+        name,
+        help=description.splitlines()[0],
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     command.add_argument("source", help="the folder of landed inputs")
     for option in _options(JOBS[name]):
-        value_type = str if option.default is None else type(option.default)
+        value_type = _OPTION_PARSERS.get(type(option.default), str)
         flag = f"--{option.name.replace('_', '-')}"
         command.add_argument(flag, type=value_type, default=option.default)
     command.add_argument("--save", metavar="FOLDER", help=f"store the result as FOLDER/{name}")

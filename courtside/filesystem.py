@@ -1,7 +1,7 @@
-"""Metadata operations on whatever file system Spark is configured for (HDFS, S3A, local)."""
+"""Small operations on whatever file system Spark is configured for (HDFS, S3A, local)."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,6 +46,12 @@ class FileSystem:
         system, resolved = self._resolve(path)
         system.create(resolved, False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create or replace a small file."""
+        system, resolved = self._resolve(path)
+        with closing(system.create(resolved, True)) as file:
+            file.write(text.encode())
+
     def publish(self, staged: str, target: str) -> None:
         """Give a finished file its public name in one step, so that readers never see half."""
         system, source = self._resolve(staged)

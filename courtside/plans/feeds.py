@@ -1,20 +1,16 @@
 """Jobs that watch the scoreboard feeds and look after the raw archive."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import coverage, feeds, game_states
 from courtside.operators.field_profile import field_profile
-from courtside.sinks.reports import report_documents
+from courtside.sinks.reports import report_documents, report_figures
 from courtside.sinks.tables import Table
 from courtside.sources.document_files import read_document_files
 from courtside.sources.landing import Landing
 from courtside.workspace import output_folder
 
-logger = logging.getLogger(__name__)
-
 
 def scoreboard_file_ingest(
     spark: SparkSession, source: str, output: str | None = None
@@ -36,13 +32,14 @@ def scoreboard_validation(spark: SparkSession, source: str, output: str | None =
     """Grade every document in the archive, and set aside those that cannot be read.
 
     The verdicts are ``missing``, ``malformed``, ``no_events``, ``empty``, ``incomplete`` and
-    ``ok``, and their counts are logged. Replaces ``verdicts``, whose partition ``quarantined=true``
-    keeps the bodies of the first two unchanged.
+    ``ok``, and their counts are reported. Replaces ``verdicts``, whose partition
+    ``quarantined=true`` keeps the bodies of the first two unchanged.
     """
-    table = Table(spark, output_folder(spark, output), "verdicts", ["quarantined"])
+    folder = output_folder(spark, output)
+    table = Table(spark, folder, "verdicts", ["quarantined"])
     verdicts = table.replace(feeds.document_verdicts(Landing(spark, source).documents_to_parse()))
-    for verdict, count in sorted(verdicts.groupBy("verdict").count().collect()):
-        logger.info("%d documents are %s", count, verdict)
+    counts = dict(verdicts.groupBy("verdict").count().collect())
+    report_figures(spark, folder, "verdict_counts", counts)
     return verdicts.drop("quarantined", "body")
 
 

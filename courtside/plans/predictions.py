@@ -1,6 +1,9 @@
 """Jobs that fit a model to past games and apply it."""
 
-import logging
+from collections.abc import Callable
+from dataclasses import asdict
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,22 +11,21 @@ from courtside.keys import CURRENT_SEASON
 from courtside.models import in_game, neighbors, pregame, styles
 from courtside.models.fitting import Evaluation
 from courtside.operators.scoring import scoring_profiles
+from courtside.sinks.reports import report_figures
 from courtside.sinks.tables import Table
 from courtside.sources.landing import Landing
 from courtside.workspace import output_folder
 
-logger = logging.getLogger(__name__)
 
-
-def _reported(model_path: str, predictions: DataFrame, evaluation: Evaluation) -> DataFrame:
-    logger.info(
-        "The model in %s has a %s of %s on %d unseen cases; the baseline has %s",
-        model_path,
-        evaluation.measure,
-        evaluation.error,
-        evaluation.cases,
-        evaluation.baseline_error,
-    )
+def _fit_and_predict(
+    predict: Callable[[DataFrame, str], tuple[DataFrame, Evaluation]],
+    rows: DataFrame,
+    output: str | None,
+    model_name: str,
+) -> DataFrame:
+    folder = output_folder(rows.sparkSession, output)
+    predictions, evaluation = predict(rows, f"{folder}/{model_name}")
+    report_figures(rows.sparkSession, folder, model_name, asdict(evaluation))
     return predictions
 
 
@@ -32,11 +34,10 @@ def game_winner_model(
 ) -> DataFrame:
     """Forecast the home team's chance in each game of a season, as of the day before.
 
-    Fits and stores ``winner_model``, predicts with the stored copy, and logs its log loss.
+    Fits and stores ``winner_model``, predicts with the stored copy, and reports its log loss.
     """
-    path = f"{output_folder(spark, output)}/winner_model"
-    schedules = Landing(spark, source).schedules()
-    return _reported(path, *pregame.predict_winners(schedules, path, season))
+    predict = partial(pregame.predict_winners, season=season)
+    return _fit_and_predict(predict, Landing(spark, source).schedules(), output, "winner_model")
 
 
 def game_score_model(
@@ -44,22 +45,26 @@ def game_score_model(
 ) -> DataFrame:
     """Forecast both scores of each game of a season, as of the day before.
 
-    Fits and stores ``score_model``, predicts with the stored copy, and logs its error.
+    Fits and stores ``score_model``, predicts with the stored copy, and reports its error.
     """
-    path = f"{output_folder(spark, output)}/score_model"
-    schedules = Landing(spark, source).schedules()
-    return _reported(path, *pregame.predict_scores(schedules, path, season))
+    predict = partial(pregame.predict_scores, season=season)
+    return _fit_and_predict(predict, Landing(spark, source).schedules(), output, "score_model")
 
 
-def live_win_probability(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def live_win_probability(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    train_until: datetime = in_game.TRAIN_UNTIL,
+) -> DataFrame:
     """Put a home win probability beside each live score.
 
-    Fits ``in_game_model`` to the polls before ``in_game.TRAIN_UNTIL``, scores all later ones with
-    the stored copy, and logs its error.
+    Fits ``in_game_model`` to the polls before ``train_until``, scores all later ones with the
+    stored copy, and reports its error.
     """
-    path = f"{output_folder(spark, output)}/in_game_model"
+    predict = partial(in_game.predict_in_game, train_until=train_until)
     docs = Landing(spark, source).documents_to_parse()
-    return _reported(path, *in_game.predict_in_game(docs, path))
+    return _fit_and_predict(predict, docs, output, "in_game_model")
 
 
 def team_style_clusters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -24,14 +24,15 @@ def standings_refresh(
 ) -> DataFrame:
     """Publish one conference's table for each sport and season, rebuilt from the whole schedule.
 
-    Writes ``records/<sport>_<season>_records.json``, best team first, and logs each path. A season
-    without records, or one that has left the schedule, gets ``[]``. Rebuilding in full means that a
-    corrected result needs no undoing. Returns the records with their ``standing``.
+    Writes ``records/<sport>_<season>_records.json``, best team first, and reports each path. A
+    season without records, or one that has left the schedule, gets ``[]``. Rebuilding in full means
+    that a corrected result needs no undoing. Returns the records with their ``standing``.
     """
     schedules = Landing(spark, source).schedules(standings.NEEDED_COLUMNS)
     table = standings.with_standing(standings.team_records(schedules, conference_id))
-    folder = f"{output_folder(spark, output)}/records"
-    refresh.publish_records(table, schedules, folder, clear_others=True)
+    folder = output_folder(spark, output)
+    files = refresh.publish_records(table, schedules, f"{folder}/records", clear_others=True)
+    refresh.report_files(spark, folder, "standings_refresh", files)
     return table
 
 
@@ -40,7 +41,7 @@ def scoreboard_refresh(
 ) -> DataFrame:
     """Publish each sport's scoreboard for one group, from the last poll that can be read.
 
-    Writes ``scoreboards/<sport>_scoreboard.json`` in document order and logs each game count and
+    Writes ``scoreboards/<sport>_scoreboard.json`` in document order and reports each game count and
     path. A failed poll must not blank the board, so unreadable documents are passed over and listed
     under ``reports``. Returns the published games.
     """
@@ -48,7 +49,8 @@ def scoreboard_refresh(
     docs = scoreboards.filter_group(Landing(spark, source).documents(), group_id)
     boards = current.current_boards(docs)
     refresh.report_passed_over(docs, boards, folder)
-    refresh.publish_boards(boards, f"{folder}/scoreboards", clear_others=True)
+    files = refresh.publish_boards(boards, f"{folder}/scoreboards", clear_others=True)
+    refresh.report_files(spark, folder, "scoreboard_refresh", files)
     return scoreboards.scoreboard_rows(boards, ["sport", "snapshot_id"])
 
 

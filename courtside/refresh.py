@@ -13,7 +13,7 @@ from courtside import keys
 from courtside.filesystem import FileSystem
 from courtside.operators import current, scoreboards, standings
 from courtside.sinks.json_files import PublishedFile, write_json_arrays
-from courtside.sinks.reports import report_documents
+from courtside.sinks.reports import report_documents, report_figures
 from courtside.sinks.tables import Table
 from courtside.sources.landing import Landing
 from courtside.sources.results import DATA_TYPES
@@ -65,10 +65,9 @@ def _earlier_files(spark: SparkSession, folder: str, data_type: str) -> DataFram
     return spark.tvf.explode(F.lit(names).cast("array<string>")).toDF("file_name")
 
 
-def _announce(files: list[PublishedFile], unit: str) -> list[PublishedFile]:
-    for file in files:
-        logger.info("Wrote %d %s to %s", file.row_count, unit, file.path)
-    return files
+def report_files(spark: SparkSession, folder: str, name: str, files: list[PublishedFile]) -> None:
+    """Report the path and the number of elements of each file that was written."""
+    report_figures(spark, folder, name, {file.path: file.row_count for file in files})
 
 
 def publish_records(
@@ -87,8 +86,7 @@ def publish_records(
     if clear_others:
         files = files.unionByName(_earlier_files(records.sparkSession, folder, "records"))
     order = standings.table_order()
-    written = write_json_arrays(records.select("*", name), files, folder, RECORD_FIELDS, order)
-    return _announce(written, "records")
+    return write_json_arrays(records.select("*", name), files, folder, RECORD_FIELDS, order)
 
 
 def publish_boards(
@@ -104,7 +102,7 @@ def publish_boards(
         earlier = _earlier_files(boards.sparkSession, folder, "scoreboard")
         files = files.unionByName(earlier.join(boards.select(name), "file_name", "left_anti"))
     games = scoreboards.scoreboard_rows(boards, ["sport"]).select("*", name)
-    return _announce(write_json_arrays(games, files, folder, GAME_FIELDS, keys.POSITION), "games")
+    return write_json_arrays(games, files, folder, GAME_FIELDS, keys.POSITION)
 
 
 def report_passed_over(docs: DataFrame, boards: DataFrame, output_dir: str) -> None:
@@ -140,10 +138,13 @@ def run_refreshes(
     published, failures = [], {}
     for data_type in data_types:
         try:
-            published += available[data_type](spark, config)
+            files = available[data_type](spark, config)
         except Exception as error:
             logger.error("The %s refresh failed: %s", data_type, error)
             failures[data_type] = error
+        else:
+            report_files(spark, config.output_dir, f"published_{data_type}", files)
+            published += files
     if failures:
         raise RefreshError(failures, published) from next(iter(failures.values()))
     return published

@@ -1,15 +1,25 @@
-"""Problem lists that a job stores and announces without stopping."""
+"""What a job has to tell about a run. It is logged, and kept under ``reports`` in the output."""
 
+import json
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.filesystem import FileSystem
 from courtside.sinks.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
+def report_figures(spark: SparkSession, folder: str, name: str, figures: Mapping) -> None:
+    """Log a few named values and store them as ``reports/<name>.json``."""
+    text = json.dumps(figures, ensure_ascii=False, sort_keys=True)
+    FileSystem(spark).write_text(f"{folder}/reports/{name}.json", f"{text}\n")
+    logger.info("%s: %s", name, text)
+
+
 def report_documents(unreadable: DataFrame, table: Table) -> int:
     """Store a list of unreadable documents, warn if there are any, and return their number."""
     seen = Observation()

@@ -1,3 +1,4 @@
+import json
 from datetime import UTC, date, datetime
 from math import dist
 from random import Random
@@ -12,7 +13,7 @@ from courtside.keys import SIDES
 from courtside.models import in_game, neighbors, pregame, styles
 from courtside.operators import games
 from courtside.operators.scoring import PROFILE, scoring_profiles
-from courtside.plans import predictions
+from courtside.plans import predictions, sql
 from courtside.sources.landing import Landing
 from tests.building import frame, game
 from tests.comparing import assert_same_rows, rows_of, sql_rows, values_of
@@ -78,6 +79,20 @@ def test_the_in_game_model_beats_a_constant_and_uses_no_later_poll(spark, larger
     assert_same_rows(rows_of(from_earlier), expected)
 
 
+def test_exactly_the_later_polls_of_games_in_play_are_scored(spark, odd_tables, tmp_path):
+    cutoff = datetime(2026, 2, 14, tzinfo=UTC)
+    predicted = predictions.live_win_probability(spark, odd_tables, str(tmp_path), cutoff)
+    in_play = f"""
+        SELECT snapshot_id, event_pos, competition_pos, sport, game_id
+        FROM ({sql.statement("shared/numeric_rows")})
+        WHERE fetched_at >= '{cutoff}' AND period >= 1 AND status NOT LIKE 'Final%'
+    """
+    valid = predicted.where("home_win_probability BETWEEN 0 AND 1").drop("home_win_probability")
+    assert_same_rows(rows_of(valid), sql_rows(odd_tables, in_play))
+    report = json.loads((tmp_path / "reports" / "in_game_model.json").read_text())
+    assert report["cases"] > 0 and 0 < report["baseline_error"] <= 0.25 and report["error"] > 0
+
+
 def test_a_profile_needs_a_scored_game_on_each_side(spark):
     rows = [game(1, 1, 2), game(2, 1, 3, home_score=81), game(3, None, 1, False)]
     rows += [game(4, 2, 1, home_score=0), game(5, 3, 1, status_type_completed=False)]

@@ -40,7 +40,9 @@ def test_standings_are_one_ordered_array_per_sport_and_season(spark, tmp_path, c
     }
     for record in published(output / "records")["wbb_2026_records.json"]:
         assert list(record) == list(RECORD_FIELDS)
-    assert f"Wrote 4 records to {output}/records/wbb_2026_records.json" in caplog.text
+    path = f"{output}/records/wbb_2026_records.json"
+    assert published(output / "reports")["standings_refresh.json"][path] == 4
+    assert path in caplog.text
 
     before = {path: path.read_bytes() for path in (output / "records").iterdir()}
     publishing.standings_refresh(spark, source, str(output))

@@ -1,7 +1,6 @@
 """What the checking jobs store. The broken bodies are made up for the tests."""
 
 import json
-import logging
 from datetime import date
 
 import pytest
@@ -30,17 +29,17 @@ def test_deduplicating_twice_keeps_the_same_games(spark, odd_tables):
     assert_same_rows(*(rows_of(rows.drop("copies", "conflicting")) for rows in (once, twice)))
 
 
-def test_unreadable_documents_are_quarantined_unchanged_and_reported(spark, tmp_path, caplog):
+def test_unreadable_documents_are_quarantined_unchanged_and_reported(spark, tmp_path):
     polls = [document(1, event("a")), document(2, body=" <é>\n"), document(3, body=None)]
     source = land(tmp_path / "in", scoreboard_docs=polls)
-    with caplog.at_level(logging.INFO, "courtside"):
-        feeds.scoreboard_validation(spark, source, str(tmp_path))
+    feeds.scoreboard_validation(spark, source, str(tmp_path))
     quarantined = spark.read.parquet(f"{tmp_path}/verdicts/quarantined=true")
     assert values_of(quarantined, "snapshot_id", "verdict", "body") == [
         (2, "malformed", " <é>\n"),
         (3, "missing", None),
     ]
-    assert "1 documents are ok" in caplog.text
+    counts = json.loads((tmp_path / "reports" / "verdict_counts.json").read_text())
+    assert counts == {"ok": 1, "malformed": 1, "missing": 1}
 
     scoreboards.scoreboard_flatten(spark, source, str(tmp_path))
     report = spark.read.parquet(f"{tmp_path}/reports/unreadable_documents")
