@@ -47,7 +47,7 @@ def fit_and_reload(learner: Estimator, examples: DataFrame, input_count: int, pa
         F.col("id").alias("label"),
         F.lit(1).alias("weight"),
     )
-    training = features(examples.where(F.col("weight") > 0).unionByName(prior))
+    training = features(examples.unionByName(prior))
     model = learner.setWeightCol("weight").fit(training)
     model.write().overwrite().save(path)
     return type(model).load(path)

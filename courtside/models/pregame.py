@@ -77,7 +77,8 @@ def _traits_by_day(schedules: DataFrame) -> DataFrame:
 def fixture_features(schedules: DataFrame, season: int = CURRENT_SEASON) -> DataFrame:
     """One row per distinct game up to ``season``, with both teams' traits and what happened.
 
-    Repeated reports of a game are summed into its outcome columns, so they keep their weight.
+    Repeated reports of a game are summed into its outcome columns. The errors count each report,
+    but a fit counts each game once, since a copy is no new evidence.
     """
     schedules = _with_par(schedules, season)
     home_won = F.when(games.is_decided(), F.col("home_winner").eqNullSafe(True))
@@ -120,8 +121,8 @@ def predict_winners(
     inputs = F.array(F.col("home_court"), *gaps)
     fixtures = fixture_features(schedules, season).withColumn("inputs", inputs)
     past = fixtures.where(F.col("season") < season)
-    examples = past.selectExpr(
-        "inputs", "try_divide(home_wins, decided_games) AS label", "decided_games AS weight"
+    examples = past.where(F.col("decided_games") > 0).selectExpr(
+        "inputs", "home_wins / decided_games AS label", "1 AS weight"
     )
     model = fit_and_reload(logistic_regression(), examples, 1 + len(_TRAIT_COLUMNS), model_path)
 
@@ -170,7 +171,7 @@ def predict_scores(
         F.struct(_score_inputs(side).alias("inputs"), F.expr(f"{side}_score - par AS label"))
         for side in SIDES
     )
-    examples = past.select(F.inline(F.array(*per_side)), F.col("scored_games").alias("weight"))
+    examples = past.select(F.inline(F.array(*per_side)), F.lit(1).alias("weight"))
     learner = LinearRegression(regParam=1e-3, solver="normal")
     model = fit_and_reload(learner, examples, 1 + 2 * len(_TRAIT_COLUMNS), model_path)
 

@@ -8,7 +8,13 @@ from courtside.functions.times import week_start
 from courtside.keys import CONFERENCE, GAME, RECORD, SEASON, SPORTS, TEAM
 from courtside.operators import games, standings
 from courtside.operators.ranking import top_ranked, with_rank
-from courtside.operators.relational import all_present, fine_first, greatest_per_key, most_common
+from courtside.operators.relational import (
+    all_present,
+    fine_first,
+    greatest_per_key,
+    most_common,
+    sums,
+)
 from courtside.operators.standings import RECORD_COUNTS
 from courtside.workspace import materialize
 
@@ -46,18 +52,20 @@ def cleaned_records(schedules: DataFrame) -> DataFrame:
     member_of = materialize(most_common(listings, TEAM, "conference_id"))
 
     results = greatest_per_key(decided, GAME, ["game_time", "winner_id", "loser_id"])
-    for role in ("winner", "loser"):
-        named = member_of.toDF(*SEASON, f"{role}_id", f"{role}_conference_id")
-        results = results.join(named, fine_first(*SEASON, f"{role}_id"), "left")
-
-    def own(column: str) -> Column:
-        return F.when(F.col("won"), F.col(f"winner_{column}")).otherwise(F.col(f"loser_{column}"))
-
-    same_conference = F.col("winner_conference_id") == F.col("loser_conference_id")
+    opponents = member_of.toDF(*SEASON, "opponent_id", "opponent_conference_id")
+    same_conference = F.col("conference_id") == F.col("opponent_conference_id")
+    conference_counts = (
+        F.sum(F.when(same_conference, F.col(name)).otherwise(0)).alias(f"conf_{name}")
+        for name in ("wins", "losses")
+    )
     return (
-        results.withColumn("won", F.explode(F.lit([True, False])))
-        .groupBy(*SEASON, own("id").alias("team_id"), own("conference_id").alias("conference_id"))
-        .agg(*games.win_loss_counts(), *games.win_loss_counts("conf_", same_conference))
+        games.result_sides(results)
+        .groupBy(*TEAM, "opponent_id")
+        .agg(*games.win_loss_counts())
+        .join(opponents, fine_first(*SEASON, "opponent_id"), "left")
+        .join(member_of, fine_first(*TEAM), "left")
+        .groupBy(*RECORD)
+        .agg(*sums("wins", "losses"), *conference_counts)
     )
 
 

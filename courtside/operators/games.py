@@ -134,6 +134,12 @@ def known_team_games(games: DataFrame) -> DataFrame:
     return team_games(games).where(F.col("team_id").isNotNull())
 
 
+def result_sides(results: DataFrame) -> DataFrame:
+    """Two rows for each ``winner_id`` and ``loser_id``: ``team_id``, ``opponent_id``, ``won``."""
+    sides = "winner_id, loser_id, true, loser_id, winner_id, false"
+    return results.selectExpr("*", f"stack(2, {sides}) AS (team_id, opponent_id, won)")
+
+
 def flag_conference_games(sides: DataFrame) -> DataFrame:
     """Add ``is_conf_game``. It is null, not true, when two independents meet."""
     same = F.col("conference_id") == F.col("opponent_conference_id")

@@ -145,10 +145,8 @@ def biggest_upsets(schedules: DataFrame, places: int = UPSETS_PER_SEASON) -> Dat
     results = materialize(
         games.decided_games(schedules).where(all_present(*result)).select(*result).distinct()
     )
-    sides = results.selectExpr(
-        *SEASON, "game_date", "stack(2, winner_id, 1, loser_id, -1) AS (team_id, change)"
-    )
-    balances = materialize(totals_before_each_day(sides, {"balance": F.col("change")}))
+    change = F.when(F.col("won"), 1).otherwise(-1)
+    balances = materialize(totals_before_each_day(games.result_sides(results), {"balance": change}))
     for role in ("winner", "loser"):
         named = balances.toDF(*SEASON, f"{role}_id", "game_date", f"{role}_balance")
         results = results.join(named, fine_first(*SEASON, f"{role}_id", "game_date"))

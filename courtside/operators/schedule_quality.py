@@ -73,26 +73,29 @@ def deduplicate(schedules: DataFrame) -> DataFrame:
 def postponements(schedules: DataFrame) -> DataFrame:
     """For each game that was ever listed as postponed, what became of it and how much later."""
     status = F.lower(F.trim("status_type_name"))
-    fates = {
-        "played": games.is_completed(),
-        "canceled": status == "canceled",
-        "rescheduled": status == "scheduled",
-    }
-    postponed = materialize(
-        schedules.where((status == "postponed") & F.col("game_id").isNotNull())
-        .groupBy(*GAME)
-        .agg(F.min("game_date").alias("original_date"))
-    )
-    found = (F.when(F.bool_or(applies), fate) for fate, applies in fates.items())
-    last_date = {fate: F.max(F.when(fates[fate], F.col("game_date"))) for fate in fates}
-    outcome = F.coalesce(*found, F.lit("pending"))
-    new_date = F.when(outcome == "played", last_date["played"]).when(
-        outcome == "rescheduled", last_date["rescheduled"]
+    postponed, played, planned = status == "postponed", games.is_completed(), status == "scheduled"
+    outcome = (
+        F.when(F.bool_or(played), "played")
+        .when(F.bool_or(status == "canceled"), "canceled")
+        .when(F.bool_or(planned), "rescheduled")
+        .otherwise("pending")
     )
+
+    def dates(reports: Column) -> Column:
+        return F.when(reports, F.col("game_date"))
+
+    new_date = F.when(outcome == "rescheduled", F.max(dates(planned)))
     return (
-        schedules.join(postponed, fine_first(*GAME))
-        .groupBy(*GAME, "original_date")
-        .agg(outcome.alias("outcome"), new_date.alias("new_date"))
+        schedules.where(F.col("game_id").isNotNull())
+        .groupBy(*GAME)
+        .agg(
+            F.bool_or(postponed).alias("was_postponed"),
+            F.min(dates(postponed)).alias("original_date"),
+            outcome.alias("outcome"),
+            new_date.otherwise(F.max(dates(played))).alias("new_date"),
+        )
+        .where("was_postponed")
+        .drop("was_postponed")
         .withColumn("days_moved", F.datediff("new_date", "original_date"))
     )
 

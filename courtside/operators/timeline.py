@@ -24,7 +24,8 @@ _CARRIED = "_carried"
 
 def _with_slices(rows: DataFrame, position: Column) -> DataFrame:
     """Number equally full ranges of ``position``. A row without a position gets no slice."""
-    slices = share_count(rows.sparkSession)
+    # Slices are hashed to partitions, so several per partition even out the collisions.
+    slices = 4 * share_count(rows.sparkSession)
     located = rows.withColumn("_position", position.cast("double"))
     cuts = located.approxQuantile("_position", [i / slices for i in range(1, slices)], 0.2 / slices)
     splits = [-inf, *sorted(set(cuts)), inf]
@@ -86,7 +87,9 @@ class Timeline:
         starts_run = ~state.eqNullSafe(F.col(name))
         return self.previous(name, state).running_sum(name, starts_run.cast("bigint"))
 
-    def _running(self, name: str, value: Column, aggregate: Callable, combine: Callable):
+    def _running(
+        self, name: str, value: Column, aggregate: Callable, combine: Callable
+    ) -> "Timeline":
         so_far = self._window().rowsBetween(Window.unboundedPreceding, 0)
         return self._add(name, aggregate(value).over(so_far), aggregate(value), aggregate, combine)
 

@@ -26,11 +26,12 @@ def _play_week(ratings: DataFrame, team_count: int, results: DataFrame) -> DataF
         keys = fine_first(*SEASON, f"{role}_id")
         results = results.join(broadcast_if_small(named, team_count), keys)
     lead = (F.col("winner_rating") - F.col("loser_rating")) / POINTS_PER_TENFOLD_ODDS
-    changes = results.withColumn("gain", K_FACTOR / (1 + F.pow(10.0, lead))).selectExpr(
+    gain = F.col("games") * K_FACTOR / (1 + F.pow(10.0, lead))
+    changes = results.withColumn("gain", gain).selectExpr(
         *SEASON,
         "week_start",
-        "1 AS games",
-        "stack(2, winner_id, 1, gain, loser_id, 0, -gain) AS (team_id, wins, rating)",
+        "games",
+        "stack(2, winner_id, games, gain, loser_id, 0L, -gain) AS (team_id, wins, rating)",
     )
     return (
         ratings.unionByName(changes, allowMissingColumns=True)
@@ -57,7 +58,10 @@ def elo_ratings(schedules: DataFrame) -> DataFrame:
     )
     # Sorted by week, the stored results let each step skip the other weeks' pages.
     results = materialize(
-        results.join(calendar, fine_first(*SEASON, "week_start")).sortWithinPartitions("week_no")
+        results.groupBy(*results.columns)
+        .agg(F.count("*").alias("games"))
+        .join(calendar, [*SEASON, "week_start"])
+        .sortWithinPartitions("week_no")
     )
     teams = results.select(*SEASON, F.explode(F.array("winner_id", "loser_id")).alias("team_id"))
     ratings, count = materialize_counted(teams.distinct().withColumn("rating", F.lit(START_RATING)))

@@ -67,4 +67,4 @@ def test_a_key_with_half_of_all_rows_is_shared_among_tasks(spark):
     shares = hot.groupBy("task").agg(F.count("*").alias("size"), F.sum("number").alias("total"))
     tasks = shares.collect()
     assert sum(task.total for task in tasks) == 600_000 * 600_001 // 2
-    assert max(task.size for task in tasks) < 330_000
+    assert max(task.size for task in tasks) < 200_000
