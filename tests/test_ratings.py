@@ -8,8 +8,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from courtside.ratings import connectivity, elo, strength
+from courtside.ratings import connectivity, elo, solvers, strength
 from courtside.ratings.graph import link_matrix
+from courtside.workspace import checkpoint_measured
 from tests import odd_data
 from tests.building import frame, game
 from tests.comparing import assert_same_rows, rows_of, values_of
@@ -105,6 +106,29 @@ def test_links_of_a_hub_are_sharded_without_changing_the_sums(spark, as_if_huge)
     assert received == {0: sum(range(2, 42)), **dict.fromkeys(range(1, 41), 2), 41: 0}
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_a_solver_survives_losing_all_executor_storage_at_every_step(
+    spark, request, monkeypatch, huge
+):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def checkpoint_and_lose_the_rest(rows, **metrics):
+        stored = checkpoint_measured(rows, **metrics)
+        for rdd_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return stored
+
+    monkeypatch.setattr(solvers, "checkpoint_measured", checkpoint_and_lose_the_rest)
+    chain = frame(spark, "schedules", [game(n, n, n + 1) for n in (1, 2, 3)])
+    ratings = dict(values_of(strength.performance_ratings(chain), "team_id", "rating"))
+    shares = {1: 5 / 14, 2: 1 / 14, 3: -1 / 14, 4: -5 / 14}
+    assert ratings == pytest.approx({team: 1500 + 400 * share for team, share in shares.items()})
+
+
 def test_elo_follows_a_week_by_week_replay(schedules):
     expected = []
     for (sport, season), results in by_season(decided(ROWS)).items():
