@@ -3,9 +3,11 @@
 import json
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from courtside.sinks.tables import Table
 from courtside.sources.landing import Landing
 from courtside.sources.results import DATA_TYPES
 from courtside.sources.schemas import GAME_FIELDS, RECORD_FIELDS
+from courtside.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
 
@@ -131,20 +134,32 @@ def refresh_scoreboard(spark: SparkSession, config: RefreshConfig) -> list[Publi
 def run_refreshes(
     spark: SparkSession, config: RefreshConfig, data_types: Sequence[str] = DATA_TYPES
 ) -> list[PublishedFile]:
-    """Run either refresh or both. One failing does not stop the other; see ``RefreshError``."""
+    """Run either refresh, or both side by side.
+
+    One failing does not stop the other; see ``RefreshError``.
+    """
     available = {"records": refresh_standings, "scoreboard": refresh_scoreboard}
     if unknown := set(data_types) - set(available):
         raise ValueError(f"Unknown data types {sorted(unknown)}; expected some of {DATA_TYPES}")
-    published, failures = [], {}
-    for data_type in data_types:
-        try:
+
+    def run(data_type: str) -> list[PublishedFile]:
+        with scratch_space(spark):
             files = available[data_type](spark, config)
-        except Exception as error:
+        report_files(spark, config.output_dir, f"published_{data_type}", files)
+        return files
+
+    with ThreadPoolExecutor(len(available)) as pool:
+        runs = {
+            data_type: pool.submit(inheritable_thread_target(spark)(run), data_type)
+            for data_type in sorted(set(data_types))
+        }
+    published, failures = [], {}
+    for data_type, outcome in runs.items():
+        if error := outcome.exception():
             logger.error("The %s refresh failed: %s", data_type, error)
             failures[data_type] = error
         else:
-            report_files(spark, config.output_dir, f"published_{data_type}", files)
-            published += files
+            published += outcome.result()
     if failures:
         raise RefreshError(failures, published) from next(iter(failures.values()))
     return published
