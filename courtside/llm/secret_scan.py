@@ -142,7 +142,7 @@ def find_secrets(
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame, mask: str = "[secret]") -> DataFrame:
     """All rows of ``docs``, with ``mask`` in place of each stretch that ``find_secrets`` found."""
-    flagged = secrets.where(F.size("spans") > 0).select("key", "spans")
+    flagged = secrets.where(F.size("spans") > 0).select("key", "spans").distinct()
     rows, found = look_up(docs, document_key(), flagged, fixed_width=False)
 
     @F.udf("string", useArrow=True)
