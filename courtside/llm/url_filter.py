@@ -28,7 +28,9 @@ def _host_labels(url: str) -> Column:
 def _path_segments(url: str) -> Column:
     """The decoded segments of the path, with empty ones, ``.`` and ``..`` resolved."""
     path = F.rtrim(F.regexp_extract(url, _URL_PARTS, 2))
-    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+    # The decoder would take a plus sign for a space, and give up at a stray percent sign.
+    literal = F.regexp_replace(F.regexp_replace(path, r"%(?!\p{XDigit}{2})", "%25"), r"\+", "%2B")
+    decoded = F.url_decode(literal)
     segments = F.array_remove(F.array_remove(F.split(decoded, r"[/\\]"), ""), ".")
 
     def follow(kept: Column, segment: Column) -> Column:
