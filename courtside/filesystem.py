@@ -1,6 +1,6 @@
 """Small operations on whatever file system Spark is configured for (HDFS, S3A, local)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
@@ -28,6 +28,17 @@ class FileSystem:
         system, resolved = self._resolve(path)
         return system.isFile(resolved)
 
+    def uri(self, path: str) -> str:
+        system, resolved = self._resolve(path)
+        return system.makeQualified(resolved).toUri().toString()
+
+    def sole_file(self, path: str) -> str | None:
+        """``path`` if it is a file, the file in it if there is nothing else, or else None."""
+        system, resolved = self._resolve(path)
+        entries = system.listStatus(resolved)
+        is_sole = len(entries) == 1 and entries[0].isFile()
+        return entries[0].getPath().toString() if is_sole else None
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``; none if it does not exist."""
         system, resolved = self._resolve(folder)
@@ -52,6 +63,27 @@ class FileSystem:
         with closing(system.create(resolved, True)) as file:
             file.write(text.encode())
 
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file; None if it does not exist."""
+        system, resolved = self._resolve(path)
+        if not system.exists(resolved):
+            return None
+        with closing(system.open(resolved)) as file:
+            return file.readAllBytes().decode()
+
+    def concatenate(self, target: str, pieces: Iterable[bytes | tuple[str, int]]) -> None:
+        """Stream literal bytes, and files from a given offset on, into one new file."""
+        system, resolved = self._resolve(target)
+        with closing(system.create(resolved, False)) as joined:
+            for piece in pieces:
+                if isinstance(piece, bytes):
+                    joined.write(piece)
+                    continue
+                path, offset = piece
+                with closing(system.open(self._hadoop.Path(path))) as part:
+                    part.seek(offset)
+                    part.transferTo(joined)
+
     def publish(self, staged: str, target: str) -> None:
         """Give a finished file its public name in one step, so that readers never see half."""
         system, source = self._resolve(staged)
@@ -60,13 +92,28 @@ class FileSystem:
         context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
         context.rename(source, self._hadoop.Path(target), options)
 
+    def _make_folder(self, prefix: str):
+        folder = f"{prefix}-{uuid4().hex}"
+        system, resolved = self._resolve(folder)
+        system.mkdirs(resolved)
+        return folder, system, resolved
+
+    def new_folder(self, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Make a folder named ``prefix`` and a unique ending, and return it with its remover."""
+        folder, system, resolved = self._make_folder(prefix)
+        return folder, lambda: system.delete(resolved, True)
+
+    def folder_until_exit(self, prefix: str) -> str:
+        """Like ``new_folder``, but the folder is removed when this process ends."""
+        folder, system, resolved = self._make_folder(prefix)
+        system.deleteOnExit(resolved)
+        return folder
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a uniquely named folder in ``parent`` and remove that folder afterwards."""
-        folder = f"{parent}/_working-{uuid4().hex}"
-        system, resolved = self._resolve(folder)
-        system.mkdirs(resolved)
+        folder, remove = self.new_folder(f"{parent}/_working")
         try:
             yield folder
         finally:
-            system.delete(resolved, True)
+            remove()

@@ -22,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Measured = tuple[DataFrame, dict[str, Any]]
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_lasting_folders: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,7 +50,7 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Put the intermediate tables made inside the block in a new folder, and remove it after.
 
-    Outside such a block they are kept, because a lazy result may still need them.
+    Outside such a block they are kept until the process ends, since a lazy result may need them.
     """
     with FileSystem(spark).temporary_folder(_application_folder(spark)) as folder:
         token = _scratch_folder.set(folder)
@@ -68,10 +69,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stage_folder(spark: SparkSession) -> str:
+    if scratch := _scratch_folder.get():
+        return scratch
+    parent = _application_folder(spark)
+    if parent not in _lasting_folders:
+        _lasting_folders[parent] = FileSystem(spark).folder_until_exit(f"{parent}/stages")
+    return _lasting_folders[parent]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result."""
     spark = rows.sparkSession
-    path = f"{_scratch_folder.get() or _application_folder(spark)}/stage-{uuid4().hex}"
+    path = f"{_stage_folder(spark)}/stage-{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
