@@ -1,28 +1,19 @@
 """Incremental loads into stored tables. Each can be stopped at any point and simply run again."""
 
 from collections.abc import Callable
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.times import utc_date, week_start
-from courtside.keys import POLLED_GAME
+from courtside.keys import POLLED_GAME, SEASON
 from courtside.operators import game_states, releases, standings
-from courtside.operators.relational import broadcast_if_small, changes_between
+from courtside.operators.relational import broadcast_if_small, changes_between, greatest_per_key
 from courtside.sinks.keyed_table import KeyedTable
 from courtside.sinks.tables import Table
 from courtside.workspace import materialize, materialize_counted
 
-FIRST_LANDING = "first-landing"
-
-
-class _Update(NamedTuple):
-    old: DataFrame
-    new: DataFrame
-    changes: DataFrame
-
 
 def load_seasons(table: Table, offered: DataFrame) -> DataFrame:
     """Store each season of ``offered`` whose release is due, whole, and return the schedule.
@@ -30,65 +21,79 @@ def load_seasons(table: Table, offered: DataFrame) -> DataFrame:
     ``table`` is partitioned by sport and season. A season file as first landed has a null
     ``release_id``. A season that an interrupted write left short is due again.
     """
-    held = releases.release_sizes(table.read(offered.schema))
-    due = materialize(releases.due_releases(releases.release_sizes(offered), held))
-    return table.replace_partitions(releases.rows_of(offered, due))
+    held = releases.editions(table.read(offered.schema))
+    due = materialize(releases.due_releases(releases.editions(offered), held))
+    table.replace_partitions(releases.rows_of(offered, due))
+    return table.read(offered.schema)
 
 
 def _apply_releases(
     table: KeyedTable, published: DataFrame, derive: Callable[[DataFrame], DataFrame]
-) -> _Update:
-    """Derive the rows of the seasons that have a release due afresh, and store the difference.
+) -> DataFrame:
+    """Derive the rows of the seasons that have a release due afresh; store and return the changes.
 
-    The releases are committed together with the changes, so neither a repeat nor a late, older
+    The editions are committed together with the changes, so neither a repeat nor a late, older
     release does anything.
     """
-    offered = releases.release_sizes(published)
-    due, count = materialize_counted(releases.due_releases(offered, table.consumed(offered.schema)))
-    old = releases.of_seasons(table.read(), due)
-    new = derive(releases.rows_of(published, due))
-    changes = materialize(changes_between(old, new, table.keys))
-    if count:
-        table.apply(f"releases-{uuid4().hex}", changes, consumed=due)
-    return _Update(old, releases.of_seasons(table.read(), due), changes)
+    offered = releases.editions(published)
+    ledger = table.consumed(offered.withColumn("load_no", F.lit(0)).schema)
+    held = greatest_per_key(ledger, SEASON, ["load_no", *releases.EDITION])
+    due, count = materialize_counted(
+        releases.due_releases(offered, held)
+        .join(held.select(*SEASON, "load_no"), list(SEASON), "left")
+        .withColumn("load_no", F.zeroifnull("load_no") + 1)
+    )
+    old, new = releases.of_seasons(table.read(), due), derive(releases.rows_of(published, due))
+    changes = changes_between(old, new, table.keys)
+    if not count:
+        return changes.limit(0)
+    changes = materialize(changes)
+    table.apply(f"releases-{uuid4().hex}", changes, consumed=due)
+    return changes
 
 
-def merge_games(table: KeyedTable, published: DataFrame) -> DataFrame:
-    """Bring a game table in line with each season's newest release, and return the changes."""
-    return _apply_releases(table, published, releases.game_table).changes
+def merge_games(table: KeyedTable, schedules: DataFrame, published: DataFrame) -> DataFrame:
+    """Store the games of newly landed seasons, and then merge in each season's newest release.
 
+    Returns what the releases changed.
+    """
+    _apply_releases(table, releases.as_release(schedules), releases.game_table)
+    return _apply_releases(table, published, releases.game_table)
 
-def update_records(table: KeyedTable, published: DataFrame) -> DataFrame:
-    """Recompute the stored records of re-published seasons only, and return how each moved."""
-    update = _apply_releases(table, published, standings.team_records)
-    return releases.record_movements(update.old, update.new)
+
+def update_records(table: KeyedTable, schedules: DataFrame, published: DataFrame) -> DataFrame:
+    """Recompute the stored records of newly landed and re-published seasons only.
+
+    Returns every record of the released seasons with how far it has moved since the first landing.
+    """
+    _apply_releases(table, releases.as_release(schedules), standings.team_records)
+    _apply_releases(table, published, standings.team_records)
+    released = materialize(published.select(*SEASON).distinct())
+    first = standings.team_records(releases.of_seasons(schedules, released))
+    return releases.record_movements(first, releases.of_seasons(table.read(), released))
+
+
+def _fold_in(table: KeyedTable, docs: DataFrame, ids: DataFrame, count: int) -> None:
+    fresh = docs.join(broadcast_if_small(ids, count), "snapshot_id", "left_semi")
+    incoming = materialize(game_states.last_known_states(fresh))
+    stored = table.read().join(incoming, list(POLLED_GAME), "left_semi")
+    states = game_states.combine_states(stored.unionByName(incoming))
+    table.upsert(f"load-{uuid4().hex}", states, consumed=ids)
 
 
 def upsert_game_states(table: KeyedTable, docs: DataFrame) -> int:
-    """Fold a load of documents into the stored game states, and return how many were new.
+    """Fold the documents not seen before into the stored game states, and return their number.
 
-    The ids of the documents are committed together with the states, so loads may repeat, overlap
-    or come in any order without a document counting twice.
+    They go in one load per week of landing, so that a long backfill saves its progress. Their ids
+    are committed together with the states, so calls may repeat, overlap or come in any order
+    without a document counting twice.
     """
-    ids = docs.select("snapshot_id")
-    unseen, count = materialize_counted(ids.join(table.consumed(ids.schema), "snapshot_id", "anti"))
-    if count:
-        fresh = docs.join(broadcast_if_small(unseen, count), "snapshot_id", "left_semi")
-        incoming = materialize(game_states.last_known_states(fresh))
-        stored = table.read().join(incoming, list(POLLED_GAME), "left_semi")
-        states = game_states.combine_states(stored.unionByName(incoming))
-        table.upsert(f"load-{uuid4().hex}", states, consumed=unseen)
-    return count
-
-
-def weekly_loads(docs: DataFrame) -> list[DataFrame]:
-    """An archive cut into one load per week of landing, so that a long backfill saves progress."""
-    weeks = docs.groupBy(week_start(utc_date("landed_at"))).agg(
-        F.unix_micros(F.min("landed_at")).alias("first"),
-        F.unix_micros(F.max("landed_at")).alias("last"),
-    )
-    bounds = sorted(weeks.select("first", "last").collect())
-    return [
-        docs.where(F.col("landed_at").between(*(F.timestamp_micros(F.lit(end)) for end in ends)))
-        for ends in bounds
-    ]
+    seen = table.consumed(docs.select("snapshot_id").schema)
+    unseen = materialize(docs.select("snapshot_id", "landed_at").join(seen, "snapshot_id", "anti"))
+    landed = F.unix_micros("landed_at")
+    weeks = unseen.groupBy(week_start(utc_date("landed_at")))
+    loads = sorted(weeks.agg(F.min(landed), F.max(landed), F.count("*")).collect())
+    for _, *ends, count in loads:
+        in_week = F.col("landed_at").between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+        _fold_in(table, docs.where(in_week), unseen.where(in_week).select("snapshot_id"), count)
+    return sum(count for *_, count in loads)

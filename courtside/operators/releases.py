@@ -8,13 +8,36 @@ from courtside.operators import games
 from courtside.operators.relational import greatest_per_key, join_null_safe, zero_filled
 from courtside.operators.schedule_quality import REPORT_ORDER
 from courtside.operators.standings import RECORD_COUNTS
+from courtside.workspace import materialize
 
 RELEASE = (*SEASON, "release_id")
+EDITION = ("release_id", "row_count", "content_hash")
 
 
-def release_sizes(rows: DataFrame) -> DataFrame:
-    """The ``row_count`` of each release."""
-    return rows.groupBy(*RELEASE).agg(F.count("*").alias("row_count"))
+def editions(rows: DataFrame) -> DataFrame:
+    """Each release's ``row_count``, and a ``content_hash`` that the order of its rows leaves alone."""
+    values = sorted(set(rows.columns) - set(RELEASE))
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28, 0)")
+    return rows.groupBy(*RELEASE).agg(
+        F.count("*").alias("row_count"), F.sum(row_hash).alias("content_hash")
+    )
+
+
+def as_release(schedules: DataFrame) -> DataFrame:
+    """Season files as first landed, as the release that every other one supersedes."""
+    return schedules.withColumn("release_id", F.lit(None).cast("bigint"))
+
+
+def all_reports(schedules: DataFrame, published: DataFrame) -> DataFrame:
+    """The rows of every edition of each season. Those of its newest have ``is_current`` set."""
+    newest = published.groupBy(*SEASON).agg(F.max("release_id").alias("newest"))
+    return (
+        published.unionByName(schedules, allowMissingColumns=True)
+        .join(materialize(newest), list(SEASON), "left")
+        .withColumn("is_current", F.col("release_id").eqNullSafe(F.col("newest")))
+        .drop("newest")
+    )
 
 
 def rows_of(releases: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -28,15 +51,15 @@ def of_seasons(rows: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def due_releases(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """Of two lists from ``release_sizes``, each season's newest offer if it beats what is held.
+    """Of two lists of ``editions``, each season's newest offer if it has to replace the one held.
 
     It does if nothing is held, if its id is higher, with null lowest, or if it is the same release
-    with more rows, as when only part of it had landed or been stored.
+    with other content, as when it was corrected or only part of it had landed or been stored.
     """
-    version = ("release_id", "row_count")
-    holding = held.groupBy(*SEASON).agg(F.max(F.struct(*version)).alias("held"))
-    newest = greatest_per_key(offered, SEASON, version).join(holding, list(SEASON), "left")
-    return newest.where(F.col("held").isNull() | (F.struct(*version) > F.col("held"))).drop("held")
+    holding = held.groupBy(*SEASON).agg(F.max(F.struct(*EDITION)).alias("held"))
+    newest = greatest_per_key(offered, SEASON, EDITION).join(holding, list(SEASON), "left")
+    not_older = F.isnull("held.release_id") | (F.col("release_id") >= F.col("held.release_id"))
+    return newest.where(not_older & ~F.struct(*EDITION).eqNullSafe(F.col("held"))).drop("held")
 
 
 def daily_totals(schedule: DataFrame) -> DataFrame:

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside import loads
 from courtside.keys import GAME, POLLED_GAME, RECORD, SEASON
-from courtside.operators import game_states, releases, standings
+from courtside.operators import directory, game_states, releases, standings
 from courtside.sinks.keyed_table import KeyedTable
+from courtside.sinks.reports import report_unreadable
 from courtside.sinks.tables import Table
 from courtside.sources.landing import Landing
+from courtside.sources.schemas import TEAM_DIRECTORY
 from courtside.workspace import output_folder
 
 
 def schedule_release_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep exactly one edition of each season in ``schedule``, so that no game counts twice.
 
-    The newest release wins, and other seasons are not rewritten. Returns control totals per day.
+    The newest release wins, as does a correction under the same id, and other seasons are not
+    rewritten. Returns control totals per day.
     """
     landing = Landing(spark, source)
     offered = landing.releases().unionByName(landing.schedules(), allowMissingColumns=True)
@@ -30,10 +33,10 @@ def schedule_release_merge(
     Returns one row per inserted, updated or deleted game.
     """
     landing = Landing(spark, source)
-    first = releases.game_table(landing.schedules())
-    table = KeyedTable(spark, f"{output_folder(spark, output)}/scheduled_games", first.schema, GAME)
-    table.upsert(loads.FIRST_LANDING, first)
-    return loads.merge_games(table, landing.releases())
+    first = landing.schedules()
+    schema = releases.game_table(first).schema
+    table = KeyedTable(spark, f"{output_folder(spark, output)}/scheduled_games", schema, GAME)
+    return loads.merge_games(table, first, landing.releases())
 
 
 def standings_release_update(
@@ -41,23 +44,38 @@ def standings_release_update(
 ) -> DataFrame:
     """Correct ``team_records`` for the seasons that were re-published, leaving the rest alone.
 
-    Returns every record of those seasons with how far its counts moved.
+    Returns every record of those seasons with how far its counts moved since the first landing.
     """
     landing = Landing(spark, source)
-    first = standings.team_records(landing.schedules(standings.NEEDED_COLUMNS))
-    table = KeyedTable(spark, f"{output_folder(spark, output)}/team_records", first.schema, RECORD)
-    table.upsert(loads.FIRST_LANDING, first)
-    return loads.update_records(table, landing.releases())
+    first = landing.schedules(standings.NEEDED_COLUMNS)
+    schema = standings.team_records(first).schema
+    table = KeyedTable(spark, f"{output_folder(spark, output)}/team_records", schema, RECORD)
+    return loads.update_records(table, first, landing.releases().select("release_id", *first.columns))
 
 
 def game_state_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Remember every game's latest state in ``game_states``, since boards forget old games.
 
-    Documents are loaded by week of landing. Each row also has when and how often the game was seen.
+    Only unseen documents are parsed. Each row also has when and how often the game was seen.
     """
     docs = Landing(spark, source).documents_to_parse()
     schema = game_states.last_known_states(docs).schema
     table = KeyedTable(spark, f"{output_folder(spark, output)}/game_states", schema, POLLED_GAME)
-    for load in loads.weekly_loads(docs):
-        loads.upsert_game_states(table, load)
+    loads.upsert_game_states(table, docs)
     return table.read()
+
+
+def team_directory_refresh(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Add the teams that the directory lacks, and give all the name that the scoreboards last showed.
+
+    Replaces ``team_directory``, which has the columns of the landed ``teams``; that is left alone.
+    Returns each team with its earlier name and whether it was inserted, updated or kept.
+    """
+    landing, folder = Landing(spark, source), output_folder(spark, output)
+    sightings, unreadable = directory.team_sightings(landing.documents_to_parse())
+    refreshed = directory.refreshed_directory(landing.teams(TEAM_DIRECTORY), sightings)
+    Table(spark, folder, "team_directory").replace(refreshed.select(*TEAM_DIRECTORY))
+    report_unreadable(unreadable, folder, "team_directory_refresh")
+    return refreshed

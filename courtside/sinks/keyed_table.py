@@ -2,13 +2,16 @@
 
 Each commit writes a new folder and then an empty marker file; a folder without a marker is never
 read. Most commits hold only the changed rows, and every tenth holds the whole table, so a reader
-merges at most nine sets of changes. Nothing is overwritten or removed. One writer at a time.
+merges at most nine sets of changes. That snapshot starts a new generation of markers, and only the
+last generation is ever listed. A writer removes the folders that it wrote itself once they are two
+generations old. One writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +29,25 @@ class _Commit(NamedTuple):
     label: str
 
     @property
-    def name(self) -> str:
-        return "-".join(self)
+    def folder(self) -> str:
+        return "-".join(self[:-1])
+
+
+def _live_commits(spark: SparkSession, path: str) -> list[_Commit]:
+    """The last snapshot and the commits since, found by bisecting the generations."""
+    system = FileSystem(spark)
+
+    def is_unused(generation: int) -> bool:
+        return not system.exists(f"{path}/_commits/{generation}")
+
+    bound = 1
+    while not is_unused(bound):
+        bound *= 2
+    # A stop can leave the folder of a new generation without its first marker.
+    for generation in reversed(range(bisect_left(range(bound), True, key=is_unused))):
+        if names := system.names(f"{path}/_commits/{generation}"):
+            return [_Commit(*name.split("-", 3)) for name in names]
+    return []
 
 
 @dataclass(frozen=True)
@@ -39,69 +59,79 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     commits_per_snapshot: int = 10
+    _own_folders: deque[tuple[int, Callable[[], None]]] = field(default_factory=deque, init=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> "KeyedTable":
         """A table that has been written before, with the schema that it was written with."""
-        commits = FileSystem(spark).names(f"{path}/_commits")
+        commits = _live_commits(spark, path)
         if not commits:
             raise FileNotFoundError(f"No table has been committed at {path}")
-        latest = spark.read.parquet(f"{path}/{commits[-1]}/rows")
+        latest = spark.read.parquet(f"{path}/{commits[-1].folder}/rows")
         return cls(spark, path, latest.drop("change_type").schema, keys)
 
     def read(self) -> DataFrame:
-        """The rows as of the last finished commit. Later commits do not disturb the result."""
+        """The rows as of the last finished commit. The result outlasts a generation of later ones."""
         return self._rows(self._commits())
 
     def has_committed(self, label: str) -> bool:
+        """Whether the latest commit, or another since the last snapshot, has ``label``."""
         return any(commit.label == label for commit in self._commits())
 
     def consumed(self, schema: StructType) -> DataFrame:
         """Everything that finished commits recorded as ``consumed``."""
-        candidates = (f"{self.path}/{commit.name}/consumed" for commit in self._commits())
-        paths = list(filter(FileSystem(self.spark).exists, candidates))
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = self._ledgers(self._commits())
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def upsert(self, label: str, rows: DataFrame, consumed: DataFrame | None = None) -> bool:
         """Insert ``rows`` or replace those with the same keys; see ``apply``."""
         return self.apply(label, rows.withColumn("change_type", F.lit("update")), consumed)
 
     def apply(self, label: str, changes: DataFrame, consumed: DataFrame | None = None) -> bool:
-        """Commit rows that carry a ``change_type``, unless ``label`` was committed before.
+        """Commit rows that carry a ``change_type``, unless ``has_committed(label)``.
 
         ``consumed`` lists the inputs behind the changes and becomes visible together with them.
         Returns whether anything was written.
         """
-        commits = self._commits()
+        system, commits = FileSystem(self.spark), self._commits()
         if any(commit.label == label for commit in commits):
             return False
-        kind = "changes" if len(commits) % self.commits_per_snapshot else "snapshot"
-        commit = _Commit(f"{len(commits):010d}", kind, uuid4().hex, label)
-        changes = changes.select(*self.schema.names, "change_type")
-        content = self._rows(commits, changes) if kind == "snapshot" else changes
-        content.write.parquet(f"{self.path}/{commit.name}/rows")
+        content, kind = changes.select(*self.schema.names, "change_type"), "changes"
+        generation = int(commits[0].number.partition(".")[0]) if commits else -1
+        step = len(commits)
+        if not 0 < step < self.commits_per_snapshot:
+            content, kind, generation, step = self._rows(commits, content), "snapshot", generation + 1, 0
+            if ledgers := self._ledgers(commits):
+                earlier = self.spark.read.parquet(*ledgers)
+                consumed = earlier if consumed is None else earlier.unionByName(consumed)
+        folder, remove = system.new_folder(f"{self.path}/{generation:09d}.{step:04d}-{kind}")
+        self._own_folders.append((generation, remove))
+        content.write.parquet(f"{folder}/rows")
         if consumed is not None:
-            consumed.write.parquet(f"{self.path}/{commit.name}/consumed")
-        FileSystem(self.spark).create_marker(f"{self.path}/_commits/{commit.name}")
+            consumed.write.parquet(f"{folder}/consumed")
+        marker = f"{folder.rpartition('/')[2]}-{label}"
+        system.create_marker(f"{self.path}/_commits/{generation}/{marker}")
+        while self._own_folders[0][0] < generation - 1:
+            _, remove = self._own_folders.popleft()
+            remove()
         return True
 
     def _commits(self) -> list[_Commit]:
-        names = FileSystem(self.spark).names(f"{self.path}/_commits")
-        return [_Commit(*name.split("-", 3)) for name in names]
+        return _live_commits(self.spark, self.path)
+
+    def _ledgers(self, commits: list[_Commit]) -> list[str]:
+        candidates = (f"{self.path}/{commit.folder}/consumed" for commit in commits)
+        return list(filter(FileSystem(self.spark).exists, candidates))
 
     def _content(self, commit: _Commit) -> DataFrame:
         schema = StructType(list(self.schema))
         if commit.kind == "changes":
             schema.add("change_type", "string")
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{commit.name}/rows")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{commit.folder}/rows")
 
     def _rows(self, commits: list[_Commit], pending: DataFrame | None = None) -> DataFrame:
-        """The last snapshot with the changes since, and then ``pending``, laid over it."""
-        start = max((i for i, c in enumerate(commits) if c.kind == "snapshot"), default=0)
-        stored = [self._content(commit) for commit in commits[start:]]
-        snapshot, *layers = stored or [no_rows(self.spark, self.schema)]
+        """The snapshot with the changes since, and then ``pending``, laid over it."""
+        snapshot, *layers = [*map(self._content, commits)] or [no_rows(self.spark, self.schema)]
         if pending is not None:
             layers.append(pending)
         if not layers:

@@ -28,3 +28,9 @@ def report_documents(unreadable: DataFrame, table: Table) -> int:
     if count:
         logger.warning("%d unreadable documents are listed in %s", count, table.path)
     return count
+
+
+def report_unreadable(unreadable: DataFrame, folder: str, job: str) -> int:
+    """Report the documents that ``job`` could not read as ``reports/<job>_unreadable``."""
+    table = Table(unreadable.sparkSession, folder, f"reports/{job}_unreadable")
+    return report_documents(unreadable, table)

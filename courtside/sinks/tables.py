@@ -39,14 +39,23 @@ class Table:
         return (rows.fillna("", texts) if texts else rows).select(*schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "static")
+        """Make ``rows`` the whole table, and return them as stored.
+
+        An earlier table is not touched until all the new rows are computed and staged beside it.
+        """
+        system = FileSystem(self.spark)
+        if system.exists(self.path):
+            with system.temporary_folder(self.folder) as working:
+                staged = Table(self.spark, working, self.name, self.partition_by).replace(rows)
+                self._write(staged, "static")
+        else:
+            self._write(rows, "static")
+        return self.read(rows.schema)
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Swap in the partitions that ``rows`` has, once all are written, and return the table."""
-        return self._write(rows, "dynamic")
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Swap in the partitions that ``rows`` has, once all are written."""
+        self._write(rows, "dynamic")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> DataFrame:
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, partitionBy=list(self.partition_by) or None)
-        return self.read(rows.schema)

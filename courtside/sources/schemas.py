@@ -41,6 +41,8 @@ DOCUMENTS: Columns = {
 
 TEAMS: Columns = {"team_id": "bigint", "team_name": "string"}
 
+TEAM_DIRECTORY: Columns = {**TEAMS, "abbreviation": "string"}
+
 CONFERENCES: Columns = {"conference_id": "bigint", "conference_name": "string"}
 
 # The fields of a published team record, in the order in which clients receive them.

@@ -95,10 +95,11 @@ def test_updated_records_equal_a_full_recompute(spark, tmp_path):
         schedules=[*FIRST_LANDING, game(5, 1, 2, sport="mbb")],
         schedule_releases=release(8, *REPUBLISHED) + voided,
     )
-    jobs.standings_release_update(spark, source, str(tmp_path))
+    movements = rows_of(jobs.standings_release_update(spark, source, str(tmp_path)))
     older = land(tmp_path / "older", schedule_releases=release(7, game(9, 1, 2)))
-    for landed in (source, older):
-        assert jobs.standings_release_update(spark, landed, str(tmp_path)).count() == 0
+    jobs.standings_release_update(spark, older, str(tmp_path))
+    assert len(movements) == 7
+    assert_same_rows(rows_of(jobs.standings_release_update(spark, source, str(tmp_path))), movements)
     expected = standings.team_records(frame(spark, "schedules", EXPECTED_AFTERWARDS))
     table = KeyedTable.open(spark, f"{tmp_path}/team_records", RECORD)
     assert_same_rows(rows_of(table.read()), rows_of(expected))
@@ -119,3 +120,58 @@ def test_game_states_ignore_how_documents_are_loaded(spark, tmp_path):
     assert load(0, 1, 2) == 2
     assert load(0, 1, 2, 3) == 0
     assert_same_rows(rows_of(table.read()), rows_of(expected))
+
+
+def test_only_the_weeks_with_unseen_documents_are_loaded(spark, tmp_path):
+    def commits_after(*weeks: int) -> int:
+        polls = [document(week, event("a"), minute=week * 7 * 24 * 60) for week in weeks]
+        jobs.game_state_upsert(spark, land(tmp_path / "in", scoreboard_docs=polls), str(tmp_path))
+        return len(list(tmp_path.glob("game_states/0*")))
+
+    assert commits_after(1, 2) == 2
+    with patch.object(KeyedTable, "consumed", autospec=True, side_effect=KeyedTable.consumed) as read:
+        assert commits_after(3) == 3
+    assert read.call_count == 1
+
+
+def test_a_correction_under_the_same_id_replaces_its_season_whatever_its_size(spark, tmp_path):
+    def home_wins(name: str, *results: bool) -> list[tuple]:
+        published = release(8, *(game(n, 1, 2, won) for n, won in enumerate(results)))
+        source = land(tmp_path / name, schedule_releases=published)
+        records = jobs.standings_release_update(spark, source, str(tmp_path)).where("team_id = 1")
+        totals = jobs.schedule_release_load(spark, source, str(tmp_path))
+        return values_of(records, "wins") + values_of(totals, "home_wins")
+
+    assert home_wins("first", True, True) == [(2,), (2,)]
+    assert home_wins("overturned", False, False) == [(0,), (0,)]
+    assert home_wins("restored", True, True) == [(2,), (2,)]
+    assert home_wins("shorter", True) == [(1,), (1,)]
+
+
+def test_a_season_that_lands_later_reaches_both_stored_tables(spark, tmp_path):
+    land(tmp_path / "in", schedule_releases=release(8, *REPUBLISHED))
+    for rows in (FIRST_LANDING, [game(7, 1, 2, season=2027)]):
+        source = land(tmp_path / "in", schedules=rows)
+        jobs.schedule_release_merge(spark, source, str(tmp_path))
+        jobs.standings_release_update(spark, source, str(tmp_path))
+    final = frame(spark, "schedules", [*EXPECTED_AFTERWARDS, *rows])
+    for name, keys, expected in [
+        ("scheduled_games", GAME, releases.game_table(final)),
+        ("team_records", RECORD, standings.team_records(final)),
+    ]:
+        stored = KeyedTable.open(spark, f"{tmp_path}/{name}", keys).read()
+        assert_same_rows(rows_of(stored), rows_of(expected))
+
+
+def test_a_writer_expires_its_own_old_commits_and_keeps_their_ledger(spark, tmp_path):
+    def writer() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), spark.range(1).schema, ["id"], commits_per_snapshot=3)
+
+    earlier_run, this_run = writer(), writer()
+    for number in range(11):
+        rows = spark.range(number, number + 1, numPartitions=1)
+        (this_run if number else earlier_run).upsert(f"load-{number}", rows, consumed=rows)
+    everything = [(number,) for number in range(11)]
+    assert values_of(writer().read(), "id") == values_of(writer().consumed(rows.schema), "id") == everything
+    generations = sorted(int(path.name.partition(".")[0]) for path in tmp_path.glob("0*"))
+    assert generations == [0, 2, 2, 2, 3, 3]
