@@ -7,7 +7,7 @@ from courtside.operators import coverage, feeds, game_states
 from courtside.operators.field_profile import field_profile
 from courtside.sinks.reports import report_documents, report_figures
 from courtside.sinks.tables import Table
-from courtside.sources.document_files import read_document_files
+from courtside.sources.document_files import DocumentFiles
 from courtside.sources.landing import Landing
 from courtside.workspace import output_folder
 
@@ -18,13 +18,15 @@ def scoreboard_file_ingest(
     """Take stock of documents that landed as single files, so that no failed fetch goes unseen.
 
     Here ``source`` is a tree of ``sport=/group_id=/snapshot_id=`` folders. Replaces
-    ``file_inventory``, and lists the paths of empty and corrupt files under ``reports``.
+    ``file_inventory``, and lists the paths of empty, corrupt and misplaced files under ``reports``.
     """
     folder = output_folder(spark, output)
-    files = feeds.file_inventory(read_document_files(spark, source))
-    inventory = Table(spark, folder, "file_inventory").replace(files)
+    files = DocumentFiles(spark, source)
+    table = Table(spark, folder, "file_inventory")
+    inventory = table.replace(feeds.file_inventory(files.documents()))
     unreadable = inventory.where(~F.col("readable")).select("path", "file_bytes")
-    report_documents(unreadable, Table(spark, folder, "reports/unreadable_files"))
+    report = Table(spark, folder, "reports/unreadable_files")
+    report_documents(unreadable.unionByName(files.misplaced()), report)
     return inventory.drop("path")
 
 
@@ -32,8 +34,8 @@ def scoreboard_validation(spark: SparkSession, source: str, output: str | None =
     """Grade every document in the archive, and set aside those that cannot be read.
 
     The verdicts are ``missing``, ``malformed``, ``no_events``, ``empty``, ``incomplete`` and
-    ``ok``, and their counts are reported. Replaces ``verdicts``, whose partition
-    ``quarantined=true`` keeps the bodies of the first two unchanged.
+    ``ok``, or ``too_deep`` for nesting beyond Spark's parser, and their counts are reported.
+    Replaces ``verdicts``, whose partition ``quarantined=true`` keeps unreadable bodies unchanged.
     """
     folder = output_folder(spark, output)
     table = Table(spark, folder, "verdicts", ["quarantined"])
@@ -93,7 +95,7 @@ def scoreboard_field_profile(spark: SparkSession, source: str) -> DataFrame:
 
     A path whose first or last sighting is recent shows that the format has changed.
     """
-    return field_profile(Landing(spark, source).documents_to_parse())
+    return field_profile(Landing(spark, source).documents())
 
 
 def scoreboard_coverage_estimate(

@@ -1,65 +1,114 @@
-"""Scoreboard documents landed as files: ``sport=<s>/group_id=<g>/snapshot_id=<n>/<name>``."""
+"""Scoreboard documents landed as files: ``sport=<s>/group_id=<g>/snapshot_id=<n>/<name>``.
+
+A name such as ``20260211T120000Z_200.json`` states when the poll was made and its reply code, with
+``none`` for no reply. Any other name will do for the jobs that need neither; those that do fail and
+name the file. ``landed_at`` is the file's modification time.
+"""
+
+from functools import partial
+from math import ceil, inf
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from courtside.session import unless_set
+from courtside.filesystem import FileSystem
+from courtside.operators.relational import all_present
+from courtside.sources import task_files
 from courtside.sources.schemas import DOCUMENTS, ddl
+from courtside.workspace import materialize_measured
 
 _FOLDER_KEYS = {"sport": "string", "group_id": "bigint", "snapshot_id": "bigint"}
-_LAYOUT = "".join(f"/{key}=[^/]*" for key in _FOLDER_KEYS)
+_LAYOUT = "".join(f"/{key}=([^/]*)" for key in _FOLDER_KEYS) + "/"
+_STAMP = r"/(\d{8}T\d{6}Z)_(\d{3}|none)\.json$"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BYTES_PER_TASK = 64 << 20
 
 
-def _body() -> Column:
-    """The file's text, or null if it is not UTF-8."""
-    return F.try_validate_utf8(F.col("content").cast("string"))
+def _stamped(value: Column) -> Column:
+    complaint = F.concat(F.lit("The name states no fetch time and reply code: "), "path")
+    return F.when(F.col("path").rlike(_STAMP), value).otherwise(F.raise_error(complaint))
 
 
-def scan_document_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """The files as a table of documents, in batch or as a stream. Zero-byte files are skipped.
+def _document_columns() -> dict[str, Column]:
+    """What a file's ``path`` and ``content`` tell.
 
-    Filters on the keys prune folders. A file's modification time stands for both of its times.
+    Bytes that are not UTF-8 become U+FFFD, and one more goes in front, so such a body is malformed.
     """
+    text = F.col("content").cast("string")
+    damaged = F.concat(F.lit("�"), F.make_valid_utf8(text))
+    fetched_at = F.to_timestamp(F.regexp_extract("path", _STAMP, 1), "yyyyMMdd'T'HHmmssX")
+    return {
+        "fetched_at": _stamped(fetched_at),
+        "http_status": _stamped(F.regexp_extract("path", _STAMP, 2).try_cast("int")),
+        "body": F.coalesce(F.try_validate_utf8(text), damaged),
+    }
+
+
+def stream_document_files(reader: DataStreamReader, root: str) -> DataFrame:
+    """The files as a stream of documents. Spark's file source does not deliver zero-byte files."""
     files = reader.load(root, "binaryFile", f"{_FILE_COLUMNS}, {ddl(_FOLDER_KEYS)}")
-    modified = F.col("modificationTime")
-    return files.withColumns(
-        {"fetched_at": modified, "landed_at": modified, "http_status": F.lit(200), "body": _body()}
-    ).select(*DOCUMENTS)
-
+    landed = files.withColumns({"landed_at": F.col("modificationTime"), **_document_columns()})
+    return landed.select(*DOCUMENTS)
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+def _folder_keys() -> dict[str, Column]:
+    def value(group: int) -> Column:
+        escaped = F.when(F.col("path").rlike(_LAYOUT), F.regexp_extract("path", _LAYOUT, group))
+        return F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
-def _folder_value(key: str) -> Column:
-    return _unescape(F.regexp_extract("path", f".*/{key}=([^/]*)/", 1))
+    return {key: value(n).try_cast(kind) for n, (key, kind) in enumerate(_FOLDER_KEYS.items(), 1)}
 
 
-def _listing(scan: DataFrame) -> DataFrame:
-    """The paths that Spark listed to plan ``scan``, spelled as the scan spells them."""
-    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    path = _unescape(F.regexp_replace("uri", r"^(\w+):///", "$1:/"))
-    return scan.sparkSession.createDataFrame(uris).select(path.alias("path"))
+class DocumentFiles:
+    """Every file under ``root``, listed now, by the executors.
 
-
-def read_document_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file, with the keys from its folders, ``path``, ``file_bytes`` and ``body``.
-
-    A scan silently skips zero-byte files, which are failed fetches that have to be accounted for,
-    so they are taken from its listing instead.
+    A scan would list them all in one process and skip the zero-byte ones, which are failed fetches
+    that have to be accounted for.
     """
-    # Spark would list one folder per task, and here each folder holds a single file.
-    with unless_set(spark, {_LISTING_TASKS: 4 * spark.sparkContext.defaultParallelism}):
-        scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    skipped = _listing(scan).join(scan.select("path"), "path", "left_anti")
-    files = scan.select("path", "content").unionByName(skipped.withColumn("content", F.lit(b"")))
-    return files.where(F.col("path").rlike(_LAYOUT)).select(
-        *(_folder_value(key).cast(data_type).alias(key) for key, data_type in _FOLDER_KEYS.items()),
-        "path",
-        F.octet_length("content").cast("bigint").alias("file_bytes"),
-        _body().alias("body"),
-    )
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        if not FileSystem(spark).exists(root):
+            raise FileNotFoundError(f"Nothing has landed at {root}")
+        self._system, top = task_files.locate(FileSystem(spark).uri(root))
+        cores = spark.sparkContext.defaultParallelism
+
+        def descend(entries: DataFrame, levels: float) -> DataFrame:
+            listing = partial(task_files.list_folders, system=self._system, levels=levels)
+            return entries.mapInArrow(listing, from_arrow_schema(task_files.ENTRIES))
+
+        start = spark.createDataFrame(pa.Table.from_pylist([{"path": top}], task_files.ENTRIES))
+        feeds = descend(start, 2).repartition(cores, "path")
+        polls = descend(feeds, 1).repartition(cores, "path")
+        self._files, found = materialize_measured(
+            descend(polls, inf).withColumns(_folder_keys()),
+            misplaced=F.count_if(~all_present(*_FOLDER_KEYS)),
+            empty=F.count_if(F.col("file_bytes") == 0),
+            size=F.zeroifnull(F.sum("file_bytes")),
+        )
+        self.misplaced_count: int = found["misplaced"]
+        self.empty_count: int = found["empty"]
+        self._tasks = max(cores, ceil(found["size"] / _BYTES_PER_TASK))
+
+    def misplaced(self) -> DataFrame:
+        """The ``path`` and ``file_bytes`` of the files whose folders name no feed and poll."""
+        return self._files.where(~all_present(*_FOLDER_KEYS)).select("path", "file_bytes")
+
+    def documents(self) -> DataFrame:
+        """The others, as documents with these two columns. A filter on the keys saves reading."""
+        system = self._system
+
+        @F.arrow_udf("binary")
+        def content(paths: pa.Array) -> pa.Array:
+            return task_files.read_files(paths, system)
+
+        return (
+            self._files.where(all_present(*_FOLDER_KEYS))
+            .repartition(self._tasks, "path")
+            .withColumn("content", content("path"))
+            .withColumn("landed_at", F.expr("timestamp_micros(modified_ns div 1000)"))
+            .withColumns(_document_columns())
+            .select(*DOCUMENTS, "path", "file_bytes")
+        )

@@ -1,94 +1,38 @@
-"""The landed Parquet tables, read in batch or as streams."""
+"""The landed tables, read in batch or as streams."""
 
-from collections.abc import Iterable, Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from courtside.filesystem import FileSystem
+from courtside.operators.relational import union_all
 from courtside.sources import schemas
-from courtside.sources.document_files import scan_document_files
-from courtside.sources.schemas import Columns, ddl
+from courtside.sources.declared import SchemaError, read_declared, stream_declared
+from courtside.sources.document_files import DocumentFiles, stream_document_files
+from courtside.sources.schemas import Columns
 
-_INTEGERS = ("tinyint", "smallint", "int", "bigint")
-# The stored types that can stand for a declared one. A timestamp without a zone is taken as UTC.
-_STORED_AS = {"int": _INTEGERS, "bigint": _INTEGERS, "timestamp": ("timestamp", "timestamp_ntz")}
+logger = logging.getLogger(__name__)
 
-
-class SchemaError(ValueError):
-    """An input lacks a needed column or holds it with another type."""
-
-
-def _checked_schema(spark: SparkSession, path: str, columns: Columns) -> str:
-    """The schema with which to scan ``path``, or ``SchemaError`` if its files do not fit.
-
-    Spark fills a declared column that the files lack with nulls, which would pass for a season
-    without results.
-    """
-    if not FileSystem(spark).exists(path):
-        raise FileNotFoundError(f"Nothing has landed at {path}")
-    stored = dict(spark.read.parquet(path).dtypes)
-    problems = [
-        f"{name} is {stored[name]}, not {declared}" if name in stored else f"{name} is missing"
-        for name, declared in columns.items()
-        if stored.get(name) not in _STORED_AS.get(declared, [declared])
-    ]
-    if problems:
-        raise SchemaError(f"{path}: {'; '.join(problems)}")
-    # A scan widens integers but does not narrow them; that is left to a checked cast.
-    return ddl({n: "bigint" if stored[n] == "bigint" else kind for n, kind in columns.items()})
-
-
-def _as_declared(rows: DataFrame, columns: Columns) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
-
-
-def read_declared(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read a Parquet file or folder as exactly ``columns``."""
-    reader = spark.read.schema(_checked_schema(spark, path, columns))
-    return _as_declared(reader.parquet(path), columns)
-
-
-def _stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest, as in a late backfill.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader
-
-
-def stream_declared(
-    spark: SparkSession, path: str, columns: Columns, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a Parquet folder, or a single file, as a stream of exactly ``columns``."""
-    try:
-        schema = _checked_schema(spark, path, columns)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        schema = ddl(columns)  # No file has landed yet.
-    reader = _stream_reader(spark, max_files_per_batch).schema(schema)
-    if FileSystem(spark).is_file(path):
-        # A file stream takes a folder or a pattern, so name the one file by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return _as_declared(reader.parquet(path), columns)
+# The most stored bytes in one micro-batch. Documents grow about thirtyfold when they are decoded.
+BATCH_BYTES_SETTING = "spark.courtside.maxBytesPerBatch"
+_BATCH_BYTES_PER_CORE = 16 << 20
 
 
 def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Stack inputs that arrive one per sport into one table with a ``sport`` column."""
-    labelled = (rows.withColumn("sport", F.lit(sport)) for sport, rows in feeds.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return union_all(rows.withColumn("sport", F.lit(sport)) for sport, rows in feeds.items())
 
 
 @dataclass(frozen=True)
 class Landing:
     """A folder in which each table is a file or folder named ``<table>.parquet``.
 
-    The documents may instead be raw JSON files under ``scoreboard_files``; see ``document_files``.
+    Documents may also be raw JSON files under ``scoreboard_files``; see ``document_files``. If both
+    are there, both are read. A stream takes a backlog in batches of bounded size.
     """
 
     spark: SparkSession
@@ -101,12 +45,42 @@ class Landing:
     def _read(self, table: str, columns: Columns) -> DataFrame:
         return read_declared(self.spark, self._path(table), columns)
 
-    def _stream(self, table: str, columns: Columns) -> DataFrame:
-        return stream_declared(self.spark, self._path(table), columns, self.max_files_per_batch)
+    def _stream_reader(self) -> DataStreamReader:
+        # By default Spark ignores a file that is a week older than the newest, as in a backfill.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.max_files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        usual = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return reader.option("maxBytesPerTrigger", self.spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
 
-    def _document_files(self) -> str | None:
-        root = f"{self.folder}/scoreboard_files"
-        return root if FileSystem(self.spark).exists(root) else None
+    def _stream(self, table: str, columns: Columns) -> DataFrame:
+        return stream_declared(self.spark, self._stream_reader(), self._path(table), columns)
+
+    def _all_documents(
+        self, from_table: Callable[[], DataFrame], from_files: Callable[[str], DataFrame]
+    ) -> DataFrame:
+        system, root = FileSystem(self.spark), f"{self.folder}/scoreboard_files"
+        if not system.exists(self._path("scoreboard_docs")) and system.exists(root):
+            return from_files(root)
+        return from_table().unionByName(from_files(root)) if system.names(root) else from_table()
+
+    def _listed_files(self, root: str) -> DocumentFiles:
+        files = DocumentFiles(self.spark, root)
+        if files.misplaced_count:
+            (example,) = files.misplaced().agg(F.min("path")).first()
+            raise SchemaError(f"{files.misplaced_count} files name no feed and poll, as {example}")
+        return files
+
+    def _file_documents(self, root: str) -> DataFrame:
+        return self._listed_files(root).documents().select(*schemas.DOCUMENTS)
+
+    def _file_stream(self, root: str) -> DataFrame:
+        if empty := self._listed_files(root).empty_count:
+            logger.warning("A stream does not see the %d zero-byte files in %s", empty, root)
+        return stream_document_files(self._stream_reader(), root)
+
+    def _table_documents(self) -> DataFrame:
+        return self._read("scoreboard_docs", schemas.DOCUMENTS)
 
     def _on_all_cores(self, docs: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
@@ -123,17 +97,16 @@ class Landing:
         return self._read("schedule_releases", schemas.RELEASES)
 
     def documents(self) -> DataFrame:
-        if root := self._document_files():
-            return scan_document_files(self.spark.read, root)
-        return self._read("scoreboard_docs", schemas.DOCUMENTS)
+        return self._all_documents(self._table_documents, self._file_documents)
 
     def documents_to_parse(self) -> DataFrame:
         """The documents, spread over all cores if the files alone would leave most of them idle."""
-        docs = self.documents()
-        return docs if self._document_files() else self._on_all_cores(docs)
+        return self._all_documents(
+            lambda: self._on_all_cores(self._table_documents()), self._file_documents
+        )
 
-    def teams(self) -> DataFrame:
-        return self._read("teams", schemas.TEAMS)
+    def teams(self, columns: Columns = schemas.TEAMS) -> DataFrame:
+        return self._read("teams", columns)
 
     def conferences(self) -> DataFrame:
         return self._read("conferences", schemas.CONFERENCES)
@@ -145,6 +118,7 @@ class Landing:
         return self._stream("schedule_releases", schemas.RELEASES)
 
     def document_stream(self) -> DataFrame:
-        if root := self._document_files():
-            return scan_document_files(_stream_reader(self.spark, self.max_files_per_batch), root)
-        return self._on_all_cores(self._stream("scoreboard_docs", schemas.DOCUMENTS))
+        return self._all_documents(
+            lambda: self._on_all_cores(self._stream("scoreboard_docs", schemas.DOCUMENTS)),
+            self._file_stream,
+        )

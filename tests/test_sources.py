@@ -1,15 +1,19 @@
 """The layouts and types in which inputs may land."""
 
 import os
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from courtside.plans import publishing, quality, streams
-from courtside.sources.landing import Landing, SchemaError
+from courtside.plans import feeds, publishing, quality, streams
+from courtside.sources import declared
+from courtside.sources.declared import SchemaError
+from courtside.sources.landing import Landing
 from courtside.sources.schemas import DOCUMENTS, SCHEDULES
-from tests.building import arrow_table, document, event, game
+from courtside.streaming.standings import records_job
+from tests.building import NOON, arrow_table, document, event, game, land
 from tests.comparing import assert_same_rows, rows_of, values_of
 
 
@@ -59,3 +63,71 @@ def test_polls_may_land_as_raw_files_of_any_age(spark, tmp_path):
     land_file(1, 11, days=19_000, game_id="backfilled")
     boards = streams.scoreboard_refresh_stream(spark, source, output)
     assert values_of(boards, "group_id", "game_id") == [(10, "new"), (11, "backfilled")]
+
+
+@pytest.mark.parametrize("tasks_can_open", [True, False])
+def test_any_one_unfit_file_is_named_and_earlier_output_stays(spark, tmp_path, monkeypatch, tasks_can_open):
+    monkeypatch.setattr(declared, "_tasks_can_open", lambda *_: tasks_can_open)
+    source = land(tmp_path / "in é", schedules=[game(1, 1, 2)])
+    table, second = arrow_table("schedules", [game(2, 1, 2)]), f"{source}/schedules.parquet/z.parquet"
+    pq.write_table(table.set_column(2, "season", pa.array([2026], pa.int64())), second)
+    assert values_of(publishing.standings_refresh(spark, source, str(tmp_path)), "wins") == [(0,), (2,)]
+    before = (tmp_path / "records" / "wbb_2026_records.json").read_bytes()
+    for unfit, complaint in [
+        (table.drop_columns(["home_winner"]), "home_winner is missing"),
+        (table.set_column(0, "game_id", pa.array(["2"])), "game_id is string"),
+    ]:
+        pq.write_table(unfit, second)
+        with pytest.raises(SchemaError, match=f"z.parquet: {complaint}"):
+            publishing.standings_refresh(spark, source, str(tmp_path))
+    assert (tmp_path / "records" / "wbb_2026_records.json").read_bytes() == before
+
+
+def test_an_unfit_file_that_lands_after_a_stream_was_set_up_stops_it(spark, tmp_path):
+    source = land(tmp_path / "in", schedules=[game(1, 1, 2)])
+    job = records_job(Landing(spark, source).schedule_stream(), str(tmp_path / "out"))
+    job.catch_up()
+    table, second = arrow_table("schedules", [game(2, 1, 2)]), f"{source}/schedules.parquet/z.parquet"
+    pq.write_table(table.drop_columns(["home_winner"]), second)
+    with pytest.raises(SchemaError, match="z.parquet: home_winner is missing$"):
+        job.catch_up()
+    assert values_of(job.result(), "overall_display") == [("0-1",), ("1-0",)]
+
+
+def land_reply(source: str, snapshot_id: int, name: str, content: bytes, delay: int = 0) -> None:
+    folder = f"{source}/scoreboard_files/sport=mbb/group_id=10/snapshot_id={snapshot_id}"
+    os.makedirs(folder)
+    with open(f"{folder}/{name}", "wb") as file:
+        file.write(content)
+    os.utime(file.name, (0, (NOON + timedelta(seconds=delay)).timestamp()))
+
+
+def test_raw_files_add_to_the_table_and_none_is_lost_or_embellished(spark, tmp_path):
+    source = land(tmp_path, scoreboard_docs=[document(1, event("a"))])
+    (tmp_path / "scoreboard_files").mkdir()
+    assert Landing(spark, source).documents().count() == 1
+    land_reply(source, 2, "20260211T120000Z_200.json", b"{}")
+    land_reply(source, 3, "20260211T120000Z_none.json", b"")
+    # These bytes are not UTF-8 on purpose.
+    land_reply(source, 4, "20260211T120000Z_503.json", b'{"a": "\xff"}', delay=61)
+    verdicts = values_of(feeds.scoreboard_validation(spark, source), "snapshot_id", "verdict")
+    assert verdicts == [(1, "ok"), (2, "no_events"), (3, "missing"), (4, "malformed")]
+    files = Landing(spark, source).documents().where("sport = 'mbb'")
+    assert values_of(files, "http_status", "fetched_at", "landed_at") == [
+        (None, NOON, NOON),
+        (200, NOON, NOON),
+        (503, NOON, NOON + timedelta(seconds=61)),
+    ]
+    land_reply(source, 5, "unstamped.json", b"{}")
+    with pytest.raises(Exception, match="states no fetch time.*unstamped.json"):
+        feeds.feed_health(spark, source)
+
+
+def test_a_file_outside_the_layout_is_reported(spark, tmp_path):
+    land_reply(str(tmp_path), 1, "reply.json", b"{}")
+    (tmp_path / "scoreboard_files" / "stray.json").write_text("{}")
+    with pytest.raises(SchemaError, match="stray.json"):
+        Landing(spark, str(tmp_path)).documents()
+    assert feeds.scoreboard_file_ingest(spark, f"{tmp_path}/scoreboard_files", str(tmp_path)).count() == 1
+    report = spark.read.parquet(f"{tmp_path}/reports/unreadable_files")
+    assert values_of(report, "path") == [(f"{tmp_path}/scoreboard_files/stray.json",)]
