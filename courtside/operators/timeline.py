@@ -8,29 +8,24 @@ one value. Keys of ordinary size go through a plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from math import inf
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtside.operators.relational import fine_first
 from courtside.operators.skew import hot_key_test, share_count
-from courtside.workspace import materialize_counted
+from courtside.workspace import materialize, materialize_counted
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
 
-def _with_slices(rows: DataFrame, position: Column) -> DataFrame:
-    """Number equally full ranges of ``position``. A row without a position gets no slice."""
+def _with_slices(rows: DataFrame, is_hot: Column, order: Sequence[str]) -> DataFrame:
+    """Number equally full ranges of the hot rows. The other rows get no slice."""
     # Slices are hashed to partitions, so several per partition even out the collisions.
-    slices = 4 * share_count(rows.sparkSession)
-    located = rows.withColumn("_position", position.cast("double"))
-    cuts = located.approxQuantile("_position", [i / slices for i in range(1, slices)], 0.2 / slices)
-    splits = [-inf, *sorted(set(cuts)), inf]
-    sliced = Bucketizer(splits=splits, inputCol="_position", outputCol=_SLICE).transform(located)
-    return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("_position")
+    ranges = rows.where(is_hot).repartitionByRange(4 * share_count(rows.sparkSession), *order)
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return sliced.unionByName(rows.where(~is_hot), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -41,14 +36,15 @@ class Timeline:
     _keys: Sequence[str]
     _order: Sequence[str]
     _backwards: bool = False
+    _is_stored: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Compute ``rows`` now. The keys must be non-null and ``order[0]`` a non-null number."""
+        """Compute ``rows`` now. The keys must be non-null."""
         stored, total = materialize_counted(rows)
         is_hot = hot_key_test(stored, total, keys)
         if is_hot is not None:
-            stored = _with_slices(stored, F.when(is_hot, F.col(order[0])))
+            stored = _with_slices(stored, is_hot, [*keys, *order])
         return cls(stored, fine_first(*keys), order)
 
     @property
@@ -106,17 +102,19 @@ class Timeline:
         """Combine a value from the row's own slice with the summaries of the slices before it."""
         if _SLICE not in self._rows.columns:
             return replace(self, _rows=self._rows.withColumn(name, in_slice))
+        # The rows are read twice, so without a cut each added column would double the plan.
+        rows = self._rows if self._is_stored else materialize(self._rows)
         sliced = [*self._keys, _SLICE]
         before = self._ordered(self._keys, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self._rows.where(F.col(_SLICE).isNotNull())
+            rows.where(F.col(_SLICE).isNotNull())
             .groupBy(*sliced)
             .agg(summary.alias(_CARRIED))
             .withColumn(_CARRIED, across(_CARRIED).over(before))
         )
-        joined = self._rows.join(carried, sliced, "left").withColumn(name, in_slice)
+        joined = rows.join(carried, sliced, "left").withColumn(name, in_slice)
         combined = joined.withColumn(name, combine(F.col(name), F.col(_CARRIED)))
-        return replace(self, _rows=combined.drop(_CARRIED))
+        return replace(self, _rows=combined.drop(_CARRIED), _is_stored=False)
 
 
 def _add_known(left: Column, right: Column) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators.timeline import Timeline
+from courtside.session import unless_set
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -68,3 +69,12 @@ def test_a_key_with_half_of_all_rows_is_shared_among_tasks(spark):
     tasks = shares.collect()
     assert sum(task.total for task in tasks) == 600_000 * 600_001 // 2
     assert max(task.size for task in tasks) < 200_000
+
+
+def test_rows_that_tie_on_the_first_order_column_are_shared_too(spark, as_if_huge):
+    rows = spark.range(4000).selectExpr("1 AS key", "0 AS day", "id")
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}):
+        result = Timeline.of(rows, ["key"], ["day", "id"]).running_sum("number", F.lit(1)).rows
+        found = rows_of(result.withColumn("task", F.spark_partition_id()))
+    assert all(row["number"] == row["id"] + 1 for row in found)
+    assert len({row["task"] for row in found}) > 2
