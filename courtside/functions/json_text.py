@@ -11,6 +11,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# Spark's parser gives up beyond 1,000 levels, and ``strict_json_object`` takes two of them.
+MAX_DEPTH = 998
+
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once per row, however often ``use`` refers to it."""
@@ -51,3 +54,19 @@ def strict_json_object(
 
     kept = F.filter(F.array(F.from_json(fenced, schema, _STRICT)), is_sound)
     return F.get(F.get(kept, 0)["values"], 1)
+
+
+def nests_too_deeply(text: Column) -> Column:
+    """Whether ``text`` has the brackets of an object, nested more deeply than can be decoded."""
+    brackets = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++', "")
+
+    def level(depth: Column, deepest: Column) -> Column:
+        return F.struct(depth.alias("depth"), F.greatest(depth, deepest).alias("deepest"))
+
+    too_deep = F.aggregate(
+        F.split(brackets, ""),
+        level(F.lit(0), F.lit(0)),
+        lambda at, mark: level(at.depth + F.when(mark.isin("[", "{"), 1).otherwise(-1), at.deepest),
+        lambda at: (at.depth == 0) & (at.deepest > MAX_DEPTH),
+    )
+    return text.rlike(r"\A\s*\{") & (F.length(text) > 2 * MAX_DEPTH) & too_deep

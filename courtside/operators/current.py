@@ -4,6 +4,8 @@ A *board* is one row per feed with that document's ``snapshot_id`` and its decod
 Both are null for a feed in which nothing is readable, which is not the same as an empty board.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,37 +13,49 @@ from courtside.functions import documents
 from courtside.functions.json_text import compact_json
 from courtside.keys import DOCUMENT, FEED
 from courtside.operators import scoreboards
-from courtside.operators.relational import broadcast_if_small, fine_first
+from courtside.operators.feeds import unreadable_verdict
+from courtside.operators.relational import broadcast_if_small, fine_first, fits_broadcast
 from courtside.workspace import materialize, materialize_measured
 
 _FIRST_TRIES = 3
 
 
-def newest_readable(parsed: DataFrame) -> DataFrame:
+def newest_readable(parsed: DataFrame, keys: Sequence[str] = FEED) -> DataFrame:
     """The boards among parsed documents, and in ``oldest_seen`` how far back these reach."""
     if_readable = F.when(F.col("readable"), F.col("snapshot_id"))
-    return parsed.groupBy(*FEED).agg(
+    return parsed.groupBy(*keys).agg(
         F.max(if_readable).alias("snapshot_id"),
         F.max_by("events", if_readable).alias("events"),
         F.min("snapshot_id").alias("oldest_seen"),
     )
 
 
+def boards_and_failures(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every feed's board, and every unreadable document with its ``verdict``, from one parse."""
+    failure = F.when(~F.col("readable"), F.struct("snapshot_id", unreadable_verdict().alias("verdict")))
+    parsed = scoreboards.parse_documents(docs).withColumn("failure", failure)
+    found = materialize(newest_readable(parsed, [*FEED, "failure"]))
+    boards = newest_readable(found.withColumn("readable", F.isnull("failure"))).drop("oldest_seen")
+    failures = found.where(F.isnotnull("failure")).select(*FEED, "failure.*")
+    return boards, failures.select(*DOCUMENT, "verdict")
+
+
 def _latest_few(docs: DataFrame) -> DataFrame:
     """Each feed's last documents, chosen by id alone so that no other body is sorted or moved."""
     newest_first = Window.partitionBy(fine_first(*FEED)).orderBy(F.desc("snapshot_id"))
-    ranked = docs.select("snapshot_id", F.row_number().over(newest_first).alias("age"))
-    wanted, found = materialize_measured(
-        ranked.where(F.col("age") <= _FIRST_TRIES).select("snapshot_id"),
-        documents=F.count("*"),
-        oldest=F.min("snapshot_id"),
+    ranked = docs.select(*DOCUMENT, F.row_number().over(newest_first).alias("age"))
+    recent = ranked.where(F.col("age") <= _FIRST_TRIES)
+    bounds, found = materialize_measured(
+        recent.groupBy(*FEED).agg(F.min("snapshot_id").alias("since")),
+        feeds=F.count("*"),
+        oldest=F.min("since"),
     )
+    docs = docs.where(F.col("snapshot_id") >= F.lit(found["oldest"]))
+    if not fits_broadcast(docs.sparkSession, found["feeds"]):
+        return docs  # Parsing the bodies where they lie costs less than shuffling them to a join.
     # The last documents tend to share a few files, so they are spread out before they are parsed.
-    return (
-        docs.where(F.col("snapshot_id") >= F.lit(found["oldest"]))
-        .join(broadcast_if_small(wanted, found["documents"]), "snapshot_id", "left_semi")
-        .repartition(*FEED)
-    )
+    wanted = docs.join(F.broadcast(bounds), list(FEED)).where("snapshot_id >= since")
+    return wanted.drop("since").repartition(*FEED)
 
 
 def current_boards(docs: DataFrame) -> DataFrame:
@@ -49,6 +63,7 @@ def current_boards(docs: DataFrame) -> DataFrame:
 
     Parsing is the main cost, and nearly the whole archive is superseded. Only the last few
     documents of each feed are parsed, and all the others only for a feed in which those failed.
+    The boards are those of ``boards_and_failures``, which a job with a report to make uses instead.
     """
     unresolved = F.col("snapshot_id").isNull()
     boards, found = materialize_measured(
@@ -76,11 +91,6 @@ def newer_than(rows: DataFrame, boards: DataFrame) -> DataFrame:
     return rows.join(shown, list(FEED), "left").where(is_newer).drop("shown_id")
 
 
-def passed_over(docs: DataFrame, boards: DataFrame) -> DataFrame:
-    """The documents that would have replaced their feed's board, had they been readable."""
-    return newer_than(docs.select(*DOCUMENT, "fetched_at", "http_status"), boards)
-
-
 def board_games(boards: DataFrame) -> DataFrame:
     """One row per feed that has a board, with the published game fields in the array ``games``."""
     games = documents.game_list(F.col("events")).alias("games")

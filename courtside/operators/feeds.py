@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import documents
+from courtside.functions.json_text import nests_too_deeply
 from courtside.functions.times import SECOND, micros_between, whole_units
 from courtside.keys import DOCUMENT, FEED
 from courtside.operators.relational import broadcast_if_small, sums
@@ -36,9 +37,10 @@ def file_inventory(files: DataFrame) -> DataFrame:
 
 
 def unreadable_verdict() -> Column:
-    """Why a parsed document cannot be read, ``missing`` or ``malformed``; null if it can."""
+    """Why a parsed document cannot be read: ``missing``, ``malformed``, ``too_deep`` or null."""
     no_body = F.col("body").isNull() | (F.col("body") == "")
-    return F.when(no_body, "missing").when(~F.col("readable"), "malformed")
+    fault = F.when(nests_too_deeply(F.col("body")), "too_deep").otherwise("malformed")
+    return F.when(no_body, "missing").when(~F.col("readable"), fault)
 
 
 def _is_incomplete(game: Column) -> Column:

@@ -1,7 +1,7 @@
 """An inventory of the JSON paths and types in the documents, to notice when the format drifts.
 
-The walk has no fixed depth or schema, which Spark's expressions cannot express in one pass. Each
-task therefore walks its own Arrow batches and emits a few partial counts, which Spark adds up.
+The walk has no fixed depth or schema, which Spark's expressions cannot express in one pass. Equal
+bodies are first reduced to one. Each task then walks its own and emits a few weighted counts.
 """
 
 import json
@@ -30,17 +30,22 @@ _JSON_TYPES = {
 
 
 def field_profile(docs: DataFrame) -> DataFrame:
-    """How often and when each path and type occurs in the bodies that are JSON objects."""
+    """How often and when each path and type occurs in the bodies that are JSON objects.
+
+    A body that nests too deeply to be decoded, many thousands of levels, is an error that names it.
+    """
 
     # Nested functions are sent to the executors by value, so these need not import this package.
     def reject_constant(name: str) -> None:
         raise ValueError(f"{name} is not JSON")
 
-    def fields_of(body: str) -> Counter:
+    def fields_of(body: str, snapshot_id: int) -> Counter:
         try:
             root = json.loads(body, parse_int=float, parse_constant=reject_constant)
-        except (ValueError, RecursionError):
+        except ValueError:
             return Counter()
+        except RecursionError:
+            raise ValueError(f"Snapshot {snapshot_id} nests too deeply to be profiled") from None
         values = [("$", root)] if type(root) is dict else []
         for path, value in values:
             if type(value) is dict:
@@ -51,28 +56,34 @@ def field_profile(docs: DataFrame) -> DataFrame:
 
     def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            occurrences, seen_at = Counter(), {}
-            for sport, fetched, body in batch.itertuples(index=False):
-                for field, count in fields_of(body).items():
-                    occurrences[sport, field] += count
-                    seen_at.setdefault((sport, field), []).append(fetched)
-            if seen_at:
+            occurrences, seen_in = Counter(), {}
+            for poll in batch.itertuples(index=False):
+                for field, count in fields_of(poll.body, poll.snapshot_id).items():
+                    occurrences[poll.sport, field] += count * poll.copies
+                    seen_in.setdefault((poll.sport, field), []).append(poll)
+            if seen_in:
                 yield pd.DataFrame(
                     (
                         sport,
                         path.encode(errors="replace").decode(),
                         _JSON_TYPES[kind],
                         occurrences[sport, (path, kind)],
-                        len(times),
-                        min(times),
-                        max(times),
+                        sum(poll.copies for poll in polls),
+                        min(poll.first_seen for poll in polls),
+                        max(poll.last_seen for poll in polls),
                     )
-                    for (sport, (path, kind)), times in seen_at.items()
+                    for (sport, (path, kind)), polls in seen_in.items()
                 )
 
     return (
         docs.where(F.col("body").isNotNull())
-        .select("sport", F.unix_micros("fetched_at").alias("fetched"), "body")
+        .groupBy("sport", "body")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("snapshot_id").alias("snapshot_id"),
+            F.unix_micros(F.min("fetched_at")).alias("first_seen"),
+            F.unix_micros(F.max("fetched_at")).alias("last_seen"),
+        )
         .mapInPandas(count_batches, _PARTIAL_COUNTS)
         .groupBy(*_FIELD)
         .agg(

@@ -14,7 +14,6 @@ from courtside.functions import documents, text
 from courtside.keys import DOCUMENT, POLL_ORDER, POSITION
 from courtside.operators.relational import all_present
 from courtside.sources.schemas import GAME_FIELDS
-from courtside.workspace import materialize
 
 SCORES = ("home_score", "away_score")
 TEAM_IDS = ("home_team_id", "away_team_id")
@@ -88,17 +87,16 @@ def scoreboard(
     return scoreboard_rows(parse_documents(docs), keys, positions)
 
 
-def rows_and_failures(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The game rows and the keys of the unreadable documents, from one parse that runs now."""
-    rows = materialize(
+def rows_and_failures(docs: DataFrame) -> DataFrame:
+    """The game rows, and for each document that is not ``readable`` one row without a game."""
+    return (
         explode_events(parse_documents(docs), [*DOCUMENT, "readable"], outer=True)
         .transform(explode_competitions, outer=True)
+        .where(F.isnotnull("competition_pos") | ~F.col("readable"))
         .transform(pivot_sides)
         .transform(game_status)
         .select("readable", *DOCUMENT, *POSITION, *GAME_FIELDS)
     )
-    games = rows.where(F.col("competition_pos").isNotNull()).drop("readable")
-    return games, rows.where(~F.col("readable")).select(*DOCUMENT)
 
 
 def sightings(docs: DataFrame) -> DataFrame:

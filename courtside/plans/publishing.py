@@ -10,6 +10,7 @@ from courtside.keys import DEFAULT_CONFERENCE_ID, DEFAULT_GROUP_ID, SEASON, SPOR
 from courtside.operators import current, scoreboards, standings
 from courtside.operators.relational import union_all
 from courtside.sinks.json_files import write_json_lines
+from courtside.sinks.reports import report_unreadable
 from courtside.sinks.tables import Table
 from courtside.sources import results
 from courtside.sources.landing import Landing
@@ -42,13 +43,13 @@ def scoreboard_refresh(
     """Publish each sport's scoreboard for one group, from the last poll that can be read.
 
     Writes ``scoreboards/<sport>_scoreboard.json`` in document order and reports each game count and
-    path. A failed poll must not blank the board, so unreadable documents are passed over and listed
-    under ``reports``. Returns the published games.
+    path. A failed poll must not blank the board, so unreadable documents are passed over, and all
+    of them, however old, are listed under ``reports``. Returns the published games.
     """
     folder = output_folder(spark, output)
-    docs = scoreboards.filter_group(Landing(spark, source).documents(), group_id)
-    boards = current.current_boards(docs)
-    refresh.report_passed_over(docs, boards, folder)
+    docs = scoreboards.filter_group(Landing(spark, source).documents_to_parse(), group_id)
+    boards, failures = current.boards_and_failures(docs)
+    report_unreadable(failures, folder, "scoreboard_refresh")
     files = refresh.publish_boards(boards, f"{folder}/scoreboards", clear_others=True)
     refresh.report_files(spark, folder, "scoreboard_refresh", files)
     return scoreboards.scoreboard_rows(boards, ["sport", "snapshot_id"])

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.keys import CURRENT_SEASON
+from courtside.keys import CURRENT_SEASON, DOCUMENT
 from courtside.operators import current, game_states, live, scoreboards
-from courtside.sinks.reports import report_documents
+from courtside.sinks.reports import report_unreadable
 from courtside.sinks.tables import Table
 from courtside.sources.landing import Landing
 from courtside.workspace import output_folder
@@ -13,13 +13,14 @@ from courtside.workspace import output_folder
 def scoreboard_flatten(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Unpack the whole archive of JSON documents into one row per game and poll.
 
-    Ids and scores stay the text that was sent. The same pass finds the unreadable documents, which
-    are listed under ``reports``.
+    Ids and scores stay the text that was sent. Replaces ``game_rows``, whose partition
+    ``readable=false`` holds the documents that cannot be read; they are also listed in ``reports``.
     """
-    games, unreadable = scoreboards.rows_and_failures(Landing(spark, source).documents_to_parse())
-    report = Table(spark, output_folder(spark, output), "reports/unreadable_documents")
-    report_documents(unreadable, report)
-    return games
+    folder = output_folder(spark, output)
+    rows = scoreboards.rows_and_failures(Landing(spark, source).documents_to_parse())
+    stored = Table(spark, folder, "game_rows", ["readable"]).replace(rows)
+    report_unreadable(stored.where("NOT readable").select(*DOCUMENT), folder, "scoreboard_flatten")
+    return stored.where("readable").drop("readable")
 
 
 def scoreboard_preview(spark: SparkSession, source: str) -> DataFrame:

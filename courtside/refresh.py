@@ -15,8 +15,7 @@ from courtside import keys
 from courtside.filesystem import FileSystem
 from courtside.operators import current, scoreboards, standings
 from courtside.sinks.json_files import PublishedFile, write_json_arrays
-from courtside.sinks.reports import report_documents, report_figures
-from courtside.sinks.tables import Table
+from courtside.sinks.reports import report_figures, report_unreadable
 from courtside.sources.landing import Landing
 from courtside.sources.results import DATA_TYPES
 from courtside.sources.schemas import GAME_FIELDS, RECORD_FIELDS
@@ -108,12 +107,6 @@ def publish_boards(
     return write_json_arrays(games, files, folder, GAME_FIELDS, keys.POSITION)
 
 
-def report_passed_over(docs: DataFrame, boards: DataFrame, output_dir: str) -> None:
-    """List the unreadable documents that kept a board from being newer."""
-    table = Table(docs.sparkSession, output_dir, "reports/passed_over_documents")
-    report_documents(current.passed_over(docs, boards), table)
-
-
 def refresh_standings(spark: SparkSession, config: RefreshConfig) -> list[PublishedFile]:
     """Replace ``<sport>_records.json`` for each sport that has rows in the configured season."""
     schedules = Landing(spark, config.source).schedules(standings.NEEDED_COLUMNS)
@@ -124,10 +117,10 @@ def refresh_standings(spark: SparkSession, config: RefreshConfig) -> list[Publis
 
 def refresh_scoreboard(spark: SparkSession, config: RefreshConfig) -> list[PublishedFile]:
     """Replace ``<sport>_scoreboard.json`` for each sport that has a readable document."""
-    docs = Landing(spark, config.source).documents().where(F.col("sport").isin(*keys.SPORTS))
-    docs = scoreboards.filter_group(docs, config.group_id)
-    boards = current.current_boards(docs)
-    report_passed_over(docs, boards, config.output_dir)
+    docs = Landing(spark, config.source).documents_to_parse()
+    docs = scoreboards.filter_group(docs, config.group_id).where(F.col("sport").isin(*keys.SPORTS))
+    boards, failures = current.boards_and_failures(docs)
+    report_unreadable(failures, config.output_dir, "published_scoreboard")
     return publish_boards(boards, config.output_dir)
 
 
