@@ -38,6 +38,9 @@ SPLITS = {
     "conf_display": ("conf_games", "conf_wins", "conf_losses"),
 }
 
+# A chunk of a payload spans this many low bits of the team id, so it has at most 16,384 records.
+_CHUNK_ID_BITS = 14
+
 
 def outcome_indicators(sides: DataFrame) -> DataFrame:
     """Add a never-null 0 or 1 for each count in ``INDICATORS`` that a team-game adds to."""
@@ -130,11 +133,25 @@ def standings(
     return sort_standings(team_records(schedules, conference_id, keys), keys)
 
 
-def conference_payloads(records: DataFrame) -> DataFrame:
-    """One row per conference, with its table as the text of a JSON array in ``payload``."""
-    entry = F.struct(*table_order(), compact_json(F.struct(*RECORD_FIELDS)).alias("json"))
-    elements = F.array_join(F.sort_array(F.collect_list(entry))["json"], ",")
-    return records.groupBy(*CONFERENCE).agg(
-        F.count("*").alias("team_count"),
-        F.concat(F.lit("["), elements, F.lit("]")).alias("payload"),
+def _joined_in_order(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
+    texts = F.sort_array(F.collect_list(F.struct(place, "json")))["json"]
+    return rows.groupBy(*keys).agg(*sums("team_count"), F.array_join(texts, ",").alias("json"))
+
+
+def payload_chunks(records: DataFrame) -> DataFrame:
+    """Each conference's table as JSON in consecutive chunks, of equal scores and nearby ids."""
+    chunk = F.struct(*table_order()[:2], F.shiftright("team_id", _CHUNK_ID_BITS))
+    elements = records.withColumns(
+        {"chunk": chunk, "json": compact_json(F.struct(*RECORD_FIELDS)), "team_count": F.lit(1)}
     )
+    return _joined_in_order(elements, [*CONFERENCE, "chunk"], F.col("team_id"))
+
+
+def conference_payloads(records: DataFrame) -> DataFrame:
+    """One row per conference, with its table as the text of a JSON array in ``payload``.
+
+    Many tasks sort and render a large conference. The last step only joins their finished text.
+    """
+    tables = _joined_in_order(payload_chunks(records), CONFERENCE, F.col("chunk"))
+    payload = F.concat(F.lit("["), "json", F.lit("]")).alias("payload")
+    return tables.select(*CONFERENCE, "team_count", payload)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.filesystem import FileSystem
@@ -22,20 +22,23 @@ class PublishedFile:
         return f"{self.folder}/{self.name}"
 
 
-def _array_lines(
-    rows: DataFrame, files: DataFrame, fields: Iterable[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """The numbered lines of each file: one per element, and one for the closing bracket."""
-    elements = rows.select(
-        "file_name", F.struct(*order).alias("place"), compact_json(F.struct(*fields)).alias("json")
-    )
-    closers = files.select("file_name").distinct()
-    in_file = Window.partitionBy("file_name").orderBy(F.asc_nulls_last("place"))
-    opener = F.when(F.col("line_no") == 1, "[").when(F.isnotnull("json"), ",").otherwise("")
+def _parts_by_file(system: FileSystem, staged: str) -> dict[str, list[str]]:
+    """The part files of each ``file_name``, in the order of the tasks that wrote them."""
+    parts = {}
+    for partition in system.names(staged):
+        if partition.startswith("file_name="):
+            names = sorted(system.names(f"{staged}/{partition}"), key=lambda n: int(n.split("-")[1]))
+            file_name = unquote(partition.removeprefix("file_name="))
+            parts[file_name] = [f"{staged}/{partition}/{name}" for name in names]
+    return parts
+
+
+def element_lines(rows: DataFrame, fields: Iterable[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each row as a comma and its JSON. Tasks hold consecutive ranges, so they share a long file."""
     return (
-        elements.unionByName(closers, allowMissingColumns=True)
-        .withColumn("line_no", F.row_number().over(in_file))
-        .withColumn("line", F.concat(opener, F.coalesce("json", F.lit("]"))))
+        rows.repartitionByRange("file_name", *order)
+        .sortWithinPartitions("file_name", *order)
+        .select("file_name", F.concat(F.lit(","), compact_json(F.struct(*fields))).alias("line"))
     )
 
 
@@ -48,28 +51,27 @@ def write_json_arrays(
 ) -> list[PublishedFile]:
     """Publish ``fields`` as one ordered JSON array per ``file_name``, with nulls kept.
 
-    ``files`` names every file to write, and one that has no rows becomes ``[]``. A file has a
-    single writer, but its rows stream through an external sort and are never held together in
-    memory. Earlier files are replaced only after all the new ones are complete.
+    ``files`` names every file to write, and one that has no rows becomes ``[]``. The elements are
+    sorted and rendered in parallel, one per line, and only the finished bytes are joined. Earlier
+    files are replaced only after all the new ones are complete.
     """
-    system = FileSystem(rows.sparkSession)
-    sizes = Observation()
-    last_lines = F.when(F.isnull("json"), F.struct("file_name", "line_no"))
-    lines = (
-        _array_lines(rows, files, fields, order)
-        .observe(sizes, F.collect_set(last_lines).alias("files"))
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
-    )
+    spark = rows.sparkSession
+    system = FileSystem(spark)
     with system.temporary_folder(folder) as working:
-        writer = lines.write.partitionBy("file_name").option("maxRecordsPerFile", 0)
-        writer.text(f"{working}/files", compression="none")
-        for partition in system.names(f"{working}/files"):
-            if partition.startswith("file_name="):
-                (part,) = system.names(f"{working}/files/{partition}")
-                name = unquote(partition.removeprefix("file_name="))
-                system.publish(f"{working}/files/{partition}/{part}", f"{folder}/{name}")
-    return [PublishedFile(folder, name, last - 1) for name, last in sorted(sizes.get["files"])]
+        staged = f"{working}/parts"
+        writer = element_lines(rows, fields, order).write.partitionBy("file_name")
+        writer.option("maxRecordsPerFile", 0).text(staged, compression="none")
+        lines = files.selectExpr("string(NULL) AS line", "file_name")
+        if parts := _parts_by_file(system, staged):
+            lines = lines.union(spark.read.schema(lines.schema).text(staged))
+        counts = sorted(lines.groupBy("file_name").agg(F.count("line")).collect())
+        for name, _ in counts:
+            # The opening bracket takes the place of the first element's comma.
+            elements = [(part, int(n == 0)) for n, part in enumerate(parts.get(name, []))]
+            system.concatenate(f"{working}/whole/{name}", [b"[", *elements, b"]\n"])
+        for name, _ in counts:
+            system.publish(f"{working}/whole/{name}", f"{folder}/{name}")
+    return [PublishedFile(folder, name, count) for name, count in counts]
 
 
 def write_json_lines(rows: DataFrame, sports: DataFrame, folder: str, data_type: str) -> None:

@@ -1,5 +1,8 @@
 """Stored JSON results read back with their types. Reading never starts a refresh."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +11,8 @@ from pyspark.sql import functions as F
 from courtside.filesystem import FileSystem
 from courtside.functions.json_text import strict_json_object
 from courtside.keys import SPORTS
-from courtside.sources.schemas import GAME_FIELDS, RECORD_FIELDS, ddl
+from courtside.operators.timeline import Timeline
+from courtside.sources.schemas import GAME_FIELDS, RECORD_FIELDS, Columns, ddl
 
 DATA_TYPES = ("records", "scoreboard")
 
@@ -49,60 +53,103 @@ def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
     return spark.read.text(path, wholetext=whole_files)
 
 
-def _is_damaged(value: Column, fields: dict[str, str]) -> Column:
-    """Whether a decoded object is null or lacks a field that is always written."""
+def _is_damaged(value: Column, fields: Columns) -> Column:
+    """Whether a decoded object is null, or has null in a field that is always filled."""
     damaged = value.isNull()
-    for name, data_type in fields.items():
+    for name in fields:
         if name not in _MAY_BE_NULL:
             damaged |= value[name].isNull()
-        if data_type.startswith("array"):
-            damaged |= F.exists(value[name], F.isnull)
     return damaged
 
 
-def _verify(decoded: DataFrame, damaged: Column, path: str) -> None:
-    """Read everything once now, so that damage is an error here and not in some later action."""
+def _lacks_a_key(keys: Column, fields: Columns) -> Column:
+    """Null fields are written out, so an object without one of the keys is something else."""
+    return F.size(F.array_except(F.lit(list(fields)), keys)) > 0
+
+
+def _lists_something_else(text: Column, member: str, fields: Columns) -> Column:
+    objects = F.from_json(text, f"{member} array<map<string, string>>")[member]
+    return F.exists(objects, lambda one: one.isNull() | _lacks_a_key(F.map_keys(one), fields))
+
+
+@contextmanager
+def _checksums_of(path: str) -> Iterator[None]:
     try:
-        bad = decoded.where(damaged).count()
+        yield
     except (Py4JJavaError, PySparkException) as error:
         if "ChecksumException" not in str(error):
             raise
         raise CorruptResultError(f"{path} was altered after it was written") from error
-    if bad:
-        raise CorruptResultError(f"{path} does not hold valid JSON of the expected shape")
 
 
 def _decode(texts: DataFrame, text: Column, fields: str) -> DataFrame:
-    return texts.select(F.explode(F.array(strict_json_object(text, fields))).alias("decoded"))
+    return texts.withColumn("decoded", F.explode(F.array(strict_json_object(text, fields))))
 
 
 def read_result(spark: SparkSession, folder: str, sport: str, data_type: str) -> DataFrame:
     """One sport's rows of a result stored by ``write_json_lines``.
 
     A ``records`` row is one team record. A ``scoreboard`` row is one feed with its ``games``.
+    Everything is read once now, so that damage is an error here and not in some later action.
     """
     _check_request(sport, data_type)
-    path, fields = f"{folder}/{data_type}/sport={sport}", _LINE_FIELDS[data_type]
-    lines = _read_text(spark, path, whole_files=False).where(F.col("value") != "")
-    decoded = _decode(lines, F.col("value"), ddl(fields))
-    _verify(decoded, _is_damaged(F.col("decoded"), fields), path)
+    path, fields, line = f"{folder}/{data_type}/sport={sport}", _LINE_FIELDS[data_type], F.col("value")
+    decoded = _decode(_read_text(spark, path, whole_files=False).where(line != ""), line, ddl(fields))
+    if "games" in fields:
+        foreign = _lists_something_else(line, "games", GAME_FIELDS)
+    else:
+        foreign = _lacks_a_key(F.json_object_keys(line), fields)
+    with _checksums_of(path):
+        if decoded.where(_is_damaged(F.col("decoded"), fields) | foreign).count():
+            raise CorruptResultError(f"{path} does not hold valid JSON of the expected shape")
     return decoded.select(F.lit(sport).alias("sport"), *(f"decoded.{name}" for name in fields))
 
 
+def _stretches(texts: DataFrame, fields: Columns) -> DataFrame:
+    """Decode pieces of an array's text: a bracket or comma, whole elements, maybe the closer."""
+    text = F.btrim("value", F.lit(" \t\r\n"))
+    elements = F.concat(F.lit('{"rows":['), F.regexp_replace(text, r"\A[\[,]|\]\z", ""), F.lit("]}"))
+    placed = texts.where(text != "").select(
+        "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
+    )
+    rows = F.col("decoded.rows")
+    damaged = rows.isNull() | F.exists(rows, lambda row: _is_damaged(row, fields))
+    decoded = _decode(placed, elements, f"rows array<struct<{ddl(fields)}>>").select(
+        F.lit(0).alias("file"),
+        F.struct("file_block_start", "line").alias("place"),
+        F.left(text, F.lit(1)).alias("lead"),
+        text.endswith("]").alias("closes"),
+        rows,
+        (damaged | _lists_something_else(elements, "rows", fields)).alias("damaged"),
+    )
+    counted = Timeline.of(decoded, ["file"], ["place"]).running_sum("before", F.size("rows")).rows
+    return counted.withColumn("before", F.col("before") - F.size("rows"))
+
+
+def _is_one_array(stretches: DataFrame) -> bool:
+    needs_comma = (F.col("before") > 0) & (F.size("rows") > 0)
+    sound = F.bool_and(~F.col("damaged") & (needs_comma == (F.col("lead") == ",")))
+    opens_once = F.max(F.when(F.col("lead") == "[", F.col("place"))) == F.min("place")
+    closes_once = F.min(F.when(F.col("closes"), F.col("place"))) == F.max("place")
+    return bool(stretches.agg(sound & opens_once & closes_once).first()[0])
+
+
 def read_published(spark: SparkSession, folder: str, sport: str, data_type: str) -> DataFrame:
-    """The elements of a published file such as ``wbb_records.json``, numbered in ``row_pos``."""
+    """The elements of a published file such as ``wbb_records.json``, numbered in ``row_pos``.
+
+    A file as it was published is read line by line, in parallel. Only one that was reformatted, so
+    that its elements span lines, has to be parsed whole.
+    """
     _check_request(sport, data_type)
     path, fields = f"{folder}/{published_name(sport, data_type)}", PUBLISHED_FIELDS[data_type]
-    decoded = _decode(
-        _read_text(spark, path, whole_files=True),
-        F.concat(F.lit('{"rows":'), "value", F.lit("}")),
-        f"rows array<struct<{ddl(fields)}>>",
-    )
-    elements = F.col("decoded.rows")
-    damaged = elements.isNull() | F.exists(elements, lambda row: _is_damaged(row, fields))
-    _verify(decoded, damaged, path)
-    rows = decoded.select(F.posexplode(elements).alias("row_pos", "row"))
-    return rows.select(F.lit(sport).alias("sport"), "row_pos", "row.*")
+    for whole_files in (False, True):
+        with _checksums_of(path):
+            stretches = _stretches(_read_text(spark, path, whole_files), fields)
+        if _is_one_array(stretches):
+            rows = stretches.select("before", F.posexplode("rows").alias("offset", "row"))
+            row_pos = (F.col("before") + F.col("offset")).cast("int").alias("row_pos")
+            return rows.select(F.lit(sport).alias("sport"), row_pos, "row.*")
+    raise CorruptResultError(f"{path} does not hold valid JSON of the expected shape")
 
 
 def fetch_payload(spark: SparkSession, table_path: str, **key: str | int | None) -> str:

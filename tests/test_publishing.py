@@ -8,15 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators import standings
 from courtside.plans import publishing
 from courtside.refresh import RefreshConfig, RefreshError, run_refreshes
-from courtside.sinks.json_files import write_json_arrays
+from courtside.session import unless_set
+from courtside.sinks.json_files import element_lines, write_json_arrays
+from courtside.sinks.tables import Table
 from courtside.sources import results
-from courtside.sources.landing import SchemaError
+from courtside.sources.declared import SchemaError
 from courtside.sources.schemas import GAME_FIELDS, RECORD_FIELDS
-from tests.building import arrow_table, document, event, game, land
+from tests.building import arrow_table, document, event, frame, game, land
 from tests.comparing import values_of
 
+BLANK_GAME = json.dumps(dict.fromkeys(GAME_FIELDS))
+
 
 def published(folder: Path) -> dict[str, list]:
     return {path.name: json.loads(path.read_text("utf-8")) for path in folder.glob("*.json")}
@@ -87,7 +92,7 @@ def test_the_newest_readable_document_is_the_whole_scoreboard(spark, tmp_path, c
         document(5, event("m"), sport="mbb"),
     ) == {"wbb_scoreboard.json": ["b", None, "a"], "mbb_scoreboard.json": ["m"]}
     assert list(published(output / "scoreboards")["wbb_scoreboard.json"][1]) == list(GAME_FIELDS)
-    report = spark.read.parquet(f"{output}/reports/passed_over_documents")
+    report = spark.read.parquet(f"{output}/reports/scoreboard_refresh_unreadable")
     assert values_of(report, "snapshot_id") == [(4,)]
     assert "1 unreadable documents" in caplog.text
 
@@ -189,7 +194,12 @@ def test_an_empty_stored_result_is_not_a_missing_one(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "text", ["", '[{"game_id": "1"', "[null]", "{}", "[] x", '[{"period": "x"}]']
+    "text",
+    [
+        *("", '[{"game_id": "1"', "[null]", "{}", "[] x", '[{"period": "x"}]', "\n", "[]\n[]"),
+        *("[{}]", '[{"oops": 1}]', json.dumps([dict.fromkeys(RECORD_FIELDS, 1)])),
+        *(layout.replace("G", BLANK_GAME) for layout in ("[G\n,G\n", "[G\nG\n]", "[\n,G\n]")),
+    ],
 )
 def test_a_corrupt_published_file_is_an_error(spark, tmp_path, text):
     (tmp_path / "wbb_scoreboard.json").write_text(text)
@@ -198,7 +208,8 @@ def test_a_corrupt_published_file_is_an_error(spark, tmp_path, text):
 
 
 @pytest.mark.parametrize(
-    "line", ['{"group_id": 1, "games": [', "{}", '{"group_id": 1, "games": [null]}']
+    "line",
+    ["{}", *(f'{{"group_id": 1, "games": [{rest}' for rest in ("", "null]}", "{}]}", '{"a": 1}]}'))],
 )
 def test_a_corrupt_stored_line_is_an_error(spark, tmp_path, line):
     folder = tmp_path / "scoreboard" / "sport=wbb"
@@ -216,3 +227,54 @@ def test_a_result_that_was_cut_short_afterwards_is_corrupt(spark, tmp_path, byte
         part.write_bytes(part.read_bytes()[:bytes_kept])
     with pytest.raises(results.CorruptResultError):
         results.read_result(spark, f"{tmp_path}/results", "wbb", "records")
+
+
+def test_every_unreadable_document_of_the_group_is_reported_however_old(spark, tmp_path):
+    deep = '{"ignored": ' + "[" * 1100 + "]" * 1100 + "}"
+    polls = [document(1, body=None), document(2, body="{" + "[" * 3000), document(3, body=deep)]
+    polls += [*(document(n, event("a")) for n in range(4, 9)), document(9, body="", group_id=11)]
+    publishing.scoreboard_refresh(spark, land(tmp_path / "in", scoreboard_docs=polls), str(tmp_path))
+    report = spark.read.parquet(f"{tmp_path}/reports/scoreboard_refresh_unreadable")
+    verdicts = [(1, "missing"), (2, "malformed"), (3, "too_deep")]
+    assert values_of(report, "snapshot_id", "verdict") == verdicts
+
+
+def test_several_tasks_share_a_large_conference_and_its_bytes_stay_the_same(spark, tmp_path):
+    rows = [game(n, n * 1000, (n % 97) * 1000, home_won=n % 3 > 0) for n in range(1500)]
+    records = standings.team_records(frame(spark, "schedules", rows))
+    ordered = standings.sort_standings(records).select(*RECORD_FIELDS).collect()
+    elements = [json.dumps(row.asDict(), separators=(",", ":")) for row in ordered]
+    named, order = records.withColumn("file_name", F.lit("wbb_records.json")), standings.table_order()
+    small_tasks = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+        "spark.sql.files.maxPartitionBytes": 100_000,
+    }
+    with unless_set(spark, small_tasks):
+        tasks = element_lines(named, RECORD_FIELDS, order).groupBy(F.spark_partition_id()).count()
+        assert max(task["count"] for task in tasks.collect()) < len(ordered) / 3
+        write_json_arrays(named, named, str(tmp_path), RECORD_FIELDS, order)
+        read_back = results.read_published(spark, str(tmp_path), "wbb", "records")
+    assert (tmp_path / "wbb_records.json").read_text() == "[" + "\n,".join(elements) + "\n]\n"
+    assert values_of(read_back, "row_pos", "team_id") == list(enumerate(r.team_id for r in ordered))
+    assert max(values_of(standings.payload_chunks(records), "team_count")) <= (17,)
+    payloads = standings.conference_payloads(records)
+    assert values_of(payloads, "payload") == [(f"[{','.join(elements)}]",)]
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_reformatted_file_is_still_readable(spark, tmp_path, indent):
+    games = [dict.fromkeys(GAME_FIELDS) | {"game_id": game_id} for game_id in "ba"]
+    (tmp_path / "wbb_scoreboard.json").write_text(json.dumps(games, indent=indent))
+    read_back = results.read_published(spark, str(tmp_path), "wbb", "scoreboard")
+    assert values_of(read_back, "row_pos", "game_id") == [(0, "b"), (1, "a")]
+
+
+def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path), "numbers", ["odd"]), spark.range(4)
+    rows = rows.withColumn("odd", F.col("id") % 2)
+    table.replace(rows)
+    with pytest.raises(Exception, match="lost"):
+        table.replace(rows.withColumn("id", F.expr("if(id = 3, raise_error('lost'), 9L)")))
+    assert values_of(table.read(rows.schema), "id") == [(0,), (1,), (2,), (3,)]
+    assert values_of(table.replace(rows.where("id = 1")), "id") == [(1,)]
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
