@@ -16,11 +16,13 @@ from courtside.refresh import ConfigError, RefreshConfig, RefreshError, run_refr
 from courtside.session import build_session
 from courtside.sinks.tables import Table
 from courtside.sources import results
-from courtside.sources.landing import SchemaError
+from courtside.sources.declared import SchemaError
+from courtside.streaming.job import CheckpointError
 from courtside.workspace import scratch_space
 
 _OPTION_PARSERS = {int: int, datetime: datetime.fromisoformat}
 _EXPECTED_ERRORS = (
+    CheckpointError,
     ConfigError,
     FileNotFoundError,
     RefreshError,

@@ -3,20 +3,28 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from courtside.filesystem import FileSystem
 from courtside.session import unless_set
 from courtside.sinks.keyed_table import KeyedTable
+from courtside.sources.declared import SchemaError
 from courtside.workspace import scratch_space
 
 
+class CheckpointError(RuntimeError):
+    """A job's stored tables were written under a checkpoint other than the one that is there now."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each micro-batch, and how to read what has been stored so far.
 
     Offsets and state live in ``<folder>/checkpoint``. After a stop Spark replays the unfinished
-    batch under the same id, so ``store`` has to be idempotent for each id.
+    batch under the same id, so ``store`` has to be idempotent for each id. A new checkpoint
+    would use the same ids again, so the folder remembers which one its tables belong to.
     """
 
     stream: DataFrame
@@ -30,10 +38,26 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed since the last run, stop, and return the result."""
-        self._start(availableNow=True).awaitTermination()
+        try:
+            self._start(availableNow=True).awaitTermination()
+        except StreamingQueryException as error:
+            if unfit_file := SchemaError.behind(error):
+                raise unfit_file from error
+            raise
         return self.result()
 
+    def _query_ids(self) -> tuple[str | None, str | None]:
+        """The query that the checkpoint belongs to, and the one that wrote the tables."""
+        system = FileSystem(self.stream.sparkSession)
+        checkpointed = system.read_text(f"{self.folder}/checkpoint/metadata")
+        return checkpointed, system.read_text(f"{self.folder}/written_by.json")
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
+        checkpointed, writer = self._query_ids()
+        if writer and writer != checkpointed:
+            raise CheckpointError(
+                f"The checkpoint of {self.folder} is gone. Restore it, or rebuild in a new folder."
+            )
         spark = self.stream.sparkSession
         context = spark.sparkContext
         # Each shuffle partition gets a state store, and on one machine 200 of them only cost time.
@@ -47,6 +71,9 @@ class StreamJob:
             )
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        checkpointed, writer = self._query_ids()
+        if not writer:
+            FileSystem(batch.sparkSession).write_text(f"{self.folder}/written_by.json", checkpointed)
         with scratch_space(batch.sparkSession):
             self.store(batch, batch_id)
 

@@ -1,7 +1,7 @@
 """The polling itself, watched over time: activity in sliding windows, and sessions of coverage.
 
 Documents can land days late and still have to count, so neither job uses a watermark. A batch
-recomputes only the span of time, or the feeds, that it touches.
+recomputes only the windows, or the feeds, that it touches.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtside.functions import documents, text
 from courtside.functions.times import MINUTE, micros_between, time_slot
 from courtside.keys import FEED
-from courtside.operators.relational import changes_between, sums
+from courtside.operators.relational import changes_between, join_null_safe, sums
 from courtside.operators.scoreboards import parse_documents
 from courtside.sinks.keyed_table import KeyedTable
 from courtside.streaming.job import StreamJob, batch_label
@@ -59,8 +59,8 @@ def _window_counts(windowed: DataFrame) -> DataFrame:
 def feed_activity_job(docs: DataFrame, folder: str) -> StreamJob:
     """Keep polls, failures and distinct games in play per sliding hour in ``<folder>/windows``.
 
-    A streaming aggregate cannot count distinct values exactly. It therefore tracks which games
-    were in play in which quarter hour, and the windows are counted from that table.
+    A streaming aggregate cannot count distinct values exactly. Which games were in play in which
+    quarter hour is therefore kept in a table, the only state, and windows are counted from that.
     """
     spark = docs.sparkSession
     members = _slot_members(docs)
@@ -69,14 +69,19 @@ def feed_activity_job(docs: DataFrame, folder: str) -> StreamJob:
     windows = KeyedTable(spark, f"{folder}/windows", schema, _WINDOW)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        updates, touched = materialize_measured(batch, first=F.min("slot"), last=F.max("slot"))
-        slots.upsert(batch_label(batch_id), updates)
-        first, last = F.lit(touched["first"]) - _OVERLAP, F.lit(touched["last"])
-        nearby = slots.read().where(F.col("slot").between(first, last + _OVERLAP))
-        affected = _in_each_window(nearby).where(F.col("first_slot").between(first, last))
+        arrived, span = materialize_measured(
+            _slot_members(batch), first=F.min("slot") - _OVERLAP, last=F.max("slot") + _OVERLAP
+        )
+        is_near = F.col("slot").between(F.lit(span["first"]), F.lit(span["last"]))
+        known = join_null_safe(slots.read().where(is_near), arrived, _SLOT_MEMBER, "left_semi")
+        merged = known.unionByName(arrived).groupBy(*_SLOT_MEMBER)
+        slots.upsert(batch_label(batch_id), merged.agg(*sums("documents", "unreadable")))
+        touched = materialize(_in_each_window(arrived).select(*_WINDOW).distinct())
+        nearby = _in_each_window(slots.read().where(is_near))
+        affected = nearby.join(touched, list(_WINDOW), "left_semi")
         windows.upsert(batch_label(batch_id), _window_counts(affected))
 
-    return StreamJob(members, folder, store, windows.read)
+    return StreamJob(docs.select("sport", "fetched_at", "body"), folder, store, windows.read)
 
 
 def _polling_spans(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Current scoreboards and a flat archive of game rows, kept up as documents land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.times import utc_date
@@ -13,11 +13,11 @@ from courtside.streaming.job import StreamJob, batch_label
 from courtside.workspace import cached
 
 
-def _parsed(docs: DataFrame) -> DataFrame:
+def _parsed(docs: DataFrame, *more: Column) -> DataFrame:
     """Decoded documents. Only those that have to be quarantined keep their body."""
     return scoreboards.parse_documents(docs).select(
         *DOCUMENT,
-        utc_date("fetched_at").alias("fetch_date"),
+        *more,
         "readable",
         "events",
         feeds.unreadable_verdict().alias("verdict"),
@@ -58,7 +58,7 @@ def archive_job(docs: DataFrame, folder: str) -> StreamJob:
     Each batch has its own innermost partition, which a replay replaces instead of adding to it.
     Unreadable documents go to ``<folder>/quarantine``.
     """
-    parsed = _parsed(docs)
+    parsed = _parsed(docs, utc_date("fetched_at").alias("fetch_date"))
     table = Table(docs.sparkSession, folder, "games", ["sport", "fetch_date", "batch"])
 
     def archive_rows(batch: DataFrame, batch_id: int) -> DataFrame:

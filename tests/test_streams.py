@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 from courtside.filesystem import FileSystem
 from courtside.plans import sql, streams
 from courtside.plans.catalog import JOBS
-from courtside.sources.landing import Landing
+from courtside.session import unless_set
+from courtside.sources.landing import BATCH_BYTES_SETTING, Landing
 from courtside.streaming import standings
+from courtside.streaming.job import CheckpointError
 from tests import odd_data
 from tests.building import document, event, game, land, release
 from tests.comparing import assert_same_rows, rows_of, sql_rows, values_of
@@ -120,3 +122,33 @@ def test_a_job_can_keep_running(spark, tmp_path):
     finally:
         query.stop()
     assert values_of(job.result(), "team_id", "overall_display") == [(1, "2-0"), (2, "0-2")]
+
+
+def test_a_fresh_checkpoint_is_refused_instead_of_dropping_batches(spark, tmp_path):
+    source, folder = land(tmp_path / "in", schedules=[game(1, 1, 2)]), tmp_path / "running_standings"
+    streams.standings_stream(spark, source, str(tmp_path))
+    land(tmp_path / "in", schedules=[game(2, 1, 2)])
+    (folder / "checkpoint").rename(tmp_path / "backup")
+    with pytest.raises(CheckpointError):
+        streams.standings_stream(spark, source, str(tmp_path))
+    (tmp_path / "backup").rename(folder / "checkpoint")
+    assert values_of(streams.standings_stream(spark, source, str(tmp_path)), "wins") == [(0,), (2,)]
+
+
+@pytest.mark.parametrize("name", ["scoreboard_refresh_stream", "scoreboard_archive_stream"])
+def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path, name):
+    polls = odd_data.tables(seed=2)["scoreboard_docs"]
+    for piece in range(3):
+        source = land(tmp_path / "in", scoreboard_docs=polls[piece::3])
+    with unless_set(spark, {BATCH_BYTES_SETTING: 1000}):
+        result = JOBS[name](spark, source, str(tmp_path))
+    assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) == 3
+    assert_same_rows(rows_of(result), sql_rows(source, sql.statement(name)))
+
+
+def test_a_late_poll_rewrites_only_its_four_windows(spark, tmp_path):
+    for minutes in (range(0, 600, 20), [1, 599]):
+        source = land(tmp_path / "in", scoreboard_docs=[document(minute) for minute in minutes])
+        streams.feed_activity_stream(spark, source, str(tmp_path))
+    rewritten = spark.read.parquet(str(max(tmp_path.glob("feed_activity/windows/0*")) / "rows"))
+    assert rewritten.count() == 2 * 4
