@@ -62,8 +62,9 @@ def cleaned_records(schedules: DataFrame) -> DataFrame:
         games.result_sides(results)
         .groupBy(*TEAM, "opponent_id")
         .agg(*games.win_loss_counts())
-        .join(opponents, fine_first(*SEASON, "opponent_id"), "left")
+        # Spark splits a hot join key only if the next step does not reuse its partitioning.
         .join(member_of, fine_first(*TEAM), "left")
+        .join(opponents, fine_first(*SEASON, "opponent_id"), "left")
         .groupBy(*RECORD)
         .agg(*sums("wins", "losses"), *conference_counts)
     )

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.records import is_true
-from courtside.functions.times import HOUR, MINUTE, micros_between, whole_units
+from courtside.functions.times import HOUR, MINUTE, micros_between, time_slot, whole_units
 from courtside.keys import GAME, TEAM
 from courtside.operators import games
 from courtside.operators.relational import all_present, differ, fine_first, greatest_per_key
-from courtside.workspace import materialize
+from courtside.operators.skew import share_count
+from courtside.workspace import materialize, materialize_counted
 
 # Of several reports of one game the greatest in this order is trusted: completed, then latest.
 REPORT_ORDER = (
@@ -70,23 +71,28 @@ def deduplicate(schedules: DataFrame) -> DataFrame:
     )
 
 
-def postponements(schedules: DataFrame) -> DataFrame:
-    """For each game that was ever listed as postponed, what became of it and how much later."""
-    status = F.lower(F.trim("status_type_name"))
-    postponed, played, planned = status == "postponed", games.is_completed(), status == "scheduled"
+def postponements(reports: DataFrame) -> DataFrame:
+    """For each game that was ever listed as postponed, what became of it and how much later.
+
+    Only the ``reports`` with ``is_current`` set decide the outcome; see ``releases.all_reports``.
+    """
+    status, current = F.lower(F.trim("status_type_name")), F.col("is_current")
+    postponed = status == "postponed"
+    played, planned = current & games.is_completed(), current & (status == "scheduled")
     outcome = (
         F.when(F.bool_or(played), "played")
-        .when(F.bool_or(status == "canceled"), "canceled")
+        .when(F.bool_or(current & (status == "canceled")), "canceled")
         .when(F.bool_or(planned), "rescheduled")
-        .otherwise("pending")
+        .when(F.bool_or(current), "pending")
+        .otherwise("withdrawn")
     )
 
-    def dates(reports: Column) -> Column:
-        return F.when(reports, F.col("game_date"))
+    def dates(chosen: Column) -> Column:
+        return F.when(chosen, F.col("game_date"))
 
     new_date = F.when(outcome == "rescheduled", F.max(dates(planned)))
     return (
-        schedules.where(F.col("game_id").isNotNull())
+        reports.where(F.col("game_id").isNotNull())
         .groupBy(*GAME)
         .agg(
             F.bool_or(postponed).alias("was_postponed"),
@@ -100,30 +106,42 @@ def postponements(schedules: DataFrame) -> DataFrame:
     )
 
 
-def booking_conflicts(schedules: DataFrame, hours: int = MIN_HOURS_BETWEEN_GAMES) -> DataFrame:
+def booking_conflicts(
+    schedules: DataFrame, hours: int = MIN_HOURS_BETWEEN_GAMES, bookings_per_share: int = 200
+) -> DataFrame:
     """Pairs of different games for which one team is listed less than ``hours`` apart.
 
-    Time is cut into slots a few times that long, and a booking meets only those in the slots that
-    it can reach, so the work follows the number of conflicts and not the length of a season.
+    Time is cut into slots of that length, and a booking meets only those of its own slot and the
+    two beside it, so the work follows the number of conflicts and not the length of a season. A
+    crowded slot is dealt into shares of about ``bookings_per_share``, which different tasks pair.
     """
-    reach = hours * HOUR
-    bookings = (
+    reach, team_slot = hours * HOUR, fine_first(*TEAM, "slot")
+    bookings = materialize(
         games.known_team_games(schedules.where(all_present("game_id", "game_time")))
         .select(*TEAM, "game_id", "game_time")
         .distinct()
+        .withColumn("slot", time_slot("game_time", reach))
     )
-
-    def slot(offset: int) -> Column:
-        return whole_units(F.unix_micros("game_time") + offset, 4 * reach)
-
-    others = bookings.withColumn("slot", slot(0)).withColumnsRenamed(
+    sizes = bookings.groupBy(team_slot).agg(F.ceil(F.count("*") / bookings_per_share).alias("shares"))
+    crowded, crowded_count = materialize_counted(sizes.where(F.col("shares") > 1))
+
+    def dealt(rows: DataFrame, share: str) -> DataFrame:
+        sized = rows.join(crowded, team_slot, "left").fillna(1, "shares")
+        rows = sized.withColumn("share", F.expr(share)).drop("shares")
+        if not crowded_count:
+            return rows
+        # A crowded slot's input is small beside its pairs, so its tasks must not be merged by size.
+        return rows.repartition(share_count(rows.sparkSession), *team_slot, "share")
+
+    around = bookings.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
+    others = dealt(bookings, "pmod(xxhash64(game_id, game_time), shares)").withColumnsRenamed(
         {"game_id": "other_game_id", "game_time": "other_game_time"}
     )
     gap = F.abs(micros_between("game_time", "other_game_time"))
     return (
-        bookings.withColumn("slot", F.explode(F.sequence(slot(-reach), slot(reach))))
-        .join(others, fine_first(*TEAM, "slot"))
+        dealt(around, "explode(sequence(0, shares - 1))")
+        .join(others, [*team_slot, "share"])
         .where((F.col("game_id") < F.col("other_game_id")) & (gap < reach))
-        .select(*bookings.columns, "other_game_id", "other_game_time")
+        .select(*TEAM, "game_id", "game_time", "other_game_id", "other_game_time")
         .withColumn("gap_minutes", whole_units(gap, MINUTE))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import live, schedule_quality
+from courtside.operators import live, releases, schedule_quality
 from courtside.sinks.tables import Table
 from courtside.sources.landing import Landing
 from courtside.workspace import output_folder
@@ -45,9 +45,12 @@ def schedule_conflicts(spark: SparkSession, source: str) -> DataFrame:
 def postponement_tracker(spark: SparkSession, source: str) -> DataFrame:
     """Follow up postponed games, since one that is never made up leaves a table uneven.
 
-    ``outcome`` is ``played``, ``canceled``, ``rescheduled`` or ``pending``, the first that applies.
+    ``outcome`` is the first of ``played``, ``canceled``, ``rescheduled`` and ``pending`` that the
+    season's newest release supports, or ``withdrawn`` if that no longer lists the game.
     """
-    return schedule_quality.postponements(Landing(spark, source).schedules())
+    landing = Landing(spark, source)
+    reports = releases.all_reports(landing.schedules(), landing.releases())
+    return schedule_quality.postponements(reports)
 
 
 def schedule_scoreboard_reconciliation(spark: SparkSession, source: str) -> DataFrame:

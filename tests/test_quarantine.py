@@ -1,14 +1,15 @@
 """What the checking jobs store. The broken bodies are made up for the tests."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.operators import coverage, schedule_quality
 from courtside.plans import feeds, quality, scoreboards, sql
 from courtside.sources.landing import Landing
-from tests.building import document, event, land
+from tests.building import NOON, document, event, frame, game, land
 from tests.comparing import assert_same_rows, rows_of, sql_rows, values_of
 
 
@@ -41,9 +42,10 @@ def test_unreadable_documents_are_quarantined_unchanged_and_reported(spark, tmp_
     counts = json.loads((tmp_path / "reports" / "verdict_counts.json").read_text())
     assert counts == {"ok": 1, "malformed": 1, "missing": 1}
 
-    scoreboards.scoreboard_flatten(spark, source, str(tmp_path))
-    report = spark.read.parquet(f"{tmp_path}/reports/unreadable_documents")
+    games = scoreboards.scoreboard_flatten(spark, source, str(tmp_path))
+    report = spark.read.parquet(f"{tmp_path}/reports/scoreboard_flatten_unreadable")
     assert values_of(report, "snapshot_id") == [(2,), (3,)]
+    assert all(f"{tmp_path}/game_rows/" in path for path in games.inputFiles())
 
 
 def test_the_compacted_archive_gives_back_every_body(spark, odd_tables, tmp_path):
@@ -101,3 +103,23 @@ def test_coverage_estimates_are_close_for_any_range_of_days(spark, tmp_path, req
     summaries = spark.read.parquet(f"{tmp_path}/daily_coverage")
     for row in coverage.coverage_between(summaries, *span).collect():
         check(row, *span)
+
+
+def test_the_pairs_of_a_crowded_team_come_from_several_tasks(spark):
+    rows = [game(n, 1, None, game_time=NOON + timedelta(minutes=n)) for n in range(200)]
+    conflicts = schedule_quality.booking_conflicts(frame(spark, "schedules", rows), bookings_per_share=5)
+    pairs = values_of(conflicts.withColumn("task", F.spark_partition_id()), "game_id", "other_game_id", "task")
+    assert [pair[:2] for pair in pairs] == [(a, b) for a in range(200) for b in range(a + 1, 200)]
+    assert len({task for *_, task in pairs}) >= 4
+
+
+def test_a_deep_body_is_profiled_or_named_but_never_dropped(spark, tmp_path):
+    def nested(snapshot_id: int, depth: int) -> dict:
+        return document(snapshot_id, body='{"a": ' + "[" * depth + "]" * depth + "}")
+
+    source = land(tmp_path, scoreboard_docs=[nested(1, 1100), nested(2, 1100)])
+    profile = feeds.scoreboard_field_profile(spark, source)
+    assert values_of(profile, "occurrences", "documents") == [(2, 2)] * 1100
+    land(tmp_path, scoreboard_docs=[nested(77, 200_000)])
+    with pytest.raises(Exception, match="Snapshot 77 nests too deeply"):
+        feeds.scoreboard_field_profile(spark, source).collect()
