@@ -12,9 +12,8 @@ from courtside.operators.scoreboards import scored_sightings
 from courtside.workspace import materialize
 
 TRAIN_UNTIL = datetime(2026, 2, 16, tzinfo=UTC)
+DECISIVE_LEAD = 40
 
-# No lead is safer than this one, and a wrong score must not steer the fit.
-_DECISIVE_LEAD = 40
 # About one possession, as a share of the game. A lead is never certain while the game is on.
 _LAST_POSSESSION = 0.01
 
@@ -26,9 +25,9 @@ def _share_left() -> Column:
     return F.least(later_periods + F.zeroifnull(text.clock_seconds()) / (40 * 60), F.lit(1.0))
 
 
-def _inputs() -> list[Column]:
+def _inputs(decisive_lead: int) -> list[Column]:
     """The margin drifts like a random walk (Stern, 1994), so time enters by its square root."""
-    lead = F.least(F.greatest("margin", F.lit(-_DECISIVE_LEAD)), F.lit(_DECISIVE_LEAD))
+    lead = F.least(F.greatest("margin", F.lit(-decisive_lead)), F.lit(decisive_lead))
     spread = F.sqrt(F.col("share_left") + _LAST_POSSESSION)
     return [lead / spread, lead, spread]
 
@@ -41,11 +40,15 @@ def _with_outcome(in_play: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def predict_in_game(
-    docs: DataFrame, model_path: str, train_until: datetime = TRAIN_UNTIL
+    docs: DataFrame,
+    model_path: str,
+    train_until: datetime = TRAIN_UNTIL,
+    decisive_lead: int = DECISIVE_LEAD,
 ) -> tuple[DataFrame, Evaluation]:
     """Learn from the polls before ``train_until`` and score each later poll of a game in play.
 
-    The baseline is the best constant for those later polls.
+    A lead beyond ``decisive_lead`` counts as no safer than that, so that a wrong score cannot steer
+    the fit. The baseline is the best constant for the later polls.
     """
     polls = materialize(
         scored_sightings(docs)
@@ -59,11 +62,12 @@ def predict_in_game(
             (F.col("fetched_at") < train_until).alias("is_past"),
         )
     )
-    in_play = polls.where(~F.col("is_final")).withColumn("inputs", F.array(*_inputs()))
+    inputs = _inputs(decisive_lead)
+    in_play = polls.where(~F.col("is_final")).withColumn("inputs", F.array(*inputs))
     situations = _with_outcome(in_play.where("is_past"), polls.where("is_past"))
     # Leads and clock readings take a bounded number of values, so the examples stay few.
     examples = situations.groupBy("inputs", "label").agg(F.count("*").alias("weight"))
-    model = fit_and_reload(logistic_regression(), materialize(examples), len(_inputs()), model_path)
+    model = fit_and_reload(logistic_regression(), materialize(examples), len(inputs), model_path)
 
     predictions = model.transform(features(in_play.where(~F.col("is_past")))).select(
         *POLL_ORDER, *POLLED_GAME, F.col("prediction").alias("home_win_probability")

@@ -77,26 +77,28 @@ def _traits_by_day(schedules: DataFrame) -> DataFrame:
 def fixture_features(schedules: DataFrame, season: int = CURRENT_SEASON) -> DataFrame:
     """One row per distinct game up to ``season``, with both teams' traits and what happened.
 
-    Repeated reports of a game are summed into its outcome columns. The errors count each report,
-    but a fit counts each game once, since a copy is no new evidence.
+    Repeated reports of a game are summed into its outcome columns, and weigh in the fits and the
+    errors by their number. A game without a date, or a side without an id, has average traits.
     """
     schedules = _with_par(schedules, season)
     home_won = F.when(games.is_decided(), F.col("home_winner").eqNullSafe(True))
     home, away = (F.when(_is_scored(), F.col(f"{side}_score")) for side in SIDES)
-    fixtures = (
-        schedules.where(all_present(*FIXTURE))
-        .groupBy(*FIXTURE, "par")
-        .agg(
-            F.min(F.when(F.col("neutral_site"), 0).otherwise(1)).alias("home_court"),
-            F.count(home_won).alias("decided_games"),
-            F.count_if(home_won).alias("home_wins"),
-            F.count(home).alias("scored_games"),
-            F.avg(home).alias("home_score"),
-            F.avg(away).alias("away_score"),
-            (F.var_pop(home) + F.var_pop(away)).alias("disagreement"),
-        )
+    fixtures = schedules.groupBy(*FIXTURE, "par").agg(
+        F.min(F.when(F.col("neutral_site"), 0).otherwise(1)).alias("home_court"),
+        F.count(home_won).alias("decided_games"),
+        F.count_if(home_won).alias("home_wins"),
+        F.count(home).alias("scored_games"),
+        F.avg(home).alias("home_score"),
+        F.avg(away).alias("away_score"),
+        (F.var_pop(home) + F.var_pop(away)).alias("disagreement"),
     )
-    return materialize(join_both_teams(fixtures, _traits_by_day(schedules)))
+    traits = [f"{side}_team_{name}" for side in SIDES for name in _TRAIT_COLUMNS]
+    described = join_both_teams(fixtures, _traits_by_day(schedules), "left")
+    return materialize(described.fillna(0.0, traits))
+
+
+def _to_predict(fixtures: DataFrame, season: int) -> DataFrame:
+    return fixtures.where((F.col("season") == season) & all_present(*FIXTURE))
 
 
 def _log_loss(probability: Column) -> Column:
@@ -122,13 +124,13 @@ def predict_winners(
     fixtures = fixture_features(schedules, season).withColumn("inputs", inputs)
     past = fixtures.where(F.col("season") < season)
     examples = past.where(F.col("decided_games") > 0).selectExpr(
-        "inputs", "home_wins / decided_games AS label", "1 AS weight"
+        "inputs", "home_wins / decided_games AS label", "decided_games AS weight"
     )
     model = fit_and_reload(logistic_regression(), examples, 1 + len(_TRAIT_COLUMNS), model_path)
 
     (home_share,) = past.agg(F.try_divide(F.sum("home_wins"), F.sum("decided_games"))).first()
     predictions, errors = materialize_measured(
-        model.transform(features(fixtures.where(F.col("season") == season))).select(
+        model.transform(features(_to_predict(fixtures, season))).select(
             *_PREDICTED_GAME,
             _clipped(F.col("prediction")).alias("home_win_probability"),
             "decided_games",
@@ -171,12 +173,12 @@ def predict_scores(
         F.struct(_score_inputs(side).alias("inputs"), F.expr(f"{side}_score - par AS label"))
         for side in SIDES
     )
-    examples = past.select(F.inline(F.array(*per_side)), F.lit(1).alias("weight"))
+    examples = past.select(F.inline(F.array(*per_side)), F.col("scored_games").alias("weight"))
     learner = LinearRegression(regParam=1e-3, solver="normal")
     model = fit_and_reload(learner, examples, 1 + 2 * len(_TRAIT_COLUMNS), model_path)
 
     usual = past.groupBy("sport").agg(*map(_usual_score, SIDES))
-    upcoming = fixtures.where(F.col("season") == season).join(usual, "sport", "left")
+    upcoming = _to_predict(fixtures, season).join(usual, "sport", "left")
     for side in SIDES:
         scored = model.transform(features(upcoming.withColumn("inputs", _score_inputs(side))))
         score = F.greatest(F.col("par") + F.col("prediction"), F.lit(1.0))

@@ -13,6 +13,9 @@ from courtside.workspace import materialize_measured
 
 STYLES = 6
 
+# The fit has converged when no center moves by this many points.
+_SETTLED_POINTS = 1e-4
+
 Center = Sequence[float]
 
 
@@ -30,7 +33,8 @@ def _k_means(profiles: DataFrame, styles: int) -> list[Center]:
     few = profiles.select(*PROFILE).distinct().take(styles + 1)
     if len(few) <= styles:
         return [tuple(profile) for profile in few]
-    learner = KMeans(k=styles, seed=1, maxIter=15, tol=0.05)
+    # Lloyd's steps always come to rest, so only the tolerance ends the fit.
+    learner = KMeans(k=styles, seed=1, maxIter=2**31 - 1, tol=_SETTLED_POINTS)
     model = learner.fit(features(profiles.withColumn("inputs", F.array(*PROFILE))))
     return [tuple(map(float, center)) for center in model.clusterCenters()]
 

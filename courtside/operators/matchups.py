@@ -115,14 +115,14 @@ def totals_before_each_day(sides: DataFrame, amounts: Mapping[str, Column]) -> D
     )
 
 
-def join_both_teams(fixtures: DataFrame, per_team_day: DataFrame) -> DataFrame:
+def join_both_teams(fixtures: DataFrame, per_team_day: DataFrame, how: str = "inner") -> DataFrame:
     """Attach a table keyed by team and day twice, as ``home_team_*`` and ``away_team_*``."""
     values = [name for name in per_team_day.columns if name not in (*TEAM, "game_date")]
     per_team_day = materialize(per_team_day)
     for side in SIDES:
         names = {"team_id": f"{side}_id", **{name: f"{side}_team_{name}" for name in values}}
         keys = fine_first(*SEASON, f"{side}_id", "game_date")
-        fixtures = fixtures.join(per_team_day.withColumnsRenamed(names), keys)
+        fixtures = fixtures.join(per_team_day.withColumnsRenamed(names), keys, how)
     return fixtures
 
 

@@ -56,13 +56,14 @@ def live_win_probability(
     source: str,
     output: str | None = None,
     train_until: datetime = in_game.TRAIN_UNTIL,
+    decisive_lead: int = in_game.DECISIVE_LEAD,
 ) -> DataFrame:
     """Put a home win probability beside each live score.
 
     Fits ``in_game_model`` to the polls before ``train_until``, scores all later ones with the
-    stored copy, and reports its error.
+    stored copy, and reports its error. No lead counts as safer than ``decisive_lead``.
     """
-    predict = partial(in_game.predict_in_game, train_until=train_until)
+    predict = partial(in_game.predict_in_game, train_until=train_until, decisive_lead=decisive_lead)
     docs = Landing(spark, source).documents_to_parse()
     return _fit_and_predict(predict, docs, output, "in_game_model")
 

@@ -15,6 +15,7 @@ from courtside.operators import games
 from courtside.operators.scoring import PROFILE, scoring_profiles
 from courtside.plans import predictions, sql
 from courtside.sources.landing import Landing
+from tests import odd_data
 from tests.building import frame, game
 from tests.comparing import assert_same_rows, rows_of, sql_rows, values_of
 
@@ -155,3 +156,28 @@ def test_few_distinct_profiles_give_one_style_each(spark):
     assert values_of(clusters, "sport", "cluster_id") == [
         (sport, n) for sport, count in (("mbb", 3), ("solo", 1), ("wbb", 6)) for n in range(count)
     ]
+
+
+def test_the_baselines_come_from_all_earlier_games_dated_or_not(spark, tmp_path):
+    rows = odd_data.tables(seed=1)["schedules"]
+    schedules = frame(spark, "schedules", rows)
+
+    def split(played: list[dict]) -> tuple[list[dict], list[dict]]:
+        listed = [r for r in played if r["season"] == 2026 and None not in map(r.get, GAME)]
+        return [row for row in played if row["season"] < 2026], listed
+
+    past, judged = split(odd_data.decided(rows))
+    share = np.mean([bool(row["home_winner"]) for row in past])
+    loss = np.mean([-np.log(share if row["home_winner"] else 1 - share) for row in judged])
+    assert pregame.predict_winners(schedules, f"{tmp_path}/a")[1].baseline_error == pytest.approx(loss)
+
+    scores = [f"{side}_score" for side in SIDES]
+    completed = [row for row in rows if row["status_type_completed"]]
+    past, judged = split([row for row in completed if all((row[s] or 0) > 0 for s in scores)])
+    misses = [
+        row[score] - np.mean([old[score] for old in past if old["sport"] == row["sport"]])
+        for row in judged
+        for score in scores
+    ]
+    error = np.sqrt(np.mean(np.square(misses)))
+    assert pregame.predict_scores(schedules, f"{tmp_path}/b")[1].baseline_error == pytest.approx(error)
