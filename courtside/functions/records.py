@@ -33,3 +33,8 @@ def record_display(wins: Column | str, losses: Column | str) -> Column:
     """A record as text, such as ``12-4``. Null if either count is."""
     wins, losses = (F.col(count) if isinstance(count, str) else count for count in (wins, losses))
     return F.concat(wins.cast("string"), F.lit("-"), losses.cast("string"))
+
+
+def win_odds(wins: str = "wins", losses: str = "losses") -> Column:
+    """A team's strength, which is 1 before its first game."""
+    return (F.col(wins) + 1) / (F.col(losses) + 1)

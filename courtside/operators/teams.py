@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.records import is_true, record_display, win_pct
+from courtside.functions.records import is_true, record_display, win_odds, win_pct
 from courtside.functions.text import regulation_periods
 from courtside.keys import SEASON, TEAM
 from courtside.operators import games
@@ -106,14 +106,15 @@ def projected_records(schedules: DataFrame) -> DataFrame:
     A team's odds are (wins + 1) / (losses + 1), and its chance is its share of both teams' odds.
     """
     records = materialize(games.season_records(schedules))
-    odds = records.select(*TEAM, ((F.col("wins") + 1) / (F.col("losses") + 1)).alias("odds"))
+    odds = records.select(*TEAM, win_odds().alias("odds"))
     own, other = (F.coalesce(name, F.lit(1.0)) for name in ("odds", "opponent_odds"))
     remaining = (
         games.team_games(schedules.where(games.is_upcoming() & games.has_two_teams()))
         .groupBy(*TEAM, "opponent_id")
         .count()
-        .join(odds.toDF(*SEASON, "opponent_id", "opponent_odds"), [*SEASON, "opponent_id"], "left")
+        # Spark splits a hot join key only if the next step does not reuse its partitioning.
         .join(odds, list(TEAM), "left")
+        .join(odds.toDF(*SEASON, "opponent_id", "opponent_odds"), [*SEASON, "opponent_id"], "left")
         .groupBy(*TEAM)
         .agg(
             F.sum("count").alias("games_left"),

@@ -130,6 +130,8 @@ def tournament_brackets(schedules: DataFrame, conferences: DataFrame) -> DataFra
             "conference_name",
             "seed",
             "team_id",
+            "wins",
+            "losses",
             record_display("conf_wins", "conf_losses").alias("conf_display"),
             "field_size",
             "bracket_size",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.keys import CURRENT_SEASON, SEASON
-from courtside.operators import conferences, live, standings, teams, tiebreaks
+from courtside.operators import conferences, live, odds, standings, teams, tiebreaks
 from courtside.sinks.tables import Table
 from courtside.sources.landing import Landing
 from courtside.workspace import output_folder
@@ -81,12 +81,29 @@ def standings_head_to_head_tiebreak(spark: SparkSession, source: str) -> DataFra
 def conference_tournament_seeding(spark: SparkSession, source: str) -> DataFrame:
     """Draw up each conference's tournament bracket from its regular season.
 
-    Returns one row per entrant with its seed and either a bye or its opening opponent.
+    Returns one row per entrant with its seed, its regular-season record, and either a bye or its
+    opening opponent.
     """
     landing = Landing(spark, source)
     return tiebreaks.tournament_brackets(landing.schedules(), landing.conferences())
 
 
+def bracket_advancement_odds(spark: SparkSession, source: str) -> DataFrame:
+    """Give every seeded team its chance of surviving each round of its conference tournament.
+
+    The chances follow exactly from the regular-season records. The last round's is that of the title.
+    """
+    return odds.advancement_odds(conference_tournament_seeding(spark, source))
+
+
+def season_simulation(spark: SparkSession, source: str, trials: int = odds.TRIALS) -> DataFrame:
+    """Play out the games that are left, many times, to see who may still win each conference.
+
+    Returns each team's chances of finishing first and in the top three, and its mean standing.
+    """
+    return odds.simulate_seasons(Landing(spark, source).schedules(), trials)
+
+
 def title_race(spark: SparkSession, source: str) -> DataFrame:
     """Tell which teams can still finish with the most conference wins.
 

@@ -16,7 +16,7 @@ TABLES = {
     "schedules": schemas.SCHEDULES,
     "schedule_releases": schemas.RELEASES,
     "scoreboard_docs": schemas.DOCUMENTS,
-    "teams": schemas.TEAMS,
+    "teams": schemas.TEAM_DIRECTORY,
     "conferences": schemas.CONFERENCES,
 }
 _ARROW_TYPES = {
