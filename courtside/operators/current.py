@@ -32,7 +32,9 @@ def newest_readable(parsed: DataFrame, keys: Sequence[str] = FEED) -> DataFrame:
 
 def boards_and_failures(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every feed's board, and every unreadable document with its ``verdict``, from one parse."""
-    failure = F.when(~F.col("readable"), F.struct("snapshot_id", unreadable_verdict().alias("verdict")))
+    failure = F.when(
+        ~F.col("readable"), F.struct("snapshot_id", unreadable_verdict().alias("verdict"))
+    )
     parsed = scoreboards.parse_documents(docs).withColumn("failure", failure)
     found = materialize(newest_readable(parsed, [*FEED, "failure"]))
     boards = newest_readable(found.withColumn("readable", F.isnull("failure"))).drop("oldest_seen")

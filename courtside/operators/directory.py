@@ -44,7 +44,9 @@ def team_sightings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def refreshed_directory(teams: DataFrame, sightings: DataFrame) -> DataFrame:
     """Every known or sighted team with its current name, and whether that is a change."""
-    known = teams.selectExpr("team_id", "abbreviation", "team_name AS previous_name", "true AS known")
+    known = teams.selectExpr(
+        "team_id", "abbreviation", "team_name AS previous_name", "true AS known"
+    )
     name = F.coalesce("shown_name", "previous_name")
     change_type = (
         F.when(F.isnull("known"), "insert")

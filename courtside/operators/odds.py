@@ -48,7 +48,9 @@ def advancement_odds(seeds: DataFrame) -> DataFrame:
         seeds.select(*RECORD, "seed", "bracket_size", win_odds().alias("odds")),
         largest=F.max("bracket_size"),
     )
-    classes = teams.selectExpr(*CONFERENCE, "bracket_size AS slots", "seed AS slot", "odds", "1D AS holds")
+    classes = teams.selectExpr(
+        *CONFERENCE, "bracket_size AS slots", "seed AS slot", "odds", "1D AS holds"
+    )
     rounds = [_play_round(classes.limit(0))]
     for _ in range((found["largest"] or 1).bit_length() - 1):
         rounds.append(materialize(_play_round(classes.where(F.col("slots") > 1))))
@@ -109,10 +111,10 @@ def _entries(schedules: DataFrame) -> DataFrame:
 def simulate_seasons(schedules: DataFrame, trials: int = TRIALS) -> DataFrame:
     """Each record's chances of finishing first and in the top three, and its mean standing.
 
-    The open games are played out ``trials`` times, which puts a chance within ``0.5 / sqrt(trials)``
-    of the truth as one standard error. A draw is a hash of game and trial, so both sides see the
-    same winner without meeting, and reruns agree. A conference without open games needs one trial.
-    The work is dealt out by conference and block of trials, so a large conference fills many tasks.
+    The open games are played out ``trials`` times, so a chance has a standard error of at most
+    ``0.5 / sqrt(trials)``. A draw is a hash of game and trial, so both sides see the same winner
+    without meeting, and reruns agree. A conference without open games needs one trial. The work is
+    dealt out by conference and block of trials, so a large conference fills many tasks.
     """
     entries = materialize(_entries(schedules))
     needed = F.when(F.sum("games_left") > 0, trials).otherwise(1).alias("trials")
@@ -126,7 +128,9 @@ def simulate_seasons(schedules: DataFrame, trials: int = TRIALS) -> DataFrame:
     table = Window.partitionBy("trial", *block).orderBy(*(round_ratio(s).desc() for s in shares))
     return (
         entries.join(conferences, list(CONFERENCE))
-        .withColumn("first_trial", F.explode(F.sequence(F.lit(1), "trials", F.lit(_TRIALS_PER_BLOCK))))
+        .withColumn(
+            "first_trial", F.explode(F.sequence(F.lit(1), "trials", F.lit(_TRIALS_PER_BLOCK)))
+        )
         .repartition(4 * share_count(schedules.sparkSession), *block)
         .withColumn("trial", F.explode(F.sequence("first_trial", last_trial)))
         .withColumns(kept)

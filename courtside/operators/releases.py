@@ -15,7 +15,7 @@ EDITION = ("release_id", "row_count", "content_hash")
 
 
 def editions(rows: DataFrame) -> DataFrame:
-    """Each release's ``row_count``, and a ``content_hash`` that the order of its rows leaves alone."""
+    """Each release's ``row_count``, and a ``content_hash`` that ignores the order of its rows."""
     values = sorted(set(rows.columns) - set(RELEASE))
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28, 0)")

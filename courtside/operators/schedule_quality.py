@@ -122,7 +122,9 @@ def booking_conflicts(
         .distinct()
         .withColumn("slot", time_slot("game_time", reach))
     )
-    sizes = bookings.groupBy(team_slot).agg(F.ceil(F.count("*") / bookings_per_share).alias("shares"))
+    sizes = bookings.groupBy(team_slot).agg(
+        F.ceil(F.count("*") / bookings_per_share).alias("shares")
+    )
     crowded, crowded_count = materialize_counted(sizes.where(F.col("shares") > 1))
 
     def dealt(rows: DataFrame, share: str) -> DataFrame:

@@ -50,7 +50,9 @@ def standings_release_update(
     first = landing.schedules(standings.NEEDED_COLUMNS)
     schema = standings.team_records(first).schema
     table = KeyedTable(spark, f"{output_folder(spark, output)}/team_records", schema, RECORD)
-    return loads.update_records(table, first, landing.releases().select("release_id", *first.columns))
+    return loads.update_records(
+        table, first, landing.releases().select("release_id", *first.columns)
+    )
 
 
 def game_state_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -68,7 +70,7 @@ def game_state_upsert(spark: SparkSession, source: str, output: str | None = Non
 def team_directory_refresh(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Add the teams that the directory lacks, and give all the name that the scoreboards last showed.
+    """Add the teams that the directory lacks, and name all as the scoreboards last did.
 
     Replaces ``team_directory``, which has the columns of the landed ``teams``; that is left alone.
     Returns each team with its earlier name and whether it was inserted, updated or kept.

@@ -91,7 +91,7 @@ def conference_tournament_seeding(spark: SparkSession, source: str) -> DataFrame
 def bracket_advancement_odds(spark: SparkSession, source: str) -> DataFrame:
     """Give every seeded team its chance of surviving each round of its conference tournament.
 
-    The chances follow exactly from the regular-season records. The last round's is that of the title.
+    The chances follow exactly from the regular-season records. The last is that of the title.
     """
     return odds.advancement_odds(conference_tournament_seeding(spark, source))
 

@@ -27,14 +27,18 @@ def _parts_by_file(system: FileSystem, staged: str) -> dict[str, list[str]]:
     parts = {}
     for partition in system.names(staged):
         if partition.startswith("file_name="):
-            names = sorted(system.names(f"{staged}/{partition}"), key=lambda n: int(n.split("-")[1]))
+            names = sorted(
+                system.names(f"{staged}/{partition}"), key=lambda n: int(n.split("-")[1])
+            )
             file_name = unquote(partition.removeprefix("file_name="))
             parts[file_name] = [f"{staged}/{partition}/{name}" for name in names]
     return parts
 
 
-def element_lines(rows: DataFrame, fields: Iterable[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each row as a comma and its JSON. Tasks hold consecutive ranges, so they share a long file."""
+def element_lines(
+    rows: DataFrame, fields: Iterable[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Each row as a comma and its JSON. Tasks hold consecutive ranges of a long file."""
     return (
         rows.repartitionByRange("file_name", *order)
         .sortWithinPartitions("file_name", *order)

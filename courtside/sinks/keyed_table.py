@@ -71,7 +71,7 @@ class KeyedTable:
         return cls(spark, path, latest.drop("change_type").schema, keys)
 
     def read(self) -> DataFrame:
-        """The rows as of the last finished commit. The result outlasts a generation of later ones."""
+        """The rows as of the last finished commit. They outlast a generation of later ones."""
         return self._rows(self._commits())
 
     def has_committed(self, label: str) -> bool:
@@ -81,7 +81,9 @@ class KeyedTable:
     def consumed(self, schema: StructType) -> DataFrame:
         """Everything that finished commits recorded as ``consumed``."""
         paths = self._ledgers(self._commits())
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def upsert(self, label: str, rows: DataFrame, consumed: DataFrame | None = None) -> bool:
         """Insert ``rows`` or replace those with the same keys; see ``apply``."""
@@ -100,7 +102,8 @@ class KeyedTable:
         generation = int(commits[0].number.partition(".")[0]) if commits else -1
         step = len(commits)
         if not 0 < step < self.commits_per_snapshot:
-            content, kind, generation, step = self._rows(commits, content), "snapshot", generation + 1, 0
+            content, kind = self._rows(commits, content), "snapshot"
+            generation, step = generation + 1, 0
             if ledgers := self._ledgers(commits):
                 earlier = self.spark.read.parquet(*ledgers)
                 consumed = earlier if consumed is None else earlier.unionByName(consumed)

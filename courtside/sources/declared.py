@@ -60,7 +60,7 @@ def _judge_files(spark: SparkSession, path: str, columns: Columns) -> Iterable[d
 
 
 def _checked_schema(spark: SparkSession, path: str, columns: Columns) -> str:
-    """The schema with which to scan ``path``, or ``SchemaError`` naming a file that does not fit."""
+    """The schema with which to scan ``path``, or ``SchemaError`` naming an unfit file."""
     system = FileSystem(spark)
     if not system.exists(path):
         raise FileNotFoundError(f"Nothing has landed at {path}")

@@ -51,7 +51,9 @@ class Landing:
         if self.max_files_per_batch:
             return reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         usual = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return reader.option("maxBytesPerTrigger", self.spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
+        return reader.option(
+            "maxBytesPerTrigger", self.spark.conf.get(BATCH_BYTES_SETTING, str(usual))
+        )
 
     def _stream(self, table: str, columns: Columns) -> DataFrame:
         return stream_declared(self.spark, self._stream_reader(), self._path(table), columns)

@@ -93,8 +93,11 @@ def read_result(spark: SparkSession, folder: str, sport: str, data_type: str) ->
     Everything is read once now, so that damage is an error here and not in some later action.
     """
     _check_request(sport, data_type)
-    path, fields, line = f"{folder}/{data_type}/sport={sport}", _LINE_FIELDS[data_type], F.col("value")
-    decoded = _decode(_read_text(spark, path, whole_files=False).where(line != ""), line, ddl(fields))
+    path, fields = f"{folder}/{data_type}/sport={sport}", _LINE_FIELDS[data_type]
+    line = F.col("value")
+    decoded = _decode(
+        _read_text(spark, path, whole_files=False).where(line != ""), line, ddl(fields)
+    )
     if "games" in fields:
         foreign = _lists_something_else(line, "games", GAME_FIELDS)
     else:
@@ -108,7 +111,9 @@ def read_result(spark: SparkSession, folder: str, sport: str, data_type: str) ->
 def _stretches(texts: DataFrame, fields: Columns) -> DataFrame:
     """Decode pieces of an array's text: a bracket or comma, whole elements, maybe the closer."""
     text = F.btrim("value", F.lit(" \t\r\n"))
-    elements = F.concat(F.lit('{"rows":['), F.regexp_replace(text, r"\A[\[,]|\]\z", ""), F.lit("]}"))
+    elements = F.concat(
+        F.lit('{"rows":['), F.regexp_replace(text, r"\A[\[,]|\]\z", ""), F.lit("]}")
+    )
     placed = texts.where(text != "").select(
         "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
     )

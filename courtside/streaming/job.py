@@ -15,7 +15,7 @@ from courtside.workspace import scratch_space
 
 
 class CheckpointError(RuntimeError):
-    """A job's stored tables were written under a checkpoint other than the one that is there now."""
+    """A job's stored tables were written under a checkpoint other than the present one."""
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,9 @@ class StreamJob:
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         checkpointed, writer = self._query_ids()
         if not writer:
-            FileSystem(batch.sparkSession).write_text(f"{self.folder}/written_by.json", checkpointed)
+            FileSystem(batch.sparkSession).write_text(
+                f"{self.folder}/written_by.json", checkpointed
+            )
         with scratch_space(batch.sparkSession):
             self.store(batch, batch_id)
 

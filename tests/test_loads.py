@@ -99,7 +99,9 @@ def test_updated_records_equal_a_full_recompute(spark, tmp_path):
     older = land(tmp_path / "older", schedule_releases=release(7, game(9, 1, 2)))
     jobs.standings_release_update(spark, older, str(tmp_path))
     assert len(movements) == 7
-    assert_same_rows(rows_of(jobs.standings_release_update(spark, source, str(tmp_path))), movements)
+    assert_same_rows(
+        rows_of(jobs.standings_release_update(spark, source, str(tmp_path))), movements
+    )
     expected = standings.team_records(frame(spark, "schedules", EXPECTED_AFTERWARDS))
     table = KeyedTable.open(spark, f"{tmp_path}/team_records", RECORD)
     assert_same_rows(rows_of(table.read()), rows_of(expected))
@@ -129,7 +131,9 @@ def test_only_the_weeks_with_unseen_documents_are_loaded(spark, tmp_path):
         return len(list(tmp_path.glob("game_states/0*")))
 
     assert commits_after(1, 2) == 2
-    with patch.object(KeyedTable, "consumed", autospec=True, side_effect=KeyedTable.consumed) as read:
+    with patch.object(
+        KeyedTable, "consumed", autospec=True, side_effect=KeyedTable.consumed
+    ) as read:
         assert commits_after(3) == 3
     assert read.call_count == 1
 
@@ -165,13 +169,17 @@ def test_a_season_that_lands_later_reaches_both_stored_tables(spark, tmp_path):
 
 def test_a_writer_expires_its_own_old_commits_and_keeps_their_ledger(spark, tmp_path):
     def writer() -> KeyedTable:
-        return KeyedTable(spark, str(tmp_path), spark.range(1).schema, ["id"], commits_per_snapshot=3)
+        return KeyedTable(
+            spark, str(tmp_path), spark.range(1).schema, ["id"], commits_per_snapshot=3
+        )
 
     earlier_run, this_run = writer(), writer()
     for number in range(11):
         rows = spark.range(number, number + 1, numPartitions=1)
         (this_run if number else earlier_run).upsert(f"load-{number}", rows, consumed=rows)
     everything = [(number,) for number in range(11)]
-    assert values_of(writer().read(), "id") == values_of(writer().consumed(rows.schema), "id") == everything
+    assert values_of(writer().read(), "id") == values_of(
+        writer().consumed(rows.schema), "id"
+    ) == everything
     generations = sorted(int(path.name.partition(".")[0]) for path in tmp_path.glob("0*"))
     assert generations == [0, 2, 2, 2, 3, 3]

@@ -169,7 +169,9 @@ def test_the_baselines_come_from_all_earlier_games_dated_or_not(spark, tmp_path)
     past, judged = split(odd_data.decided(rows))
     share = np.mean([bool(row["home_winner"]) for row in past])
     loss = np.mean([-np.log(share if row["home_winner"] else 1 - share) for row in judged])
-    assert pregame.predict_winners(schedules, f"{tmp_path}/a")[1].baseline_error == pytest.approx(loss)
+    assert pregame.predict_winners(
+        schedules, f"{tmp_path}/a"
+    )[1].baseline_error == pytest.approx(loss)
 
     scores = [f"{side}_score" for side in SIDES]
     completed = [row for row in rows if row["status_type_completed"]]
@@ -180,4 +182,6 @@ def test_the_baselines_come_from_all_earlier_games_dated_or_not(spark, tmp_path)
         for score in scores
     ]
     error = np.sqrt(np.mean(np.square(misses)))
-    assert pregame.predict_scores(schedules, f"{tmp_path}/b")[1].baseline_error == pytest.approx(error)
+    assert pregame.predict_scores(
+        schedules, f"{tmp_path}/b"
+    )[1].baseline_error == pytest.approx(error)

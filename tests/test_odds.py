@@ -67,7 +67,9 @@ def final_standings(results: list[dict]) -> dict[tuple, int]:
 
 def test_simulated_chances_are_close_to_the_exact_ones_and_repeatable(spark):
     def upcoming(home, away, **other) -> dict:
-        return game(0, home, away, status_type_completed=None, status_type_name="scheduled", **other)
+        return game(
+            0, home, away, status_type_completed=None, status_type_name="scheduled", **other
+        )
 
     finished = {"home_conference_id": 12, "away_conference_id": 12}
     played = [game(0, 1, 2), game(0, 1, 3), game(0, 2, None), game(0, 8, 9, **finished)]

@@ -209,7 +209,9 @@ def test_a_corrupt_published_file_is_an_error(spark, tmp_path, text):
 
 @pytest.mark.parametrize(
     "line",
-    ["{}", *(f'{{"group_id": 1, "games": [{rest}' for rest in ("", "null]}", "{}]}", '{"a": 1}]}'))],
+    ["{}", *(
+        f'{{"group_id": 1, "games": [{rest}' for rest in ("", "null]}", "{}]}", '{"a": 1}]}')
+    )],
 )
 def test_a_corrupt_stored_line_is_an_error(spark, tmp_path, line):
     folder = tmp_path / "scoreboard" / "sport=wbb"
@@ -233,7 +235,9 @@ def test_every_unreadable_document_of_the_group_is_reported_however_old(spark, t
     deep = '{"ignored": ' + "[" * 1100 + "]" * 1100 + "}"
     polls = [document(1, body=None), document(2, body="{" + "[" * 3000), document(3, body=deep)]
     polls += [*(document(n, event("a")) for n in range(4, 9)), document(9, body="", group_id=11)]
-    publishing.scoreboard_refresh(spark, land(tmp_path / "in", scoreboard_docs=polls), str(tmp_path))
+    publishing.scoreboard_refresh(
+        spark, land(tmp_path / "in", scoreboard_docs=polls), str(tmp_path)
+    )
     report = spark.read.parquet(f"{tmp_path}/reports/scoreboard_refresh_unreadable")
     verdicts = [(1, "missing"), (2, "malformed"), (3, "too_deep")]
     assert values_of(report, "snapshot_id", "verdict") == verdicts
@@ -244,7 +248,9 @@ def test_several_tasks_share_a_large_conference_and_its_bytes_stay_the_same(spar
     records = standings.team_records(frame(spark, "schedules", rows))
     ordered = standings.sort_standings(records).select(*RECORD_FIELDS).collect()
     elements = [json.dumps(row.asDict(), separators=(",", ":")) for row in ordered]
-    named, order = records.withColumn("file_name", F.lit("wbb_records.json")), standings.table_order()
+    named, order = records.withColumn(
+        "file_name", F.lit("wbb_records.json")
+    ), standings.table_order()
     small_tasks = {
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
         "spark.sql.files.maxPartitionBytes": 100_000,

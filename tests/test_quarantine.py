@@ -107,8 +107,12 @@ def test_coverage_estimates_are_close_for_any_range_of_days(spark, tmp_path, req
 
 def test_the_pairs_of_a_crowded_team_come_from_several_tasks(spark):
     rows = [game(n, 1, None, game_time=NOON + timedelta(minutes=n)) for n in range(200)]
-    conflicts = schedule_quality.booking_conflicts(frame(spark, "schedules", rows), bookings_per_share=5)
-    pairs = values_of(conflicts.withColumn("task", F.spark_partition_id()), "game_id", "other_game_id", "task")
+    conflicts = schedule_quality.booking_conflicts(
+        frame(spark, "schedules", rows), bookings_per_share=5
+    )
+    pairs = values_of(
+        conflicts.withColumn("task", F.spark_partition_id()), "game_id", "other_game_id", "task"
+    )
     assert [pair[:2] for pair in pairs] == [(a, b) for a in range(200) for b in range(a + 1, 200)]
     assert len({task for *_, task in pairs}) >= 4
 

@@ -66,12 +66,18 @@ def test_polls_may_land_as_raw_files_of_any_age(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tasks_can_open", [True, False])
-def test_any_one_unfit_file_is_named_and_earlier_output_stays(spark, tmp_path, monkeypatch, tasks_can_open):
+def test_any_one_unfit_file_is_named_and_earlier_output_stays(
+    spark, tmp_path, monkeypatch, tasks_can_open
+):
     monkeypatch.setattr(declared, "_tasks_can_open", lambda *_: tasks_can_open)
     source = land(tmp_path / "in é", schedules=[game(1, 1, 2)])
-    table, second = arrow_table("schedules", [game(2, 1, 2)]), f"{source}/schedules.parquet/z.parquet"
+    table, second = arrow_table(
+        "schedules", [game(2, 1, 2)]
+    ), f"{source}/schedules.parquet/z.parquet"
     pq.write_table(table.set_column(2, "season", pa.array([2026], pa.int64())), second)
-    assert values_of(publishing.standings_refresh(spark, source, str(tmp_path)), "wins") == [(0,), (2,)]
+    assert values_of(
+        publishing.standings_refresh(spark, source, str(tmp_path)), "wins"
+    ) == [(0,), (2,)]
     before = (tmp_path / "records" / "wbb_2026_records.json").read_bytes()
     for unfit, complaint in [
         (table.drop_columns(["home_winner"]), "home_winner is missing"),
@@ -87,7 +93,9 @@ def test_an_unfit_file_that_lands_after_a_stream_was_set_up_stops_it(spark, tmp_
     source = land(tmp_path / "in", schedules=[game(1, 1, 2)])
     job = records_job(Landing(spark, source).schedule_stream(), str(tmp_path / "out"))
     job.catch_up()
-    table, second = arrow_table("schedules", [game(2, 1, 2)]), f"{source}/schedules.parquet/z.parquet"
+    table, second = arrow_table(
+        "schedules", [game(2, 1, 2)]
+    ), f"{source}/schedules.parquet/z.parquet"
     pq.write_table(table.drop_columns(["home_winner"]), second)
     with pytest.raises(SchemaError, match="z.parquet: home_winner is missing$"):
         job.catch_up()
@@ -128,6 +136,8 @@ def test_a_file_outside_the_layout_is_reported(spark, tmp_path):
     (tmp_path / "scoreboard_files" / "stray.json").write_text("{}")
     with pytest.raises(SchemaError, match="stray.json"):
         Landing(spark, str(tmp_path)).documents()
-    assert feeds.scoreboard_file_ingest(spark, f"{tmp_path}/scoreboard_files", str(tmp_path)).count() == 1
+    assert feeds.scoreboard_file_ingest(
+        spark, f"{tmp_path}/scoreboard_files", str(tmp_path)
+    ).count() == 1
     report = spark.read.parquet(f"{tmp_path}/reports/unreadable_files")
     assert values_of(report, "path") == [(f"{tmp_path}/scoreboard_files/stray.json",)]

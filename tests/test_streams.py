@@ -125,7 +125,9 @@ def test_a_job_can_keep_running(spark, tmp_path):
 
 
 def test_a_fresh_checkpoint_is_refused_instead_of_dropping_batches(spark, tmp_path):
-    source, folder = land(tmp_path / "in", schedules=[game(1, 1, 2)]), tmp_path / "running_standings"
+    source, folder = land(
+        tmp_path / "in", schedules=[game(1, 1, 2)]
+    ), tmp_path / "running_standings"
     streams.standings_stream(spark, source, str(tmp_path))
     land(tmp_path / "in", schedules=[game(2, 1, 2)])
     (folder / "checkpoint").rename(tmp_path / "backup")

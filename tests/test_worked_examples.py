@@ -52,7 +52,9 @@ def test_live_standings(run):
     rows = [game(1, 1, 2), *(game(number, 1, 2, **OPEN) for number in (2, 3, 4))]
     polls = [
         document(1, event("1", "10", "99"), event("2", "80", "70"), event("3", "80", "70")),
-        document(2, event("2", "9", "70"), event("3", "80", "70", "Halftime"), event("4", "7", "7")),
+        document(
+            2, event("2", "9", "70"), event("3", "80", "70", "Halftime"), event("4", "7", "7")
+        ),
     ]
     table = run("live_standings", schedules=rows, scoreboard_docs=polls)
     assert values_of(table, "team_id", "wins", "losses", "scoreboard_games") == [
@@ -75,10 +77,12 @@ def test_team_form(run):
 
 def test_rating_percentage_index(run):
     rows = [game(1, 1, 2), game(2, 1, 2), game(3, 2, 3), game(4, 3, 1)]
-    # Without their games against team 1, team 2 is 1-0 and team 3 is 0-1, so its opponents have 2/3.
+    # Without their games against team 1, team 2 is 1-0 and team 3 is 0-1, which averages 2/3.
     parts = {1: (2 / 3, 2 / 3, 7 / 18), 2: (1 / 3, 1 / 3, 11 / 18), 3: (1 / 2, 1 / 2, 1 / 2)}
     ratings = run("rating_percentage_index", schedules=rows)
-    assert values_of(ratings, "team_id", "win_share", "opp_win_share", "opp_opp_win_share", "rpi") == [
+    assert values_of(
+        ratings, "team_id", "win_share", "opp_win_share", "opp_opp_win_share", "rpi"
+    ) == [
         pytest.approx((team, own, opponents, theirs, own / 4 + opponents / 2 + theirs / 4))
         for team, (own, opponents, theirs) in parts.items()
     ]
@@ -93,7 +97,9 @@ def test_feed_health(run):
         document(5, body=""),
         document(14, body="", group_id=11),
     ]
-    counts = ("documents", "unreadable", "late", "overtaken", "longest_failure_run", "stale_seconds")
+    counts = (
+        "documents", "unreadable", "late", "overtaken", "longest_failure_run", "stale_seconds"
+    )
     assert values_of(run("feed_health", scoreboard_docs=polls), "group_id", *counts) == [
         (10, 5, 3, 1, 1, 2, 600),
         (11, 1, 1, 0, 0, 1, None),
@@ -145,7 +151,9 @@ def test_postponements_follow_the_newest_release(run):
 def test_result_publication_lag(run):
     polls = [document(0, event("2", status="Halftime")), document(40, *map(event, "123"))]
     published = release(1, game(2, 1, 2)) + release(2, game(2, 1, 2), game(3, 1, 2, **OPEN))
-    tables = {"schedules": [game(1, 1, 2)], "scoreboard_docs": polls, "schedule_releases": published}
+    tables = {
+        "schedules": [game(1, 1, 2)], "scoreboard_docs": polls, "schedule_releases": published
+    }
     lags = run("result_publication_lag", **tables)
     assert values_of(lags, "game_id", "lag_minutes") == [(2, 24 * 60 - 40), (3, None)]
 
@@ -156,13 +164,17 @@ def test_team_directory_refresh(spark, tmp_path):
         return {"competitions": [None, {"competitors": sides}]}
 
     polls = [
-        document(2, listing(("1", "Owls"), (1, " Ówls\t "), ("2", 76), ("04", "Padded"), ("5", " "))),
+        document(
+            2, listing(("1", "Owls"), (1, " Ówls\t "), ("2", 76), ("04", "Padded"), ("5", " "))
+        ),
         document(1, listing(("1", "Older"), ("2", "Two"))),
         document(3, listing(("1", None))),
         document(4, body="{"),
     ]
     names = {1: "Owls", 2: "Two", 3: None}
-    teams = [{"team_id": n, "team_name": name, "abbreviation": f"T{n}"} for n, name in names.items()]
+    teams = [
+        {"team_id": n, "team_name": name, "abbreviation": f"T{n}"} for n, name in names.items()
+    ]
     source = land(tmp_path / "in", scoreboard_docs=polls, teams=teams)
     changes = JOBS["team_directory_refresh"](spark, source, str(tmp_path))
     assert values_of(changes, *changes.columns) == [
