@@ -75,7 +75,9 @@ def parse(formatted: str) -> Iterator[Message]:
 def _fold(events: Iterable[dict]) -> Message | None:
     """The state in which its sorted events leave one message; None if it does not exist."""
     role, pieces = "", None
-    for (_, kind, stated_role, text), _ in groupby(events, itemgetter("seq", "kind", "role", "text")):
+    for (_, kind, stated_role, text), _ in groupby(
+        events, itemgetter("seq", "kind", "role", "text")
+    ):
         role = stated_role or role
         if kind in ("message", "edit"):
             pieces = [text]

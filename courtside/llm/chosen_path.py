@@ -49,7 +49,9 @@ class Search:
 
     def _shared_token_chances(self) -> np.ndarray:
         p = self.threshold
-        return np.array([comb(TOKENS, k) * p**k * (1 - p) ** (TOKENS - k) for k in range(TOKENS + 1)])
+        return np.array(
+            [comb(TOKENS, k) * p**k * (1 - p) ** (TOKENS - k) for k in range(TOKENS + 1)]
+        )
 
     def min_shared_tokens(self) -> int:
         """The cut-off for sketches, which may cause a tenth of the allowed misses."""
@@ -68,7 +70,7 @@ class Search:
 
 
 def sketches_of(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The tokens of each non-empty list of hashes: 16 bits of its minimum under each permutation."""
+    """The tokens of each non-empty list of hashes: 16 bits of each permutation's minimum."""
     odd = hashes.astype(np.uint32) | 1
     minima = np.column_stack([np.minimum.reduceat(odd * by, offsets[:-1]) for by in _PERMUTATIONS])
     return binary_array((minima >> 1).astype("<u2"), np.arange(len(offsets)) * TOKENS)
@@ -79,7 +81,9 @@ def _tokens(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, "<u2").reshape(-1, TOKENS)
 
 
-def _split(batches: Iterable[pa.RecordBatch], fanout: float, levels: int) -> Iterator[pa.RecordBatch]:
+def _split(
+    batches: Iterable[pa.RecordBatch], fanout: float, levels: int
+) -> Iterator[pa.RecordBatch]:
     """Follow each set down from its buckets. A bucket's path seeds what it samples."""
     for batch in batches:
         tokens = _tokens(batch["sketch"])

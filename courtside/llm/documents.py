@@ -16,7 +16,7 @@ def whole_text() -> Column:
 
 
 def document_key(*more: str) -> Column:
-    """A join key that survives null and reused ids: rows share it only if they repeat each other."""
+    """A join key that survives null and reused ids: only rows that repeat each other share it."""
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"), *more)
 
 

@@ -42,7 +42,9 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         .select("key", "text_hash", F.xxhash64("term").alias("hash"), weight.alias("weight"))
     )
     # Moving a bit to the sign and back fills the word with it, which selects the weight unbranched.
-    ayes = (f"sum(shiftright(shiftleft(hash, {BITS - 1 - bit}), 63) & weight)" for bit in range(BITS))
+    ayes = (
+        f"sum(shiftright(shiftleft(hash, {BITS - 1 - bit}), 63) & weight)" for bit in range(BITS)
+    )
     bits = (f"if(2 * {aye} > sum(weight), shiftleft(1L, {bit}), 0)" for bit, aye in enumerate(ayes))
     votes = voters.groupBy("text_hash", "key").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
     return votes.select("key.*", "fingerprint")

@@ -7,7 +7,6 @@ what junk has in common over to words and languages that no label covers.
 
 import string
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -205,7 +204,9 @@ def fit_quality_model(
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
     known = materialize_counted(known.agg(F.min("label").cast("int").alias("label")))
-    texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(document_key()).alias("draw"))
+    texts = docs.select(
+        "doc_id", whole_text().alias("text"), F.xxhash64(document_key()).alias("draw")
+    )
     labeled = texts.join(broadcast_if_small(*known), "doc_id").drop("doc_id")
     ratios = _log_count_ratios(labeled.where(F.col("draw") % _CALIBRATION_SHARE != 0))
 

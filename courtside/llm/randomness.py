@@ -1,4 +1,4 @@
-"""A battery of randomness tests for short strings, judged within the encoding that they seem to use.
+"""A battery of randomness tests for short strings, each within its apparent encoding.
 
 Three statistics are taken: the chi-squared distance from a uniform use of the alphabet, the number
 of runs, and the serial correlation. They answer two questions. Could the string be random? And
@@ -42,7 +42,7 @@ _TEXT_UNEVENNESS = 1.5
 
 
 class Assessment(NamedTuple):
-    """``p_random`` is small if the string has structure, ``p_text`` if it is unlike ordinary text."""
+    """``p_random`` is small if the string has structure, and ``p_text`` if it is unlike text."""
 
     encoding: str
     p_random: float

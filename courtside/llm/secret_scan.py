@@ -1,7 +1,7 @@
-"""Finding credentials in texts: by known shapes, and by statistical tests for those of no known shape.
+"""Finding credentials in texts: by known shapes, and by statistical tests for all the others.
 
-Every long run of encoding characters is a candidate and goes through ``randomness.assess``. A corpus
-has millions of them, so any fixed cut-off would flag many harmless ones. Candidates are therefore
+Every long run of encoding characters is a candidate and goes through ``randomness.assess``. A
+corpus has millions, so any fixed cut-off would flag many harmless ones. Candidates are therefore
 pooled over the whole corpus by encoding and length, and the Benjamini-Hochberg procedure sets each
 pool's cut-off. A flood of short words then neither passes nor hides the long keys.
 """

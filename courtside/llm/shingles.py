@@ -83,9 +83,13 @@ def _compare(
 ) -> DataFrame:
     """Send each text from its ``tile`` to meet the tiles in ``facing``, and link them there."""
     return (
-        members.select("group", "node", "copies", "text", tile.alias("tile"), facing.alias("facing"))
+        members.select(
+            "group", "node", "copies", "text", tile.alias("tile"), facing.alias("facing")
+        )
         .withColumn("facing", F.explode("facing"))
-        .withColumns({"low_tile": F.least("tile", "facing"), "high_tile": F.greatest("tile", "facing")})
+        .withColumns(
+            {"low_tile": F.least("tile", "facing"), "high_tile": F.greatest("tile", "facing")}
+        )
         .drop("facing")
         .repartition(*_CELL)
         .sortWithinPartitions(*_CELL, "node")

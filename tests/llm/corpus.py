@@ -50,7 +50,9 @@ def prose(seed: int, count: int) -> str:
 def reworded(text: str, seed: int, changes: int) -> str:
     """``text`` with so many words replaced by new ones."""
     parts = text.split()
-    for place, word in zip(random.Random(seed).sample(range(len(parts)), changes), words(seed, changes)):
+    for place, word in zip(
+        random.Random(seed).sample(range(len(parts)), changes), words(seed, changes)
+    ):
         parts[place] = f"new{word}"
     return " ".join(parts)
 

@@ -10,7 +10,7 @@ from courtside.llm import chat
 from tests.comparing import rows_of, values_of
 from tests.llm.corpus import prose, table, with_clashes
 
-EVENT = "conv_id bigint, turn bigint, message_id int, seq int, kind string, role string, text string"
+EVENT = "conv_id long, turn long, message_id int, seq int, kind string, role string, text string"
 
 
 def log(spark, events):

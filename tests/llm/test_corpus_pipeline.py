@@ -11,7 +11,9 @@ CLEAN = [(n, prose(n, 120), ("a", "b", None)[n % 3]) for n in range(90)]
 JUNK = [(100 + n, prose(100 + n, 80).replace(" ", "$$$ "), "a") for n in range(40)]
 COPIES = [(200, CLEAN[0][1], "b"), (201, reworded(CLEAN[1][1], 1, 1), "a"), CLEAN[2]]
 LEAK = (300, f"{prose(300, 100)} {prose(999, 30)}", "a")
-ODD = [(None, prose(400, 50), "c"), (401, prose(401, 50_000), "c"), (402, None, "c"), (403, "", "c")]
+ODD = [
+    (None, prose(400, 50), "c"), (401, prose(401, 50_000), "c"), (402, None, "c"), (403, "", "c")
+]
 
 
 def land(spark, folder, docs, labels, items) -> str:

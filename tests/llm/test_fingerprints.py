@@ -48,7 +48,9 @@ def test_fingerprints_equal_a_plain_count_of_the_votes(spark):
 @pytest.mark.parametrize("changed", [0, 0.02, 0.5, 1])
 def test_mean_likeness_follows_the_angle_between_the_texts(spark, changed):
     texts = [prose(seed, 200) for seed in range(60)]
-    rows = [(plain_simhash(t), reworded(t, 99 + n, int(200 * changed))) for n, t in enumerate(texts)]
+    rows = [
+        (plain_simhash(t), reworded(t, 99 + n, int(200 * changed))) for n, t in enumerate(texts)
+    ]
     prints = fingerprints.simhash(table(spark, "original bigint, text string", rows), ["original"])
     mean = prints.agg(F.avg(fingerprints.likeness(F.col("fingerprint"), F.col("original"))))
     assert mean.first()[0] == pytest.approx(1 - acos(1 - changed) / pi, abs=0.025)

@@ -68,7 +68,9 @@ def test_the_mix_holds_each_row_as_often_as_planned(docs, plan):
     mixed = mixing.apply_mix(docs, plan)
     rows = rows_of(mixed)
     assert mixed.columns == docs.columns and clashes_survive(rows)
-    assert Counter(row["doc_id"] for row in rows) == Counter(dict(values_of(plan, "doc_id", "copies")))
+    assert Counter(row["doc_id"] for row in rows) == Counter(
+        dict(values_of(plan, "doc_id", "copies"))
+    )
 
 
 def test_odd_rows_and_odd_weights(spark):
@@ -89,7 +91,9 @@ def test_odd_rows_and_odd_weights(spark):
         (3, 2, 2, 0),
         (4, 2, 2, 0),
     ]
-    assert Counter(values_of(mixing.apply_mix(docs, plan), "doc_id")) == {(None,): 3, (1,): 6, (2,): 3}
+    assert Counter(values_of(mixing.apply_mix(docs, plan), "doc_id")) == {
+        (None,): 3, (1,): 6, (2,): 3
+    }
 
 
 def test_an_empty_table(spark):

@@ -92,7 +92,9 @@ def test_groups_far_larger_than_a_bucket_lose_no_link(spark, as_if_huge):
         *(f"{boilerplate} {prose(100 + seed, 10 + seed)}" for seed in range(60)),
     ]
     rows = list(enumerate(texts))
-    found = near_duplicates.similarity_classes(documents(spark, rows), search=Search(bucket_size=16))
+    found = near_duplicates.similarity_classes(
+        documents(spark, rows), search=Search(bucket_size=16)
+    )
     assert_same_rows(rows_of(found), brute_force(rows))
 
 

@@ -51,7 +51,9 @@ def test_held_out_labels_and_partitioning_do_not_reach_the_model(docs, marks):
     flip = F.when(jobs.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     scored = docs.select(
         jobs.learned_quality(docs, stated).alias("first"),
-        jobs.learned_quality(docs.repartition(3), stated.withColumn("quality", flip)).alias("second"),
+        jobs.learned_quality(
+            docs.repartition(3), stated.withColumn("quality", flip)
+        ).alias("second"),
     )
     assert all(first == second for first, second in values_of(scored, "first", "second"))
 
@@ -70,4 +72,6 @@ def test_no_labels_one_class_and_no_documents(spark, docs, marks):
     assert quality.fit_quality_model(docs, labels(spark, [])).scores(texts).tolist() == [0.5, 0.5]
     assert all(quality.fit_quality_model(docs, marks.where("label = 1")).scores(texts) > 0.5)
     nothing = documents(spark, [])
-    assert nothing.select(quality.quality_score(quality.fit_quality_model(nothing, marks))).isEmpty()
+    assert nothing.select(
+        quality.quality_score(quality.fit_quality_model(nothing, marks))
+    ).isEmpty()

@@ -25,7 +25,9 @@ def identifier(seed: int) -> str:
 
 
 def spans_by_id(found) -> dict:
-    return {row["doc_id"]: [tuple(span.values()) for span in row["spans"]] for row in rows_of(found)}
+    return {
+        row["doc_id"]: [tuple(span.values()) for span in row["spans"]] for row in rows_of(found)
+    }
 
 
 @pytest.mark.parametrize("encoding", ["hex", "base32", "base62"])
@@ -38,7 +40,10 @@ def test_random_strings_fail_the_battery_about_as_often_as_its_level_says(encodi
 
 @pytest.mark.parametrize(
     "structured",
-    ["a1" * 20, "deadbeef" * 5, "x" * 30, randomness.ENCODINGS["base62"], "A9B8C7D6E5F4G3H2I1J0KzLy"],
+    [
+        *("a1" * 20, "deadbeef" * 5, "x" * 30),
+        *(randomness.ENCODINGS["base62"], "A9B8C7D6E5F4G3H2I1J0KzLy"),
+    ],
 )
 def test_structured_strings_fail_the_battery(structured):
     assert randomness.assess(structured).p_random < 0.001

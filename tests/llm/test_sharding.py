@@ -21,7 +21,9 @@ def published_jump(key: int, shards: int) -> int:
 @pytest.mark.parametrize("shards", [1, 2, 16, 1000, 2**31 - 1])
 def test_the_expression_equals_the_published_loop(spark, shards):
     chance = random.Random(shards)
-    keys = sorted({0, 1, -1, -(2**63), 2**63 - 1, *(chance.getrandbits(64) - 2**63 for _ in range(300))})
+    keys = sorted(
+        {0, 1, -1, -(2**63), 2**63 - 1, *(chance.getrandbits(64) - 2**63 for _ in range(300))}
+    )
     rows = table(spark, "key bigint", [(key,) for key in keys])
     found = rows.withColumn("shard", sharding.jump_hash(F.col("key"), shards))
     assert values_of(found, "key", "shard") == [(key, published_jump(key, shards)) for key in keys]
@@ -37,7 +39,9 @@ def test_shards_are_even_and_growth_moves_only_the_necessary_rows(spark):
 
 
 def test_slots_have_no_gaps_with_null_and_repeated_keys(spark):
-    docs = documents(spark, [(None, None), (None, ""), *[(7, "same")] * 50, *((n, "") for n in range(99))])
+    docs = documents(
+        spark, [(None, None), (None, ""), *[(7, "same")] * 50, *((n, "") for n in range(99))]
+    )
     clashing = with_clashes(docs).withColumns({"shard": F.lit("old"), "slot": F.lit("old")})
     rows = rows_of(sharding.shard_manifest(clashing, 4).orderBy("slot"))
     assert len(rows) == 151 and clashes_survive(rows)

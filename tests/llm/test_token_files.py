@@ -90,7 +90,9 @@ def test_odd_rows_round_trip_in_the_order_of_their_ids(spark, tmp_path, name):
     ]
     docs, path = with_clashes(documents(spark, rows[::-1])), str(tmp_path / "tokens")
     token_files.write_token_files(docs, path, tokenizer_file(name), end_id=70_000)
-    stored = values_of(token_files.read_token_files(spark, path), "start", "doc_id", "n_tokens", "ids")
+    stored = values_of(
+        token_files.read_token_files(spark, path), "start", "doc_id", "n_tokens", "ids"
+    )
     expected, start, tokenizer = [], 0, Tokenizer.from_file(tokenizer_file(name))
     for doc_id, text in rows:
         ids = id_bytes(tokenizer, text, 70_000)
