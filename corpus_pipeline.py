@@ -4,10 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.llm import decontamination, jobs, mixing, near_duplicates
 from courtside.llm.documents import read_table
+from courtside.session import build_session
 from courtside.workspace import materialize
 
 
@@ -33,9 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_mix(docs, jobs.plan_source_mix(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the token files, and return each entry's place, length and checksum as read back."""
-    return jobs.export_tokens(docs)
+    return jobs.export_tokens(docs, output)
 
 
 STAGES = [
@@ -47,9 +53,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored, so a failure repeats one stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result for the next.
+
+    The token files go to ``tokens`` in ``output``, by default a new folder in the shared one.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return write_tokens(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder in which to create tokens")
+    args = parser.parse_args()
+    entries = run(build_session(), args.source, args.output)
+    documents, tokens = entries.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{documents} documents, {tokens} tokens in {args.output}/tokens")
+
+
+if __name__ == "__main__":
+    main()
