@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_TEXT_BYTES = 1 << 20
+
 
 class Words(NamedTuple):
     """Text ``i`` is ``codes[offsets[i]:offsets[i + 1]]``, each an index into ``vocabulary``."""
@@ -39,17 +41,19 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[slice]:
+def text_slices(texts: pa.Array, max_bytes: int = _TEXT_BYTES) -> Iterator[slice]:
     """Cut ``texts`` into stretches of at most ``max_bytes`` and one more text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
     for start, stop in pairwise(run_offsets(offsets_of(sizes)[:-1] // max_bytes)):
         yield slice(start, stop)
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = _TEXT_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` is small enough for per-word arrays."""
     for batch in batches:
-        for stretch in text_slices(batch["text"]):
+        for stretch in text_slices(batch["text"], max_bytes):
             yield batch[stretch]
 
 

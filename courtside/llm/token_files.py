@@ -1,6 +1,6 @@
 """Writing a corpus as one packed stream of token ids, and reading it back.
 
-The stream is cut into shards, one file each, and a shard into segments of about a megabyte of text.
+The stream is cut into shards, one file each, and a shard into segments of a few megabytes of text.
 The files are Parquet, so they get Spark's commit protocol on any file system. A row is a segment:
 
     shard, first_token   its shard, and the number of ids before it in that shard
@@ -9,6 +9,7 @@ The files are Parquet, so they get Spark's commit protocol on any file system. A
     block_starts         where each block starts, so that any id can be read without the others
 """
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -41,6 +42,8 @@ _WRITE_OPTIONS = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
+_SEGMENT_BYTES = 4 << 20
+_PROBE = f" It's  half,time. 42 to 1... {string.ascii_lowercase} Été"
 _MAX_CACHED_WORDS = 1_000_000
 _MAX_CACHED_BYTES = 64 << 20
 
@@ -52,18 +55,24 @@ def _split_at_stops(texts: pa.Array) -> pa.Array:
 class Encoder:
     """Turns texts into the ids that the tokenizer gives them.
 
-    If the tokenizer drops white space and ends words at full stops and commas, it treats a word
-    the same wherever it stands. Each distinct word is then encoded once, and remembered.
+    Some tokenizers drop white space, end words at full stops and commas, and hand a word of plain
+    lower-case letters to their model as it is. They treat a word the same wherever it stands, so
+    each distinct word is encoded once and remembered. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._bare_model = Tokenizer(self._tokenizer.model)
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
-        probe = pa.array([f"{gap}It's{gap * 2}half,time.{gap}42 to 1..." for gap in string.whitespace])
-        self.by_word = all(map(np.array_equal, self._by_text(probe), self._by_word(probe)))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        markers_only = all(re.fullmatch(r"[<\[][^\s.,]*[>\]]", token.content) for token in added)
+        probe = pa.array([_PROBE.replace(" ", gap) for gap in string.whitespace])
+        self.by_word = markers_only and all(
+            map(np.array_equal, self._by_text(probe), self._by_word(probe))
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
@@ -77,28 +86,38 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(_split_at_stops(texts))
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._cache) > _MAX_CACHED_WORDS or self._cached_bytes > _MAX_CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        for unknown in batched([word for word in vocabulary if word not in self._cache], 256):
-            self._remember(unknown)
         known = pa.array(list(map(self._cache.get, vocabulary)), pa.large_binary())
+        unknown, plain = known.is_null(), pc.match_substring_regex(words.vocabulary, r"\A[a-z]+\z")
+        for tokenizer, chosen in (
+            (self._bare_model, pc.and_(unknown, plain)),
+            (self._tokenizer, pc.and_not(unknown, plain)),
+        ):
+            learned = self._learn(tokenizer, words.vocabulary.filter(chosen))
+            known = pc.replace_with_mask(known, chosen, learned)
         _, ends, data = known.take(words.codes).buffers()
         offsets = np.frombuffer(ends, np.int64)[words.offsets] // 4
         return np.frombuffer(data or b"", np.uint32, offsets[-1]), offsets
 
-    def _remember(self, words: tuple[str, ...]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, np.uint32).tobytes()
-        ends = 4 * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        self._cache.update(zip(words, (ids[start:end] for start, end in pairwise(ends.tolist()))))
-        self._cached_bytes += len(ids)
+    def _learn(self, tokenizer: Tokenizer, new_words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes, which are also added to the cache."""
+        if len(self._cache) > _MAX_CACHED_WORDS or self._cached_bytes > _MAX_CACHED_BYTES:
+            self._cache, self._cached_bytes = {}, 0
+        words, learned = new_words.to_numpy(zero_copy_only=False).tolist(), []
+        for some in batched(words, 256):
+            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32).tobytes()
+            ends = 4 * np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
+            learned += [ids[start:end] for start, end in pairwise(ends.tolist())]
+            self._cached_bytes += len(ids)
+        self._cache.update(zip(words, learned))
+        return pa.array(learned, pa.large_binary())
 
 
 def _segments(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder, written = None, 0
-    for batch in bounded_batches(batches):
+    for batch in bounded_batches(batches, _SEGMENT_BYTES):
         encoder = encoder or Encoder(definition)
         ids, offsets = encoder.encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
