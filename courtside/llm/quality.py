@@ -177,6 +177,7 @@ def _list_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _sample(labeled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """The features of the rows with the lowest draws, as many as both bounds allow."""
+    labeled = labeled.where(F.octet_length("text") <= max_bytes // 16)
     sizes = labeled.select("draw", F.octet_length("text").alias("size")).distinct()
     lowest = sizes.orderBy("draw").limit(max_rows).collect()
     count = np.searchsorted(np.cumsum([row.size for row in lowest]), max_bytes, side="right")
@@ -196,7 +197,8 @@ def fit_quality_model(
 
     A fifth of them is set aside to turn margins into probabilities. The log-count ratios come from
     all the others. The hinge model and its calibration are fitted on a uniform, repeatable sample
-    of at most ``max_fit_rows`` whole texts and ``max_fit_bytes`` of text.
+    of at most ``max_fit_rows`` whole texts and ``max_fit_bytes`` of text, of which no single text
+    may take more than a sixteenth.
 
     Null ids, and labels other than 0 and 1, teach nothing. An id with both labels has label 0. A
     repeated row counts again in the ratios and once in the sample. Without any label, every text
