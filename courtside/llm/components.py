@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.workspace import materialize
+from courtside.operators.relational import broadcast_if_small
+from courtside.workspace import materialize, materialize_counted
 
 
 def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -28,13 +29,14 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
     lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, end, "left")
+    # Spark splits a hub's side of a join only if the other side is not an aggregate in progress.
+    return edges.join(broadcast_if_small(*materialize_counted(lowest)), end, "left")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
     large = _with_lowest(edges, "root").select("node", F.coalesce("lowest", "root").alias("root"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    small = _with_lowest(large.distinct(), "node")
+    small = _with_lowest(large, "node")
     return small.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -36,7 +36,9 @@ def _sketch(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Record
 
 def _distinct_texts(texts: DataFrame, words: int) -> DataFrame:
     """One stored row per text. Storing it fixes the ``node`` numbers for all later steps."""
-    sketched = texts.mapInArrow(partial(_sketch, words=words), "doc_id long, key binary, sketch binary")
+    sketched = texts.mapInArrow(
+        partial(_sketch, words=words), "doc_id long, key binary, sketch binary"
+    )
     return materialize(
         sketched.groupBy("key", "sketch")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
@@ -86,7 +88,7 @@ def _duplicated_texts(docs: DataFrame, words: int, search: Search) -> DataFrame:
         F.min_by("key", F.struct(F.isnull("first_id"), "first_id", "key")).alias("first_key"),
     )
     is_first = (F.col("key") == F.col("first_key")).alias("is_first")
-    return duplicated.join(classes, "root").select(
+    return duplicated.join(broadcast_if_small(*materialize_counted(classes)), "root").select(
         "key", "class_id", "class_size", "n_links", is_first
     )
 
