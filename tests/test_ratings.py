@@ -25,6 +25,12 @@ def schedules(spark):
     return frame(spark, "schedules", ROWS)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_route(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("as_if_huge")
+
+
 def keyed(result, *columns: str) -> dict:
     rows = rows_of(result)
     found = {(r["sport"], r["season"], r["team_id"], c): r[c] for r in rows for c in columns}
@@ -50,7 +56,7 @@ def per_team(season: tuple, teams: list, **columns: np.ndarray) -> dict:
     }
 
 
-def test_performance_ratings_solve_their_equations(schedules):
+def test_performance_ratings_solve_their_equations(schedules, either_route):
     expected = {}
     for season, teams, beat in win_matrices():
         wins, losses = beat.sum(1), beat.sum(0)
@@ -61,7 +67,7 @@ def test_performance_ratings_solve_their_equations(schedules):
     assert found == pytest.approx(expected, abs=1e-4, rel=0)
 
 
-def test_scoring_ratings_are_the_ridge_regression(schedules):
+def test_scoring_ratings_are_the_ridge_regression(schedules, either_route):
     scored = [
         row
         for row in ROWS
@@ -86,7 +92,7 @@ def test_scoring_ratings_are_the_ridge_regression(schedules):
     assert found == pytest.approx(expected, abs=1e-5, rel=0)
 
 
-def test_win_credits_are_the_page_rank(schedules):
+def test_win_credits_are_the_page_rank(schedules, either_route):
     expected = {}
     for season, teams, beat in win_matrices():
         losses, size = beat.sum(0), len(teams)
