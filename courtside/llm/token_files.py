@@ -13,7 +13,7 @@ import re
 import string
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import chain
 from math import ceil
 from pathlib import Path
 
@@ -28,6 +28,7 @@ from courtside.llm.batches import binary_array, bounded_batches, offsets_of, spl
 from courtside.llm.documents import whole_text
 from courtside.llm.packing import pack, unpack
 from courtside.operators.relational import broadcast_if_small
+from courtside.session import unless_set
 from courtside.workspace import materialize_counted
 
 _SEGMENTS = (
@@ -44,14 +45,26 @@ _WRITE_OPTIONS = {
 }
 _SEGMENT_BYTES = 4 << 20
 _PROBE = f" It's  half,time. 42 to 1... {string.ascii_lowercase} Été"
-_MAX_CACHED_WORDS = 1_000_000
-_MAX_CACHED_BYTES = 64 << 20
+_MAX_KNOWN_BYTES = 32 << 20
+_WORDS_PER_CALL = 256
 
 
 def _split_at_stops(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2")
 
 
+def _ids_of_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word as one binary value."""
+    ids, counts = [], []
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids += encoded.ids
+        counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
+    lengths = np.concatenate(counts) if counts else []
+    return binary_array(np.array(ids, np.uint32), offsets_of(lengths))
+
+
 class Encoder:
     """Turns texts into the ids that the tokenizer gives them.
 
@@ -65,15 +78,26 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._bare_model = Tokenizer(self._tokenizer.model)
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        markers_only = all(re.fullmatch(r"[<\[][^\s.,]*[>\]]", token.content) for token in added)
+        self._forget()
+        self.by_word = self._treats_words_alone()
+
+    def _treats_words_alone(self) -> bool:
+        def pieces(texts: pa.Array) -> list[str]:
+            split = self._tokenizer.pre_tokenizer.pre_tokenize_str(texts[0].as_py())
+            return [piece for piece, _ in split]
+
         probe = pa.array([_PROBE.replace(" ", gap) for gap in string.whitespace])
-        self.by_word = markers_only and all(
-            map(np.array_equal, self._by_text(probe), self._by_word(probe))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return (
+            self._tokenizer.pre_tokenizer is not None
+            and pieces(probe) == pieces(_split_at_stops(probe))
+            and all(re.fullmatch(r"[<\[][^\s.,]*[>\]]", token.content) for token in added)
+            and all(map(np.array_equal, self._by_text(probe), self._by_word(probe)))
         )
 
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
         return self._by_word(texts) if self.by_word else self._by_text(texts)
@@ -85,32 +109,23 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(_split_at_stops(texts))
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        known = pa.array(list(map(self._cache.get, vocabulary)), pa.large_binary())
-        unknown, plain = known.is_null(), pc.match_substring_regex(words.vocabulary, r"\A[a-z]+\z")
-        for tokenizer, chosen in (
-            (self._bare_model, pc.and_(unknown, plain)),
-            (self._tokenizer, pc.and_not(unknown, plain)),
-        ):
-            learned = self._learn(tokenizer, words.vocabulary.filter(chosen))
-            known = pc.replace_with_mask(known, chosen, learned)
-        _, ends, data = known.take(words.codes).buffers()
-        offsets = np.frombuffer(ends, np.int64)[words.offsets] // 4
+        if self._known_words.nbytes + self._known_ids.nbytes > _MAX_KNOWN_BYTES:
+            self._forget()
+        # A dictionary lists words as they first occur, so the known ones keep their places.
+        known = len(self._known_words)
+        merged = pa.concat_arrays([self._known_words, words.vocabulary]).dictionary_encode()
+        self._known_words = merged.dictionary
+        learned = self._learn(merged.dictionary[known:])
+        self._known_ids = pa.concat_arrays([self._known_ids, learned])
+        _, ends, data = self._known_ids.take(merged.indices[known:]).take(words.codes).buffers()
+        offsets = np.frombuffer(ends, np.int32)[words.offsets].astype(np.int64) // 4
         return np.frombuffer(data or b"", np.uint32, offsets[-1]), offsets
 
-    def _learn(self, tokenizer: Tokenizer, new_words: pa.Array) -> pa.Array:
-        """The ids of each word as bytes, which are also added to the cache."""
-        if len(self._cache) > _MAX_CACHED_WORDS or self._cached_bytes > _MAX_CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        words, learned = new_words.to_numpy(zero_copy_only=False).tolist(), []
-        for some in batched(words, 256):
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, np.uint32).tobytes()
-            ends = 4 * np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            learned += [ids[start:end] for start, end in pairwise(ends.tolist())]
-            self._cached_bytes += len(ids)
-        self._cache.update(zip(words, learned))
-        return pa.array(learned, pa.large_binary())
+    def _learn(self, words: pa.Array) -> pa.Array:
+        plain, ids = pc.match_substring_regex(words, r"\A[a-z]+\z"), words.cast(pa.binary())
+        for tokenizer, chosen in ((self._bare_model, plain), (self._tokenizer, pc.invert(plain))):
+            ids = pc.replace_with_mask(ids, chosen, _ids_of_each(tokenizer, words.filter(chosen)))
+        return ids
 
 
 def _segments(
@@ -145,10 +160,10 @@ def write_token_files(
     An empty text is the end id alone. Null ids come first. Every row is written, so a repeated
     document is there as often as it was repeated; different texts of one id go by their hash.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    shards = max(ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
     order = ["doc_id", F.xxhash64("text")]
     segments = (
         texts.repartitionByRange(shards, *order)
@@ -156,7 +171,8 @@ def write_token_files(
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(partial(_segments, definition=definition, end_id=end_id), _SEGMENTS)
     )
-    segments.write.options(**_WRITE_OPTIONS).parquet(path)
+    with unless_set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _SEGMENT_BYTES}):
+        segments.write.options(**_WRITE_OPTIONS).parquet(path)
 
 
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
