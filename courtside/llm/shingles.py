@@ -2,7 +2,7 @@
 
 A group is cut into tiles, and a task compares two tiles at a time by a matrix product. Only a count
 and one edge per text leave it, never the pairs. In a large group, the texts within half the allowed
-distance of its center are all linked by the triangle inequality, and need no comparing.
+distance of its consensus are all linked by the triangle inequality, and need no comparing.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,7 +31,9 @@ from courtside.workspace import materialize_counted
 
 _TILE_BYTES = 2 << 20
 _MATRIX_COLUMNS = 4096
+_JURORS = 9
 _CELL = ["group", "low_tile", "high_tile"]
+_TILE = ["group", "tile"]
 
 
 def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +42,11 @@ def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]
     return ngram_hashes(string_hashes(split.vocabulary)[split.codes], split.offsets, words)
 
 
+def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    hashes, offsets = shingle_hashes(texts, words)
+    return [sorted_distinct(hashes[start:end]) for start, end in pairwise(offsets)]
+
+
 def jaccard_matrix(sets: list[np.ndarray]) -> np.ndarray:
     """The similarity of every two of the non-empty ``sets``."""
     sizes = np.array([len(values) for values in sets])
@@ -63,8 +70,7 @@ def _link_cells(
     batches: Iterable[pa.RecordBatch], words: int, threshold: float
 ) -> Iterator[pa.RecordBatch]:
     for batch, cells in whole_groups(bounded_batches(batches), _CELL):
-        hashes, offsets = shingle_hashes(batch["text"], words)
-        sets = [sorted_distinct(hashes[start:end]) for start, end in pairwise(offsets)]
+        sets = _shingle_sets(batch["text"], words)
         nodes, tiles, copies, low, high = (
             batch[name].to_numpy() for name in ("node", "tile", "copies", *_CELL[1:])
         )
@@ -78,26 +84,22 @@ def _link_cells(
         yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
-def _compare(
-    members: DataFrame, tile: Column, facing: Column, words: int, threshold: float
-) -> DataFrame:
-    """Send each text from its ``tile`` to meet the tiles in ``facing``, and link them there."""
-    return (
-        members.select(
-            "group", "node", "copies", "text", tile.alias("tile"), facing.alias("facing")
-        )
-        .withColumn("facing", F.explode("facing"))
-        .withColumns(
-            {"low_tile": F.least("tile", "facing"), "high_tile": F.greatest("tile", "facing")}
-        )
-        .drop("facing")
-        .repartition(*_CELL)
-        .sortWithinPartitions(*_CELL, "node")
-        .mapInArrow(
-            partial(_link_cells, words=words, threshold=threshold),
-            "node long, root long, links long",
-        )
-    )
+def _near_consensus(
+    batches: Iterable[pa.RecordBatch], words: int, similarity: float
+) -> Iterator[pa.RecordBatch]:
+    """Each tile's texts that are that similar to the shingles which most of its jurors have."""
+    for batch, tiles in whole_groups(bounded_batches(batches), _TILE):
+        sets = _shingle_sets(batch["text"], words)
+        is_juror = batch["is_juror"].to_numpy(zero_copy_only=False)
+        near = np.zeros(len(batch), bool)
+        for start, end in pairwise(tiles):
+            votes = np.sort(np.concatenate([sets[n] for n in range(start, end) if is_juror[n]]))
+            runs = run_offsets(votes)
+            consensus = votes[runs[:-1][2 * np.diff(runs) > is_juror[start:end].sum()]]
+            for n in range(start, end):
+                common = len(np.intersect1d(sets[n], consensus, assume_unique=True))
+                near[n] = common / (len(sets[n]) + len(consensus) - common) > similarity
+        yield batch.select(["node"]).filter(near & ~is_juror)
 
 
 def _first(count: Column) -> Column:
@@ -113,16 +115,27 @@ def _counted(rows: DataFrame) -> DataFrame:
 
 
 def _cores(members: DataFrame, load: Column, words: int, threshold: float) -> DataFrame:
-    """The nodes close to the most copied text of their group, in groups of more than one tile."""
+    """The nodes close to the consensus of their group, in groups of more than one tile.
+
+    The same few jurors sit in every tile. Their consensus is about the text that all were copied
+    from, even if that is not among them. It only decides which comparisons can be spared.
+    """
+    jurors = (F.min_by("node", F.xxhash64("node", F.lit(seat))) for seat in range(_JURORS))
     groups = members.groupBy("group").agg(
-        F.ceil(F.sum(load)).alias("tiles"),
-        F.max_by("node", F.struct("copies", "node")).alias("center"),
+        F.ceil(F.sum(load)).alias("tiles"), F.array(*jurors).alias("jurors")
     )
     large = members.join(_counted(groups.where(F.col("tiles") > 1)), "group")
-    is_center = F.col("node") == F.col("center")
-    tile = F.when(is_center, -1).otherwise(_one_of(F.col("tiles")))
-    facing = F.when(is_center, _first(F.col("tiles"))).otherwise(F.array(F.lit(-1)))
-    return _compare(large, tile, facing, words, (1 + threshold) / 2).select("node").distinct()
+    roles = F.array_distinct(F.array(F.lit(False), F.array_contains("jurors", F.col("node"))))
+    tiles = F.col("tiles")
+    seats = F.when(F.col("is_juror"), _first(tiles)).otherwise(F.array(_one_of(tiles)))
+    judge = partial(_near_consensus, words=words, similarity=(1 + threshold) / 2)
+    return (
+        large.withColumn("is_juror", F.explode(roles))
+        .select("group", "node", "text", "is_juror", F.explode(seats).alias("tile"))
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE)
+        .mapInArrow(judge, "node long")
+    )
 
 
 def exact_links(members: DataFrame, words: int, threshold: float, tile_size: int) -> DataFrame:
@@ -147,4 +160,15 @@ def exact_links(members: DataFrame, words: int, threshold: float, tile_size: int
     tile = F.when(in_core, rim + _one_of(core)).otherwise(_one_of(rim))
     facing = _first(F.when(in_core, rim).otherwise(rim + core))
     implied = placed.where(in_core).selectExpr("node", "root", "core_copies - copies AS links")
-    return _compare(placed, tile, facing, words, threshold).unionByName(implied)
+    compare = partial(_link_cells, words=words, threshold=threshold)
+    return (
+        placed.withColumn("tile", tile)
+        .withColumn("facing", F.explode(facing))
+        .withColumn("low_tile", F.least("tile", "facing"))
+        .withColumn("high_tile", F.greatest("tile", "facing"))
+        .select(*_CELL, "tile", "node", "copies", "text")
+        .repartition(*_CELL)
+        .sortWithinPartitions(*_CELL, "node")
+        .mapInArrow(compare, "node long, root long, links long")
+        .unionByName(implied)
+    )

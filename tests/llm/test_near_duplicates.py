@@ -100,7 +100,8 @@ def test_groups_far_larger_than_a_bucket_lose_no_link(spark, as_if_huge):
 
 def test_a_tight_group_is_linked_without_comparing_its_members(spark):
     original = prose(10, 300)
-    rows = list(enumerate([original, *(reworded(original, seed, 1) for seed in range(199))]))
+    # Each is about 0.06 from the original, which is absent, and so 0.12 from any other.
+    rows = [(seed, reworded(original, seed, 2)) for seed in range(200)]
     members = documents(spark, rows).selectExpr(
         "0L AS group", "doc_id AS node", "text", "length(text) AS bytes", "1L AS copies"
     )
