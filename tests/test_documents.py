@@ -127,10 +127,10 @@ def test_the_board_is_found_behind_any_number_of_failures(spark):
     polls += [document(20, body=None, group_id=11)]
     polls += [document(21, body="", group_id=12), document(22, group_id=12)]
     docs = frame(spark, "scoreboard_docs", polls)
-    boards = current.current_boards(docs)
-    assert values_of(boards, "group_id", "snapshot_id") == [(10, 2), (11, None), (12, 22)]
-    passed_over = values_of(current.passed_over(docs, boards), "snapshot_id")
-    assert passed_over == [(n,) for n in (*range(3, 12), 20)]
+    from_all_documents, failures = current.boards_and_failures(docs)
+    for boards in (current.current_boards(docs), from_all_documents):
+        assert values_of(boards, "group_id", "snapshot_id") == [(10, 2), (11, None), (12, 22)]
+    assert values_of(failures, "snapshot_id") == [(n,) for n in (*range(3, 12), 20, 21)]
 
 
 def test_the_field_profile_walks_any_object(spark):
