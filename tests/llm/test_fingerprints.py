@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm import fingerprints
 from tests.comparing import assert_same_rows, rows_of, values_of
-from tests.llm.corpus import documents, prose, reworded, table, with_clashes
+from tests.llm.corpus import documents, prose, table, with_clashes
 
 
 def signed(bits: int) -> int:
@@ -47,9 +47,10 @@ def test_fingerprints_equal_a_plain_count_of_the_votes(spark):
 
 @pytest.mark.parametrize("changed", [0, 0.02, 0.5, 1])
 def test_mean_likeness_follows_the_angle_between_the_texts(spark, changed):
-    texts = [prose(seed, 200) for seed in range(60)]
+    new = int(200 * changed)
     rows = [
-        (plain_simhash(t), reworded(t, 99 + n, int(200 * changed))) for n, t in enumerate(texts)
+        (plain_simhash(prose(seed, 200)), f"{prose(seed, 200 - new)} {prose(100 + seed, new)}")
+        for seed in range(60)
     ]
     prints = fingerprints.simhash(table(spark, "original bigint, text string", rows), ["original"])
     mean = prints.agg(F.avg(fingerprints.likeness(F.col("fingerprint"), F.col("original"))))
