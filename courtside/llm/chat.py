@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from courtside.llm.batches import bounded_batches
-from courtside.llm.documents import whole_text
+from courtside.llm.documents import look_up, whole_text
+from courtside.operators.relational import differ
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -36,6 +37,7 @@ _PARTS = pa.schema(
         "conv_id": pa.int64(),
         "section": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
@@ -91,20 +93,22 @@ def _fold(events: Iterable[dict]) -> Message | None:
     return None if pieces is None else Message(role, "".join(pieces))
 
 
-def _render(messages: Iterable[Message], loss_role: str, max_chars: int) -> Iterator[dict]:
+def _render(
+    messages: Iterable[Message], is_whole: bool, loss_role: str, max_chars: int
+) -> Iterator[dict]:
     """Join whole turns into texts, starting a new one whenever ``max_chars`` is reached."""
     turns, spans, length = [], [], 0
     for role, text in messages:
         if length >= max_chars:
-            yield {"text": "".join(turns), "loss_spans": spans}
-            turns, spans, length = [], [], 0
+            yield {"text": "".join(turns), "loss_spans": spans, "is_whole": False}
+            turns, spans, length, is_whole = [], [], 0, False
         head, body = f"{TURN_START}{quote(role)}\n", escape(text)
         if role == loss_role:
             spans.append({"start": length + len(head), "end": length + len(head) + len(body)})
         turns.append(head + body + TURN_END)
         length += len(turns[-1])
     if turns:
-        yield {"text": "".join(turns), "loss_spans": spans}
+        yield {"text": "".join(turns), "loss_spans": spans, "is_whole": is_whole}
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -125,9 +129,11 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 
 
 def _replay(events: Iterable[dict], loss_role: str, max_chars: int) -> Iterator[dict]:
-    for (conv_id, section), log in groupby(events, itemgetter("conv_id", "section")):
+    sections = groupby(events, itemgetter("conv_id", "section", "is_whole"))
+    for (conv_id, section, is_whole), log in sections:
         states = (_fold(history) for _, history in groupby(log, itemgetter("turn", "message_id")))
-        for part, rendered in enumerate(_render(filter(None, states), loss_role, max_chars)):
+        parts = _render(filter(None, states), is_whole, loss_role, max_chars)
+        for part, rendered in enumerate(parts):
             yield {"conv_id": conv_id, "section": section, "part": part, **rendered}
 
 
@@ -140,9 +146,9 @@ def format_conversations(
     """Fold an event log into its final messages and render them, with a loss mask.
 
     Returns ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``, the code point ranges
-    of the texts of ``loss_role``. An ordinary conversation is one row. A huge one is rebuilt by a
-    task per ``section_turns`` turns and cut between turns at ``max_part_chars``; its rows join up
-    in the order of section and part.
+    of the texts of ``loss_role``. An ordinary conversation is one row, which ``is_whole``. A huge
+    one is rebuilt by a task per ``section_turns`` turns and cut between turns at
+    ``max_part_chars``; its rows join up in the order of section and part.
 
     An event that is repeated exactly counts once, and other ties in ``seq`` go by kind, role and
     text. A null ``seq`` comes first and a null ``turn`` last, and messages of one turn go by
@@ -157,9 +163,12 @@ def format_conversations(
         *("turn", "message_id", "seq", "kind", "role"),
         whole_text().alias("text"),
     )
+    extents = log.groupBy(F.struct("conv_id").alias("key")).agg(differ("section").alias("is_split"))
+    marked, split = look_up(log, F.struct("conv_id"), extents.where("is_split"))
     replay = partial(_replay, loss_role=loss_role, max_chars=max_part_chars)
     return (
-        log.repartition("conv_id", "section")
+        marked.select(*log.columns, F.isnull(split).alias("is_whole"))
+        .repartition("conv_id", "section")
         .sortWithinPartitions(*log.columns)
         .mapInArrow(lambda log: _batches(replay(_rows(log)), _PARTS), from_arrow_schema(_PARTS))
     )
@@ -185,14 +194,20 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read rendered conversations back, and digest their turns and their text under the mask.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role and text, each with a line break),
-    ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. SHA-256 cannot be split, so the parts
-    of a conversation stream through one task, which holds only one at a time.
+    ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. Whole conversations are read where they
+    lie. SHA-256 cannot be split, so the parts of any other stream through one task, one at a time.
     """
-    return (
-        formatted.select(*_PARTS.names)
+    parts = formatted.select(*_PARTS.names)
+    gathered = (
+        parts.where("NOT is_whole")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
-        .mapInArrow(
-            lambda parts: _batches(_digests(_rows(parts)), _DIGESTS), from_arrow_schema(_DIGESTS)
+    )
+    whole, split = (
+        rows.mapInArrow(
+            lambda batches: _batches(_digests(_rows(batches)), _DIGESTS),
+            from_arrow_schema(_DIGESTS),
         )
+        for rows in (parts.where("is_whole"), gathered)
     )
+    return whole.union(split)

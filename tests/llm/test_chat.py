@@ -74,6 +74,9 @@ def test_a_huge_conversation_is_rendered_in_parts_that_join_up(spark):
     texts = values_of(parts, "section", "part", "text")
     assert len({section for section, *_ in texts}) == 6 and max(len(t) for *_, t in texts) < 1100
     assert [("".join(text for *_, text in texts),)] == values_of(whole, "text")
+    assert (values_of(whole, "is_whole"), max(values_of(parts, "is_whole"))) == (
+        [(True,)], (False,)
+    )
     assert rows_of(chat.audit_conversations(parts)) == rows_of(chat.audit_conversations(whole))
 
 
