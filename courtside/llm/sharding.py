@@ -65,13 +65,16 @@ def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_
 def shard_manifest(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in it by key, from 0 and without gaps.
 
-    Null keys come first, and rows with equal keys take consecutive slots. The rows are sorted, so
-    pass what the manifest should list, and not the texts.
+    Null keys come first. Rows with equal keys go by a hash of their content, which also lets many
+    tasks share a hot key. The rows are sorted, so pass only what the manifest should list.
     """
     placed = rows.select(
-        F.struct("*").alias("row"), F.col(key).alias("key"), shard_of(key, shards).alias("shard")
+        F.struct("*").alias("row"),
+        F.col(key).alias("key"),
+        F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).alias("content"),
+        shard_of(key, shards).alias("shard"),
     )
-    numbered = with_position(materialize(placed), "slot", ["shard"], ["key"])
+    numbered = with_position(materialize(placed), "slot", ["shard"], ["key", "content"])
     kept = (name for name in rows.columns if name.lower() not in ("shard", "slot"))
     return numbered.select(*(F.col("row")[name].alias(name) for name in kept), "shard", "slot")
 

@@ -52,6 +52,15 @@ def test_slots_have_no_gaps_with_null_and_repeated_keys(spark):
         assert [row["slot"] for row in own] == list(range(len(own))) and ids == sorted(ids)
 
 
+def test_the_slots_of_a_hot_key_do_not_depend_on_the_order_of_its_rows(spark):
+    rows = [(n, "", "hot") for n in range(200)]
+    first, second = (
+        values_of(sharding.shard_manifest(documents(spark, given), 4, "source"), "slot", "doc_id")
+        for given in (rows, rows[::-1])
+    )
+    assert first == second and [slot for slot, _ in first] == list(range(200))
+
+
 def test_written_shards_hold_the_rows_of_the_manifest(spark, tmp_path):
     texts = [None, "", "é" * 500_000, *(f"text {n}" for n in range(60))]
     docs = documents(spark, list(enumerate(texts)))
