@@ -183,7 +183,20 @@ def _sample(labeled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     count = np.searchsorted(np.cumsum([row.size for row in lowest]), max_bytes, side="right")
     chosen = labeled.where(F.col("draw") <= (lowest[count - 1].draw if count else None))
     listed = chosen.mapInArrow(_list_features, "draw long, label int, features binary")
-    return listed.dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    return listed.dropDuplicates(["draw"]).toArrow()
+
+
+def _folds(sample: pa.Table, ratios: np.ndarray) -> tuple[list[Example], list[Example]]:
+    """The examples to fit and those to calibrate on, in the order of their draws."""
+    # One block goes back to the system afterwards, which thousands of small arrays would not.
+    free, training, calibration = np.empty(sample["features"].nbytes // 4, np.float32), [], []
+    for draw, label, listed in sorted(zip(*sample.columns), key=lambda row: row[0].as_py()):
+        features = np.frombuffer(listed.as_buffer(), np.int32)
+        values, free = np.split(free, [len(features)])
+        values[:] = _scaled(features, np.array([0, len(features)]), ratios)
+        fold = training if draw.as_py() % _CALIBRATION_SHARE else calibration
+        fold.append(Example(features, values, 2 * label.as_py() - 1))
+    return training, calibration
 
 
 def fit_quality_model(
@@ -212,13 +225,7 @@ def fit_quality_model(
     labeled = texts.join(broadcast_if_small(*known), "doc_id").drop("doc_id")
     ratios = _log_count_ratios(labeled.where(F.col("draw") % _CALIBRATION_SHARE != 0))
 
-    training, calibration = [], []
-    for draw, label, listed in zip(*_sample(labeled, max_fit_rows, max_fit_bytes).columns):
-        features = np.frombuffer(listed.as_buffer(), np.int32)
-        values = _scaled(features, np.array([0, len(features)]), ratios)
-        fold = training if draw.as_py() % _CALIBRATION_SHARE else calibration
-        fold.append(Example(features, values, 2 * label.as_py() - 1))
-
+    training, calibration = _folds(_sample(labeled, max_fit_rows, max_fit_bytes), ratios)
     weights, bias = fit_hinge(training, _FEATURES, cost)
     slope, intercept = _calibrate(
         np.array([weights[features] @ values + bias for features, values, _ in calibration]),
