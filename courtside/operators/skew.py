@@ -1,15 +1,18 @@
-"""Finding the keys that hold too many rows to be sorted by one task."""
+"""Finding the keys that hold too many rows for one task, and joining on them in many."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.operators.relational import fits_broadcast
+
 # A key is hot above this many rows. The default is one shuffle partition's fair share.
 HOT_KEY_SETTING = "spark.courtside.hotKeyRows"
 
 _MIN_HOT_KEY_ROWS = 50_000
 _MAX_SHARES = 2048
+_SALT = "_salt"
 
 
 def share_count(spark: SparkSession) -> int:
@@ -17,10 +20,13 @@ def share_count(spark: SparkSession) -> int:
     return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2), _MAX_SHARES)
 
 
-def hot_key_test(rows: DataFrame, row_count: int, keys: Sequence[str]) -> Column | None:
+def hot_key_test(
+    rows: DataFrame, row_count: int, keys: Sequence[str], weight: str | None = None
+) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 
-    A hot key holds more than a share, so there are fewer of them than ``share_count``.
+    A hot key holds more than a share, so there are fewer of them than ``share_count``. Rows that
+    are already aggregated say in ``weight`` how many of the ``row_count`` each stands for.
     """
     spark = rows.sparkSession
     fair_share = max(_MIN_HOT_KEY_ROWS, row_count // share_count(spark))
@@ -28,6 +34,46 @@ def hot_key_test(rows: DataFrame, row_count: int, keys: Sequence[str]) -> Column
     if row_count <= limit:
         return None
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = rows.groupBy(key_hash.alias("key_hash")).agg(size.alias("count"))
     hot_hashes = [row.key_hash for row in sizes.where(F.col("count") > limit).collect()]
     return key_hash.isin(hot_hashes) if hot_hashes else None
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column | None,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner, left, semi or anti join in which many tasks share each key that ``is_hot``.
+
+    A hot key's rows are dealt out by their ``spread_by`` columns, and its row of ``lookup`` is
+    copied to every share. No chance is involved, so a task that is run again deals alike. The keys
+    must have the same types on both sides.
+    """
+    if is_hot is None:
+        return rows.join(lookup, list(keys), how)
+    shares = F.when(is_hot, share_count(rows.sparkSession)).otherwise(1).cast("bigint")
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), shares))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_spread(
+    rows: DataFrame,
+    lookup: DataFrame,
+    lookup_count: int,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Broadcast a narrow ``lookup`` that was counted and found small; else see ``join_salted``.
+
+    In that case ``rows`` is first searched for hot keys, so its keys should be cheap to read.
+    """
+    if fits_broadcast(rows.sparkSession, lookup_count):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, hot_key_test(rows, rows.count(), keys), spread_by, how)
