@@ -3,7 +3,7 @@
 A window sorts all rows of a key in one task, and one feed, game or team may hold a large share of
 the table. ``Timeline`` counts the keys first. A hot key is cut into consecutive slices that are
 sorted separately, and each slice is then told what it needs from the slices before it, which is
-one value. Keys of ordinary size go through a plain window.
+one row for all the added columns. Keys of ordinary size go through a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,39 +17,59 @@ from courtside.operators.skew import hot_key_test, share_count
 from courtside.workspace import materialize, materialize_counted
 
 _SLICE = "_slice"
-_CARRIED = "_carried"
+_BEFORE = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, 0)
 
 
-def _with_slices(rows: DataFrame, is_hot: Column, order: Sequence[str]) -> DataFrame:
-    """Number equally full ranges of the hot rows. The other rows get no slice."""
-    # Slices are hashed to partitions, so several per partition even out the collisions.
-    ranges = rows.where(is_hot).repartitionByRange(4 * share_count(rows.sparkSession), *order)
-    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return sliced.unionByName(rows.where(~is_hot), allowMissingColumns=True)
+@dataclass(frozen=True)
+class _Addition:
+    """How to compute a column ``within`` a slice, and to correct it for the slices before.
+
+    ``summary`` aggregates a slice, given that column. ``carry`` turns the summaries of a key's
+    slices into what each of them inherits, and ``combine`` applies that to the column.
+    """
+
+    name: str
+    backwards: bool
+    within: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*map(F.desc if self.backwards else F.asc, order))
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Each key's rows in order. Methods add one column each; ``rows`` gives the result."""
+    """Each key's rows in order. Methods add one column each; ``rows`` gives the result.
+
+    All columns are computed together from the input, so one cannot refer to another.
+    """
 
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
+    _is_hot: Column | None
     _backwards: bool = False
-    _is_stored: bool = True
+    _additions: tuple[_Addition, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Compute ``rows`` now. The keys must be non-null."""
         stored, total = materialize_counted(rows)
-        is_hot = hot_key_test(stored, total, keys)
-        if is_hot is not None:
-            stored = _with_slices(stored, is_hot, [*keys, *order])
-        return cls(stored, fine_first(*keys), order)
+        return cls(stored, fine_first(*keys), order, hot_key_test(stored, total, keys))
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        """The input with the added columns. The rows of hot keys are sorted and stored now."""
+        added = {f"_added_{place}": addition for place, addition in enumerate(self._additions)}
+        if self._is_hot is None:
+            rows = self._walked(self._rows, self._keys, added)
+        else:
+            ordinary = self._walked(self._rows.where(~self._is_hot), self._keys, added)
+            rows = ordinary.unionByName(self._walked_in_slices(added))
+        return rows.withColumns({added[own].name: F.col(own) for own in added}).drop(*added)
 
     def reversed(self) -> "Timeline":
         """The same rows, from last to first."""
@@ -57,13 +77,12 @@ class Timeline:
 
     def previous(self, name: str, value: Column) -> "Timeline":
         """Add the closest non-null ``value`` of an earlier row."""
-        before = self._window().rowsBetween(Window.unboundedPreceding, -1)
         last_by = F.min_by if self._backwards else F.max_by
         return self._add(
             name,
-            in_slice=_last_known(value).over(before),
-            summary=last_by(value, F.when(value.isNotNull(), F.struct(*self._order))),
-            across=_last_known,
+            within=lambda window: _last_known(value, window),
+            summary=lambda _: last_by(value, F.when(value.isNotNull(), F.struct(*self._order))),
+            carry=_last_known,
             combine=F.coalesce,
         )
 
@@ -80,46 +99,65 @@ class Timeline:
     def run_number(self, name: str, *columns: str) -> "Timeline":
         """Number the runs of equal ``columns`` from 1. Null equals null."""
         state = F.struct(*columns)
-        starts_run = ~state.eqNullSafe(F.col(name))
-        return self.previous(name, state).running_sum(name, starts_run.cast("bigint"))
+
+        def within(window: WindowSpec) -> Column:
+            starts_run = ~state.eqNullSafe(F.lag(state).over(window))
+            return F.sum(starts_run.cast("bigint")).over(window.rowsBetween(*_SO_FAR))
+
+        def summary(number: Column) -> Column:
+            ends = (F.min_by(state, number).alias("first"), F.max_by(state, number).alias("last"))
+            return F.struct(*ends, F.max(number).alias("runs"))
+
+        def carry(held: Column, window: WindowSpec) -> Column:
+            continues_run = held["first"].eqNullSafe(F.lag(held["last"]).over(window))
+            started = held["runs"] - continues_run.cast("bigint")
+            return F.sum(started).over(window.rowsBetween(*_SO_FAR)) - held["runs"]
+
+        return self._add(name, within=within, summary=summary, carry=carry, combine=_add_known)
 
     def _running(
         self, name: str, value: Column, aggregate: Callable, combine: Callable
     ) -> "Timeline":
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, 0)
-        return self._add(name, aggregate(value).over(so_far), aggregate(value), aggregate, combine)
+        return self._add(
+            name,
+            within=lambda window: aggregate(value).over(window.rowsBetween(*_SO_FAR)),
+            summary=lambda _: aggregate(value),
+            carry=lambda held, window: aggregate(held).over(window.rowsBetween(*_BEFORE)),
+            combine=combine,
+        )
 
-    def _ordered(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(*map(F.desc if self._backwards else F.asc, order))
+    def _add(self, name: str, **steps: Callable) -> "Timeline":
+        addition = _Addition(name, self._backwards, **steps)
+        return replace(self, _additions=(*self._additions, addition))
 
-    def _window(self) -> WindowSpec:
-        keys = [*self._keys, _SLICE] if _SLICE in self._rows.columns else self._keys
-        return self._ordered(keys, self._order)
+    def _walked(
+        self, rows: DataFrame, keys: Sequence[str], added: dict[str, _Addition]
+    ) -> DataFrame:
+        return rows.withColumns(
+            {own: how.within(how.window(keys, self._order)) for own, how in added.items()}
+        )
 
-    def _add(
-        self, name: str, in_slice: Column, summary: Column, across: Callable, combine: Callable
-    ) -> "Timeline":
-        """Combine a value from the row's own slice with the summaries of the slices before it."""
-        if _SLICE not in self._rows.columns:
-            return replace(self, _rows=self._rows.withColumn(name, in_slice))
-        # The rows are read twice, so without a cut each added column would double the plan.
-        rows = self._rows if self._is_stored else materialize(self._rows)
-        sliced = [*self._keys, _SLICE]
-        before = self._ordered(self._keys, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*sliced)
-            .agg(summary.alias(_CARRIED))
-            .withColumn(_CARRIED, across(_CARRIED).over(before))
+    def _walked_in_slices(self, added: dict[str, _Addition]) -> DataFrame:
+        # Slices are hashed to partitions, so several per partition even out the collisions.
+        slices, sliced = 4 * share_count(self._rows.sparkSession), [*self._keys, _SLICE]
+        ranges = self._rows.where(self._is_hot).repartitionByRange(
+            slices, *self._keys, *self._order
         )
-        joined = rows.join(carried, sliced, "left").withColumn(name, in_slice)
-        combined = joined.withColumn(name, combine(F.col(name), F.col(_CARRIED)))
-        return replace(self, _rows=combined.drop(_CARRIED), _is_stored=False)
+        numbered = ranges.withColumn(_SLICE, F.spark_partition_id())
+        walked = materialize(self._walked(numbered, sliced, added))
+        summaries, carried, combined = [], {}, {}
+        for own, how in added.items():
+            held = f"{own}_held"
+            summaries.append(how.summary(F.col(own)).alias(held))
+            carried[held] = how.carry(F.col(held), how.window(self._keys, [_SLICE]))
+            combined[own] = how.combine(F.col(own), F.col(held))
+        inherited = walked.groupBy(*sliced).agg(*summaries).withColumns(carried)
+        return walked.join(inherited, sliced).withColumns(combined).drop(_SLICE, *carried)
 
 
 def _add_known(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def _last_known(value: Column | str) -> Column:
-    return F.last(value, ignorenulls=True)
+def _last_known(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(*_BEFORE))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.timeline import Timeline
 from courtside.session import unless_set
+from courtside.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -78,3 +79,18 @@ def test_rows_that_tie_on_the_first_order_column_are_shared_too(spark, as_if_hug
         found = rows_of(result.withColumn("task", F.spark_partition_id()))
     assert all(row["number"] == row["id"] + 1 for row in found)
     assert len({row["task"] for row in found}) > 2
+
+
+def test_more_columns_take_no_more_passes_over_a_hot_key(spark, as_if_huge, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "courtside.operators.timeline.materialize",
+        lambda rows: stored.append(rows) or materialize(rows),
+    )
+    rows = spark.range(100).selectExpr("1 AS key", "id", "id div 10 AS tens")
+    timeline = Timeline.of(rows, ["key"], ["id"]).run_number("run", "tens").reversed()
+    found = rows_of(timeline.running_sum("left", F.lit(1)).rows)
+    assert sorted((row["id"], row["run"], row["left"]) for row in found) == [
+        (n, n // 10 + 1, 100 - n) for n in range(100)
+    ]
+    assert len(stored) == 1
