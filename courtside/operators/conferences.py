@@ -16,6 +16,7 @@ from courtside.operators.relational import (
     sums,
 )
 from courtside.operators.standings import RECORD_COUNTS
+from courtside.operators.team_facts import TeamFacts
 from courtside.workspace import materialize
 
 
@@ -49,22 +50,19 @@ def cleaned_records(schedules: DataFrame) -> DataFrame:
     """Records in which each decided game counts once and each team has one conference."""
     decided = games.decided_games(schedules).where(F.col("game_id").isNotNull())
     listings = games.team_games(decided).select(*RECORD, "game_id").distinct()
-    member_of = materialize(most_common(listings, TEAM, "conference_id"))
+    member_of = TeamFacts.of(most_common(listings, TEAM, "conference_id"))
 
     results = greatest_per_key(decided, GAME, ["game_time", "winner_id", "loser_id"])
-    opponents = member_of.toDF(*SEASON, "opponent_id", "opponent_conference_id")
+    meetings = materialize(
+        games.result_sides(results).groupBy(*TEAM, "opponent_id").agg(*games.win_loss_counts())
+    )
     same_conference = F.col("conference_id") == F.col("opponent_conference_id")
     conference_counts = (
         F.sum(F.when(same_conference, F.col(name)).otherwise(0)).alias(f"conf_{name}")
         for name in ("wins", "losses")
     )
     return (
-        games.result_sides(results)
-        .groupBy(*TEAM, "opponent_id")
-        .agg(*games.win_loss_counts())
-        # Spark splits a hot join key only if the next step does not reuse its partitioning.
-        .join(member_of, fine_first(*TEAM), "left")
-        .join(opponents, fine_first(*SEASON, "opponent_id"), "left")
+        member_of.for_both(meetings, "left")
         .groupBy(*RECORD)
         .agg(*sums("wins", "losses"), *conference_counts)
     )

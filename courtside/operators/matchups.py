@@ -10,6 +10,7 @@ from courtside.keys import GAME, SEASON, SIDES, TEAM
 from courtside.operators import games
 from courtside.operators.ranking import top_ranked
 from courtside.operators.relational import all_present, fine_first, sums, zero_filled
+from courtside.operators.team_facts import TeamFacts
 from courtside.workspace import materialize
 
 FIXTURE = (*GAME, "game_date", "home_id", "away_id")
@@ -45,11 +46,9 @@ def record_by_opponent_tier(schedules: DataFrame) -> DataFrame:
     """Each team's record against four tiers of opponent, from 1 (won 75 percent or more) to 4."""
     meetings = materialize(games.opponent_records(schedules))
     tier = F.greatest(F.ceil(TIERS * F.sum("losses") / F.sum("games")), F.lit(1))
-    tiers = meetings.groupBy(*SEASON, F.col("team_id").alias("opponent_id")).agg(
-        tier.cast("int").alias("opponent_tier")
-    )
+    tiers = TeamFacts.of(meetings.groupBy(*TEAM).agg(tier.cast("int").alias("tier")))
     return (
-        meetings.join(tiers, fine_first(*SEASON, "opponent_id"))
+        tiers.for_opponent(meetings)
         .groupBy(*TEAM, "opponent_tier")
         .agg(*sums("wins", "losses", "road_wins"), F.count("*").alias("opponents"))
     )

@@ -9,8 +9,9 @@ from courtside.keys import SEASON, TEAM
 from courtside.operators import games
 from courtside.operators.ranking import with_rank
 from courtside.operators.relational import fine_first, sums, zero_filled
+from courtside.operators.team_facts import TeamFacts
 from courtside.operators.timeline import Timeline
-from courtside.workspace import materialize
+from courtside.workspace import materialize, materialize_counted
 
 RECENT_GAMES = 10
 FULL_REST_DAYS = 7
@@ -105,16 +106,12 @@ def projected_records(schedules: DataFrame) -> DataFrame:
 
     A team's odds are (wins + 1) / (losses + 1), and its chance is its share of both teams' odds.
     """
-    records = materialize(games.season_records(schedules))
-    odds = records.select(*TEAM, win_odds().alias("odds"))
+    records, count = materialize_counted(games.season_records(schedules))
+    odds = TeamFacts(records.select(*TEAM, win_odds().alias("odds")), count)
+    upcoming = games.team_games(schedules.where(games.is_upcoming() & games.has_two_teams()))
     own, other = (F.coalesce(name, F.lit(1.0)) for name in ("odds", "opponent_odds"))
     remaining = (
-        games.team_games(schedules.where(games.is_upcoming() & games.has_two_teams()))
-        .groupBy(*TEAM, "opponent_id")
-        .count()
-        # Spark splits a hot join key only if the next step does not reuse its partitioning.
-        .join(odds, list(TEAM), "left")
-        .join(odds.toDF(*SEASON, "opponent_id", "opponent_odds"), [*SEASON, "opponent_id"], "left")
+        odds.for_both(materialize(upcoming.groupBy(*TEAM, "opponent_id").count()), "left")
         .groupBy(*TEAM)
         .agg(
             F.sum("count").alias("games_left"),

@@ -15,6 +15,9 @@ JOBS_WITH_A_ROUTE_FOR_LARGE_INPUT = [
     "feed_health",
     "game_flow",
     "game_state_history",
+    "projected_standings",
+    "rating_percentage_index",
+    "record_by_opponent_tier",
     "schedule_scoreboard_reconciliation",
     "score_regressions",
     "scoreboard_archive_compaction",
@@ -22,6 +25,7 @@ JOBS_WITH_A_ROUTE_FOR_LARGE_INPUT = [
     "scoreboard_preview",
     "scoreboard_snapshot_diff",
     "standings_all_conferences",
+    "standings_cleaned",
     "season_over_season",
     "team_form",
 ]
