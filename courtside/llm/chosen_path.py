@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from courtside.llm.batches import binary_array, offsets_of, owners, scramble, whole_groups
 from courtside.llm.components import local_roots
-from courtside.operators.relational import broadcast_if_small, union_all
+from courtside.operators.relational import union_all
+from courtside.operators.skew import join_spread
 from courtside.workspace import materialize, materialize_measured
 
 TOKENS = 128
@@ -132,7 +133,7 @@ def candidate_edges(sketches: DataFrame, search: Search) -> DataFrame:
         buckets, found = materialize_measured(
             sizes.where(F.col("size") > 1), count=F.count("*"), large=F.count_if(is_large)
         )
-        members = placed.join(broadcast_if_small(buckets, found["count"]), "path")
+        members = join_spread(placed, buckets, found["count"], ["path"], ["node"])
         small.append(members.where(~is_large).select("path", "node"))
         large = members.where(is_large)
         if not found["large"]:

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.relational import broadcast_if_small
+from courtside.operators.skew import join_spread
 from courtside.workspace import materialize, materialize_counted
 
 
@@ -29,8 +29,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
     lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
-    # Spark splits a hub's side of a join only if the other side is not an aggregate in progress.
-    return edges.join(broadcast_if_small(*materialize_counted(lowest)), end, "left")
+    return join_spread(edges, *materialize_counted(lowest), [end], ["node", "root"], "left")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges (``node``, ``root``) with the lowest ``root`` connected to it.
 
     A root gets no row of its own. The large-star and small-star steps of Kiveris et al. (2014) take
-    a logarithmic number of passes even on a chain, and are aggregates and joins, so a hub is split.
+    a logarithmic number of passes even on a chain, and their joins are salted, so a hub is split.
     """
     downward = edges.select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from courtside.llm.batches import bounded_batches
 from courtside.llm.chosen_path import Search, candidate_edges, sketches_of
 from courtside.llm.components import connected_components
-from courtside.llm.documents import look_up, whole_text
+from courtside.llm.documents import whole_text
 from courtside.llm.shingles import exact_links, shingle_hashes
-from courtside.operators.relational import broadcast_if_small
-from courtside.workspace import materialize, materialize_counted
+from courtside.operators.relational import broadcast_if_small, fits_broadcast
+from courtside.operators.skew import hot_key_test, join_salted, join_spread
+from courtside.workspace import materialize, materialize_counted, materialize_measured
 
 SHINGLE_WORDS = 5
 DEFAULT_SEARCH = Search()
@@ -47,13 +48,18 @@ def _distinct_texts(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _group_texts(texts: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """The whole text of each node that is in a component."""
+    """The whole text of each node that is in a component.
+
+    It is taken from the first copy, by digest and id, so many copies do not make a hot key.
+    """
     members = components.select(
         F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group")
     ).distinct()
-    wanted = materialize_counted(members.join(nodes.select("node", "key", "copies"), "node"))
+    first_copy = F.struct("key", F.col("first_id").alias("doc_id")).alias("copy")
+    wanted = materialize_counted(members.join(nodes.select("node", first_copy, "copies"), "node"))
     return materialize(
-        texts.join(broadcast_if_small(*wanted), "key")
+        texts.select(F.struct("key", "doc_id").alias("copy"), "text")
+        .join(broadcast_if_small(*wanted), "copy")
         .select("node", "group", "copies", "text", F.octet_length("text").alias("bytes"))
         .dropDuplicates(["node"])
     )
@@ -88,9 +94,23 @@ def _duplicated_texts(docs: DataFrame, words: int, search: Search) -> DataFrame:
         F.min_by("key", F.struct(F.isnull("first_id"), "first_id", "key")).alias("first_key"),
     )
     is_first = (F.col("key") == F.col("first_key")).alias("is_first")
-    return duplicated.join(broadcast_if_small(*materialize_counted(classes)), "root").select(
-        "key", "class_id", "class_size", "n_links", is_first
+    return join_spread(duplicated, *materialize_counted(classes), ["root"], ["key"]).select(
+        "key", "copies", "class_id", "class_size", "n_links", is_first
+    )
+
+
+def _classified(docs: DataFrame, words: int, search: Search, *carried: Column) -> DataFrame:
+    """Each row's ``doc_id`` and ``carried`` columns, beside what is known of its text or nulls."""
+    duplicated, found = materialize_measured(
+        _duplicated_texts(docs, words, search),
+        texts=F.count("*"),
+        copies=F.coalesce(F.sum("copies"), F.lit(0)),
     )
+    rows = docs.select("doc_id", _digest().alias("key"), *carried)
+    if fits_broadcast(docs.sparkSession, found["texts"]):
+        return rows.join(F.broadcast(duplicated), "key", "left")
+    is_hot = hot_key_test(duplicated, found["copies"], ["key"], weight="copies")
+    return join_salted(rows, duplicated, ["key"], is_hot, ["doc_id"], "left")
 
 
 def similarity_classes(
@@ -104,12 +124,11 @@ def similarity_classes(
     that a row is linked to, exact copies and repeated rows included. A class is what the links
     connect, and its id is its lowest ``doc_id``; null only if all of them are.
     """
-    rows, found = look_up(docs, _digest(), _duplicated_texts(docs, words, search))
-    return rows.select(
+    return _classified(docs, words, search).select(
         "doc_id",
-        F.coalesce(F.col(found)["class_id"], "doc_id").alias("class_id"),
-        F.coalesce(F.col(found)["class_size"], F.lit(1)).alias("class_size"),
-        F.coalesce(F.col(found)["n_links"], F.lit(0)).alias("n_links"),
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
@@ -120,7 +139,7 @@ def drop_near_duplicates(
 
     Texts that tie on that id go by their digest. Of rows that repeat both, any one stays.
     """
-    rows, found = look_up(docs, _digest(), _duplicated_texts(docs, words, search))
-    is_first = F.col(found)["is_first"] & F.col("doc_id").eqNullSafe(F.col(found)["class_id"])
-    firsts = rows.where(is_first).dropDuplicates([found])
-    return rows.where(F.isnull(found)).union(firsts).drop(found)
+    rows = _classified(docs, words, search, F.struct("*").alias("row"))
+    is_first = F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    firsts = rows.where(is_first).dropDuplicates(["key"])
+    return rows.where(F.isnull("class_size")).union(firsts).select("row.*")

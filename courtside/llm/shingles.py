@@ -27,6 +27,7 @@ from courtside.llm.batches import (
 )
 from courtside.llm.components import local_roots
 from courtside.operators.relational import broadcast_if_small
+from courtside.operators.skew import join_spread
 from courtside.workspace import materialize_counted
 
 _TILE_BYTES = 2 << 20
@@ -110,8 +111,8 @@ def _one_of(count: Column) -> Column:
     return F.pmod(F.xxhash64("node"), count)
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return broadcast_if_small(*materialize_counted(rows))
+def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return join_spread(members, *materialize_counted(groups), ["group"], ["node"])
 
 
 def _cores(members: DataFrame, load: Column, words: int, threshold: float) -> DataFrame:
@@ -124,7 +125,7 @@ def _cores(members: DataFrame, load: Column, words: int, threshold: float) -> Da
     groups = members.groupBy("group").agg(
         F.ceil(F.sum(load)).alias("tiles"), F.array(*jurors).alias("jurors")
     )
-    large = members.join(_counted(groups.where(F.col("tiles") > 1)), "group")
+    large = _with_group(members, groups.where(F.col("tiles") > 1))
     roles = F.array_distinct(F.array(F.lit(False), F.array_contains("jurors", F.col("node"))))
     tiles = F.col("tiles")
     seats = F.when(F.col("is_juror"), _first(tiles)).otherwise(F.array(_one_of(tiles)))
@@ -147,7 +148,7 @@ def exact_links(members: DataFrame, words: int, threshold: float, tile_size: int
     """
     load = F.greatest(F.lit(1 / tile_size), F.least(F.col("bytes") / _TILE_BYTES, F.lit(1.0)))
     cores = _cores(members, load, words, threshold).withColumn("core", F.lit(True))
-    marked = members.join(_counted(cores), "node", "left")
+    marked = members.join(broadcast_if_small(*materialize_counted(cores)), "node", "left")
     in_core = F.isnotnull("core")
     layout = marked.groupBy("group").agg(
         F.ceil(F.sum(F.when(in_core, 0).otherwise(load))).alias("rim_tiles"),
@@ -155,7 +156,7 @@ def exact_links(members: DataFrame, words: int, threshold: float, tile_size: int
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(in_core, F.col("node"))).alias("root"),
     )
-    placed = marked.join(_counted(layout), "group")
+    placed = _with_group(marked, layout)
     rim, core = F.col("rim_tiles"), F.col("core_tiles")
     tile = F.when(in_core, rim + _one_of(core)).otherwise(_one_of(rim))
     facing = _first(F.when(in_core, rim).otherwise(rim + core))

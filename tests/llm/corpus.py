@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 CLASHING_NAMES = (
     *("key", "found", "found_", "words", "terms", "position", "window", "hash", "size", "weight"),
     *("count", "copies", "node", "root", "group", "label", "draw", "spans", "section", "entry"),
-    *("row", "_slice", "_value", "a.b"),
+    *("row", "copy", "origin", "class_id", "_salt", "_slice", "_value", "a.b"),
 )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm import jobs, near_duplicates, shingles
 from courtside.llm.chosen_path import Search
+from courtside.session import unless_set
 from courtside.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tests.llm.corpus import (
@@ -98,6 +99,22 @@ def test_groups_far_larger_than_a_bucket_lose_no_link(spark, as_if_huge):
     assert_same_rows(rows_of(found), brute_force(rows))
 
 
+def test_many_tasks_share_a_third_of_the_rows_that_are_copies(spark, as_if_huge):
+    original = prose(11, 100)
+    rows = [(n, original if n % 3 == 0 else prose(200 + n, 20)) for n in range(240)]
+    rows += [(-1, reworded(original, 1, 1)), (None, original), (None, None)]
+    docs = with_clashes(documents(spark, rows))
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        classes = near_duplicates.similarity_classes(docs)
+        found = rows_of(classes.withColumn("task", F.spark_partition_id()))
+    placed = [(row["class_id"], row.pop("task")) for row in found]
+    assert len({task for class_id, task in placed if class_id == -1}) >= 4
+    assert_same_rows(found, brute_force(rows))
+    kept = rows_of(near_duplicates.drop_near_duplicates(docs))
+    assert clashes_survive(kept)
+    assert Counter(row["doc_id"] for row in kept) == Counter({row["class_id"] for row in found})
+
+
 def test_a_tight_group_is_linked_without_comparing_its_members(spark):
     original = prose(10, 300)
     # Each is about 0.06 from the original, which is absent, and so 0.12 from any other.
