@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from courtside.llm.batches import bounded_batches
-from courtside.llm.documents import look_up, whole_text
+from courtside.llm.documents import whole_text
 from courtside.operators.relational import differ
+from courtside.operators.skew import join_spread
+from courtside.workspace import materialize_counted
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -163,11 +165,12 @@ def format_conversations(
         *("turn", "message_id", "seq", "kind", "role"),
         whole_text().alias("text"),
     )
-    extents = log.groupBy(F.struct("conv_id").alias("key")).agg(differ("section").alias("is_split"))
-    marked, split = look_up(log, F.struct("conv_id"), extents.where("is_split"))
+    keyed = log.withColumn("key", F.struct("conv_id"))
+    split = keyed.groupBy("key").agg(differ("section").alias("is_split")).where("is_split")
+    marked = join_spread(keyed, *materialize_counted(split), ["key"], ["section"], "left")
     replay = partial(_replay, loss_role=loss_role, max_chars=max_part_chars)
     return (
-        marked.select(*log.columns, F.isnull(split).alias("is_whole"))
+        marked.select(*log.columns, F.isnull("is_split").alias("is_whole"))
         .repartition("conv_id", "section")
         .sortWithinPartitions(*log.columns)
         .mapInArrow(lambda log: _batches(replay(_rows(log)), _PARTS), from_arrow_schema(_PARTS))

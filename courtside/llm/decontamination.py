@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.documents import document_key, look_up, whole_text
 from courtside.operators.relational import union_all
+from courtside.operators.skew import hot_key_test, join_salted
 from courtside.workspace import materialize, materialize_measured
 
 WINDOW_WORDS = 13
@@ -63,6 +64,13 @@ def suspect_windows(docs: DataFrame, hashes: DataFrame, lengths: list[int]) -> D
     )
 
 
+def _verified(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """The suspects that equal a window word by word. Many tasks share a much-quoted window."""
+    hits = suspects.where(F.isnotnull("window"))
+    is_hot = hot_key_test(hits, hits.count(), ["window"])
+    return join_salted(hits, windows, ["window"], is_hot, ["key", "position"])
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -94,7 +102,7 @@ def find_contamination(
     suspects = union_all(materialize(suspect_windows(docs, share, lengths)) for share in shares)
 
     covered = F.sequence("position", F.col("position") + F.size("window") - 1)
-    verified = suspects.join(windows, "window").select(
+    verified = _verified(suspects, windows).select(
         "key", "n_words", "item_ids", covered.alias("hit_words")
     )
     everyone = suspects.where(F.col("position") == 0).select("key", "n_words")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.documents import whole_text
-from courtside.operators.relational import broadcast_if_small
+from courtside.operators.skew import join_spread
 from courtside.workspace import materialize, materialize_counted
 
 BITS = 64
@@ -86,7 +86,7 @@ def _tiles(prints: DataFrame, masks: Column, tile_size: int) -> DataFrame:
     sizes = shared.select("bucket", F.ceil(F.col("count") / tile_size).alias("tiles"))
     tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile")
     return (
-        entries.join(broadcast_if_small(*materialize_counted(sizes)), "bucket")
+        join_spread(entries, *materialize_counted(sizes), ["bucket"], ["fingerprint"])
         .groupBy("prefix", "mask", "tiles", tile)
         .agg(F.collect_list("fingerprint").alias("members"))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from courtside.llm.documents import document_key, look_up, whole_text
 from courtside.llm.ordering import with_position, with_preceding
 from courtside.operators.relational import join_null_safe
-from courtside.workspace import materialize
+from courtside.operators.skew import hot_key_test, join_salted
+from courtside.workspace import materialize, materialize_counted
 
 # Expected copies are summed exactly, in these parts of one, so no rounding depends on the slicing.
 _PARTS = 10**12
@@ -58,6 +59,15 @@ def _source_targets(
     return sources.select("source", "source_size", target.alias("target"))
 
 
+def _with_targets(units: DataFrame, unit_count: int, targets: DataFrame) -> DataFrame:
+    """Add each source's target, in many tasks for a large source. In a struct, null equals null."""
+    origin = F.struct("source")
+    keyed = units.withColumn("origin", origin)
+    is_hot = hot_key_test(keyed, unit_count, ["origin"])
+    lookup = targets.withColumn("origin", origin).drop("source")
+    return join_salted(keyed, lookup, ["origin"], is_hot, ["key"]).drop("origin")
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -78,7 +88,7 @@ def plan_mix(
     The seed and the rows decide the result; their order and partitioning do not.
     """
     size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
-    units = materialize(
+    units, unit_count = materialize_counted(
         docs.select(document_key("source").alias("key"), size.alias("size"))
         .groupBy("key", "size")
         .agg(F.sum("size").alias("words"))
@@ -87,7 +97,7 @@ def plan_mix(
     targets = _source_targets(units, weights, size_factor, max_epochs)
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     expected = F.round(epochs * _PARTS).cast("decimal(27, 0)")
-    rated = join_null_safe(units, targets, ["source"], "inner").withColumn("expected", expected)
+    rated = _with_targets(units, unit_count, targets).withColumn("expected", expected)
     laid_out = with_preceding(
         rated, "before", F.sum, F.col("expected"), ["source"], ["words", "key"]
     )

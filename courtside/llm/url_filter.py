@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from courtside.llm.documents import look_up
 from courtside.llm.ordering import with_preceding
-from courtside.workspace import materialize, materialize_measured
+from courtside.operators.skew import join_spread
+from courtside.workspace import materialize, materialize_counted, materialize_measured
 
 # What an entry can say. Among a pattern's entries of one instant, the last action here wins.
 ACTIONS = ("remove", "allow", "block")
@@ -89,8 +90,8 @@ def _depth(pattern: str) -> Column:
     return F.array(F.size(F.split(host, r"\.")), F.size(F.split(pattern, "/")) - 1)
 
 
-def _probes(captures: DataFrame, intervals: DataFrame, depths: list[list[int]]) -> DataFrame:
-    """Each distinct capture with every pattern that covers it and was ever listed."""
+def _probes(captures: DataFrame, depths: list[list[int]]) -> DataFrame:
+    """Each distinct capture with every pattern of one of the ``depths`` that covers it."""
     labels, segments = F.col("depth")[0], F.col("depth")[1]
     host = F.array_join(F.slice("labels", -labels, labels), ".")
     listed_depths = F.lit([list(depth) for depth in depths]).cast("array<array<int>>")
@@ -107,10 +108,17 @@ def _probes(captures: DataFrame, intervals: DataFrame, depths: list[list[int]])
         .where((labels <= F.size("labels")) & (segments <= F.size("segments")))
         .withColumn("pattern", F.concat_ws("/", host, F.slice("segments", 1, segments)))
         .select("key", "at", "pattern")
-        .join(intervals.select("pattern").distinct(), "pattern", "left_semi")
     )
 
 
+def _ever_listed(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Drop the probes whose pattern was never listed. One that passes by chance finds no entry."""
+    pattern_hash = F.xxhash64("pattern").alias("hash")
+    listed = materialize_counted(intervals.select(pattern_hash).distinct())
+    hashed = probes.select("*", pattern_hash)
+    return join_spread(hashed, *listed, ["hash"], ["key"], "left_semi").drop("hash")
+
+
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """Add the ``entry`` in force for each probe, and drop those for which none was.
 
@@ -140,7 +148,7 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals, found = materialize_measured(
         validity_intervals(entries), depths=F.collect_set(_depth("pattern"))
     )
-    probes = materialize(_probes(captures, intervals, found["depths"]))
+    probes = materialize(_ever_listed(_probes(captures, found["depths"]), intervals))
     governing = F.max_by("entry", _depth("pattern")).alias("entry")
     verdicts = _as_of(probes, intervals).groupBy("key").agg(governing)
     rows, name = look_up(captures, F.struct("url", "fetched_at"), verdicts, fixed_width=False)
