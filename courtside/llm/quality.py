@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import (
@@ -175,11 +175,22 @@ def _list_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.select(["draw", "label"]).append_column("features", features)
 
 
+def lowest_draws(rows: DataFrame, count: int) -> list[Row]:
+    """The ``count`` rows with the lowest ``draw``, a distinct and uniform 64-bit hash, in order.
+
+    A plain top list would have every task send that many rows. Here all tasks together send about
+    twice as many, those below a ceiling. The chance that it leaves too few is below 1e-30.
+    """
+    stored, total = materialize_counted(rows)
+    ceiling = min(2**64 * (2 * count + 200) // max(total, 1), 2**64 - 1) - 2**63
+    return stored.where(F.col("draw") <= ceiling).orderBy("draw").limit(count).collect()
+
+
 def _sample(labeled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """The features of the rows with the lowest draws, as many as both bounds allow."""
     labeled = labeled.where(F.octet_length("text") <= max_bytes // 16)
     sizes = labeled.select("draw", F.octet_length("text").alias("size")).distinct()
-    lowest = sizes.orderBy("draw").limit(max_rows).collect()
+    lowest = lowest_draws(sizes, max_rows)
     count = np.searchsorted(np.cumsum([row.size for row in lowest]), max_bytes, side="right")
     chosen = labeled.where(F.col("draw") <= (lowest[count - 1].draw if count else None))
     listed = chosen.mapInArrow(_list_features, "draw long, label int, features binary")

@@ -75,3 +75,9 @@ def test_no_labels_one_class_and_no_documents(spark, docs, marks):
     assert nothing.select(
         quality.quality_score(quality.fit_quality_model(nothing, marks))
     ).isEmpty()
+
+
+def test_the_sample_has_exactly_the_lowest_draws(spark):
+    for total, count in [(50_000, 300), (40, 300), (0, 5)]:
+        rows = spark.range(total).selectExpr("xxhash64(id) AS draw")
+        assert quality.lowest_draws(rows, count) == sorted(rows.collect())[:count]
