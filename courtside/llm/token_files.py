@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from courtside.llm.batches import binary_array, bounded_batches, offsets_of, split_words
 from courtside.llm.documents import whole_text
-from courtside.llm.packing import pack, unpack
+from courtside.llm.packing import BLOCK_VALUES, pack, unpack
 from courtside.operators.relational import broadcast_if_small
 from courtside.session import unless_set
 from courtside.workspace import materialize_counted
@@ -191,19 +191,54 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
-
-    ``ids`` is binary: little-endian unsigned 32-bit integers, as ``numpy.frombuffer`` reads them.
-    """
+def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
+    """The stored segments, each with its ``start`` in the whole stream."""
     segments = spark.read.schema(_SEGMENTS).parquet(path)
     lengths = segments.select("shard", F.explode("lengths").alias("length"))
     sizes = lengths.groupBy("shard").agg(F.sum("length").alias("size"))
     before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     shards = broadcast_if_small(*materialize_counted(sizes.select("shard", before.alias("before"))))
+    start = F.col("before") + F.col("first_token")
+    return segments.join(shards, "shard").withColumn("start", start)
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each stored document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
+
+    ``ids`` is binary: little-endian unsigned 32-bit integers, as ``numpy.frombuffer`` reads them.
+    """
     return (
-        segments.join(shards, "shard")
-        .withColumn("start", F.col("before") + F.col("first_token"))
+        _placed_segments(spark, path)
         .select("start", "doc_ids", "lengths", "block_starts", "blocks")
         .mapInArrow(_documents, _DOCUMENTS)
     )
+
+
+def _stretches(
+    batches: Iterable[pa.RecordBatch], start: int, stop: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end, block_starts, blocks in zip(*batch.columns):
+            low, high = max(start, first.as_py()), min(stop, end.as_py())
+            block, skipped = divmod(low - first.as_py(), BLOCK_VALUES)
+            count = ceil((skipped + high - low) / BLOCK_VALUES)
+            data = np.frombuffer(blocks.as_buffer(), np.uint8)
+            ids = unpack(data, block_starts.values.to_numpy()[block : block + count]).astype("<u4")
+            yield pa.record_batch({"start": [low], "ids": [ids[skipped:][: high - low].tobytes()]})
+
+
+def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The ids from ``start`` up to ``stop`` of the stream, such as those of one training step.
+
+    Each row is the ``start`` and the binary ``ids`` of the part that one segment holds. Only the
+    shards in the range are loaded, and only its blocks unpacked. An empty range has no rows.
+    """
+    end = F.aggregate("lengths", F.col("start"), lambda total, length: total + length)
+    overlaps = F.greatest("start", F.lit(start)) < F.least("end", F.lit(stop))
+    segments = _placed_segments(spark, path).withColumn("end", end).where(overlaps)
+    first_shard, last_shard = segments.agg(F.min("shard"), F.max("shard")).first()
+    return (
+        segments.where(F.col("shard").between(F.lit(first_shard), F.lit(last_shard)))
+        .select("start", "end", "block_starts", "blocks")
+        .mapInArrow(partial(_stretches, start=start, stop=stop), "start bigint, ids binary")
+    )

@@ -110,3 +110,14 @@ def test_the_export_lists_every_sample_document(spark, sample_tables, tokenizer)
 
 def test_an_empty_table(spark):
     assert jobs.export_tokens(documents(spark, [])).isEmpty()
+
+
+def test_any_range_of_the_stream_can_be_read_alone(spark, tmp_path, tokenizer):
+    rows = [(n, prose(n, 90 * (n % 4)) or None) for n in range(20)]
+    path = str(tmp_path / "tokens")
+    token_files.write_token_files(documents(spark, rows), path, tokenizer_file(), end_id=1)
+    stream = b"".join(id_bytes(tokenizer, text, 1) for _, text in rows)
+    for start, stop in [(0, 1), (127, 257), (300, 10**12), (5, 5), (10**11, 10**12)]:
+        parts = sorted(token_files.read_token_range(spark, path, start, stop).collect())
+        assert b"".join(part.ids for part in parts) == stream[4 * start : 4 * stop]
+        assert all(part.ids and stream.startswith(part.ids, 4 * part.start) for part in parts)
