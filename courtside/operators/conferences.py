@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.records import is_true, record_display, win_pct
 from courtside.functions.times import week_start
-from courtside.keys import CONFERENCE, GAME, RECORD, SEASON, SPORTS, TEAM
+from courtside.keys import CONFERENCE, GAME, RECORD, SPORTS, TEAM
 from courtside.operators import games, standings
 from courtside.operators.ranking import top_ranked, with_rank
 from courtside.operators.relational import (
