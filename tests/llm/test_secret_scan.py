@@ -102,11 +102,20 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_every_row(spark):
 def test_the_report_counts_and_digests_the_known_shapes(spark, tmp_path):
     text = f"{token(5, 'base62', 60)} token={token(4, 'hex', 32)}"
     documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
-    known = "assign:67:99,hex:67:99"
+    known = "assign:61:99,hex:67:99"
     assert [tuple(row.values()) for row in rows_of(jobs.secret_report(spark, str(tmp_path)))] == [
         (1, 1, 0, 1, sha256(known.encode()).hexdigest(), f"random:0:60,{known}")
     ]
 
 
+def test_the_report_cites_an_assignment_from_its_name(spark, tmp_path):
+    text = f"🏀 API_Key\" : 'AKIA{'A' * 12}' password=short"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    known = "assign:2:30,access:14:30"
+    assert [tuple(row.values()) for row in rows_of(jobs.secret_report(spark, str(tmp_path)))] == [
+        (1, 1, 1, 0, sha256(known.encode()).hexdigest(), known)
+    ]
+
+
 def test_an_empty_table(spark):
     assert secret_scan.find_secrets(documents(spark, [])).isEmpty()
