@@ -135,6 +135,48 @@ def test_a_solver_survives_losing_all_executor_storage_at_every_step(
     assert ratings == pytest.approx({team: 1500 + 400 * share for team, share in shares.items()})
 
 
+@pytest.fixture
+def stored_states(monkeypatch) -> list:
+    states = []
+
+    def checkpoint_and_note(rows, **metrics):
+        state, found = checkpoint_measured(rows, **metrics)
+        states.append(state)
+        return state, found
+
+    monkeypatch.setattr(solvers, "checkpoint_measured", checkpoint_and_note)
+    return states
+
+
+@pytest.fixture
+def many_chains(spark):
+    """900 teams in threes, of which the first beat the second and the second the third."""
+    return frame(spark, "schedules", [game(n, n, n + 1) for n in range(900) if n % 3 < 2])
+
+
+def test_scoring_ratings_store_arrays_and_not_a_row_per_team(many_chains, stored_states):
+    assert len(rows_of(strength.scoring_ratings(many_chains))) == 900
+    assert max(state.count() for state in stored_states) < 20
+
+
+def test_seasons_that_share_ids_are_solved_apart_in_many_blocks(spark):
+    nodes = spark.range(24).selectExpr(
+        "id div 12 AS season", "id % 12 AS node", "3 AS diagonal", "id * id AS constant"
+    )
+    links = nodes.selectExpr(
+        "season",
+        "node AS source",
+        "explode(array((node + 1) % 12, (node + 11) % 12)) AS target",
+        "-0.1D AS weight",
+    )
+    with link_matrix(links, nodes, 24, links_per_shard=12, groups=["season"]) as matrix:
+        solved = solvers.conjugate_gradient(matrix, nodes, 1e-9)
+    ring = np.roll(np.eye(12), 1, axis=0)
+    system = np.kron(np.eye(2), 3 * np.eye(12) - 0.1 * (ring + ring.T))
+    found = [x for *_, x in values_of(solved, "season", "node", "x")]
+    assert found == pytest.approx(np.linalg.solve(system, np.arange(24) ** 2), abs=1e-9, rel=0)
+
+
 def test_elo_follows_a_week_by_week_replay(schedules):
     expected = []
     for (sport, season), results in by_season(decided(ROWS)).items():
