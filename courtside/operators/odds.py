@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from courtside.functions.records import is_true, round_ratio, safe_ratio, win_odds
 from courtside.keys import CONFERENCE, RECORD, SEASON, SIDES, TEAM
 from courtside.operators import games
-from courtside.operators.relational import fine_first, sums, union_all
-from courtside.operators.skew import share_count
+from courtside.operators.ranking import with_rank
+from courtside.operators.relational import broadcast_if_small, fine_first, union_all
+from courtside.operators.trials import COUNTS, play
 from courtside.workspace import materialize, materialize_measured
 
 TRIALS = 4096
 
-_TRIALS_PER_BLOCK = 64
+_DRAWS_PER_TASK = 1 << 27
+_LEAST_TRIALS_PER_BLOCK = 64
 _CLASS = (*CONFERENCE, "slots", "slot", "odds")
 _TALLIES = ("wins", "conf_wins", "games", "conf_games", "games_left")
 
@@ -108,39 +110,62 @@ def _entries(schedules: DataFrame) -> DataFrame:
     return entries.where(F.col("conference_id").isNotNull())
 
 
+def _settled_chances(records: DataFrame) -> DataFrame:
+    shares = {
+        f"{split}win_pct": round_ratio(safe_ratio(F.col(f"{split}wins"), F.col(f"{split}games")))
+        for split in ("conf_", "")
+    }
+    scored = records.withColumns(shares).select(*RECORD, *shares)
+    return with_rank(scored, CONFERENCE, list(shares)).selectExpr(
+        *CONFERENCE,
+        "team_id",
+        "0L AS games_left",
+        "double(standing = 1) AS title_chance",
+        "double(standing <= 3) AS top_three_chance",
+        "double(standing) AS expected_standing",
+    )
+
+
+def _drawn_chances(entries: DataFrame, entry_count: int, trials: int) -> DataFrame:
+    """Play the ``entries``, each of which has the ``size`` of its conference in entries."""
+    keys, block = [*CONFERENCE, "team_id"], fine_first(*CONFERENCE, "first_trial")
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    per_block = F.expr(f"int(greatest({_DRAWS_PER_TASK} div size, {_LEAST_TRIALS_PER_BLOCK}))")
+    counted = entries.select(*keys, *(F.lit(None).cast("bigint").alias(name) for name in COUNTS))
+    return (
+        entries.withColumn("seed", F.xxhash64("seed"))
+        .withColumn("first_trial", F.explode(F.sequence(F.lit(1), F.lit(trials), per_block)))
+        .withColumn("last_trial", F.least(F.col("first_trial") + per_block - 1, F.lit(trials)))
+        .repartition(max(cores, entry_count * trials // _DRAWS_PER_TASK), *block)
+        .groupBy(*block)
+        .applyInArrow(lambda rows: play(rows, keys), counted.schema)
+        .groupBy(*keys, "games_left")
+        .agg(
+            (F.sum("titles") / trials).alias("title_chance"),
+            (F.sum("top_threes") / trials).alias("top_three_chance"),
+            (F.sum("standings") / trials).alias("expected_standing"),
+        )
+    )
+
+
 def simulate_seasons(schedules: DataFrame, trials: int = TRIALS) -> DataFrame:
     """Each record's chances of finishing first and in the top three, and its mean standing.
 
     The open games are played out ``trials`` times, so a chance has a standard error of at most
     ``0.5 / sqrt(trials)``. A draw is a hash of game and trial, so both sides see the same winner
-    without meeting, and reruns agree. A conference without open games needs one trial. The work is
-    dealt out by conference and block of trials, so a large conference fills many tasks.
+    without meeting, and reruns agree. A conference without open games is ranked once. The work is
+    dealt out by conference and block of trials, so a large conference fills many tasks. Trials are
+    played as arrays, and only their counts become rows.
     """
     entries = materialize(_entries(schedules))
-    needed = F.when(F.sum("games_left") > 0, trials).otherwise(1).alias("trials")
-    conferences = materialize(entries.groupBy(*CONFERENCE).agg(needed))
-    block = fine_first("first_trial", *CONFERENCE)
-    last_trial = F.least(F.col("first_trial") + _TRIALS_PER_BLOCK - 1, "trials")
-    draw = F.shiftrightunsigned(F.xxhash64("seed", "trial"), 11) / 2.0**53
-    is_lost = (draw < F.col("home_chance")) != F.col("is_home")
-    kept = {name: F.when(is_lost, 0).otherwise(F.col(name)) for name in ("wins", "conf_wins")}
-    shares = (safe_ratio(F.col(f"{split}wins"), F.col(f"{split}games")) for split in ("conf_", ""))
-    table = Window.partitionBy("trial", *block).orderBy(*(round_ratio(s).desc() for s in shares))
-    return (
-        entries.join(conferences, list(CONFERENCE))
-        .withColumn(
-            "first_trial", F.explode(F.sequence(F.lit(1), "trials", F.lit(_TRIALS_PER_BLOCK)))
-        )
-        .repartition(4 * share_count(schedules.sparkSession), *block)
-        .withColumn("trial", F.explode(F.sequence("first_trial", last_trial)))
-        .withColumns(kept)
-        .groupBy("trial", "team_id", *block)
-        .agg(*sums(*_TALLIES))
-        .withColumn("standing", F.rank().over(table))
-        .groupBy(*CONFERENCE, "team_id", "games_left")
-        .agg(
-            F.avg((F.col("standing") == 1).cast("int")).alias("title_chance"),
-            F.avg((F.col("standing") <= 3).cast("int")).alias("top_three_chance"),
-            F.avg("standing").alias("expected_standing"),
-        )
+    sizes = entries.groupBy(*CONFERENCE).agg(
+        F.count("*").alias("size"), (F.sum("games_left") > 0).alias("is_open")
+    )
+    in_play, found = materialize_measured(
+        sizes.where("is_open").drop("is_open"),
+        conferences=F.count("*"),
+        entries=F.zeroifnull(F.sum("size")),
     )
+    in_play, keys = broadcast_if_small(in_play, found["conferences"]), fine_first(*CONFERENCE)
+    drawn = _drawn_chances(entries.join(in_play, keys), found["entries"], trials)
+    return drawn.unionByName(_settled_chances(entries.join(in_play, keys, "left_anti")))

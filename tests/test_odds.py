@@ -6,10 +6,11 @@ from itertools import product
 from math import prod
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from courtside.operators import odds
+from courtside.operators import odds, trials
 from tests.building import frame, game
 from tests.comparing import assert_same_rows, rows_of
 
@@ -97,3 +98,22 @@ def test_simulated_chances_are_close_to_the_exact_ones_and_repeatable(spark):
         slack = 0.03 if row["conference_id"] == 10 else 1e-9
         assert [row["title_chance"], row["top_three_chance"]] == pytest.approx(chances, abs=slack)
         assert row["expected_standing"] == pytest.approx(standing, abs=3 * slack)
+
+
+def test_a_draw_is_the_hash_of_game_and_trial(spark):
+    pairs = spark.range(-2, 3).selectExpr("id", "explode(array(1, 4096)) AS trial")
+    hashes = pairs.selectExpr("xxhash64(id)", "trial", "xxhash64(id, trial) >>> 11")
+    for seed, trial, bits in hashes.collect():
+        assert trials._draws(np.array([seed]).view(np.uint64), np.array([trial], np.uint64)) == bits
+
+
+def test_trials_do_not_become_rows_and_may_be_cut_into_any_blocks(spark, monkeypatch, capsys):
+    upcoming = {"status_type_completed": False, "status_type_name": "scheduled"}
+    rows = [game(n, n, n + 1) for n in range(40)]
+    rows += [game(n, n, n + 7, **upcoming) for n in range(40)]
+    whole = odds.simulate_seasons(frame(spark, "schedules", rows), 1000)
+    whole.explain()
+    assert capsys.readouterr().out.count("Generate") == 1
+    monkeypatch.setattr(odds, "_DRAWS_PER_TASK", 10_000)
+    in_blocks = odds.simulate_seasons(frame(spark, "schedules", rows), 1000)
+    assert_same_rows(rows_of(in_blocks), rows_of(whole))
