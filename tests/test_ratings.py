@@ -159,6 +159,11 @@ def test_scoring_ratings_store_arrays_and_not_a_row_per_team(many_chains, stored
     assert max(state.count() for state in stored_states) < 20
 
 
+def test_win_credits_store_no_history_with_each_step(many_chains, stored_states):
+    assert len(rows_of(strength.win_credits(many_chains))) == 900
+    assert max(state.toArrow().nbytes for state in stored_states[1:]) < 900 * 2 * 8
+
+
 def test_seasons_that_share_ids_are_solved_apart_in_many_blocks(spark):
     nodes = spark.range(24).selectExpr(
         "id div 12 AS season", "id % 12 AS node", "3 AS diagonal", "id * id AS constant"
