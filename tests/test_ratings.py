@@ -159,6 +159,20 @@ def test_scoring_ratings_store_arrays_and_not_a_row_per_team(many_chains, stored
     assert max(state.count() for state in stored_states) < 20
 
 
+def test_a_step_of_the_performance_ratings_shuffles_only_vectors(
+    many_chains, as_if_huge, monkeypatch, capsys
+):
+    def explain_and_checkpoint(rows, **metrics):
+        rows.explain()
+        return checkpoint_measured(rows, **metrics)
+
+    monkeypatch.setattr(solvers, "checkpoint_measured", explain_and_checkpoint)
+    assert len(rows_of(strength.performance_ratings(many_chains))) == 900
+    plans = capsys.readouterr().out
+    assert "InMemoryTableScan" in plans
+    assert "Join" not in plans and "ENSURE_REQUIREMENTS" not in plans
+
+
 def test_win_credits_store_no_history_with_each_step(many_chains, stored_states):
     assert len(rows_of(strength.win_credits(many_chains))) == 900
     assert max(state.toArrow().nbytes for state in stored_states[1:]) < 900 * 2 * 8
