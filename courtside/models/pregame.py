@@ -41,7 +41,7 @@ def _with_par(schedules: DataFrame, season: int) -> DataFrame:
     means = past.groupBy("sport").agg(F.expr("(avg(home_score) + avg(away_score)) / 2 AS par"))
     return (
         schedules.where(F.col("season") <= season)
-        .join(materialize(means), "sport", "left")
+        .join(F.broadcast(materialize(means)), "sport", "left")
         .withColumn("par", F.coalesce("par", F.lit(_USUAL_SCORE)))
     )
 
@@ -178,7 +178,7 @@ def predict_scores(
     model = fit_and_reload(learner, examples, 1 + 2 * len(_TRAIT_COLUMNS), model_path)
 
     usual = past.groupBy("sport").agg(*map(_usual_score, SIDES))
-    upcoming = _to_predict(fixtures, season).join(usual, "sport", "left")
+    upcoming = _to_predict(fixtures, season).join(F.broadcast(usual), "sport", "left")
     for side in SIDES:
         scored = model.transform(features(upcoming.withColumn("inputs", _score_inputs(side))))
         score = F.greatest(F.col("par") + F.col("prediction"), F.lit(1.0))

@@ -1,7 +1,9 @@
 """Results as plain Python rows, and their comparison with SQL."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,13 @@ def values_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row[name] for name in columns) for row in rows_of(result)), key=_sort_key)
 
 
+def plans_of(*results: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        for result in results:
+            result.explain()
+    return text.getvalue()
+
+
 def sql_rows(folder: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in TABLES:

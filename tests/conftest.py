@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from courtside.operators.relational import BROADCAST_SETTING
 from courtside.operators.skew import HOT_KEY_SETTING
@@ -60,3 +60,16 @@ def as_if_huge(spark) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """The DataFrames that are written as Parquet during the test, intermediate ones too."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return tables

@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import UTC, date, datetime
 from math import dist
 from random import Random
@@ -17,7 +18,7 @@ from courtside.plans import predictions, sql
 from courtside.sources.landing import Landing
 from tests import odd_data
 from tests.building import frame, game
-from tests.comparing import assert_same_rows, rows_of, sql_rows, values_of
+from tests.comparing import assert_same_rows, plans_of, rows_of, sql_rows, values_of
 
 GAME = ["sport", "game_id", "game_date", "home_id", "away_id"]
 PREGAME_MODELS = [pregame.predict_winners, pregame.predict_scores]
@@ -68,6 +69,13 @@ def test_a_first_season_is_predicted_without_history(spark, tmp_path, predict):
     assert all(0 < value < 200 for value in values)
 
 
+def test_the_score_model_never_gathers_a_sport_in_one_task(spark, tmp_path, as_if_huge, written):
+    rows = [game(1, 1, 2, season=2025), game(2, 1, 2)]
+    pregame.predict_scores(frame(spark, "schedules", rows), f"{tmp_path}/model")
+    joins = re.findall(r"(\w+Join) \[sport#\d+\]", plans_of(*written))
+    assert set(joins) == {"BroadcastHashJoin"}
+
+
 def test_the_in_game_model_beats_a_constant_and_uses_no_later_poll(spark, larger_tables, tmp_path):
     docs = Landing(spark, larger_tables).documents()
     predicted, evaluation = in_game.predict_in_game(docs, f"{tmp_path}/model")
