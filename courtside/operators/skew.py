@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task, and joining on them in many."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from courtside.operators.relational import fits_broadcast
 
 # A key is hot above this many rows. The default is one shuffle partition's fair share.
 HOT_KEY_SETTING = "spark.courtside.hotKeyRows"
+# About how many rows one task sorts or aggregates in memory.
+TASK_ROWS_SETTING = "spark.courtside.rowsPerTask"
 
+_DEFAULT_TASK_ROWS = 250_000
 _MIN_HOT_KEY_ROWS = 50_000
 _MAX_SHARES = 2048
 _SALT = "_salt"
@@ -20,6 +24,23 @@ def share_count(spark: SparkSession) -> int:
     return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2), _MAX_SHARES)
 
 
+def _task_count(spark: SparkSession, row_count: int) -> int:
+    return ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+
+
+def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str | Column) -> DataFrame:
+    """Partition by ``keys`` so that more rows make more tasks, and not larger ones.
+
+    Spark sizes a task by compressed bytes, which narrow rows exceed many times over in memory. A
+    window or aggregate on these keys needs no further shuffle. Few rows are left as they are.
+    """
+    spark = rows.sparkSession
+    tasks = _task_count(spark, row_count)
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def hot_key_test(
     rows: DataFrame, row_count: int, keys: Sequence[str], weight: str | None = None
 ) -> Column | None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtside.operators.relational import fine_first
-from courtside.operators.skew import hot_key_test, share_count
+from courtside.operators.skew import hot_key_test, in_bounded_tasks, share_count
 from courtside.workspace import materialize, materialize_counted
 
 _SLICE = "_slice"
@@ -48,6 +48,7 @@ class Timeline:
     """
 
     _rows: DataFrame
+    _row_count: int
     _keys: Sequence[str]
     _order: Sequence[str]
     _is_hot: Column | None
@@ -58,7 +59,7 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Compute ``rows`` now. The keys must be non-null."""
         stored, total = materialize_counted(rows)
-        return cls(stored, fine_first(*keys), order, hot_key_test(stored, total, keys))
+        return cls(stored, total, fine_first(*keys), order, hot_key_test(stored, total, keys))
 
     @property
     def rows(self) -> DataFrame:
@@ -133,7 +134,7 @@ class Timeline:
     def _walked(
         self, rows: DataFrame, keys: Sequence[str], added: dict[str, _Addition]
     ) -> DataFrame:
-        return rows.withColumns(
+        return in_bounded_tasks(rows, self._row_count, *keys).withColumns(
             {own: how.within(how.window(keys, self._order)) for own, how in added.items()}
         )
 

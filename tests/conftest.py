@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from courtside.operators.relational import BROADCAST_SETTING
-from courtside.operators.skew import HOT_KEY_SETTING
-from courtside.session import build_session
+from courtside.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
+from courtside.session import build_session, unless_set
 from tests import odd_data
 from tests.building import land
 
@@ -73,3 +73,10 @@ def written(monkeypatch) -> list:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     return tables
+
+
+@pytest.fixture
+def small_tasks(spark) -> Iterator[None]:
+    """Let a task hold about ten rows."""
+    with unless_set(spark, {TASK_ROWS_SETTING: 10}):
+        yield
