@@ -10,6 +10,7 @@ from courtside.keys import GAME, SEASON, SIDES, TEAM
 from courtside.operators import games
 from courtside.operators.ranking import top_ranked
 from courtside.operators.relational import all_present, fine_first, sums, zero_filled
+from courtside.operators.skew import dealer
 from courtside.operators.team_facts import TeamFacts
 from courtside.workspace import materialize
 
@@ -49,6 +50,7 @@ def record_by_opponent_tier(schedules: DataFrame) -> DataFrame:
     tiers = TeamFacts.of(meetings.groupBy(*TEAM).agg(tier.cast("int").alias("tier")))
     return (
         tiers.for_opponent(meetings)
+        .transform(dealer(meetings, TEAM, ["opponent_id"]))
         .groupBy(*TEAM, "opponent_tier")
         .agg(*sums("wins", "losses", "road_wins"), F.count("*").alias("opponents"))
     )

@@ -32,6 +32,9 @@ class TeamFacts(NamedTuple):
         """Add the opponent's values, each with ``opponent_`` before its name."""
         names = {name: f"opponent_{name}" for name in self.rows.columns if name not in TEAM}
         theirs = self.rows.withColumnsRenamed({"team_id": "opponent_id", **names})
+        if not fits_broadcast(meetings.sparkSession, self.team_count):
+            # A task then holds only its share of the teams, and its meetings pass by unsorted.
+            theirs = theirs.hint("shuffle_hash")
         return join_spread(meetings, theirs, self.team_count, _OPPONENT, ["team_id"], how)
 
     def for_both(self, meetings: DataFrame, how: str = "inner") -> DataFrame:

@@ -2,10 +2,16 @@
 
 import re
 
-from courtside.operators import game_states
-from tests.building import document, event, frame
+from pyspark.sql import functions as F
+
+from courtside.operators import game_states, matchups
+from courtside.operators.skew import dealer
+from tests.building import document, event, frame, game
 from tests.comparing import plans_of, values_of
 
+# 150 teams, each of which beat the next one at home.
+RING = [game(n, n, (n + 1) % 150) for n in range(150)]
+
 
 def shuffle_widths(rows) -> list[int]:
     """The partitions of each shuffle in the plan, from the last one back."""
@@ -20,3 +26,20 @@ def test_the_history_is_sorted_in_as_many_tasks_as_its_polls_need(spark, small_t
     history = game_states.state_history(frame(spark, "scoreboard_docs", polls))
     assert shuffle_widths(history) == [max(30, spark.sparkContext.defaultParallelism)]
     assert values_of(history, "version_no", "sightings") == [(1, 2)] * 100 + [(2, 1)] * 100
+
+
+def test_tiers_are_summed_in_bounded_tasks_without_a_sort(spark, small_tasks, as_if_huge, written):
+    records = matchups.record_by_opponent_tier(frame(spark, "schedules", RING))
+    tasks = max(30, spark.sparkContext.defaultParallelism)
+    assert shuffle_widths(written[0]) == [tasks] and shuffle_widths(records)[0] == tasks
+    assert "Sort" not in plans_of(records)
+    found = values_of(records, "opponent_tier", "wins", "losses", "opponents")
+    assert found == [(2, 1, 1, 2)] * 150
+
+
+def test_a_hot_key_is_dealt_to_many_tasks_and_still_summed_whole(spark, small_tasks, as_if_huge):
+    rows = spark.range(200).selectExpr("id", "if(id < 100, 0, id) AS key")
+    dealt = dealer(rows, ["key"], ["id"])(rows)
+    placed = values_of(dealt.withColumn("task", F.spark_partition_id()), "key", "task")
+    assert len({task for key, task in placed if key == 0}) >= 10
+    assert values_of(dealt.groupBy("key").count(), "count") == [(1,)] * 100 + [(100,)]
