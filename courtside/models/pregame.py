@@ -5,14 +5,15 @@ its own season and from the whole of the previous season, and never from its own
 """
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.keys import CURRENT_SEASON, SIDES, TEAM
+from courtside.keys import CURRENT_SEASON, SEASON, SIDES, TEAM
 from courtside.models.fitting import Evaluation, features, fit_and_reload, logistic_regression
 from courtside.operators import games
-from courtside.operators.matchups import FIXTURE, join_both_teams, totals_before_each_day
-from courtside.operators.relational import all_present
+from courtside.operators.matchups import FIXTURE, join_both_teams, sum_earlier_days
+from courtside.operators.relational import all_present, fine_first, sums
+from courtside.operators.skew import dealer, in_bounded_tasks
 from courtside.workspace import materialize, materialize_measured
 
 # Last season weighs as much as this many games of the current one.
@@ -22,11 +23,12 @@ _USUAL_SCORE = 70.0
 _LEAST_PROBABILITY = 1e-4
 _PREDICTED_GAME = ("sport", "game_id", "game_date", "home_id", "away_id")
 
-# Each trait is a mean over a team's games: the total that is averaged and the games it covers.
+# Each trait is a mean over a team's games: the total that is averaged, the games it covers, and
+# what an average team gets in one game.
 _TRAITS = {
-    "offense": ("scored_above_par", "scored_games"),
-    "defense": ("allowed_above_par", "scored_games"),
-    "record": ("net_wins", "decided_games"),
+    "offense": ("scored", "scored_games", "par"),
+    "defense": ("allowed", "scored_games", "par"),
+    "record": ("net_wins", "decided_games", "0"),
 }
 _TRAIT_COLUMNS = [f"{trait}_{when}" for trait in _TRAITS for when in ("now", "before")]
 
@@ -35,55 +37,64 @@ def _is_scored() -> Column:
     return games.is_completed() & games.has_scores()
 
 
-def _with_par(schedules: DataFrame, season: int) -> DataFrame:
+def _with_par(fixtures: DataFrame, schedules: DataFrame, season: int) -> DataFrame:
     """Add ``par``, the sport's mean score in the seasons to learn from."""
     past = games.scored_games(schedules).where(F.col("season") < season)
     means = past.groupBy("sport").agg(F.expr("(avg(home_score) + avg(away_score)) / 2 AS par"))
-    return (
-        schedules.where(F.col("season") <= season)
-        .join(F.broadcast(materialize(means)), "sport", "left")
-        .withColumn("par", F.coalesce("par", F.lit(_USUAL_SCORE)))
-    )
+    known = fixtures.join(F.broadcast(materialize(means)), "sport", "left")
+    return known.withColumn("par", F.coalesce("par", F.lit(_USUAL_SCORE)))
 
 
-def _traits_by_day(schedules: DataFrame) -> DataFrame:
-    """Each team's traits going into each day. Last season fades out as this season fills in."""
+def _totals_by_day(schedules: DataFrame) -> DataFrame:
+    """Each team's totals going into each day, and as ``last_*`` those of its previous season."""
     amounts = {
         "scored_games": F.when(_is_scored(), 1),
-        "scored_above_par": F.when(_is_scored(), F.col("scored") - F.col("par")),
-        "allowed_above_par": F.when(_is_scored(), F.col("allowed") - F.col("par")),
+        "scored": F.when(_is_scored(), F.col("scored")),
+        "allowed": F.when(_is_scored(), F.col("allowed")),
         "decided_games": F.when(games.is_decided(), 1),
         "net_wins": F.when(games.is_decided(), F.when(F.col("won"), 1).otherwise(-1)),
     }
-    sides = games.known_team_games(schedules)
-    last_season = (
-        sides.withColumn("season", F.col("season") + 1)
-        .groupBy(*TEAM)
-        .agg(*(F.sum(amount).alias(f"last_{name}") for name, amount in amounts.items()))
+    sides = games.known_team_games(schedules).select(
+        *TEAM, "game_date", "is_home", *(amount.alias(name) for name, amount in amounts.items())
     )
-    traits = []
-    for trait, (total, count) in _TRAITS.items():
-        weight = F.col(count) + _PRIOR_GAMES
-        last_mean = F.zeroifnull(F.col(f"last_{total}") / (F.col(f"last_{count}") + _PRIOR_GAMES))
-        traits.append((F.col(total) / weight).alias(f"{trait}_now"))
-        traits.append((_PRIOR_GAMES * last_mean / weight).alias(f"{trait}_before"))
+    program = ["team_id", "sport"]
+    last_season = Window.partitionBy(program).orderBy("season").rangeBetween(-1, -1)
+    venues = (F.expr("any(is_home) AS plays_home"), F.expr("any(NOT is_home) AS plays_away"))
     return (
-        totals_before_each_day(sides, amounts)
-        .join(last_season, list(TEAM), "left")
-        .select(*TEAM, "game_date", *traits)
+        sides.transform(dealer(sides, program, ["game_date"]))
+        .groupBy(*TEAM, "game_date")
+        .agg(*sums(*amounts), *venues)
+        .withColumns({f"last_{name}": F.sum(name).over(last_season) for name in amounts})
+        .where(all_present("game_date"))
+        .transform(sum_earlier_days, list(amounts))
     )
 
 
+def _traits(side: str) -> list[Column]:
+    """A side's traits from its totals. Last season fades out as this season fills in."""
+    now, last, traits = f"{side}_team_", f"{side}_team_last_", []
+    for trait, (total, count, usual) in _TRAITS.items():
+        mean, last_mean = (
+            F.expr(f"({of}{total} - {of}{count} * {usual}) / ({of}{count} + {_PRIOR_GAMES})")
+            for of in (now, last)
+        )
+        faded = _PRIOR_GAMES * last_mean / (F.col(now + count) + _PRIOR_GAMES)
+        traits.append(F.zeroifnull(mean).alias(f"{now}{trait}_now"))
+        traits.append(F.zeroifnull(faded).alias(f"{now}{trait}_before"))
+    return traits
+
+
 def fixture_features(schedules: DataFrame, season: int = CURRENT_SEASON) -> DataFrame:
     """One row per distinct game up to ``season``, with both teams' traits and what happened.
 
     Repeated reports of a game are summed into its outcome columns, and weigh in the fits and the
     errors by their number. A game without a date, or a side without an id, has average traits.
     """
-    schedules = _with_par(schedules, season)
+    listed = schedules.where(F.col("season") <= season)
+    by_host = in_bounded_tasks(listed, listed.count(), *fine_first(*SEASON, "home_id", "game_date"))
     home_won = F.when(games.is_decided(), F.col("home_winner").eqNullSafe(True))
     home, away = (F.when(_is_scored(), F.col(f"{side}_score")) for side in SIDES)
-    fixtures = schedules.groupBy(*FIXTURE, "par").agg(
+    fixtures = by_host.groupBy(*FIXTURE).agg(
         F.min(F.when(F.col("neutral_site"), 0).otherwise(1)).alias("home_court"),
         F.count(home_won).alias("decided_games"),
         F.count_if(home_won).alias("home_wins"),
@@ -92,9 +103,11 @@ def fixture_features(schedules: DataFrame, season: int = CURRENT_SEASON) -> Data
         F.avg(away).alias("away_score"),
         (F.var_pop(home) + F.var_pop(away)).alias("disagreement"),
     )
-    traits = [f"{side}_team_{name}" for side in SIDES for name in _TRAIT_COLUMNS]
-    described = join_both_teams(fixtures, _traits_by_day(schedules), "left")
-    return materialize(described.fillna(0.0, traits))
+    # Small whole numbers shrink when shuffled and stored, and their ratios do not: divide last.
+    totals = materialize(join_both_teams(fixtures, _totals_by_day(listed), "left"))
+    return _with_par(totals, schedules, season).select(
+        *fixtures.columns, "par", *_traits("home"), *_traits("away")
+    )
 
 
 def _to_predict(fixtures: DataFrame, season: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Teams measured against each other: series, shared opponents, records going in, and upsets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,31 +99,41 @@ def common_opponents(schedules: DataFrame) -> DataFrame:
     )
 
 
+def sum_earlier_days(days: DataFrame, names: Sequence[str]) -> DataFrame:
+    """In one row per team and day, replace ``names`` by their season's sums before that day."""
+    by_day = Window.partitionBy(fine_first(*TEAM)).orderBy("game_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    totals = days.withColumns({name: F.sum(name).over(earlier) for name in names})
+    return zero_filled(totals, *names)
+
+
 def totals_before_each_day(sides: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     """For each team and day it is listed on, the season's sums of ``amounts`` before that day.
 
     Team-games are summed per day first, so the running total sorts no more rows than a season has
     days. A null amount adds nothing.
     """
-    by_day = Window.partitionBy(fine_first(*TEAM)).orderBy("game_date")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     return (
         sides.where(all_present("team_id", "game_date"))
         .groupBy(*TEAM, "game_date")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .withColumns({name: F.sum(name).over(earlier) for name in amounts})
-        .transform(zero_filled, *amounts)
+        .transform(sum_earlier_days, list(amounts))
     )
 
 
 def join_both_teams(fixtures: DataFrame, per_team_day: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach a table keyed by team and day twice, as ``home_team_*`` and ``away_team_*``."""
-    values = [name for name in per_team_day.columns if name not in (*TEAM, "game_date")]
+    """Attach a table keyed by team and day twice, as ``home_team_*`` and ``away_team_*``.
+
+    If it has the flags ``plays_home`` and ``plays_away``, each join gets only the rows it needs.
+    """
+    flags = {side: f"plays_{side}" for side in SIDES if f"plays_{side}" in per_team_day.columns}
+    values = per_team_day.drop(*TEAM, "game_date", *flags.values()).columns
     per_team_day = materialize(per_team_day)
     for side in SIDES:
         names = {"team_id": f"{side}_id", **{name: f"{side}_team_{name}" for name in values}}
         keys = fine_first(*SEASON, f"{side}_id", "game_date")
-        fixtures = fixtures.join(per_team_day.withColumnsRenamed(names), keys, how)
+        needed = per_team_day.where(flags.get(side, "true")).drop(*flags.values())
+        fixtures = fixtures.join(needed.withColumnsRenamed(names), keys, how)
     return fixtures
 
 

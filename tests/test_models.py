@@ -76,6 +76,26 @@ def test_the_score_model_never_gathers_a_sport_in_one_task(spark, tmp_path, as_i
     assert set(joins) == {"BroadcastHashJoin"}
 
 
+def test_traits_are_derived_from_whole_totals_after_all_joins(spark, small_tasks, written):
+    first, second = date(2026, 1, 5), date(2026, 1, 6)
+    rows = [game(n, 1, 2, season=2025, game_date=None) for n in range(15)]
+    rows += [game(20, 1, 2, game_date=first), game(21, 2, 1, game_date=second)]
+    rows += [game(22, 1, 3, game_date=second), game(23, 1, 2, game_date=None)]
+    fixtures = pregame.fixture_features(frame(spark, "schedules", rows)).where("season = 2026")
+    found = {row["game_id"]: row for row in rows_of(fixtures)}
+
+    def traits(game_id: int, side: str) -> list[float]:
+        names = ("offense_now", "offense_before", "record_now", "record_before")
+        return [found[game_id][f"{side}_team_{name}"] for name in names]
+
+    assert traits(20, "home") == pytest.approx([0, 1.875, 0, 0.75])
+    after_one_win = pytest.approx([2.5 / 6, 1.875 * 5 / 6, 1 / 6, 0.75 * 5 / 6])
+    assert traits(21, "away") == after_one_win and traits(22, "home") == after_one_win
+    assert traits(22, "away") == traits(23, "home") == [0, 0, 0, 0]
+    fractions = {name for table in written for name, kind in table.dtypes if kind == "double"}
+    assert fractions == {"par", "home_score", "away_score", "disagreement"}
+
+
 def test_the_in_game_model_beats_a_constant_and_uses_no_later_poll(spark, larger_tables, tmp_path):
     docs = Landing(spark, larger_tables).documents()
     predicted, evaluation = in_game.predict_in_game(docs, f"{tmp_path}/model")
