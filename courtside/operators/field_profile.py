@@ -1,7 +1,8 @@
 """An inventory of the JSON paths and types in the documents, to notice when the format drifts.
 
-The walk has no fixed depth or schema, which Spark's expressions cannot express in one pass. Equal
-bodies are first reduced to one. Each task then walks its own and emits a few weighted counts.
+The walk has no fixed depth or schema, which Spark's expressions cannot express in one pass. Each
+task walks its bodies batch by batch, equal ones of a batch once, and emits a few weighted counts.
+Most bodies differ, so grouping them all first would only hold them in memory.
 """
 
 import json
@@ -9,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +56,21 @@ def field_profile(docs: DataFrame) -> DataFrame:
                 values += [(f"{path}[]", element) for element in value]
         return Counter([(path, type(value)) for path, value in values[1:]])
 
+    def distinct_bodies(batch: pd.DataFrame) -> pd.DataFrame:
+        totals = {
+            "copies": ([], "count_all"),
+            "snapshot_id": ("snapshot_id", "min"),
+            "first_seen": ("seen", "min"),
+            "last_seen": ("seen", "max"),
+        }
+        bodies = pa.Table.from_pandas(batch, nthreads=1).replace_schema_metadata()
+        found = bodies.group_by(["sport", "body"], use_threads=False).aggregate([*totals.values()])
+        return found.rename_columns(["sport", "body", *totals]).to_pandas(use_threads=False)
+
     def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             occurrences, seen_in = Counter(), {}
-            for poll in batch.itertuples(index=False):
+            for poll in distinct_bodies(batch).itertuples(index=False):
                 for field, count in fields_of(poll.body, poll.snapshot_id).items():
                     occurrences[poll.sport, field] += count * poll.copies
                     seen_in.setdefault((poll.sport, field), []).append(poll)
@@ -77,13 +90,7 @@ def field_profile(docs: DataFrame) -> DataFrame:
 
     return (
         docs.where(F.col("body").isNotNull())
-        .groupBy("sport", "body")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("snapshot_id").alias("snapshot_id"),
-            F.unix_micros(F.min("fetched_at")).alias("first_seen"),
-            F.unix_micros(F.max("fetched_at")).alias("last_seen"),
-        )
+        .select("sport", "body", "snapshot_id", F.unix_micros("fetched_at").alias("seen"))
         .mapInPandas(count_batches, _PARTIAL_COUNTS)
         .groupBy(*_FIELD)
         .agg(

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from courtside.operators import game_states, matchups
+from courtside.operators.field_profile import field_profile
 from courtside.operators.skew import dealer
 from tests.building import document, event, frame, game
 from tests.comparing import plans_of, values_of
@@ -43,3 +44,12 @@ def test_a_hot_key_is_dealt_to_many_tasks_and_still_summed_whole(spark, small_ta
     placed = values_of(dealt.withColumn("task", F.spark_partition_id()), "key", "task")
     assert len({task for key, task in placed if key == 0}) >= 10
     assert values_of(dealt.groupBy("key").count(), "count") == [(1,)] * 100 + [(100,)]
+
+
+def test_the_field_profile_shuffles_counts_and_no_bodies(spark):
+    polls = [document(n, body='{"a": [1, 2]}' if n % 2 else '{"a": [3]}') for n in range(40)]
+    profile = field_profile(frame(spark, "scoreboard_docs", polls))
+    assert len(shuffle_widths(profile)) == 1
+    seen = (polls[0]["fetched_at"], polls[-1]["fetched_at"])
+    columns = ("json_path", "occurrences", "documents", "first_seen_at", "last_seen_at")
+    assert values_of(profile, *columns) == [("$.a", 40, 40, *seen), ("$.a[]", 60, 40, *seen)]
