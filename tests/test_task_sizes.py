@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from courtside.operators import game_states, matchups
 from courtside.operators.field_profile import field_profile
 from courtside.operators.skew import dealer
+from courtside.ratings import strength
 from tests.building import document, event, frame, game
 from tests.comparing import plans_of, values_of
 
@@ -53,3 +54,11 @@ def test_the_field_profile_shuffles_counts_and_no_bodies(spark):
     seen = (polls[0]["fetched_at"], polls[-1]["fetched_at"])
     columns = ("json_path", "occurrences", "documents", "first_seen_at", "last_seen_at")
     assert values_of(profile, *columns) == [("$.a", 40, 40, *seen), ("$.a[]", 60, 40, *seen)]
+
+
+def test_both_means_of_the_rpi_are_taken_in_bounded_tasks(spark, small_tasks, as_if_huge, written):
+    index = strength.rating_percentage_index(frame(spark, "schedules", RING))
+    tasks = max(30, spark.sparkContext.defaultParallelism)
+    assert shuffle_widths(written[-1])[0] == tasks and tasks in shuffle_widths(index)
+    shares = values_of(index, "win_share", "opp_win_share", "opp_opp_win_share", "rpi")
+    assert shares == [(0.5, 0.5, 0.5, 0.5)] * 150
