@@ -16,6 +16,9 @@ TASK_ROWS_SETTING = "spark.courtside.rowsPerTask"
 _DEFAULT_TASK_ROWS = 250_000
 _MIN_HOT_KEY_ROWS = 50_000
 _MAX_SHARES = 2048
+_BUCKETS_PER_SHARE = 64
+# A task with this many times its usual rows is about as large as an input split.
+_MAX_STRETCH = 16
 _SALT = "_salt"
 
 
@@ -28,8 +31,21 @@ def _task_count(spark: SparkSession, row_count: int) -> int:
     return ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
 
 
+def _shuffle_width(spark: SparkSession, tasks: int) -> int:
+    """The partitions for ``tasks`` tasks' worth of rows, minding both ends of the shuffle.
+
+    Up to Spark's bypass threshold a sender streams its rows to disk; above it, it sorts its whole
+    input split in memory. So the receivers take more rows instead, while that is the smaller load.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if cores <= streamed < tasks <= streamed * _MAX_STRETCH:
+        return streamed
+    return max(tasks, cores)
+
+
 def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str | Column) -> DataFrame:
-    """Partition by ``keys`` so that more rows make more tasks, and not larger ones.
+    """Partition by ``keys`` so that the rows of a task stay bounded, however many there are.
 
     Spark sizes a task by compressed bytes, which narrow rows exceed many times over in memory. A
     window or aggregate on these keys needs no further shuffle. Few rows are left as they are.
@@ -38,7 +54,7 @@ def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str | Column) -> Da
     tasks = _task_count(spark, row_count)
     if tasks <= 1:
         return rows
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(_shuffle_width(spark, tasks), *keys)
 
 
 def hot_key_test(
@@ -56,8 +72,19 @@ def hot_key_test(
         return None
     key_hash = F.xxhash64(*keys)
     size = F.sum(weight) if weight else F.count("*")
-    sizes = rows.groupBy(key_hash.alias("key_hash")).agg(size.alias("count"))
-    hot_hashes = [row.key_hash for row in sizes.where(F.col("count") > limit).collect()]
+
+    def over_limit(among: DataFrame, group: Column) -> list[int]:
+        sizes = among.groupBy(group.alias("group")).agg(size.alias("count"))
+        return [row.group for row in sizes.where(F.col("count") > limit).collect()]
+
+    if _task_count(spark, row_count) > 1:
+        # A task cannot hold a count for every key, and only a crowded bucket can hide a hot one.
+        bucket = F.pmod(key_hash, _BUCKETS_PER_SHARE * ceil(row_count / max(limit, 1)))
+        crowded = over_limit(rows, bucket)
+        if not crowded:
+            return None
+        rows = rows.where(bucket.isin(crowded))
+    hot_hashes = over_limit(rows, key_hash)
     return key_hash.isin(hot_hashes) if hot_hashes else None
 
 

@@ -2,12 +2,15 @@
 
 import re
 
+import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from courtside.operators import game_states, matchups
 from courtside.operators.field_profile import field_profile
-from courtside.operators.skew import dealer
+from courtside.operators.skew import HOT_KEY_SETTING, dealer, hot_key_test, in_bounded_tasks
 from courtside.ratings import strength
+from courtside.session import unless_set
 from tests.building import document, event, frame, game
 from tests.comparing import plans_of, values_of
 
@@ -62,3 +65,33 @@ def test_both_means_of_the_rpi_are_taken_in_bounded_tasks(spark, small_tasks, as
     assert shuffle_widths(written[-1])[0] == tasks and tasks in shuffle_widths(index)
     shares = values_of(index, "win_share", "opp_win_share", "opp_opp_win_share", "rpi")
     assert shares == [(0.5, 0.5, 0.5, 0.5)] * 150
+
+
+def test_no_shuffle_of_the_rpi_is_so_wide_that_its_senders_sort(spark, small_tasks, written):
+    ring = [game(n, n, (n + 1) % 1100) for n in range(1100)]
+    index = strength.rating_percentage_index(frame(spark, "schedules", ring))
+    assert max(width for rows in (*written, index) for width in shuffle_widths(rows)) == 200
+    shares = values_of(index, "games", "win_share", "opp_win_share", "opp_opp_win_share", "rpi")
+    assert shares == [(2, 0.5, 0.5, 0.5, 0.5)] * 1100
+
+
+@pytest.mark.parametrize("count, width", [(1990, 199), (2010, 200), (32000, 200), (32010, 3201)])
+def test_a_shuffle_stays_streamed_until_its_receivers_are_full(spark, small_tasks, count, width):
+    assert shuffle_widths(in_bounded_tasks(spark.range(count), count, "id")) == [width]
+
+
+@pytest.mark.parametrize("copies, hot", [(1000, []), (1001, [(None,), (0,)])])
+def test_hot_keys_are_found_without_a_count_per_key(spark, small_tasks, monkeypatch, copies, hot):
+    counted, aggregate = [], GroupedData.agg
+
+    def aggregate_and_note(groups, *columns):
+        counted.append(aggregate(groups, *columns))
+        return counted[-1]
+
+    monkeypatch.setattr(GroupedData, "agg", aggregate_and_note)
+    key = F.when(F.col("id") < copies, 0).when(F.col("id") >= 2 * copies, F.col("id"))
+    rows = spark.range(20_000).select(key.alias("key"))
+    with unless_set(spark, {HOT_KEY_SETTING: 1000}):
+        is_hot = hot_key_test(rows, 20_000, ["key"])
+    assert ([] if is_hot is None else values_of(rows.where(is_hot).distinct(), "key")) == hot
+    assert max(counts.count() for counts in counted) < 2000
