schedule_conflicts: pair only bookings close to another

Symptom: schedule_conflicts wrote and read 404 MB of shuffle for 39 MB of schedules, to find 6,010 pairs.
Evidence: All 5.5 million bookings entered the self-join, one side copied to three time slots, so the join alone read 22 million rows and 301 MB.
Fix: Shuffle once by team, and keep only bookings under twenty hours from the team's previous or next one. A hot team skips that sort and is still paired in many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1215 -> 446 s, shuffle 5.98 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.60 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 638 -> 69 MB; at 6 GB of input CPU 5198 -> 1380 s, shuffle 36.17 -> 3.79 GB, spill 4.48 -> 0.00 GB, read 9.58 -> 3.58 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 1342 -> 201 MB; with hot keys, at 1 GB of input CPU 1010 -> 479 s, shuffle 6.04 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.60 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 69 MB.

@@ -1,6 +1,6 @@
 """Schedule rows that would distort the standings: broken, repeated, moved or double-booked."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.records import is_true
@@ -8,7 +8,7 @@ from courtside.functions.times import HOUR, MINUTE, micros_between, time_slot, w
 from courtside.keys import GAME, TEAM
 from courtside.operators import games
 from courtside.operators.relational import all_present, differ, fine_first, greatest_per_key
-from courtside.operators.skew import share_count
+from courtside.operators.skew import in_one_shuffle, share_count
 from courtside.workspace import materialize, materialize_counted
 
 # Of several reports of one game the greatest in this order is trusted: completed, then latest.
@@ -106,22 +106,41 @@ def postponements(reports: DataFrame) -> DataFrame:
     )
 
 
+def _close_bookings(listings: DataFrame, reach: int) -> DataFrame:
+    """The distinct bookings that start less than ``reach`` from the team's previous or next one."""
+    by_time = Window.partitionBy(fine_first(*TEAM)).orderBy("game_time", "game_id")
+    since_previous = micros_between(F.lag("game_time").over(by_time), "game_time")
+    until_next = micros_between("game_time", F.lead("game_time").over(by_time))
+    return (
+        listings.withColumn("is_repeat", F.row_number().over(by_time) > F.rank().over(by_time))
+        .where(~F.col("is_repeat"))
+        .withColumn("nearest", F.least(since_previous, until_next))
+        .where(F.col("nearest") < reach)
+        .drop("is_repeat", "nearest")
+    )
+
+
 def booking_conflicts(
     schedules: DataFrame, hours: int = MIN_HOURS_BETWEEN_GAMES, bookings_per_share: int = 200
 ) -> DataFrame:
     """Pairs of different games for which one team is listed less than ``hours`` apart.
 
+    Only a booking that is this close to the team's previous or next one can be in a pair, so the
+    rest are dropped first. Those of a hot team are too many to sort in one task, and all stay.
+
     Time is cut into slots of that length, and a booking meets only those of its own slot and the
     two beside it, so the work follows the number of conflicts and not the length of a season. A
     crowded slot is dealt into shares of about ``bookings_per_share``, which different tasks pair.
     """
     reach, team_slot = hours * HOUR, fine_first(*TEAM, "slot")
-    bookings = materialize(
-        games.known_team_games(schedules.where(all_present("game_id", "game_time")))
-        .select(*TEAM, "game_id", "game_time")
-        .distinct()
-        .withColumn("slot", time_slot("game_time", reach))
+    sides = games.known_team_games(schedules.where(all_present("game_id", "game_time")))
+    candidates = in_one_shuffle(
+        sides.select(*TEAM, "game_id", "game_time"),
+        TEAM,
+        lambda listings: _close_bookings(listings, reach),
+        hot_steps=lambda listings: listings.distinct(),
     )
+    bookings = materialize(candidates.withColumn("slot", time_slot("game_time", reach)))
     sizes = bookings.groupBy(team_slot).agg(
         F.ceil(F.count("*") / bookings_per_share).alias("shares")
     )
@@ -140,9 +159,10 @@ def booking_conflicts(
         {"game_id": "other_game_id", "game_time": "other_game_time"}
     )
     gap = F.abs(micros_between("game_time", "other_game_time"))
+    # Close bookings are few but grow with the schedule, so they are merged and never broadcast.
     return (
         dealt(around, "explode(sequence(0, shares - 1))")
-        .join(others, [*team_slot, "share"])
+        .join(others.hint("merge"), [*team_slot, "share"])
         .where((F.col("game_id") < F.col("other_game_id")) & (gap < reach))
         .select(*TEAM, "game_id", "game_time", "other_game_id", "other_game_time")
         .withColumn("gap_minutes", whole_units(gap, MINUTE))

@@ -102,6 +102,27 @@ def dealer(
     return lambda alike: in_bounded_tasks(alike, count, *keys, *salt)
 
 
+def in_one_shuffle(
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame], DataFrame],
+    hot_steps: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Partition by ``keys`` once for all ``steps``, which must treat each key's rows on their own.
+
+    The keys are counted now, so they should be cheap to read. A hot key is not sent to one task:
+    its rows go through ``hot_steps``, by default the same steps, with the shuffles that each needs.
+    """
+    count = rows.count()
+    if _task_count(rows.sparkSession, count) <= 1:
+        return steps(rows.repartition(*keys))
+    is_hot = hot_key_test(rows, count, keys)
+    if is_hot is None:
+        return steps(in_bounded_tasks(rows, count, *keys))
+    ordinary = steps(in_bounded_tasks(rows.where(~is_hot), count, *keys))
+    return ordinary.unionByName(rows.where(is_hot).transform(hot_steps or steps))
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

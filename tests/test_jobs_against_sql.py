@@ -86,3 +86,8 @@ class TestOnEmptyTables:
 @pytest.mark.parametrize("name", JOBS_WITH_A_ROUTE_FOR_LARGE_INPUT)
 def test_with_hot_keys_and_no_broadcast(spark, odd_tables, as_if_huge, name):
     check(run(spark, name, odd_tables), name, odd_tables)
+
+
+@pytest.mark.parametrize("name", ["schedule_conflicts"])
+def test_with_hot_keys_in_many_tasks(spark, odd_tables, as_if_huge, small_tasks, name):
+    check(run(spark, name, odd_tables), name, odd_tables)
