pregame_records: stop shuffling the same rows twice

Symptom: pregame_records wrote 385 MB and read 470 MB of shuffle for 39 MB of schedules.
Evidence: Team-games were shuffled for the daily sums and again for the running total, games to drop repeats and again to join, and each join read all 5.5 million team-days to use half.
Fix: The totals share one shuffle and sort by team (also in biggest_upsets), repeats are dropped in the first join's shuffle, and each join gets only its side's days. Hot keys are still reduced before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 921 s, shuffle 4.25 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.30 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 705 -> 302 MB; at 6 GB of input CPU 5040 -> 3431 s, shuffle 26.28 -> 17.58 GB, spill 3.03 -> 0.00 GB, read 2.83 -> 7.70 GB, longest task 49 -> 13 s, peak JVM execution memory of a task 1309 -> 235 MB; with hot keys, at 1 GB of input CPU 993 -> 896 s, shuffle 4.26 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.30 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -9,8 +9,8 @@ from courtside.functions.records import is_true
 from courtside.keys import GAME, SEASON, SIDES, TEAM
 from courtside.operators import games
 from courtside.operators.ranking import top_ranked
-from courtside.operators.relational import all_present, fine_first, sums, zero_filled
-from courtside.operators.skew import dealer
+from courtside.operators.relational import all_present, drop_ties, fine_first, sums, zero_filled
+from courtside.operators.skew import dealer, in_one_shuffle
 from courtside.operators.team_facts import TeamFacts
 from courtside.workspace import materialize
 
@@ -107,18 +107,30 @@ def sum_earlier_days(days: DataFrame, names: Sequence[str]) -> DataFrame:
     return zero_filled(totals, *names)
 
 
-def totals_before_each_day(sides: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+def totals_before_each_day(
+    sides: DataFrame, amounts: Mapping[str, Column], **of_the_day: Column
+) -> DataFrame:
     """For each team and day it is listed on, the season's sums of ``amounts`` before that day.
 
-    Team-games are summed per day first, so the running total sorts no more rows than a season has
-    days. A null amount adds nothing.
+    One sort by team and day serves both the daily sums and the running total. A hot team's days are
+    summed before the shuffle instead, so it sorts no more rows than a season has days. A null
+    amount adds nothing. The aggregates ``of_the_day`` cover the team-games of that day alone.
     """
-    return (
-        sides.where(all_present("team_id", "game_date"))
-        .groupBy(*TEAM, "game_date")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .transform(sum_earlier_days, list(amounts))
-    )
+    daily = {name: F.sum(amount) for name, amount in amounts.items()} | of_the_day
+    by_day = Window.partitionBy(fine_first(*TEAM)).orderBy("game_date")
+    same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+
+    def by_sorting(listed: DataFrame) -> DataFrame:
+        values = (value.over(same_day).alias(name) for name, value in daily.items())
+        days = drop_ties(listed.select(*TEAM, "game_date", *values), by_day)
+        return sum_earlier_days(days, list(amounts))
+
+    def by_grouping(listed: DataFrame) -> DataFrame:
+        values = (value.alias(name) for name, value in daily.items())
+        return sum_earlier_days(listed.groupBy(*TEAM, "game_date").agg(*values), list(amounts))
+
+    dated = sides.where(all_present("team_id", "game_date"))
+    return in_one_shuffle(dated, TEAM, by_sorting, hot_steps=by_grouping)
 
 
 def join_both_teams(fixtures: DataFrame, per_team_day: DataFrame, how: str = "inner") -> DataFrame:
@@ -137,15 +149,29 @@ def join_both_teams(fixtures: DataFrame, per_team_day: DataFrame, how: str = "in
     return fixtures
 
 
+def _distinct_fixtures(schedules: DataFrame) -> DataFrame:
+    """Every fully described game once, partitioned and sorted for a join on its host and day."""
+    # With the date first, neighbouring rows share most of their key and shrink in the next shuffle.
+    host_day = ["game_date", *SEASON, "home_id"]
+    by_game = Window.partitionBy(host_day).orderBy("game_id", "away_id")
+    return in_one_shuffle(
+        schedules.where(all_present(*FIXTURE)).select(*FIXTURE),
+        host_day,
+        lambda listed: drop_ties(listed, by_game),
+        hot_steps=lambda listed: listed.distinct(),
+    )
+
+
 def pregame_records(schedules: DataFrame) -> DataFrame:
     """Every game, played or not, with the records that both teams had the day before."""
     won, completed = is_true("won"), games.is_completed()
     records = totals_before_each_day(
         games.team_games(schedules),
         {"wins": (completed & won).cast("int"), "losses": (completed & ~won).cast("int")},
+        plays_home=F.bool_or("is_home"),
+        plays_away=F.bool_or(~F.col("is_home")),
     )
-    fixtures = schedules.where(all_present(*FIXTURE)).select(*FIXTURE).distinct()
-    return join_both_teams(fixtures, records).select(
+    return join_both_teams(_distinct_fixtures(schedules), records).select(
         *FIXTURE, "home_team_wins", "home_team_losses", "away_team_wins", "away_team_losses"
     )
 

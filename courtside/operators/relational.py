@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from courtside.keys import SEASON
@@ -72,6 +72,15 @@ def greatest_per_key(
     return grouped.select(*keys, "_greatest.*", *grouped.columns[len(keys) + 1 :])
 
 
+def drop_ties(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Keep one of the rows that tie in ``order``, so they should be alike in all that is used.
+
+    Where the rows are sorted that way anyhow, this takes no memory of its own, unlike ``distinct``.
+    """
+    is_first = F.row_number().over(order) == F.rank().over(order)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def differ(*columns: str) -> Column:
     """An aggregate that tells whether a group's rows differ in ``columns``; null equals null."""
     return F.min(F.struct(*columns)) != F.max(F.struct(*columns))

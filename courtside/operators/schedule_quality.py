@@ -7,7 +7,13 @@ from courtside.functions.records import is_true
 from courtside.functions.times import HOUR, MINUTE, micros_between, time_slot, whole_units
 from courtside.keys import GAME, TEAM
 from courtside.operators import games
-from courtside.operators.relational import all_present, differ, fine_first, greatest_per_key
+from courtside.operators.relational import (
+    all_present,
+    differ,
+    drop_ties,
+    fine_first,
+    greatest_per_key,
+)
 from courtside.operators.skew import in_one_shuffle, share_count
 from courtside.workspace import materialize, materialize_counted
 
@@ -112,11 +118,10 @@ def _close_bookings(listings: DataFrame, reach: int) -> DataFrame:
     since_previous = micros_between(F.lag("game_time").over(by_time), "game_time")
     until_next = micros_between("game_time", F.lead("game_time").over(by_time))
     return (
-        listings.withColumn("is_repeat", F.row_number().over(by_time) > F.rank().over(by_time))
-        .where(~F.col("is_repeat"))
+        drop_ties(listings, by_time)
         .withColumn("nearest", F.least(since_previous, until_next))
         .where(F.col("nearest") < reach)
-        .drop("is_repeat", "nearest")
+        .drop("nearest")
     )
 
 

@@ -1,15 +1,17 @@
 """Jobs on the schedule shuffle few rows, few times, and agree on every route. Games are made up."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.operators import schedule_quality, skew
+from courtside.operators import matchups, schedule_quality, skew
 from tests.building import NOON, frame, game
 from tests.comparing import plans_of, values_of
 
 ROUTES = {"one task": [], "many tasks": ["small_tasks"], "hot keys": ["small_tasks", "as_if_huge"]}
+# 50 teams, each of which beat the next one at home, a day after the game before.
+RING = [game(n, n, (n + 1) % 50, game_date=date(2026, 1, 1) + timedelta(n)) for n in range(50)]
 
 
 @pytest.fixture(params=ROUTES)
@@ -62,3 +64,44 @@ def test_conflicts_among_repeated_moved_and_incomplete_rows(spark, every_route):
     conflicts = schedule_quality.booking_conflicts(frame(spark, "schedules", rows))
     found = values_of(conflicts, "team_id", "game_id", "other_game_id", "gap_minutes")
     assert found == [(1, 1, 2, 18 * 60), (1, 1, 2, 19 * 60), (3, 3, 4, 0), (5, 5, 6, 1199)]
+
+
+def test_pregame_records_shuffle_once_for_the_totals_and_then_only_to_join(
+    spark, small_tasks, as_if_huge, written
+):
+    records = matchups.pregame_records(frame(spark, "schedules", RING))
+    assert (shuffles(*written), shuffles(records)) == (1, 4)
+    assert "HashAggregate" not in plans_of(*written, records)
+    sent_to = values_of(written[0], "plays_home", "plays_away")
+    assert sent_to == [(False, True)] * 50 + [(True, False)] * 50
+
+
+def test_pregame_records_among_repeated_same_day_and_incomplete_rows(spark, every_route):
+    def on(day, *arguments, **other) -> dict:
+        return game(*arguments, game_date=date(2026, 1, day), **other)
+
+    rows = [
+        *[on(1, 1, 1, 2)] * 7,
+        on(1, 2, 3, 1),
+        on(1, None, 3, None),
+        on(2, 3, 3, 4, home_winner=None),
+        on(2, 4, 4, 3),
+        on(2, 4, 4, 5),
+        on(3, 5, 5, 5),
+        on(4, 1, 1, 3, status_type_completed=None),
+        on(5, 6, 5, 1, status_type_completed=False),
+        on(6, 7, 1, 2, sport="mbb"),
+        game(8, 1, 3, game_date=None),
+    ]
+    records = matchups.pregame_records(frame(spark, "schedules", rows))
+    assert values_of(records, "game_id", "home_id", "away_id", *records.columns[-4:]) == [
+        (1, 1, 2, 0, 0, 0, 0),
+        (1, 1, 3, 7, 1, 2, 2),
+        (2, 3, 1, 0, 0, 0, 0),
+        (3, 3, 4, 2, 0, 0, 0),
+        (4, 4, 3, 0, 0, 2, 0),
+        (4, 4, 5, 0, 0, 0, 0),
+        (5, 5, 5, 0, 1, 0, 1),
+        (6, 5, 1, 1, 2, 7, 1),
+        (7, 1, 2, 0, 0, 0, 0),
+    ]
