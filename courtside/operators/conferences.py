standings_cleaned: drop shuffles that reduce almost nothing

Symptom: standings_cleaned wrote and read 263 MB of shuffle for 39 MB of schedules.
Evidence: The conference vote took three shuffles, the first two of 76 and 28 MB, and grouping by team and opponent moved 81 MB to turn 5.0 million rows into 4.2 million.
Fix: Vote in one shuffle by team, and keep each game as one row until it has both conferences, with hot teams salted by game. No new broadcast: the conferences are still sent whole only below the counted row limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 945 -> 698 s, shuffle 4.08 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.51 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 772 -> 440 MB; at 6 GB of input CPU 4078 -> 2718 s, shuffle 26.83 -> 14.68 GB, spill 1.26 -> 0.00 GB, read 8.14 -> 9.36 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 1208 -> 579 MB; with hot keys, at 1 GB of input CPU 1056 -> 747 s, shuffle 4.19 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.50 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 772 -> 440 MB.

@@ -10,13 +10,16 @@ from courtside.operators import games, standings
 from courtside.operators.ranking import top_ranked, with_rank
 from courtside.operators.relational import (
     all_present,
+    drop_ties,
     fine_first,
     greatest_per_key,
     most_common,
     sums,
 )
+from courtside.operators.skew import in_one_shuffle
 from courtside.operators.standings import RECORD_COUNTS
 from courtside.operators.team_facts import TeamFacts
+from courtside.session import unless_set
 from courtside.workspace import materialize
 
 
@@ -46,26 +49,42 @@ def membership_spells(schedules: DataFrame) -> DataFrame:
     )
 
 
+def _usual_conferences(decided: DataFrame) -> TeamFacts:
+    """The conference under which each team is listed in the most distinct games."""
+    team = fine_first(*TEAM)
+    by_game = Window.partitionBy(team).orderBy("conference_id", "game_id")
+    voted = in_one_shuffle(
+        games.team_games(decided).select(*RECORD, "game_id").where(all_present("conference_id")),
+        team,
+        lambda listings: most_common(drop_ties(listings, by_game), team, "conference_id"),
+        hot_steps=lambda listings: most_common(listings.distinct(), team, "conference_id"),
+    )
+    # The listings are sorted by then, so their votes can be counted without hash tables.
+    with unless_set(decided.sparkSession, {"spark.sql.execution.replaceHashWithSortAgg": True}):
+        return TeamFacts.of(voted)
+
+
 def cleaned_records(schedules: DataFrame) -> DataFrame:
     """Records in which each decided game counts once and each team has one conference."""
     decided = games.decided_games(schedules).where(F.col("game_id").isNotNull())
-    listings = games.team_games(decided).select(*RECORD, "game_id").distinct()
-    member_of = TeamFacts.of(most_common(listings, TEAM, "conference_id"))
+    member_of = _usual_conferences(decided)
 
     results = greatest_per_key(decided, GAME, ["game_time", "winner_id", "loser_id"])
-    meetings = materialize(
-        games.result_sides(results).groupBy(*TEAM, "opponent_id").agg(*games.win_loss_counts())
-    )
-    same_conference = F.col("conference_id") == F.col("opponent_conference_id")
-    conference_counts = (
-        F.sum(F.when(same_conference, F.col(name)).otherwise(0)).alias(f"conf_{name}")
-        for name in ("wins", "losses")
-    )
-    return (
-        member_of.for_both(meetings, "left")
-        .groupBy(*RECORD)
-        .agg(*sums("wins", "losses"), *conference_counts)
-    )
+    # A game stays one row, seen from its winner's side, until it has both conferences.
+    victories = materialize(results.drop("game_time").toDF(*GAME, "team_id", "opponent_id"))
+    placed = member_of.for_both(victories, "left", spread_by=["game_id"]).withColumnsRenamed(
+        {"team_id": "winner_id", "opponent_id": "loser_id"}
+    )
+    won, of_winner, of_loser = F.col("won"), F.col("conference_id"), F.col("opponent_conference_id")
+    same_conference = of_winner == of_loser
+    sides = games.result_sides(placed).select(
+        *TEAM,
+        "won",
+        F.when(won, of_winner).otherwise(of_loser).alias("conference_id"),
+        F.when(same_conference & won, 1).otherwise(0).alias("conf_wins"),
+        F.when(same_conference & ~won, 1).otherwise(0).alias("conf_losses"),
+    )
+    return sides.groupBy(*RECORD).agg(*games.win_loss_counts(), *sums("conf_wins", "conf_losses"))
 
 
 def weekly_standings(schedules: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Bringing a few values per team to its meetings, of which one team may be in a large share."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ class TeamFacts(NamedTuple):
     """Stored, narrow ``rows``, one per team, which are broadcast if few and else salted.
 
     A meeting has a team and an ``opponent_id``. Meetings may be read several times, so they should
-    be stored too.
+    be stored too. If two teams can have many rows, ``spread_by`` names what tells those apart.
     """
 
     rows: DataFrame
@@ -28,19 +29,24 @@ class TeamFacts(NamedTuple):
     def of(cls, per_team: DataFrame) -> "TeamFacts":
         return cls(*materialize_counted(per_team))
 
-    def for_opponent(self, meetings: DataFrame, how: str = "inner") -> DataFrame:
+    def for_opponent(
+        self, meetings: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add the opponent's values, each with ``opponent_`` before its name."""
         names = {name: f"opponent_{name}" for name in self.rows.columns if name not in TEAM}
         theirs = self.rows.withColumnsRenamed({"team_id": "opponent_id", **names})
         if not fits_broadcast(meetings.sparkSession, self.team_count):
             # A task then holds only its share of the teams, and its meetings pass by unsorted.
             theirs = theirs.hint("shuffle_hash")
-        return join_spread(meetings, theirs, self.team_count, _OPPONENT, ["team_id"], how)
+        salt = ["team_id", *spread_by]
+        return join_spread(meetings, theirs, self.team_count, _OPPONENT, salt, how)
 
-    def for_both(self, meetings: DataFrame, how: str = "inner") -> DataFrame:
+    def for_both(
+        self, meetings: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add the opponent's values, and the team's own under their plain names."""
-        faced = self.for_opponent(meetings, how)
+        faced = self.for_opponent(meetings, how, spread_by)
         if fits_broadcast(meetings.sparkSession, self.team_count):
             return faced.join(F.broadcast(self.rows), _OWN, how)
         is_hot = hot_key_test(meetings, meetings.count(), _OWN)
-        return join_salted(faced, self.rows, _OWN, is_hot, ["opponent_id"], how)
+        return join_salted(faced, self.rows, _OWN, is_hot, ["opponent_id", *spread_by], how)

@@ -88,6 +88,8 @@ def test_with_hot_keys_and_no_broadcast(spark, odd_tables, as_if_huge, name):
     check(run(spark, name, odd_tables), name, odd_tables)
 
 
-@pytest.mark.parametrize("name", ["biggest_upsets", "pregame_records", "schedule_conflicts"])
+@pytest.mark.parametrize(
+    "name", ["biggest_upsets", "pregame_records", "schedule_conflicts", "standings_cleaned"]
+)
 def test_with_hot_keys_in_many_tasks(spark, odd_tables, as_if_huge, small_tasks, name):
     check(run(spark, name, odd_tables), name, odd_tables)

@@ -5,7 +5,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.operators import matchups, schedule_quality, skew
+from courtside.operators import conferences, matchups, schedule_quality, skew
+from courtside.operators.team_facts import TeamFacts
+from courtside.session import unless_set
 from tests.building import NOON, frame, game
 from tests.comparing import plans_of, values_of
 
@@ -105,3 +107,54 @@ def test_pregame_records_among_repeated_same_day_and_incomplete_rows(spark, ever
         (6, 5, 1, 1, 2, 7, 1),
         (7, 1, 2, 0, 0, 0, 0),
     ]
+
+
+def test_cleaned_records_shuffle_once_to_vote_and_once_to_settle_games(spark, small_tasks, written):
+    records = conferences.cleaned_records(frame(spark, "schedules", RING * 2))
+    assert [(shuffles(rows), rows.count()) for rows in written] == [(1, 50), (1, 50)]
+    assert values_of(records, *records.columns[-5:]) == [(10, 1, 1, 1, 1)] * 50
+
+
+def test_the_games_of_two_hot_rivals_get_their_conferences_in_many_tasks(
+    spark, as_if_huge, monkeypatch
+):
+    joined = []
+
+    def noted(join):
+        def join_and_note(*arguments, **options):
+            joined.append(join(*arguments, **options))
+            return joined[-1]
+
+        return join_and_note
+
+    for name in ("for_opponent", "for_both"):
+        monkeypatch.setattr(TeamFacts, name, noted(getattr(TeamFacts, name)))
+    rivalry = frame(spark, "schedules", [game(n, 1, 2) for n in range(200)])
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        records = conferences.cleaned_records(rivalry)
+        tasks = [set(rows.select(F.spark_partition_id()).collect()) for rows in joined]
+    assert len(tasks) == 2 and min(map(len, tasks)) >= 4
+    assert values_of(records, "team_id", "conf_wins", "conf_losses") == [(1, 200, 0), (2, 0, 200)]
+
+
+def test_cleaned_records_among_repeated_overturned_and_incomplete_rows(spark, every_route):
+    rows = [
+        *[game(1, 1, 2, home_conference_id=9)] * 7,
+        game(2, 1, 3, away_conference_id=12),
+        booked(3, 1, 3, 0, away_conference_id=11),
+        booked(3, 2, 3, 1, home_won=False, away_conference_id=None),
+        game(3, 6, 7, game_time=None),
+        game(4, 4, 5, home_conference_id=None, away_conference_id=None, away_winner=None),
+        game(5, 1, 2, away_winner=True),
+        game(6, 1, 1),
+        game(7, 1, None),
+        game(None, 1, 2),
+    ]
+    records = conferences.cleaned_records(frame(spark, "schedules", rows))
+    assert values_of(records, *records.columns[2:]) == [
+        (1, 10, 2, 0, 1, 0),
+        (2, 10, 0, 2, 0, 1),
+        (3, 11, 1, 1, 0, 0),
+        (4, None, 1, 0, 0, 0),
+        (5, None, 0, 1, 0, 0),
+    ]
